@@ -1,0 +1,82 @@
+"""Jobs that find normal and abnormal traffic in the trip files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabpulse.functions import report_text
+from cabpulse.operators import weekdays, zone_anomalies
+from cabpulse.operators.trips import zone_pickups
+from cabpulse.plans.backfills import daily_trip_counts, hourly_trip_counts
+from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.tables import TRIPS
+from cabpulse.streaming.stages import write_anomaly_report
+
+_SCORE = ("daily_trip_count", "history", "expected", "stddev", "z_score")
+
+
+def weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each weekday's normal traffic: the number, mean and population spread of its daily counts."""
+    return weekdays.weekday_baselines(daily_trip_counts(spark, data_dir))
+
+
+def weekday_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every day against all days of its weekday, and flag those beyond 1.5 standard deviations."""
+    scored = weekdays.score_days(daily_trip_counts(spark, data_dir))
+    return scored.select("day_start", "day_of_week", *_SCORE, "percent_diff", "is_anomaly", "anomaly_type")
+
+
+def anomaly_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the six-line report block of each abnormal day, and return the blocks."""
+    abnormal = materialize(weekday_scores(spark, data_dir).where("is_anomaly"))
+    write_anomaly_report(abnormal, work_folder(spark, work_dir), "backfill")
+    return abnormal.select("day_start", report_text.anomaly_block().alias("report"))
+
+
+def weekday_stats_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the weekday statistics month by month, to show how far the batched spread drifts from the true one."""
+    return weekdays.spread_drift(daily_trip_counts(spark, data_dir))
+
+
+def complete_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag abnormal days among those with trips in at least 12 hours, so that a stub day cannot hide them."""
+    scored = weekdays.score_complete_days(daily_trip_counts(spark, data_dir))
+    return scored.select("day_start", "daily_trip_count", "hours_with_data", "expected", "stddev", "z_score", "status")
+
+
+def prior_weeks_scores(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    """Score each day against its weekday in the weeks before it, so that no day shapes its own baseline."""
+    scored = weekdays.score_against_prior_weeks(daily_trip_counts(spark, data_dir), weeks)
+    return scored.select("day_start", *_SCORE, "anomaly_type")
+
+
+def hour_of_week_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each hour against the median of its hour of the week, which outliers and stub days barely move."""
+    return weekdays.robust_hour_scores(hourly_trip_counts(spark, data_dir))
+
+
+def zone_weekday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a single zone's pickups, possibly none, were abnormal for the weekday."""
+    cells = zone_anomalies.ZoneSeries.daily(zone_pickups(TRIPS.read(spark, data_dir))).abnormal_cells()
+    days = cells.withColumnRenamed("trip_count", "daily_trip_count")
+    return days.select("location_id", "day_start", *_SCORE, "anomaly_type")
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join three or more consecutive abnormal hours of a zone into one episode, which needs one alert."""
+    return zone_anomalies.episodes(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def anomaly_zone_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each abnormal day by the five zones that contributed most to its excess or shortfall."""
+    return zone_anomalies.leading_zones(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the zone alerts that thresholds of 1 to 3 standard deviations would raise, to tune the limit."""
+    return zone_anomalies.threshold_sweep(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def clipped_zone_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build outlier-free weekday baselines per zone, by removing abnormal days until none is left."""
+    return zone_anomalies.clipped_baselines(zone_pickups(TRIPS.read(spark, data_dir)))

@@ -1,0 +1,79 @@
+"""Jobs that count straight from stored data. Unlike the streams, they include the newest, still open period."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.operators import counts
+from cabpulse.operators.messages import trip_starts
+from cabpulse.operators.monthly_merge import ZoneHourTable
+from cabpulse.operators.trips import pickups
+from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.tables import TRIP_START_MESSAGES, TRIPS
+from cabpulse.sources.topics import folder_broker
+from cabpulse.streaming.stages import DAILY, HOURLY, CountLevel
+
+
+def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips started in each clock hour of the trip files, with the first and last pickup."""
+    return counts.hourly_counts(pickups(TRIPS.read(spark, data_dir)), "pickup_time")
+
+
+def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips started on each day of the trip files, with the hours covered and the weekday."""
+    return counts.with_weekday(counts.daily_counts(hourly_trip_counts(spark, data_dir)))
+
+
+def running_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the trips started up to and including each hour, within its day and overall."""
+    return counts.running_totals(hourly_trip_counts(spark, data_dir))
+
+
+def _both_levels(spark: SparkSession, data_dir: str) -> list[tuple[CountLevel, DataFrame]]:
+    hours = materialize(hourly_trip_counts(spark, data_dir))
+    return [(HOURLY, hours), (DAILY, counts.daily_counts(hours))]
+
+
+def publish_count_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refill the hourly-counts and daily-counts topics from the trip files, and return their messages."""
+    broker = folder_broker(work_folder(spark, work_dir))
+    for level, periods in _both_levels(spark, data_dir):
+        level.publish(periods, broker, "backfill")
+    hours, days = (
+        broker(level.topic).read().select(F.lit(level.topic).alias("topic"), "msg_key", "msg_value")
+        for level in (HOURLY, DAILY)
+    )
+    return hours.unionByName(days)
+
+
+def count_report_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the hourly and the daily text report for the trip files, and return their lines."""
+    work = work_folder(spark, work_dir)
+    levels = _both_levels(spark, data_dir)
+    for level, periods in levels:
+        level.write_report(periods, work, "backfill")
+    hours, days = (
+        periods.select(F.lit(level.name), level.period, level.line()).toDF("report", "period_start", "line")
+        for level, periods in levels
+    )
+    return hours.unionByName(days)
+
+
+def local_day_counts(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
+    """Count the trip-start topic per local calendar day, which has 23 or 25 hours when the clocks change."""
+    return counts.local_days(trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)), time_zone)
+
+
+def merge_monthly_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the monthly files, oldest first, into ``tables/zone_hours``, and return that table.
+
+    The newest file is offered a second time, as a scheduler's retry would, and changes nothing.
+    """
+    records = TRIPS.read(spark, data_dir)
+    table = ZoneHourTable(work_folder(spark, work_dir) / "tables/zone_hours")
+    # One row per file.
+    months = sorted(row.file_month for row in records.select("file_month").distinct().collect())
+    for month in months + months[-1:]:
+        table.load(month, records.where(F.col("file_month") == month))
+    return table.read()

@@ -1,0 +1,62 @@
+"""Jobs that audit the recorded topics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.functions import clock
+from cabpulse.operators import feed_health, messages, quality
+from cabpulse.sources.scratch import work_folder
+from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_END_MESSAGES, TRIP_START_MESSAGES
+
+
+def _trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    starts, ends = TRIP_START_MESSAGES.read(spark, data_dir), TRIP_END_MESSAGES.read(spark, data_dir)
+    return messages.decode_both_topics(starts, ends)
+
+
+def quarantine_trip_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Check both trip topics against their schemas, and return the rejected messages with the reason.
+
+    One pass fills both halves of ``tables/trip_messages``: typed rows under ``verdict=accepted``, and the
+    reason and raw text under ``verdict=quarantined``.
+    """
+    rejected = F.col("reason").isNotNull()
+    checked = quality.with_message_fault(_trip_messages(spark, data_dir)).select(
+        "topic",
+        "msg_offset",
+        "trip_id",
+        clock.from_epoch("event_time").alias("event_time"),
+        "location_id",
+        "reason",
+        F.when(rejected, F.col("msg_value")).alias("msg_value"),
+        F.when(rejected, "quarantined").otherwise("accepted").alias("verdict"),
+    )
+    stored = (work_folder(spark, work_dir) / "tables/trip_messages").store(checked, "verdict")
+    return stored.where(F.col("verdict") == "quarantined").select("topic", "msg_offset", "reason", "msg_value")
+
+
+def trip_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the trips whose start and end messages are lost, contradictory or in the wrong order."""
+    return quality.pairing_problems(_trip_messages(spark, data_dir))
+
+
+def feed_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each trip topic per hour of arrival: volume, unreadable messages and delay behind event time."""
+    return feed_health.lag_by_arrival_hour(_trip_messages(spark, data_dir))
+
+
+def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the starts that lateness allowances from none to a day would lose, to tune the 10-second limit."""
+    return feed_health.lateness_sweep(messages.trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)))
+
+
+def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of hours that never reached the hourly-counts topic, as after an outage."""
+    return feed_health.hour_gaps(messages.published_hours(HOURLY_COUNT_MESSAGES.read(spark, data_dir)))
+
+
+def republished_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days that were published with different counts, and by how many trips they disagree."""
+    return feed_health.day_conflicts(messages.published_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))

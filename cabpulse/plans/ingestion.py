@@ -1,0 +1,38 @@
+"""Jobs that load, check and order the trip files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabpulse.operators import quality, trips
+from cabpulse.sources.scratch import work_folder
+from cabpulse.sources.tables import TRIPS, ZONES
+from cabpulse.streaming.producer import ingest
+
+
+def ingest_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the trip files into ``tables/trips``: epoch times, zones and a surrogate id for every record."""
+    return ingest(TRIPS.read(spark, data_dir), work_folder(spark, work_dir))
+
+
+def validate_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Split the trip files into ``tables/clean_trips`` and ``tables/quarantined_trips``.
+
+    A record is rejected for a missing time or zone, an unknown zone, a negative duration, a pickup outside
+    its file's month, or as a further copy of an accepted one. Returns the rejected records with the reason.
+    """
+    work = work_folder(spark, work_dir)
+    checked = quality.with_trip_fault(TRIPS.read(spark, data_dir), ZONES.read(spark, data_dir))
+    accepted = (work / "tables/clean_trips").store(quality.accepted_trips(checked))
+    rejected = (work / "tables/quarantined_trips").store(quality.rejected_trips(checked, accepted))
+    return rejected.select("file_month", "tpep_pickup_datetime", "tpep_dropoff_datetime", *trips.ROUTE, "reason")
+
+
+def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all pickups and drop-offs into one timeline, numbered by time, type and zone."""
+    return trips.timeline(TRIPS.read(spark, data_dir))
+
+
+def timeline_head(spark: SparkSession, data_dir: str, events: int = 100) -> DataFrame:
+    """Preview the earliest events of the timeline, to spot stray dates before publishing."""
+    return trips.earliest_events(TRIPS.read(spark, data_dir), events)

@@ -1,0 +1,45 @@
+"""Jobs that train a model on the trip files and apply it."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.functions import clock
+from cabpulse.models import forecast, profiles, unusual_hours
+from cabpulse.models.duration import DurationModel
+from cabpulse.operators.trips import LONGEST_TRIP, ROUTE, rides, zone_pickups
+from cabpulse.sources.tables import TRIPS
+
+TRAIN_UNTIL = datetime(2023, 9, 17)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Forecast each zone's hourly pickups for the two weeks from ``train_until``, next to the actual ones."""
+    return forecast.forecast(zone_pickups(TRIPS.read(spark, data_dir)), train_until)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Learn trip durations from the rides before ``train_until``, and predict those of all later rides."""
+    usable = rides(TRIPS.read(spark, data_dir), "trip_distance").where(F.col("duration_seconds") <= LONGEST_TRIP)
+    in_training = F.col("pickup_time") < clock.seconds_of(train_until)
+    model = DurationModel.fit(usable.where(in_training))
+    return model.predict(usable.where(~in_training)).select(
+        clock.from_epoch("pickup_time").alias("pickup_time"),
+        *ROUTE,
+        "trip_distance",
+        F.col("duration_seconds").alias("actual_seconds"),
+        "predicted_seconds",
+    )
+
+
+def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn four types of zones from the shape of their daily demand, so that like zones can share a baseline."""
+    return profiles.cluster_zones(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each zone hour on its pickups, drop-offs and durations together, to catch what counts alone miss."""
+    return unusual_hours.score_zone_hours(TRIPS.read(spark, data_dir))

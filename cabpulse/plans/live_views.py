@@ -1,0 +1,132 @@
+"""Streaming jobs beside the monitor.
+
+Each works off a recorded topic and returns the table it keeps. Run again with the same ``work_dir``, it
+resumes from its checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.operators import feed_health, weekdays
+from cabpulse.operators.trips import DROPOFF, PICKUP
+from cabpulse.plans.backfills import hourly_trip_counts
+from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.stores import AppendTable
+from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_END_MESSAGES, TRIP_START_MESSAGES
+from cabpulse.streaming import current_state, trip_feed, windows
+from cabpulse.streaming.overdue import OverdueTrips
+from cabpulse.streaming.replay import by_arrival_week, in_equal_shares, replay
+from cabpulse.streaming.runtime import State, Stream, run_together, to_table
+
+
+def _both_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return TRIP_START_MESSAGES.stream(spark, data_dir), TRIP_END_MESSAGES.stream(spark, data_dir)
+
+
+def _fill_table(name: str, rows: DataFrame, work_dir: str | None) -> DataFrame:
+    stream = to_table(name, rows, work_folder(rows.sparkSession, work_dir))
+    stream.catch_up()
+    return stream.written()
+
+
+def decode_trip_starts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decode the trip-start topic into one typed row per message, with nulls where it is broken."""
+    starts = trip_feed.typed_events(TRIP_START_MESSAGES.stream(spark, data_dir), PICKUP)
+    return _fill_table("trip_starts", starts, work_dir)
+
+
+def decode_trip_ends_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decode the trip-end topic into one typed row per message, with nulls where it is broken."""
+    ends = trip_feed.typed_events(TRIP_END_MESSAGES.stream(spark, data_dir), DROPOFF)
+    return _fill_table("trip_ends", ends, work_dir)
+
+
+def dedupe_trip_starts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep each trip's first start message and drop those sent again, however much later they come."""
+    work = work_folder(spark, work_dir)
+    starts = trip_feed.first_starts(TRIP_START_MESSAGES.stream(spark, data_dir))
+    table = AppendTable.for_rows(work / "tables/first_starts", starts)
+    Stream("first_starts", starts, table.append, work, "update", State.PER_TRIP).catch_up()
+    return table.read()
+
+
+def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Archive both trip topics by event date, beyond the broker's retention, and sum up each date."""
+    stream = trip_feed.archive(*_both_topics(spark, data_dir), work_folder(spark, work_dir))
+    stream.catch_up()
+    return feed_health.events_per_date(stream.written())
+
+
+def completed_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Join starts and ends into trips of up to six hours. One query removes repeats, and a second one joins."""
+    work = work_folder(spark, work_dir)
+    events = trip_feed.distinct_events(*_both_topics(spark, data_dir))
+    table = AppendTable.for_rows(work / "tables/distinct_events", events)
+    joining = to_table("completed_trips", trip_feed.completed_trips(table.stream()), work, State.PER_TRIP)
+    run_together([Stream("distinct_events", events, table.append, work, "update", State.PER_TRIP), joining])
+    return joining.written()
+
+
+def overdue_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Raise one alert for each start that has no end within six hours, once both topics are past that."""
+    overdue = OverdueTrips(work_folder(spark, work_dir))
+    overdue.stream(*_both_topics(spark, data_dir)).catch_up()
+    return overdue.alerts()
+
+
+def late_data_hourly_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count trips per hour while the topic arrives week by week; a start whose hour has closed is dropped."""
+    work = work_folder(spark, work_dir)
+
+    def count(messages: DataFrame) -> Stream:
+        return to_table("punctual_hourly_counts", windows.closing_hours(messages), work)
+
+    return replay(TRIP_START_MESSAGES.read(spark, data_dir), by_arrival_week(), count, work).written()
+
+
+def corrected_zone_counts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Keep the trips per hour and zone current over several deliveries; late messages correct old hours."""
+    work = work_folder(spark, work_dir)
+    table = current_state.ZONE_HOUR_COUNTS
+    recorded = TRIP_START_MESSAGES.read(spark, data_dir)
+    delivery = in_equal_shares(recorded, F.col("msg_offset"), deliveries)
+    replay(recorded, delivery, lambda messages: table.stream(work, messages), work)
+    return table.read(work)
+
+
+def upsert_hourly_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the last published count of each hour, so that a re-run replaces a value instead of doubling it."""
+    messages = HOURLY_COUNT_MESSAGES.stream(spark, data_dir)
+    return current_state.LATEST_HOURLY_COUNTS.catch_up(work_folder(spark, work_dir), messages)
+
+
+def weekday_stats_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the true weekday statistics of the daily-counts topic, whatever the batches and restarts."""
+    messages = DAILY_COUNT_MESSAGES.stream(spark, data_dir)
+    return current_state.WEEKDAY_STATISTICS.catch_up(work_folder(spark, work_dir), messages)
+
+
+def zone_status_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep a status board of each zone's pickups, drop-offs and latest event."""
+    return current_state.ZONE_STATUS.catch_up(work_folder(spark, work_dir), *_both_topics(spark, data_dir))
+
+
+def sliding_zone_demand_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Report each zone's pickups over the last hour, every 15 minutes."""
+    return _fill_table("zone_demand", windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir)), work_dir)
+
+
+def zone_busy_spells_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Report each zone's spells of pickups that are at most 15 minutes apart, as they end."""
+    return _fill_table("busy_spells", windows.busy_spells(TRIP_START_MESSAGES.stream(spark, data_dir)), work_dir)
+
+
+def live_hour_scores_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score each live hour as it closes against the same hour of the week in the trip files."""
+    baselines = materialize(weekdays.hour_of_week_baselines(hourly_trip_counts(spark, data_dir)))
+    hours = windows.closing_hours(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return _fill_table("hour_scores", weekdays.score_hours(hours, baselines), work_dir)

@@ -1,0 +1,187 @@
+"""The traffic monitor's jobs: the producer, each stage on its own, and the whole chain."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.functions import clock
+from cabpulse.operators import counts, messages, trips, weekdays
+from cabpulse.sources import topics
+from cabpulse.sources.folders import Folder
+from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.stores import Reports
+from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
+from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
+from cabpulse.streaming.producer import TripProducer
+from cabpulse.streaming.replay import arrival_interval, in_equal_shares, replay
+from cabpulse.streaming.runtime import drain
+from cabpulse.streaming.stages import Spread
+
+_SCORED_DAY = (
+    "day_start",
+    "day_of_week",
+    "daily_trip_count",
+    "hours_with_data",
+    "history",
+    "expected",
+    "stddev",
+    "z_score",
+    "anomaly_type",
+)
+
+
+def _producer(spark: SparkSession, data_dir: str, work: Folder) -> TripProducer:
+    return TripProducer(TRIPS.read(spark, data_dir), topics.folder_broker(work), work)
+
+
+def _monitor_for(producer: TripProducer, work: Folder) -> TrafficMonitor:
+    """A monitor that believes every time in the producer's files, also those before 1970."""
+    earliest = min(0, (producer.first_event_time or 0) // clock.DAY * clock.DAY)
+    return TrafficMonitor(work, settings=MonitorSettings(earliest=earliest))
+
+
+def publish_trip_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish every trip record as a pickup and a drop-off message, each topic in event-time order.
+
+    Nothing is filtered. Returns the messages as read back from the two topics.
+    """
+    work = work_folder(spark, work_dir)
+    _producer(spark, data_dir, work).publish()
+    starts, ends = (
+        messages.decode(topics.folder_broker(work)(kind.topic).read(), messages.trip_fields(kind)).select(
+            F.lit(kind.topic).alias("topic"), "trip_id", "event_time", "location_id", "msg_key", "msg_value"
+        )
+        for kind in trips.EVENT_KINDS
+    )
+    return starts.unionByName(ends)
+
+
+def hourly_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count the trip-start topic per hour; report and publish each hour once it has closed.
+
+    An hour closes when a start lies 10 seconds past its end. Returns the closed hours.
+    """
+    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor.hourly_stream(TRIP_START_MESSAGES.stream(spark, data_dir)).catch_up()
+    return monitor.hourly.counts()
+
+
+def daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Roll the hourly-counts topic up to days; report and publish each day once it has closed.
+
+    A day closes when an hour begins one hour past its end. Returns the closed days.
+    """
+    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor.daily_stream(HOURLY_COUNT_MESSAGES.stream(spark, data_dir)).catch_up()
+    return monitor.daily.counts()
+
+
+def weekday_anomalies_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, spread: Spread = Spread.BATCHED, deliveries: int = 2
+) -> DataFrame:
+    """Replay the daily-counts topic and report the days that were abnormal for their weekday on arrival.
+
+    Messages appended within the same 10 seconds first update the weekday statistics and are then tested.
+    The result does not depend on the number of ``deliveries`` in which the recording is replayed.
+    """
+    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(spread=spread))
+    recorded = DAILY_COUNT_MESSAGES.read(spark, data_dir)
+    delivery = in_equal_shares(recorded, arrival_interval(monitor.settings.scoring_interval), deliveries)
+    replay(recorded, delivery, monitor.anomaly_stream, monitor.work)
+    return monitor.scoring.anomalies()
+
+
+def chained_daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the hourly, daily and anomaly stages together on the trip-start topic, and return the closed days."""
+    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor.catch_up(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return monitor.daily.counts()
+
+
+def traffic_monitor_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the trip files through messages, hourly counts and daily counts to scored days.
+
+    Returns every day that reached the last stage, scored against all such days of its weekday.
+    """
+    work = work_folder(spark, work_dir)
+    producer = _producer(spark, data_dir, work)
+    producer.publish()
+    monitor = _monitor_for(producer, work)
+    monitor.catch_up()
+    days = monitor.scoring.scores().select("day_start", "daily_trip_count", "hours_with_data")
+    return weekdays.score_days(days, monitor.settings.rule).select(*_SCORED_DAY)
+
+
+def traffic_monitor_restart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, stop_at: datetime = datetime(2023, 8, 1, 12, 30)
+) -> DataFrame:
+    """Rehearse a recovery: stop the counting stages at ``stop_at`` in the trip files, then resume them.
+
+    Returns the hours and days that both runs published, with their running totals. They equal those of an
+    unbroken run.
+    """
+    work = work_folder(spark, work_dir)
+    producer = _producer(spark, data_dir, work)
+    stop = clock.seconds_of(stop_at)
+    for since, until in ((None, stop), (stop, None)):
+        producer.publish([trips.PICKUP], since, until)
+        monitor = _monitor_for(producer, work)
+        monitor.catch_up(scoring=False)
+    hours, days = (
+        stage.with_totals().select(
+            F.lit(level).alias("level"),
+            F.col(stage.level.period).alias("period_start"),
+            F.col(stage.level.count).alias("trip_count"),
+            F.col("running_total").cast("bigint").alias("running_total"),
+        )
+        for level, stage in (("hour", monitor.hourly), ("day", monitor.daily))
+    )
+    return hours.unionByName(days)
+
+
+def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hold one live session: join the topics at their newest message and fire every 1, 5 and 10 seconds.
+
+    The count topics already hold what earlier runs left, which the stages must pass over. The recorded
+    trip starts then arrive, and the session ends when the last stage has seen their days. Returns those
+    days as scored on arrival. ``python -m cabpulse live`` runs the same stages without end.
+    """
+    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor.broker(topics.HOURLY_COUNTS).publish(HOURLY_COUNT_MESSAGES.read(spark, data_dir), "recording")
+    monitor.broker(topics.DAILY_COUNTS).publish(DAILY_COUNT_MESSAGES.read(spark, data_dir), "recording")
+    with monitor.live() as queries:
+        monitor.broker(topics.TRIP_START).publish(TRIP_START_MESSAGES.read(spark, data_dir), "recording")
+        drain(queries)
+    return monitor.scoring.scores().select(*_SCORED_DAY)
+
+
+def trip_count_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reconcile the trips in the files, the timeline, the closed hours and the closed days, in one row.
+
+    Each total is taken from the output of its own step, and all are appended to the check log.
+    """
+    records = TRIPS.read(spark, data_dir)
+    events = trips.trip_events(trips.slim_trips(records))
+    hours = materialize(counts.hourly_counts(trips.pickups(records), "pickup_time"))
+    closed = counts.closed_hours(hours)
+
+    def trips_in(periods: DataFrame, count: str = "trip_count") -> Column:
+        return periods.agg(F.coalesce(F.sum(count), F.lit(0))).scalar()
+
+    in_files = records.agg(F.array(F.count("*"), F.count_if(F.isnull("tpep_pickup_datetime")))).scalar()
+    totals = materialize(
+        events.agg(F.count("*").alias("total_events"), F.min("event_time").alias("first_event_time")).select(
+            in_files[0].alias("trip_rows"),
+            "total_events",
+            "first_event_time",
+            in_files[1].alias("trips_without_time"),
+            trips_in(closed).alias("trips_in_closed_hours"),
+            trips_in(hours.join(closed, "hour_start", "left_anti")).alias("trips_in_open_hours"),
+            trips_in(counts.closed_days(closed), "daily_trip_count").alias("trips_in_closed_days"),
+        )
+    )
+    Reports(work_folder(spark, work_dir)).check.note([f"CHECK: {k}: {v}" for k, v in totals.first().asDict().items()])
+    return totals

@@ -1,0 +1,30 @@
+"""What each job returns, stated as plain DuckDB SQL over the input tables.
+
+The statements spell out the definitions with no regard for cost. They never run on Spark: the tests
+compare the jobs with them on small data. ``shared_views.sql`` holds the views that they have in common.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+_SHARED = "shared_views"
+
+
+def _text(name: str) -> str:
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def stated_jobs() -> list[str]:
+    """The names of the jobs whose result SQL can state exactly."""
+    names = (file.name.removesuffix(".sql") for file in files(__package__).iterdir() if file.name.endswith(".sql"))
+    return sorted(name for name in names if name != _SHARED)
+
+
+def with_shared_views(query: str) -> str:
+    return f"{_text(_SHARED)}SELECT * FROM (\n{query}\n)"
+
+
+def statement(job: str) -> str:
+    """A self-contained query for the job's result."""
+    return with_shared_views(_text(job))

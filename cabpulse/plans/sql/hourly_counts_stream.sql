@@ -1,0 +1 @@
+SELECT * FROM closed_live_hours

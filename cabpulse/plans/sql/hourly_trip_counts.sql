@@ -1,0 +1 @@
+SELECT * FROM file_hours

@@ -1,0 +1,71 @@
+"""Jobs on the fleet, the routes and the network that they form."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabpulse.operators import fleet, network, routes, sketches
+from cabpulse.operators.trips import rides, slim_trips, timed_trips, trip_events, with_route
+from cabpulse.sources.scratch import work_folder
+from cabpulse.sources.tables import TRIPS
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the fleet's load per hour: the trips under way, the most at once, and the occupied time."""
+    return fleet.hourly_load(timed_trips(TRIPS.read(spark, data_dir)))
+
+
+def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where cabs pile up or run short: drop-offs minus pickups per zone and hour, summed through the day."""
+    return fleet.net_flow(trip_events(slim_trips(TRIPS.read(spark, data_dir))))
+
+
+def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long a cab waits after a drop-off for the zone's next pickup, by hour of day."""
+    return fleet.waits_for_next_pickup(trip_events(slim_trips(TRIPS.read(spark, data_dir))))
+
+
+def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the origin-destination matrix: rides and exact duration statistics for every route."""
+    return routes.duration_matrix(rides(TRIPS.read(spark, data_dir)))
+
+
+def slow_trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rides that took over three times their route's median, such as jams and meters left running."""
+    return routes.slow_rides(rides(TRIPS.read(spark, data_dir)))
+
+
+def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much slower than usual traffic moved in each hour, allowing for the mix of routes."""
+    return routes.congestion(rides(TRIPS.read(spark, data_dir)))
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Estimate the different routes per day, month and overall from sketches in ``tables/route_sketches``."""
+    daily = sketches.daily_route_sketches(with_route(TRIPS.read(spark, data_dir)))
+    return sketches.distinct_routes((work_folder(spark, work_dir) / "tables/route_sketches").store(daily))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and tail durations of each pickup zone in bounded memory."""
+    return sketches.duration_quantiles(timed_trips(TRIPS.read(spark, data_dir)))
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes that carry at least a thousandth of all trips, in bounded memory."""
+    return sketches.heavy_routes(with_route(TRIPS.read(spark, data_dir)))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the zones by where cabs end up in the long run when they follow the observed flows."""
+    return network.flow_rank(with_route(TRIPS.read(spark, data_dir)))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the travel-time matrix with the quickest chain of routes, also where no direct trip exists."""
+    return network.travel_times(rides(TRIPS.read(spark, data_dir)))
+
+
+def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the zones into traffic regions by following each zone's strongest flow."""
+    return network.catchments(with_route(TRIPS.read(spark, data_dir)))

@@ -1,0 +1,34 @@
+"""Jobs on the demand in zones and districts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabpulse.operators import correlation, demand
+from cabpulse.operators.trips import pickups, zone_pickups
+from cabpulse.sources.tables import TRIPS, ZONES
+
+
+def top_zones_by_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Rank each day's busiest pickup zones, with their names and their share of the day's trips."""
+    return demand.busiest_zones(zone_pickups(TRIPS.read(spark, data_dir)), ZONES.read(spark, data_dir), top)
+
+
+def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count trips by pickup district and weekday, with a subtotal for each and a grand total."""
+    return demand.district_totals(pickups(TRIPS.read(spark, data_dir)), ZONES.read(spark, data_dir))
+
+
+def zone_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each zone's weekly pickups with the week before."""
+    return demand.week_over_week(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def zone_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the zones whose hourly demand rises and falls together."""
+    return correlation.demand_correlation(zone_pickups(TRIPS.read(spark, data_dir)))
+
+
+def zone_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the day on which each zone's demand most clearly moved to a new level, outdating its baseline."""
+    return demand.level_shifts(zone_pickups(TRIPS.read(spark, data_dir)))
