@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep the monitor running."""
+"""The command line: list the jobs, run one, publish trip files, or keep the monitor running."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from cabpulse.functions import clock
 from cabpulse.functions.baseline import AnomalyRule
+from cabpulse.operators.weekdays import Spread
 from cabpulse.plans import all_jobs
 from cabpulse.session import build_session
 from cabpulse.sources.folders import Folder
-from cabpulse.sources.topics import kafka_broker
+from cabpulse.sources.tables import trip_files
+from cabpulse.sources.topics import Broker, folder_broker, kafka_broker
 from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
-from cabpulse.streaming.runtime import watch
-from cabpulse.streaming.stages import Spread
+from cabpulse.streaming.producer import TripProducer
+from cabpulse.streaming.runtime import drain, watch
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "work_dir")
 
@@ -43,7 +46,8 @@ def job_arguments(job: Callable, assignments: Sequence[tuple[str, str]], work_di
     kinds = typing.get_type_hints(job)
     for name, text in assignments:
         if name not in _settings_of(job):
-            raise UsageError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(_settings_of(job)) or 'none'}")
+            known = ", ".join(_settings_of(job)) or "none"
+            raise UsageError(f"{job.__name__} has no setting {name!r}; it has: {known}")
         try:
             arguments[name] = datetime.fromisoformat(text) if kinds[name] is datetime else kinds[name](text)
         except ValueError as error:
@@ -70,15 +74,40 @@ def _run(options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
+        result.printSchema()
         result.show(options.rows, truncate=False)
 
 
+def _work_and_broker(options: argparse.Namespace) -> tuple[Folder, Broker]:
+    work = Folder(build_session(options.master), options.work)
+    return work, kafka_broker(work, options.kafka, dict(options.kafka_option)) if options.kafka else folder_broker(work)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    work, broker = _work_and_broker(options)
+    producer = TripProducer(trip_files(work.spark, *options.trips), broker, work)
+    step = options.step or (clock.HOUR if options.kafka else None)
+    print(f"Total events sent: {producer.publish_in_steps(step) if step else producer.publish()}")
+
+
 def _live(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    broker = kafka_broker(spark, options.kafka, dict(options.kafka_option)) if options.kafka else None
-    settings = MonitorSettings(trip_lateness=options.lateness, rule=AnomalyRule(options.threshold), spread=options.spread)
-    with TrafficMonitor(Folder(spark, options.work), broker, settings).live(not options.from_oldest) as queries:
-        watch(queries)
+    settings = MonitorSettings(options.lateness, rule=AnomalyRule(options.threshold), spread=options.spread)
+    with TrafficMonitor(*_work_and_broker(options), settings).live(not options.from_oldest) as queries:
+        if options.trips:
+            _publish(options)
+        (drain if options.until_idle else watch)(queries)
+
+
+def _add_assignments(parser: argparse.ArgumentParser, flag: str, text: str) -> None:
+    parser.add_argument(flag, help=text, type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+
+
+def _add_feed_options(parser: argparse.ArgumentParser, needs_trips: bool) -> None:
+    parser.add_argument("--work", required=True, help="folder for tables, reports and checkpoints")
+    parser.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers; without them, topics are WORK/topics/*")
+    _add_assignments(parser, "--kafka-option", "an option of Spark's Kafka connector")
+    parser.add_argument("--trips", nargs="+", required=needs_trips, metavar="PATH", help="Parquet files to publish")
+    parser.add_argument("--step", type=int, help="seconds of trips to publish at a time: an hour on Kafka, else all")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,7 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master; leave out under spark-submit")
-    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     commands.add_parser("list", help="name every job and its settings").set_defaults(command=_list)
 
@@ -94,20 +122,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work", help="folder for the job's tables, topics, reports and checkpoints")
-    run.add_argument("--set", help="one of the job's settings", **assignments)
+    _add_assignments(run, "--set", "one of the job's settings")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--rows", type=int, default=100, help="rows to show")
     run.set_defaults(command=_run)
 
-    defaults = MonitorSettings()
+    publish = commands.add_parser("publish", parents=[on_spark], help="publish trip files as messages")
+    _add_feed_options(publish, needs_trips=True)
+    publish.set_defaults(command=_publish)
+
+    usual = MonitorSettings()
     live = commands.add_parser("live", parents=[on_spark], help="run the monitor's three stages until stopped")
-    live.add_argument("--work", required=True, help="folder for tables, reports and checkpoints")
-    live.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers; without them, topics are WORK/topics/*")
-    live.add_argument("--kafka-option", help="an option of Spark's Kafka connector", **assignments)
-    live.add_argument("--from-oldest", action="store_true", help="on the first start, read what the topics hold already")
-    live.add_argument("--lateness", type=int, default=defaults.trip_lateness, help="seconds an hour stays open")
-    live.add_argument("--threshold", type=float, default=defaults.rule.threshold, help="standard deviations to alert at")
-    live.add_argument("--spread", type=Spread, choices=list(Spread), default=defaults.spread)
+    _add_feed_options(live, needs_trips=False)
+    live.add_argument("--from-oldest", action="store_true", help="on the first start, read what the topics hold too")
+    live.add_argument("--until-idle", action="store_true", help="end once every stage has caught up")
+    live.add_argument("--lateness", type=int, default=usual.trip_lateness, help="seconds an hour stays open")
+    live.add_argument("--threshold", type=float, default=usual.rule.threshold, help="standard deviations to alert at")
+    live.add_argument("--spread", type=Spread, choices=list(Spread), default=usual.spread)
     live.set_defaults(command=_live)
     return parser
 

@@ -31,15 +31,23 @@ class JsonField:
     column: str
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def parse(text: Column, fields: Sequence[JsonField]) -> Column:
-    """Parse ``text`` as the first item of a two-item list, so that anything trailing it is an error."""
+    """Parse ``text`` as the first item of a two-item list, so that anything trailing it is an error.
+
+    The second item holds a hash of the text, so a text that closes the list itself cannot supply it.
+    """
     members = ", ".join(f"`{field.name}`: {'string' if field.kind == INSTANT else 'variant'}" for field in fields)
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{members}>>", _STRICT)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT)
 
 
-def whole_object(parsed: Column) -> Column:
+def whole_object(text: Column, parsed: Column) -> Column:
     """The object found by ``parse``; null unless the text was exactly one complete object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    return F.when(F.get(parsed, 1)["_seal"] == _seal(text), F.get(parsed, 0))
 
 
 def typed_value(json_object: Column, field: JsonField) -> Column:

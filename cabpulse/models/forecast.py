@@ -49,7 +49,7 @@ def weekly_rates(history: DataFrame, until: datetime) -> DataFrame:
         F.array(*(F.count_if(F.col("weeks_ago") == week) for week in recent)),
     ).first()
 
-    slot, trips, expected = F.col("hour_of_week"), F.col("trips"), F.col("expected")
+    slot, count, trips, expected = F.col("hour_of_week"), F.col("trip_count"), F.col("trips"), F.col("expected")
     counts = history.withColumns(
         {"day_start": clock.midnight("hour_start"), "hour_of_week": clock.hour_of_week("hour_start")}
     ).join(days, "day_start")
@@ -62,8 +62,8 @@ def weekly_rates(history: DataFrame, until: datetime) -> DataFrame:
         counts.unionByName(every_slot, allowMissingColumns=True)
         .groupBy("location_id", slot)
         .agg(
-            F.sum("trip_count").cast("double").alias("trips"),
-            *(F.sum(F.when(F.col("weeks_ago") == n, F.col("trip_count")).otherwise(0)).alias(f"week{n}") for n in recent),
+            F.sum(count).cast("double").alias("trips"),
+            *(F.sum(F.when(F.col("weeks_ago") == n, count).otherwise(0)).alias(f"week{n}") for n in recent),
         )
     )
     city = counts.groupBy(slot).agg(F.sum("trip_count").alias("city_trips"))
@@ -97,5 +97,5 @@ def forecast(pickups: DataFrame, start: datetime, hours: int = 14 * 24) -> DataF
         .withColumn("ahead", F.explode(F.sequence(first_turn, F.lit(hours - 1), F.lit(168))))
         .withColumn("hour_start", clock.plus_seconds(begin, F.col("ahead") * clock.HOUR))
         .join(cells.where(F.col("hour_start") >= begin), ["location_id", "hour_start"], "left")
-        .select("location_id", "hour_start", F.coalesce("trip_count", F.lit(0)).alias("actual_trips"), "predicted_trips")
+        .select("location_id", "hour_start", F.zeroifnull("trip_count").alias("actual_trips"), "predicted_trips")
     )

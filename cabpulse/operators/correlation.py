@@ -52,8 +52,8 @@ def _tile_product() -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
 
 def demand_correlation(pickups: DataFrame, tile_zones: int = 256, tile_hours: int = 1024) -> DataFrame:
     """Pearson correlation of every two zones over the hours in which the city had pickups."""
-    count = F.col("trip_count")
-    cells = materialize(zone_hours(pickups).select("location_id", clock.epoch_seconds("hour_start").alias("hour"), count))
+    count, hour = F.col("trip_count"), clock.epoch_seconds("hour_start").alias("hour")
+    cells = materialize(zone_hours(pickups).select("location_id", hour, count))
     zone_count, hour_count, first_hour = cells.agg(
         F.count_distinct("location_id"), F.count_distinct("hour"), F.min("hour")
     ).first()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
+from cabpulse.functions.baseline import EXACT
 from cabpulse.operators.ordering import CALENDAR_POSITIONS, with_earlier_sum
 from cabpulse.sources.scratch import materialize
 
@@ -18,17 +19,21 @@ TRIP_LATENESS = 10
 HOUR_LATENESS = clock.HOUR
 
 
-def hourly_counts(starts: DataFrame, time: str, *keys: str) -> DataFrame:
-    """The number of trips per clock hour of the timestamp ``time``, with the first and last of them."""
-    hours = starts.groupBy(F.window(time, "1 hour"), *keys).agg(
+def hour_windows(starts: DataFrame, time: str, *keys: str) -> DataFrame:
+    """The number of trips per one-hour ``window`` of the timestamp ``time``, with the first and last of them."""
+    return starts.groupBy(F.window(time, "1 hour"), *keys).agg(
         F.count("*").alias("trip_count"), F.min(time).alias("first_trip_time"), F.max(time).alias("last_trip_time")
     )
-    return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
 
-def daily_counts(hours: DataFrame) -> DataFrame:
+def hourly_counts(starts: DataFrame, time: str, *keys: str) -> DataFrame:
+    """``hour_windows`` named by their ``hour_start``."""
+    return hour_windows(starts, time, *keys).select(F.col("window.start").alias("hour_start"), "*").drop("window")
+
+
+def daily_counts(hours: DataFrame, hour: str = "hour_start") -> DataFrame:
     """Hourly counts rolled up to days. A sum beyond 64 bits is null instead of stopping the job."""
-    days = hours.groupBy(F.window("hour_start", "1 day")).agg(
+    days = hours.groupBy(F.window(hour, "1 day")).agg(
         F.try_sum("trip_count").alias("daily_trip_count"),
         F.count("*").alias("hours_with_data"),
         F.min("first_trip_time").alias("first_trip_of_day"),
@@ -69,9 +74,9 @@ def whole_days_of_hours(hours: DataFrame) -> DataFrame:
 
 def with_running_total(periods: DataFrame, period: str, count: str, carried: int = 0) -> DataFrame:
     """Add ``running_total``: ``carried`` plus the counts up to and including each period, as an exact decimal."""
-    value = F.coalesce(F.col(count), F.lit(0)).cast("decimal(38,0)")
+    value = F.coalesce(F.col(count), F.lit(0)).cast(EXACT)
     earlier = with_earlier_sum(periods, clock.epoch_seconds(period), value, "running_total", CALENDAR_POSITIONS)
-    return earlier.withColumn("running_total", F.col("running_total") + value + F.lit(str(carried)).cast("decimal(38,0)"))
+    return earlier.withColumn("running_total", F.col("running_total") + value + F.lit(str(carried)).cast(EXACT))
 
 
 def running_totals(hours: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.operators.counts import TRIP_LATENESS
+from cabpulse.operators.messages import arrival_interval
 from cabpulse.operators.ordering import CALENDAR_POSITIONS, with_earlier_max
 from cabpulse.sources.scratch import materialize, scratch_table
 
@@ -30,6 +31,38 @@ def hour_gaps(hours: DataFrame) -> DataFrame:
     )
 
 
+def silences(decoded: DataFrame, min_minutes: int = 60) -> DataFrame:
+    """The runs of at least ``min_minutes`` clock minutes in which a trip topic received nothing.
+
+    ``held_back`` counts the events that happened during a silence and arrived outside it. Without any the
+    streets were empty; with many the feed had stalled.
+    """
+    minute, heard, last_heard = F.col("minute"), F.col("heard"), F.col("last_heard")
+    arrival = F.struct(arrival_interval(clock.MINUTE).alias("minute"), F.lit(True).alias("heard"))
+    event = F.struct(clock.floor_to("event_time", clock.MINUTE).alias("minute"), F.lit(False).alias("heard"))
+    minutes = materialize(
+        decoded.select(F.inline(F.array(arrival, event)))
+        .dropna()
+        .groupBy(minute)
+        .agg(F.count_if(~heard).alias("events"), F.bool_or(heard).alias("heard"))
+    )
+    return (
+        with_earlier_max(minutes, minute, F.when(heard, minute), "last_heard", CALENDAR_POSITIONS)
+        .groupBy(last_heard)
+        .agg(
+            F.max(F.when(heard, minute)).alias("next_heard"),
+            F.sum(F.when(heard, 0).otherwise(F.col("events"))).alias("held_back"),
+        )
+        .select(
+            clock.from_epoch(last_heard + clock.MINUTE).alias("silence_start"),
+            clock.from_epoch("next_heard").alias("silence_end"),
+            ((F.col("next_heard") - last_heard) / clock.MINUTE - 1).cast("bigint").alias("minutes"),
+            "held_back",
+        )
+        .where(F.col("minutes") >= min_minutes)
+    )
+
+
 def day_conflicts(days: DataFrame) -> DataFrame:
     """The days that were published with different counts."""
     count = F.col("daily_trip_count")

@@ -26,6 +26,9 @@ DAILY_COUNT_FIELDS = _fields(
     last_trip_of_day=INSTANT,
 )
 
+# Days that are published within the same span of this many seconds are scored together.
+SCORING_INTERVAL = 10
+
 _UTC_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -41,7 +44,7 @@ def trip_fields(kind: EventKind) -> tuple[JsonField, ...]:
 def decode(messages: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
     """Add ``is_object`` and one column per field, null where the field is missing or of another type."""
     text = F.col("msg_value")
-    json_object = json_fields.whole_object(F.col("_parsed"))
+    json_object = json_fields.whole_object(text, F.col("_parsed"))
     values = {field: json_fields.typed_value(json_object, field) for field in fields}
     plain = F.lit(False)
     if all(field.kind != INSTANT for field in fields):
@@ -102,6 +105,18 @@ def published_days(messages: DataFrame) -> DataFrame:
     return having(decode(messages, DAILY_COUNT_FIELDS), "day_start", "daily_trip_count")
 
 
+def arrival_interval(seconds: int) -> Column:
+    """The start of the epoch-aligned interval in which a message was appended, in epoch seconds."""
+    return clock.floor_to(clock.epoch_seconds("appended_at"), seconds)
+
+
+def arriving_days(messages: DataFrame, interval: int = SCORING_INTERVAL) -> DataFrame:
+    """The published days, with a common ``batch_start`` for those appended within one ``interval``."""
+    batch_start = clock.from_epoch(arrival_interval(interval)).alias("batch_start")
+    days = published_days(messages)
+    return days.select("msg_offset", "day_start", "daily_trip_count", "hours_with_data", batch_start)
+
+
 def encode_trip_events(events: DataFrame, kind: EventKind) -> DataFrame:
     """Events of one kind as keyless messages like ``{"trip_id":1, "time":1696500000, "PULocationID":77}``."""
 

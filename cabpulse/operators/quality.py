@@ -52,6 +52,24 @@ def rejected_trips(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).unionByName(repeats)
 
 
+def count_inflation(trips: DataFrame) -> DataFrame:
+    """Per pickup day, the records that the counts see next to the different rides behind them.
+
+    Records describe one ride if they agree in times, zones and the size of the total; a reversal repeats
+    its ride with a negative total. Copies are folded together before the shuffle.
+    """
+    total, records, rides = F.col("total_amount"), F.col("records"), F.col("rides")
+    return (
+        trips.dropna(subset="tpep_pickup_datetime")
+        .groupBy("tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE, F.abs(total))
+        .agg(F.count("*").alias("records"), F.bool_or(total < 0).alias("reversed"))
+        .groupBy(clock.midnight("tpep_pickup_datetime").alias("day_start"))
+        .agg(F.sum(records), F.count("*"), F.count_if("reversed"))
+        .toDF("day_start", "records", "rides", "reversed_rides")
+        .withColumn("inflation_percent", 100 * (records - rides) / rides)
+    )
+
+
 def with_message_fault(decoded: DataFrame) -> DataFrame:
     """Add ``reason``: the first fault of each decoded trip message, null if it has none."""
     reason = (

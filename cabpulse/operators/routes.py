@@ -43,7 +43,8 @@ def slow_rides(rides: DataFrame, factor: int = 3) -> DataFrame:
     return (
         with_route_median(rides)
         .where(F.col("duration_seconds") > factor * F.col("route_median_seconds"))
-        .select(clock.from_epoch("pickup_time").alias("pickup_time"), *ROUTE, "duration_seconds", "route_median_seconds")
+        .withColumn("pickup_time", clock.from_epoch("pickup_time"))
+        .select("pickup_time", *ROUTE, "duration_seconds", "route_median_seconds")
     )
 
 

@@ -16,7 +16,8 @@ def daily_route_sketches(routed_trips: DataFrame, log_size: int = 14) -> DataFra
     A sketch keeps the 2^``log_size`` smallest hashes: by default 128 KB and a standard error of 0.8%.
     It depends only on the set of routes, so row order, repeats and partitioning never move an estimate.
     """
-    route = F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseOR(F.col("dolocationid").bitwiseAND(0xFFFFFFFF))
+    origin, destination = (F.col(zone).cast("bigint") for zone in ROUTE)
+    route = F.shiftleft(origin, 32).bitwiseOR(destination.bitwiseAND(0xFFFFFFFF))
     return (
         routed_trips.where(F.col("tpep_pickup_datetime").isNotNull())
         .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("day"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
@@ -14,6 +14,7 @@ from cabpulse.sources import topics
 
 ROUTE = ("pulocationid", "dolocationid")
 REPLAY_ORDER = ("event_time", "event_type", "location_id")
+_BOTH_ENDS = ("pickup_time", "dropoff_time", *ROUTE)
 
 # Seconds within which a trip is expected to end.
 LONGEST_TRIP = 6 * clock.HOUR
@@ -77,17 +78,23 @@ def rides(trips: DataFrame, *also: str) -> DataFrame:
     return with_route(timed_trips(trips, *also))
 
 
-def trip_events(slim: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS) -> DataFrame:
-    """One event per slim record and kind, in a single pass. Events keep the ``trip_id``, if there is one."""
-    events = [
-        F.struct(
-            F.col(kind.time_column).alias("event_time"),
-            F.lit(kind.name).alias("event_type"),
-            F.col(kind.zone_column).alias("location_id"),
-        )
-        for kind in kinds
+def _event_columns(kind: EventKind) -> list[Column]:
+    return [
+        F.col(kind.time_column).alias("event_time"),
+        F.lit(kind.name).alias("event_type"),
+        F.col(kind.zone_column).alias("location_id"),
     ]
-    return slim.select("*", F.inline(F.array(*events))).drop("pickup_time", "dropoff_time", *ROUTE)
+
+
+def events_of(slim: DataFrame, kind: EventKind) -> DataFrame:
+    """The pickups or the drop-offs of slim records. Events keep the ``trip_id``, if there is one."""
+    return slim.select("*", *_event_columns(kind)).drop(*_BOTH_ENDS)
+
+
+def trip_events(slim: DataFrame, kinds: Sequence[EventKind] = EVENT_KINDS) -> DataFrame:
+    """The union of ``events_of`` each kind, in a single pass over the records."""
+    events = F.array(*(F.struct(*_event_columns(kind)) for kind in kinds))
+    return slim.select("*", F.inline(events)).drop(*_BOTH_ENDS)
 
 
 def timeline(trips: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ trips there are, and scoring needs no second pass over the trips.
 
 from __future__ import annotations
 
+from enum import StrEnum
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,19 +66,28 @@ def score_against_prior_weeks(days: DataFrame, weeks: int = 8, rule: AnomalyRule
     return days.select("*", *moments(count, prior)).withColumns(rule.scores(count))
 
 
-def statistics_by_batch(days: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+class Spread(StrEnum):
+    """The spread that arriving days are tested against; see ``statistics_by_batch``."""
+
+    EXACT = "exact"
+    BATCHED = "batched"
+
+
+def statistics_by_batch(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each weekday's statistics after each batch of days; ``batch_start`` names and orders the batches.
 
     ``exact_scatter`` is that of all days so far. ``batched_scatter`` is what remains when only the number
     and mean of earlier days are remembered: it forgets how they varied and so depends on the batching.
-    ``carried`` holds each weekday's baseline from before the first batch.
+    Pass an ``earlier`` result to go on from it. Its ``is_latest`` rows come back without a ``batch_start``, so
+    that the weekdays without new days are handed on as well.
 
     There is no loop over batches. By the pairwise update of Chan, Golub and LeVeque, a batch adds its own
     squared deviations plus a term for the shift of the mean. The batched spread is that addition alone,
     and the exact spread is the running sum of the additions.
     """
     batches = with_weekday(days).groupBy("day_of_week", "batch_start").agg(*moments(F.col("daily_trip_count")))
-    if carried is not None:
+    if earlier is not None:
+        carried = earlier.where("is_latest").selectExpr("day_of_week", "history", "total", "exact_scatter AS scatter")
         batches = batches.unionByName(carried, allowMissingColumns=True)
     batches = batches.withColumnsRenamed({"history": "batch_days", "total": "batch_total", "scatter": "batch_scatter"})
 
@@ -88,11 +99,39 @@ def statistics_by_batch(days: DataFrame, carried: DataFrame | None = None) -> Da
     return (
         batches.withColumns({"history": F.sum(size).over(so_far), "total": F.sum("batch_total").over(so_far)})
         .withColumns({"batched_scatter": added * history, "exact_scatter": F.sum(added).over(so_far) * history})
-        .where(F.col("batch_start").isNotNull())
+        .withColumn("is_latest", F.lead(size).over(so_far).isNull())
         .drop("batch_total", "batch_scatter")
     )
 
 
+def score_on_arrival(
+    days: DataFrame, statistics: DataFrame, spread: Spread, rule: AnomalyRule = DEFAULT_RULE
+) -> DataFrame:
+    """Score each day against its weekday's ``statistics_by_batch`` as they stood after its own batch."""
+    return (
+        with_weekday(days)
+        .join(statistics, ["day_of_week", "batch_start"])
+        .withColumn("scatter", F.col(f"{spread}_scatter"))
+        .withColumns(rule.scores(F.col("daily_trip_count")))
+    )
+
+
+def alerts_by_spread(days: DataFrame, rule: AnomalyRule = DEFAULT_RULE) -> DataFrame:
+    """The alerts that the batched spread raises, and whether the exact one, which is never smaller, agrees."""
+    alerts = score_on_arrival(days, statistics_by_batch(days), Spread.BATCHED, rule).where("is_anomaly")
+    exact = rule.scores(F.col("daily_trip_count"))
+    return alerts.withColumn("scatter", F.col("exact_scatter")).select(
+        "msg_offset",
+        "day_start",
+        "daily_trip_count",
+        "expected",
+        "anomaly_type",
+        F.col("z_score").alias("batched_z_score"),
+        exact["z_score"].alias("exact_z_score"),
+        exact["is_anomaly"].alias("confirmed"),
+    )
+
+
 def spread_drift(days: DataFrame) -> DataFrame:
     """The batched and the exact standard deviation side by side, with one batch per calendar month."""
     statistics = statistics_by_batch(days.withColumn("batch_start", clock.month_start("day_start")))

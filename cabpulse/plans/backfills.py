@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabpulse.concurrency import side_by_side
 from cabpulse.operators import counts
 from cabpulse.operators.messages import trip_starts
 from cabpulse.operators.monthly_merge import ZoneHourTable
@@ -30,6 +33,13 @@ def running_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.running_totals(hourly_trip_counts(spark, data_dir))
 
 
+def running_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the trips started up to and including each day, to check the daily stage's logged totals against."""
+    days = materialize(daily_trip_counts(spark, data_dir).select("day_start", "daily_trip_count"))
+    totals = counts.with_running_total(days, "day_start", "daily_trip_count")
+    return totals.withColumn("running_total", F.col("running_total").cast("bigint"))
+
+
 def _both_levels(spark: SparkSession, data_dir: str) -> list[tuple[CountLevel, DataFrame]]:
     hours = materialize(hourly_trip_counts(spark, data_dir))
     return [(HOURLY, hours), (DAILY, counts.daily_counts(hours))]
@@ -38,8 +48,8 @@ def _both_levels(spark: SparkSession, data_dir: str) -> list[tuple[CountLevel, D
 def publish_count_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refill the hourly-counts and daily-counts topics from the trip files, and return their messages."""
     broker = folder_broker(work_folder(spark, work_dir))
-    for level, periods in _both_levels(spark, data_dir):
-        level.publish(periods, broker, "backfill")
+    levels = _both_levels(spark, data_dir)
+    side_by_side(spark, *(partial(level.publish, periods, broker, "backfill") for level, periods in levels))
     hours, days = (
         broker(level.topic).read().select(F.lit(level.topic).alias("topic"), "msg_key", "msg_value")
         for level in (HOURLY, DAILY)
@@ -51,8 +61,7 @@ def count_report_lines(spark: SparkSession, data_dir: str, work_dir: str | None
     """Write the hourly and the daily text report for the trip files, and return their lines."""
     work = work_folder(spark, work_dir)
     levels = _both_levels(spark, data_dir)
-    for level, periods in levels:
-        level.write_report(periods, work, "backfill")
+    side_by_side(spark, *(partial(level.write_report, periods, work, "backfill") for level, periods in levels))
     hours, days = (
         periods.select(F.lit(level.name), level.period, level.line()).toDF("report", "period_start", "line")
         for level, periods in levels

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators import feed_health, messages, quality
+from cabpulse.operators import feed_health, messages, quality, weekdays
+from cabpulse.operators.trips import PICKUP
 from cabpulse.sources.scratch import work_folder
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_END_MESSAGES, TRIP_START_MESSAGES
 
@@ -52,6 +53,12 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.lateness_sweep(messages.trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)))
 
 
+def feed_silences(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
+    """Find the stretches in which no trip start arrived, and tell a stalled feed from empty streets."""
+    starts = messages.decode_trip_messages(TRIP_START_MESSAGES.read(spark, data_dir), PICKUP)
+    return feed_health.silences(starts, min_minutes)
+
+
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of hours that never reached the hourly-counts topic, as after an outage."""
     return feed_health.hour_gaps(messages.published_hours(HOURLY_COUNT_MESSAGES.read(spark, data_dir)))
@@ -60,3 +67,8 @@ def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def republished_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that were published with different counts, and by how many trips they disagree."""
     return feed_health.day_conflicts(messages.published_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))
+
+
+def batched_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recheck each alert that the batched spread raises on the daily-counts topic against the true spread."""
+    return weekdays.alerts_by_spread(messages.arriving_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))

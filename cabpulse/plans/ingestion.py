@@ -28,6 +28,11 @@ def validate_trips(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return rejected.select("file_month", "tpep_pickup_datetime", "tpep_dropoff_datetime", *trips.ROUTE, "reason")
 
 
+def daily_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far repeated records and fare reversals inflate each day's count above its real rides."""
+    return quality.count_inflation(TRIPS.read(spark, data_dir))
+
+
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all pickups and drop-offs into one timeline, numbered by time, type and zone."""
     return trips.timeline(TRIPS.read(spark, data_dir))

@@ -115,6 +115,12 @@ def zone_status_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     return current_state.ZONE_STATUS.catch_up(work_folder(spark, work_dir), *_both_topics(spark, data_dir))
 
 
+def direct_daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count days straight from the trip-start topic, closing each two hours sooner than the chain of topics does."""
+    days = windows.closing_days_directly(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return _fill_table("direct_daily_counts", days, work_dir)
+
+
 def sliding_zone_demand_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each zone's pickups over the last hour, every 15 minutes."""
     return _fill_table("zone_demand", windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir)), work_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.operators import counts, messages, trips, weekdays
+from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import materialize, work_folder
@@ -16,9 +17,8 @@ from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
 from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import TripProducer
-from cabpulse.streaming.replay import arrival_interval, in_equal_shares, replay
+from cabpulse.streaming.replay import in_equal_shares, replay
 from cabpulse.streaming.runtime import drain
-from cabpulse.streaming.stages import Spread
 
 _SCORED_DAY = (
     "day_start",
@@ -80,7 +80,11 @@ def daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def weekday_anomalies_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, spread: Spread = Spread.BATCHED, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    spread: Spread = Spread.BATCHED,
+    deliveries: int = 2,
 ) -> DataFrame:
     """Replay the daily-counts topic and report the days that were abnormal for their weekday on arrival.
 
@@ -89,7 +93,7 @@ def weekday_anomalies_stream(
     """
     monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(spread=spread))
     recorded = DAILY_COUNT_MESSAGES.read(spark, data_dir)
-    delivery = in_equal_shares(recorded, arrival_interval(monitor.settings.scoring_interval), deliveries)
+    delivery = in_equal_shares(recorded, messages.arrival_interval(monitor.settings.scoring_interval), deliveries)
     replay(recorded, delivery, monitor.anomaly_stream, monitor.work)
     return monitor.scoring.anomalies()
 

@@ -62,6 +62,25 @@ published_days AS (
     FROM json_members
     WHERE topic = 'daily-counts' AND day_start IS NOT NULL AND daily_trip_count IS NOT NULL
 ),
+arrival_means AS (
+    SELECT *,
+        count(*) OVER earlier AS n, coalesce(avg(daily_trip_count) OVER earlier, 0) AS m,
+        count(*) OVER so_far AS history, avg(daily_trip_count) OVER so_far AS expected,
+        stddev_pop(daily_trip_count) OVER so_far AS exact_stddev
+    FROM (SELECT *, dayname(day_start) AS day_of_week, floor(epoch(appended_at) / 10) AS batch FROM published_days)
+    WINDOW so_far AS (PARTITION BY day_of_week ORDER BY batch),
+        earlier AS (PARTITION BY day_of_week ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+arrival_alerts AS (
+    SELECT *, abs(daily_trip_count - expected) / stddev AS z_score,
+        if(daily_trip_count > expected, 'HIGH', 'LOW') AS anomaly_type
+    FROM (
+        SELECT *, sqrt((n * pow(m - expected, 2)
+            + sum(pow(daily_trip_count - expected, 2)) OVER (PARTITION BY day_of_week, batch)) / history) AS stddev
+        FROM arrival_means
+    )
+    WHERE history >= 2 AND stddev > 0 AND round(z_score, 10) > 1.5
+),
 records AS (
     SELECT
         date_trunc('second', tpep_pickup_datetime) AS pickup_time,

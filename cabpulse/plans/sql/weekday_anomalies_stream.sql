@@ -1,23 +1,4 @@
-WITH arrivals AS (
-    SELECT *, dayname(day_start) AS day_of_week, floor(epoch(appended_at) / 10) AS batch FROM published_days
-),
-means AS (
-    SELECT *,
-        count(*) OVER earlier AS n, coalesce(avg(daily_trip_count) OVER earlier, 0) AS m,
-        count(*) OVER so_far AS history, avg(daily_trip_count) OVER so_far AS expected
-    FROM arrivals
-    WINDOW so_far AS (PARTITION BY day_of_week ORDER BY batch),
-        earlier AS (PARTITION BY day_of_week ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
-spreads AS (
-    SELECT *, sqrt((n * pow(m - expected, 2)
-        + sum(pow(daily_trip_count - expected, 2)) OVER (PARTITION BY day_of_week, batch)) / history) AS stddev
-    FROM means
-)
 SELECT
-    msg_offset, day_start, day_of_week, daily_trip_count, history, expected, stddev,
-    abs(daily_trip_count - expected) / stddev AS z_score,
-    100 * (daily_trip_count - expected) / nullif(expected, 0) AS percent_diff,
-    if(daily_trip_count > expected, 'HIGH', 'LOW') AS anomaly_type
-FROM spreads
-WHERE history >= 2 AND stddev > 0 AND round(z_score, 10) > 1.5
+    msg_offset, day_start, day_of_week, daily_trip_count, history, expected, stddev, z_score,
+    100 * (daily_trip_count - expected) / nullif(expected, 0) AS percent_diff, anomaly_type
+FROM arrival_alerts

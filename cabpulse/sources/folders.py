@@ -9,27 +9,36 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """A path on any file system that Spark can reach."""
+    """A path on any file system that Spark can reach, through Hadoop's ``FileSystem`` API."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
-    @property
-    def name(self) -> str:
-        return self._location.getName()
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
-    @property
+    @cached_property
+    def _location(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        if self._parent:
+            return self._parent._files
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @cached_property
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -46,7 +55,10 @@ class Folder:
         """The sorted names of the entries that are not hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined inside the JVM, so that the number of calls does not grow with the folder.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        paths = self._java("scala.Predef").genericWrapArray(entries).mkString("\0")
+        names = (path.rpartition("/")[2] for path in paths.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: Folder) -> None:
@@ -64,8 +76,8 @@ class Folder:
     def create_once(self, write: Callable[[str], None]) -> Folder:
         """Make this folder from what ``write`` puts at the path it is given, unless it exists already."""
         if not self.exists():
-            staging = Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
-            staging /= f"_staging-{uuid.uuid4().hex}"
+            above, slash, _ = self.path.rpartition("/")
+            staging = Folder(self.spark, f"{above}{slash}_staging-{uuid.uuid4().hex}", self._parent)
             write(staging.path)
             staging.move_to(self)
         return self

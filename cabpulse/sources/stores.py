@@ -11,13 +11,21 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabpulse.sources.folders import Folder
 
 
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Parquet folders as one table. Without any, an empty one that Spark drops from joins and unions."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 class Parts:
     """Write-once subfolders named ``<number>-<label>``, in the order in which they were added."""
 
@@ -55,7 +63,7 @@ class AppendTable:
         return cls(folder, rows.schema.simpleString())
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+        return _read(self._folder.spark, self._schema, paths)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Store the table's columns of ``rows`` and return what is stored under the label."""
@@ -86,7 +94,7 @@ class KeyedTable:
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], parts_per_read: int = 16):
         self._parts = Parts(folder)
         self._spark = folder.spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._parts_per_read = parts_per_read
 
@@ -99,7 +107,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         paths = self._current_paths()
-        versions = self._spark.read.schema(self._schema).parquet(*paths)
+        versions = _read(self._spark, self._schema, paths)
         if len(paths) < 2:
             return versions
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_file"))

@@ -8,6 +8,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabpulse.functions import clock
 
 ENVELOPE = "msg_offset bigint, appended_at timestamp_ntz, msg_key string, msg_value string"
 
@@ -39,3 +42,18 @@ TRIP_START_MESSAGES = InputTable("trip_start_messages", ENVELOPE)
 TRIP_END_MESSAGES = InputTable("trip_end_messages", ENVELOPE)
 HOURLY_COUNT_MESSAGES = InputTable("hourly_count_messages", ENVELOPE)
 DAILY_COUNT_MESSAGES = InputTable("daily_count_messages", ENVELOPE)
+
+
+def trip_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The two times and two zones of Parquet trip files outside a data folder: all that the producer needs.
+
+    Publishers differ in the case of the names, the width of the zone ids and the kind of timestamp, so the
+    schema is taken from the files.
+    """
+    records = spark.read.parquet(*paths)
+    instants = {name.lower() for name, kind in records.dtypes if kind == "timestamp"}
+    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return records.select(
+        *((clock.from_instant(name) if name in instants else F.col(name)).alias(name) for name in times),
+        *(F.col(name).try_cast("int").alias(name) for name in ("pulocationid", "dolocationid")),
+    )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
@@ -95,11 +95,12 @@ def kafka_envelope(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector.
 
-    Spark writes to Kafka at least once and from many tasks at a time: a task that dies while sending
-    repeats messages, and a publication is in order only within each task's range.
+    A finished publication leaves a receipt in the ``work`` folder and is not sent again. Spark itself writes
+    to Kafka at least once and from many tasks at a time: a task that dies while sending repeats messages,
+    and a publication is in order only within each task's range.
     """
 
-    spark: SparkSession
+    work: Folder
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -109,14 +110,17 @@ class KafkaTopic:
 
     def _stream(self, start: str) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=start)
-        return kafka_envelope(self.spark.readStream.load(format="kafka", **options))
+        return kafka_envelope(self.work.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
+        receipt = self.work / f"receipts/{self.name}/{label}"
+        if not receipt.exists():
+            records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+            records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
+            receipt.ensure()
 
     def read(self) -> DataFrame:
-        return kafka_envelope(self.spark.read.load(format="kafka", **self._options(subscribe=self.name)))
+        return kafka_envelope(self.work.spark.read.load(format="kafka", **self._options(subscribe=self.name)))
 
     def subscribe(self) -> DataFrame:
         return self._stream("earliest")
@@ -130,5 +134,6 @@ def folder_broker(work: Folder) -> Broker:
     return lambda name: FolderTopic(work / f"topics/{name}")
 
 
-def kafka_broker(spark: SparkSession, servers: str, options: Mapping[str, str] | None = None) -> Broker:
-    return lambda name: KafkaTopic(spark, servers, name, options or {})
+def kafka_broker(work: Folder, servers: str, options: Mapping[str, str] | None = None) -> Broker:
+    """Topics on the broker at ``servers``; ``options`` go to Spark's Kafka connector."""
+    return lambda name: KafkaTopic(work, servers, name, options or {})

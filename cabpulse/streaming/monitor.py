@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cabpulse.functions import clock
 from cabpulse.functions.baseline import DEFAULT_RULE, AnomalyRule
 from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS
-from cabpulse.operators.messages import published_days
+from cabpulse.operators.messages import SCORING_INTERVAL, arriving_days
+from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.replay import arrival_interval
 from cabpulse.streaming.runtime import Stream, run_together, running
-from cabpulse.streaming.stages import DAILY, HOURLY, AnomalyStage, CountStage, Spread
+from cabpulse.streaming.stages import DAILY, HOURLY, AnomalyStage, CountStage
 from cabpulse.streaming.windows import closing_days, closing_hours
 
 # How often the hourly, daily and anomaly stage fire on a live feed.
@@ -40,7 +39,7 @@ class MonitorSettings:
     hour_lateness: int = HOUR_LATENESS
     rule: AnomalyRule = DEFAULT_RULE
     spread: Spread = Spread.EXACT
-    scoring_interval: int = 10
+    scoring_interval: int = SCORING_INTERVAL
     earliest: int = 0
 
 
@@ -64,10 +63,7 @@ class TrafficMonitor:
         return Stream("daily", days, self.daily, self.work)
 
     def anomaly_stream(self, daily_messages: DataFrame) -> Stream:
-        batch_start = clock.from_epoch(arrival_interval(self.settings.scoring_interval))
-        days = published_days(daily_messages).select(
-            "msg_offset", "day_start", "daily_trip_count", "hours_with_data", batch_start.alias("batch_start")
-        )
+        days = arriving_days(daily_messages, self.settings.scoring_interval)
         return Stream("anomalies", days, self.scoring, self.work)
 
     def streams(self, start_messages: DataFrame | None = None, only_new: bool = False) -> list[Stream]:

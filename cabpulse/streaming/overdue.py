@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.concurrency import side_by_side
 from cabpulse.functions import clock
 from cabpulse.operators.counts import TRIP_LATENESS
 from cabpulse.operators.messages import decode_both_topics, having
@@ -42,9 +43,8 @@ def open_starts(events: DataFrame, longest: int) -> DataFrame:
             F.min(F.when(F.col("span") < own_span, time)).alias("next_end"),
         )
         .where((F.size("starts") > 0) | F.col("last_end").isNotNull())
-        .select(
-            "trip_id", "span", F.filter("starts", is_open).alias("open"), F.array_max("starts").alias("last_start"), "last_end"
-        )
+        .withColumns({"open": F.filter("starts", is_open), "last_start": F.array_max("starts")})
+        .select("trip_id", "span", "open", "last_start", "last_end")
     )
 
 
@@ -84,5 +84,9 @@ class OverdueTrips:
             "trip_id", clock.from_epoch("start").alias("start_time"), clock.from_epoch(deadline).alias("deadline")
         )
         # A start that is sent again after its alert comes back as a change.
-        self._alerts.append(due.join(self._alerts.read(before=label), ["trip_id", "start_time"], "left_anti"), label)
-        self._waiting.append(waiting.where(~is_due), label)
+        new = due.join(self._alerts.read(before=label), ["trip_id", "start_time"], "left_anti")
+        side_by_side(
+            changes.sparkSession,
+            lambda: self._alerts.append(new, label),
+            lambda: self._waiting.append(waiting.where(~is_due), label),
+        )

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.concurrency import side_by_side
+from cabpulse.functions import clock
 from cabpulse.operators.messages import encode_trip_events
-from cabpulse.operators.trips import EVENT_KINDS, EventKind, identified_trips, trip_events
+from cabpulse.operators.trips import EVENT_KINDS, EventKind, events_of, identified_trips, trip_events
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.topics import Broker
 
+# Sorting by id as well spreads a crowded second over tasks.
+_SEND_ORDER = ("event_time", "trip_id")
+
 
 def ingest(trips: DataFrame, work: Folder) -> DataFrame:
     """Store the slim trip table, which fixes the trip ids for every later reader."""
@@ -20,35 +26,61 @@ def ingest(trips: DataFrame, work: Folder) -> DataFrame:
 
 
 class TripProducer:
-    """Publishes the events of the trip files in bulk, each topic sorted by event time."""
+    """Publishes the events of the trip files, each topic sorted by event time. Events without one come first.
+
+    A ``work`` folder belongs to one set of files: running again in it sends only what is still missing.
+    """
 
     def __init__(self, trips: DataFrame, broker: Broker, work: Folder):
         self._trips = ingest(trips, work)
         self._broker = broker
+        self._work = work
         self._log = Reports(work).check
-        self.total_events, self.first_event_time = trip_events(self._trips).agg(F.count("*"), F.min("event_time")).first()
+        summary = trip_events(self._trips).agg(F.count("*"), F.min("event_time"))
+        self.total_events, self.first_event_time = summary.first()
         lines = [f"PRODUCER: Total events in dataset: {self.total_events}"]
         if self.first_event_time is not None:
             lines.append(f"PRODUCER: First event in epoch seconds: {self.first_event_time}")
         self._log.note(lines, "producer-dataset")
 
+    def _send(self, events: DataFrame, kind: EventKind, label: str) -> None:
+        """The text is built after the sort, so only three numbers per event are shuffled."""
+        self._broker(kind.topic).publish(encode_trip_events(events.orderBy(*_SEND_ORDER), kind), label)
+
+    def _log_sent(self, sent: int, label: str) -> int:
+        self._log.note([f"PRODUCER: Total events sent: {sent}"], label)
+        return sent
+
     def publish(
         self, kinds: Sequence[EventKind] = EVENT_KINDS, since: int | None = None, until: int | None = None
     ) -> int:
         """Publish the events from ``since`` to just before ``until``, in epoch seconds, and return their number.
 
-        Events without a time come before all others. Publishing the same range again sends nothing new.
+        Each topic is written by one job, all of whose tasks send at once.
         """
         time = F.col("event_time")
         in_range = F.lit(True) if since is None else time >= since
         if until is not None:
             in_range &= time.isNull() | (time < until)
-        label = "-".join(["producer", *(kind.name for kind in kinds), f"{since}", f"{until}"])
-        sent = trip_events(self._trips, kinds).where(in_range).count()
-        if sent and label not in self._log.parts:
-            for kind in kinds:
-                # Sorting by id as well spreads a crowded second over tasks. Text is built after the shuffle.
-                events = trip_events(self._trips, [kind]).where(in_range).orderBy(time, "trip_id")
-                self._broker(kind.topic).publish(encode_trip_events(events, kind), f"producer-{since}-{until}")
-        self._log.note([f"PRODUCER: Total events sent: {sent}"], label)
-        return sent
+        label = f"producer-{since}-{until}"
+        sends = [partial(self._send, events_of(self._trips, kind).where(in_range), kind, label) for kind in kinds]
+        count = trip_events(self._trips, kinds).where(in_range).count
+        sent = side_by_side(self._work.spark, count, *sends)[0] if self.total_events else 0
+        return self._log_sent(sent, "-".join([label, *(kind.name for kind in kinds)]))
+
+    def publish_in_steps(self, length: int = clock.HOUR) -> int:
+        """Publish all events, one step of ``length`` seconds after the other, and return their number.
+
+        This is for brokers that show a message as soon as it is sent. There, a task with late events would
+        overtake the others and make a running monitor close their hours. Steps of an hour rule that out.
+        """
+        events = trip_events(self._trips).withColumn("step", clock.floor_to("event_time", length))
+        events = (self._work / f"tables/steps_of_{length}").store(events.orderBy("step", *_SEND_ORDER), "step")
+        sent = 0
+        # One row per step that has events.
+        for step, count in events.groupBy("step").count().orderBy("step").toLocalIterator():
+            in_step, label = events.where(F.col("step").eqNullSafe(step)), f"step-{step}-{length}"
+            sends = [partial(self._send, in_step.where(F.col("event_type") == k.name), k, label) for k in EVENT_KINDS]
+            side_by_side(self._work.spark, *sends)
+            sent += count
+        return self._log_sent(sent, f"producer-steps-{length}")

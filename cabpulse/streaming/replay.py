@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.functions import clock
 from cabpulse.sources.folders import Folder
 from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, Stream, drain, running
 
@@ -17,11 +16,6 @@ def by_arrival_week() -> Column:
     return F.unix_date(F.trunc(F.col("appended_at").cast("date"), "week"))
 
 
-def arrival_interval(seconds: int) -> Column:
-    """The start of the epoch-aligned interval in which a message was appended, in epoch seconds."""
-    return clock.floor_to(clock.epoch_seconds("appended_at"), seconds)
-
-
 def in_equal_shares(messages: DataFrame, position: Column, shares: int) -> Column:
     """``shares`` deliveries of about equal size, in order of ``position``. Equal positions stay together."""
     position = position.cast("double")

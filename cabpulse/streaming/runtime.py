@@ -19,7 +19,10 @@ from cabpulse.sources.folders import Folder
 AS_FAST_AS_POSSIBLE = "0 seconds"
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-_EVERY_QUERY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_EVERY_QUERY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -152,8 +155,6 @@ def _raise_first_failure(queries: Sequence[StreamingQuery]) -> None:
 def drain(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries, given from source to sink, have worked off all that has arrived so far."""
     for query in queries:
-        # The first wait can be ended by a poll that began before the newest input appeared.
-        query.processAllAvailable()
         query.processAllAvailable()
         _raise_first_failure(queries)
 

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.concurrency import side_by_side
 from cabpulse.functions import report_text
-from cabpulse.functions.baseline import EXACT, AnomalyRule
+from cabpulse.functions.baseline import EXACT, AnomalyRule, exact_sum
 from cabpulse.functions.json_fields import INSTANT, JsonField
-from cabpulse.operators.counts import with_running_total, with_weekday
+from cabpulse.operators.counts import with_running_total
 from cabpulse.operators.messages import DAILY_COUNT_FIELDS, HOURLY_COUNT_FIELDS, encode_counts
-from cabpulse.operators.weekdays import statistics_by_batch
+from cabpulse.operators.weekdays import Spread, score_on_arrival, statistics_by_batch
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.stores import AppendTable, Reports, TextLog
@@ -73,15 +73,16 @@ class CountStage:
         if label in self._log.parts:
             return
         level = self.level
-        carried = self._final_total(self._table.newest_part(before=label))
-        stored = self._table.append(with_running_total(closed, level.period, level.count, carried), label)
-        level.write_report(closed, self._work, label)
-        level.publish(closed, self._broker, label)
-        self._log.note([f"CONSUMER: Batch {label} - total trips processed: {self._final_total(stored)}"], label)
-
-    def _final_total(self, periods: DataFrame) -> int:
-        last = periods.orderBy(F.desc(self.level.period)).select("running_total").first()
-        return int(last.running_total) if last else 0
+        last = self._table.newest_part(before=label).orderBy(F.desc(level.period)).select("running_total").first()
+        carried = int(last.running_total) if last else 0
+        _, _, _, (added,) = side_by_side(
+            closed.sparkSession,
+            lambda: level.publish(closed, self._broker, label),
+            lambda: level.write_report(closed, self._work, label),
+            lambda: self._table.append(with_running_total(closed, level.period, level.count, carried), label),
+            lambda: closed.agg(exact_sum(F.col(level.count))).first(),
+        )
+        self._log.note([f"CONSUMER: Batch {label} - total trips processed: {carried + int(added or 0)}"], label)
 
     def with_totals(self) -> DataFrame:
         """Every period passed on so far, with its ``running_total``."""
@@ -91,13 +92,6 @@ class CountStage:
         return self.with_totals().drop("running_total")
 
 
-class Spread(StrEnum):
-    """The spread that days are tested against; see ``statistics_by_batch``."""
-
-    EXACT = "exact"
-    BATCHED = "batched"
-
-
 def write_anomaly_report(scored_days: DataFrame, work: Folder, label: str) -> None:
     """Append a block per abnormal day to the anomaly report, each followed by an empty line."""
     block = F.concat(report_text.anomaly_block(), F.lit("\n"))
@@ -112,29 +106,27 @@ class AnomalyStage:
         "expected double, stddev double, z_score double, percent_diff double, anomaly_type string, "
         "is_anomaly boolean, hours_with_data bigint"
     )
-    _BASELINES = f"day_of_week string, history bigint, total {EXACT}, scatter double"
+    _STATISTICS = (
+        f"day_of_week string, batch_start timestamp_ntz, history bigint, total {EXACT}, "
+        "batched_scatter double, exact_scatter double, is_latest boolean"
+    )
 
     def __init__(self, rule: AnomalyRule, spread: Spread, work: Folder):
         self._rule = rule
         self._spread = spread
         self._work = work
         self._scores = AppendTable(work / "tables/day_scores", self._SCORES)
-        self._baselines = AppendTable(work / "tables/weekday_baselines", self._BASELINES)
+        self._statistics = AppendTable(work / "tables/weekday_history", self._STATISTICS)
 
     def __call__(self, days: DataFrame, label: str) -> None:
-        carried = self._baselines.newest_part(before=label)
-        statistics = statistics_by_batch(days, carried)
-        scored = (
-            with_weekday(days)
-            .join(statistics, ["day_of_week", "batch_start"])
-            .withColumn("scatter", F.col(f"{self._spread}_scatter"))
-            .withColumns(self._rule.scores(F.col("daily_trip_count")))
+        earlier = self._statistics.newest_part(before=label)
+        statistics = self._statistics.append(statistics_by_batch(days, earlier), label)
+        scored = score_on_arrival(days, statistics, self._spread, self._rule)
+        side_by_side(
+            days.sparkSession,
+            lambda: write_anomaly_report(scored, self._work, label),
+            lambda: self._scores.append(scored, label),
         )
-        write_anomaly_report(self._scores.append(scored, label), self._work, label)
-
-        updated = statistics.select("day_of_week", "history", "total", F.col("exact_scatter").alias("scatter"))
-        newest = [F.max_by(name, "history").alias(name) for name in ("history", "total", "scatter")]
-        self._baselines.append(carried.unionByName(updated).groupBy("day_of_week").agg(*newest), label)
 
     def scores(self) -> DataFrame:
         """Every day read so far, as it was scored on arrival."""

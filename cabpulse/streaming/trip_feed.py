@@ -32,8 +32,9 @@ def archive(start_messages: DataFrame, end_messages: DataFrame, work: Folder) ->
     crowded date stays spread over the tasks that read it.
     """
     time = clock.from_epoch("event_time")
+    date = time.cast("date").alias("event_date")
     events = having(decode_both_topics(start_messages, end_messages), "event_time").select(
-        "trip_id", time.alias("event_time"), "event_type", "location_id", "msg_offset", time.cast("date").alias("event_date")
+        "trip_id", time.alias("event_time"), "event_type", "location_id", "msg_offset", date
     )
     return Stream("trip_events", events, ParquetSink(work / "tables/trip_events", ["event_date"]), work)
 
@@ -42,14 +43,14 @@ def first_sightings(messages: DataFrame, keys: Sequence[str], values: Sequence[s
     """The message with the least offset for each key, in the batch in which it arrives. Run in update mode.
 
     ``dropDuplicates`` would keep an arbitrary message of a batch, and shuffle every copy to one task. An
-    aggregation removes copies before the shuffle. It remembers the time of the winner's batch, so a key
+    aggregation removes copies before the shuffle. It remembers the time of each key's first batch, so a key
     that a later copy touches is not emitted again.
     """
-    first = [F.min_by(name, "msg_offset").alias(name) for name in (*values, "_batch_time")]
+    first = [F.min_by(name, "msg_offset").alias(name) for name in values]
     return (
         messages.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min("msg_offset").alias("msg_offset"), *first)
+        .agg(F.min("msg_offset").alias("msg_offset"), *first, F.min("_batch_time").alias("_batch_time"))
         .where(F.col("_batch_time") == F.current_timestamp())
         .drop("_batch_time")
     )

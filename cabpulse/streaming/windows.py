@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS, daily_counts, hourly_counts
+from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS, daily_counts, hour_windows, hourly_counts
 from cabpulse.operators.messages import HOURLY_COUNT_FIELDS, decode, having, trip_starts
 from cabpulse.streaming.runtime import as_wall_clock, with_watermark
 
@@ -24,6 +24,12 @@ def closing_days(hourly_messages: DataFrame, lateness: int = HOUR_LATENESS, earl
     return as_wall_clock(daily_counts(with_watermark(hours, "hour_start", lateness, earliest)), earliest)
 
 
+def closing_days_directly(start_messages: DataFrame, lateness: int = TRIP_LATENESS) -> DataFrame:
+    """Trips per day from the trip-start topic, by two chained aggregations that share one watermark."""
+    hours = hour_windows(with_watermark(trip_starts(start_messages), "event_time", lateness), "event_time")
+    return as_wall_clock(daily_counts(hours, "window"))
+
+
 def _zone_starts(start_messages: DataFrame, lateness: int) -> DataFrame:
     return with_watermark(having(trip_starts(start_messages), "location_id"), "event_time", lateness)
 

@@ -47,17 +47,22 @@ BROKEN_TEXTS = (
 
 def _trips(dice: random.Random) -> list[dict]:
     durations = (None, -60, -0.4, 0, 0.4, 1, 300, 300, 450, 600, 900, 901, 3600, 21600, 21601, 86400, 86401, 400000)
+    seconds = (0, 0, 9, 10, 600, 1800.7, 3599.999999)
+    distances = (None, -1.0, 0.0, 0.7, 2.0, 2.0, 9.0, 1e12, float("inf"))
     rows = []
     for day in (day for day in range(120) if day % 17 != 3):
         for _ in range(dice.choice((1, 24, 26, 28, 30, 30, 70))):
-            pickup = at(days=day, hours=dice.randrange(24), seconds=dice.choice((0, 0, 9, 10, 600, 1800.7, 3599.999999)))
-            rows.append(trip(pickup, dice.choice(ZONE_IDS), dice.choice(ZONE_IDS), dice.choice(durations)))
+            pickup = at(days=day, hours=dice.randrange(24), seconds=dice.choice(seconds))
+            other = {"trip_distance": dice.choice(distances), "total_amount": dice.choice((None, 0.0, 12.5))}
+            rows.append(trip(pickup, dice.choice(ZONE_IDS), dice.choice(ZONE_IDS), dice.choice(durations), **other))
+    rows += [{**row, "total_amount": -12.5} for row in dice.sample(rows, 60)]
     rows += [trip(at(days=40, hours=hour), 9, 10) for hour in range(20, 28)] * 9
     rows += [trip(at(weeks=week, hours=hour), 11, 12) for week in range(16) if week != 6 for hour in range(22, 27)]
-    rows += [trip(None), trip(None, None, None, None), trip(at(days=3), 13, 14), trip(at(days=70), file_month="2023-06")]
+    rows += [trip(None), trip(None, None, None, None), trip(at(days=3), 13, 14)]
+    rows += [trip(at(days=70), file_month="2023-06")]
     rows += [trip(at(days=1), file_month=name) for name in ("", "../2023-06", "2023-06 ")]
     # Before the epoch, and in the hours that clock changes skip and repeat in North America.
-    strays = ("1969-12-31 23:59:59.5", "1969-12-29 08:00:00", "1970-01-01", "2023-03-12 02:30:00", "2022-11-06 01:30:00")
+    strays = ("1969-12-31 23:59:59.5", "1969-12-29 08:00", "1970-01-01", "2023-03-12 02:30", "2022-11-06 01:30")
     rows += [trip(datetime.fromisoformat(text)) for text in strays]
     rows += dice.sample(rows, 200) * 2
     dice.shuffle(rows)
@@ -102,7 +107,8 @@ def _count_topics(dice: random.Random) -> tuple[list[dict], list[dict]]:
         extremes = {"first_trip_time": dice.choice(times), "last_trip_time": dice.choice(times)}
         hours.append((at(days=20), hour_count(hour, dice.choice(counts), dice.choice((0, 1, -5)), **extremes)))
         appended_at = at(days=200, seconds=10 * dice.randrange(14) + dice.choice((0, 5, 9.999999)))
-        days.append((appended_at, day_count(at(days=dice.randrange(150)), dice.choice(counts), dice.choice((0, 1, -5)))))
+        day = at(days=dice.randrange(150))
+        days.append((appended_at, day_count(day, dice.choice(counts), dice.choice((0, 1, -5)))))
     broken = [(at(days=200), text) for text in BROKEN_TEXTS]
     return _topic(dice, hours + broken), _topic(dice, days + broken)
 
@@ -111,7 +117,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     starts, ends = _trip_topics(dice)
     hours, days = _count_topics(dice)
-    districts = {1: "North", 2: "north", 3: "Nørth ", 4: None, 5: "Unknown", 6: "ALL", 9: "", 10: "North", 2**40: "Far"}
+    districts = {1: "North", 2: "north", 3: "Nørth ", 4: None, 5: "Unknown", 6: "ALL", 9: "", 10: "North", 2**40: "X"}
     return {
         "trips": _trips(dice),
         "zones": [{"location_id": zone, "district": name, "zone_name": name} for zone, name in districts.items()],

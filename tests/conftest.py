@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import SparkSession
 from cabpulse.session import build_session
 from cabpulse.sources.folders import Folder
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import Run, run_job, write_tables
+
+JOBS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -18,30 +21,54 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with clock changes and a half-hour offset, so that any dependence on the zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
+        # The inputs are too small for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def work(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "work"))
 
 
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+def dataset(request: pytest.FixtureRequest) -> str:
     """In turn: the sample tables, tables full of boundary cases, and tables without rows."""
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    rows = awkward_tables() if request.param == "awkward" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
+    return request.param
+
+
+@pytest.fixture(scope="session")
+def data_dir(dataset: str, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    if dataset == "sample":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp(dataset), **(awkward_tables() if dataset == "awkward" else {}))
+
+
+@pytest.fixture(scope="session")
+def started_jobs(request, spark, dataset, data_dir, tmp_path_factory) -> Iterator[dict[str, Future[Run]]]:
+    """The jobs that the selected tests look at on this data, each run once and several at a time."""
+    cases = (item.callspec.params for item in request.session.items if "run" in item.fixturenames)
+    jobs = dict.fromkeys(case["job"] for case in cases if case["dataset"] == dataset)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {job: pool.submit(run_job, spark, job, data_dir, tmp_path_factory.mktemp(job)) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(started_jobs: dict[str, Future[Run]], job: str) -> Run:
+    """What the job named by the test's ``job`` parameter returned and wrote."""
+    return started_jobs[job].result()

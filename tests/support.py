@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabpulse.functions.clock import seconds_of
-from cabpulse.plans import sql
+from cabpulse.plans import all_jobs, sql
 from cabpulse.sources import tables
 from cabpulse.sources.folders import Folder
 
@@ -47,6 +50,16 @@ def arrow_table(schema: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(", ")]
+    records = (row if isinstance(row, Mapping) else dict(zip(names, row, strict=True)) for row in rows)
+    return spark.createDataFrame(arrow_table(schema, records), schema)
+
+
+def trip_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, tables.TRIPS.schema, rows)
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """A data folder with these rows; the tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -115,9 +128,9 @@ class Feed:
         return self._spark.readStream.schema(tables.ENVELOPE).parquet(str(self._folder))
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, in a fixed order."""
-    return in_order(map(tuple, frame.select(*columns or "*").collect()))
+    return in_order(map(tuple, result.select(*columns or "*").collect()))
 
 
 def in_order(rows: Iterable[Sequence]) -> list:
@@ -150,12 +163,50 @@ def query(data_dir: str | Path, text: str) -> list[tuple]:
     return connect(data_dir).execute(sql.with_shared_views(text)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> None:
+@dataclass(frozen=True)
+class Run:
+    """A finished job."""
+
+    columns: list[str]
+    rows: list[Row]
+    work: Folder
+
+    def values(self, *columns: str) -> list[tuple]:
+        return [tuple(row[column] for column in columns) for row in self.rows]
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, work_dir: Path, **settings: object) -> Run:
+    job = all_jobs()[name]
+    if "work_dir" in inspect.signature(job).parameters:
+        settings["work_dir"] = str(work_dir)
+    result = job(spark, data_dir, **settings)
+    return Run(result.columns, result.collect(), Folder(spark, str(work_dir)))
+
+
+def of_job(*names: str) -> pytest.MarkDecorator:
+    """Choose the jobs whose ``run`` a test gets."""
+    return pytest.mark.parametrize("job", names)
+
+
+def assert_matches_sql(run: Run, job: str, data_dir: str | Path) -> None:
     expected = connect(data_dir).execute(sql.statement(job))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(rows_of(result), expected.fetchall())
+    assert run.columns == [column[0] for column in expected.description]
+    assert_same_rows(run.rows, expected.fetchall())
 
 
 def report_text(work: Folder, name: str) -> str:
     files = sorted(Path(work.path, "reports", name).glob("[0-9]*/[!._]*"))
     return "".join(file.read_text(encoding="utf-8") for file in files)
+
+
+def stored_rows(work: Folder, folder: str) -> list[dict]:
+    """The committed Parquet rows under a folder, read without Spark."""
+    root = Path(work.path, folder)
+    files = (file for file in sorted(root.rglob("*.parquet")) if "/_" not in f"/{file.relative_to(root)}")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def topic_values(work: Folder, topic: str) -> list[dict]:
+    """The parsed messages of a folder topic, in the order of their offsets."""
+    messages = sorted(stored_rows(work, f"topics/{topic}"), key=lambda message: message["msg_offset"])
+    return [json.loads(message["msg_value"]) for message in messages]

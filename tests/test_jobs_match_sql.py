@@ -1,9 +1,7 @@
-import pytest
+from cabpulse.plans import sql
+from tests.support import assert_matches_sql, of_job
 
-from cabpulse.plans import all_jobs, sql
-from tests.support import assert_matches_sql
 
-
-@pytest.mark.parametrize("job", sql.stated_jobs())
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, data_dir), job, data_dir)
+@of_job(*sql.stated_jobs())
+def test_job_returns_what_its_sql_states(run, job, data_dir):
+    assert_matches_sql(run, job, data_dir)
