@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -21,6 +22,7 @@ from cabpulse.streaming.producer import TripProducer
 from cabpulse.streaming.runtime import drain, watch
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "work_dir")
+_READERS = {datetime: datetime.fromisoformat, str | None: str}
 
 
 class UsageError(Exception):
@@ -49,7 +51,7 @@ def job_arguments(job: Callable, assignments: Sequence[tuple[str, str]], work_di
             known = ", ".join(_settings_of(job)) or "none"
             raise UsageError(f"{job.__name__} has no setting {name!r}; it has: {known}")
         try:
-            arguments[name] = datetime.fromisoformat(text) if kinds[name] is datetime else kinds[name](text)
+            arguments[name] = _READERS.get(kinds[name], kinds[name])(text)
         except ValueError as error:
             raise UsageError(f"{name}: {error}") from error
     if work_dir is not None:
@@ -91,7 +93,8 @@ def _publish(options: argparse.Namespace) -> None:
 
 
 def _live(options: argparse.Namespace) -> None:
-    settings = MonitorSettings(options.lateness, rule=AnomalyRule(options.threshold), spread=options.spread)
+    rule = AnomalyRule(options.threshold)
+    settings = MonitorSettings(options.lateness, rule=rule, spread=options.spread, max_lead=options.max_lead)
     with TrafficMonitor(*_work_and_broker(options), settings).live(not options.from_oldest) as queries:
         if options.trips:
             _publish(options)
@@ -137,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--from-oldest", action="store_true", help="on the first start, read what the topics hold too")
     live.add_argument("--until-idle", action="store_true", help="end once every stage has caught up")
     live.add_argument("--lateness", type=int, default=usual.trip_lateness, help="seconds an hour stays open")
+    live.add_argument("--max-lead", type=int, help="skip starts dated more than this many seconds after their arrival")
     live.add_argument("--threshold", type=float, default=usual.rule.threshold, help="standard deviations to alert at")
     live.add_argument("--spread", type=Spread, choices=list(Spread), default=usual.spread)
     live.set_defaults(command=_live)
@@ -146,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cabpulse").setLevel(logging.INFO)
     try:
         options.command(options)
     except UsageError as error:

@@ -17,7 +17,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# Epoch seconds of 9999-12-31 23:59:59.
+# Epoch seconds of 0001-01-01 00:00:00 and of 9999-12-31 23:59:59.
+FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 # English weekday names, in the order of Spark's day numbers.

@@ -42,7 +42,9 @@ def parse(text: Column, fields: Sequence[JsonField]) -> Column:
     """
     members = ", ".join(f"`{field.name}`: {'string' if field.kind == INSTANT else 'variant'}" for field in fields)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT)
+    # ``from_json`` reads on after a syntax error inside a wanted field; counting the items does not.
+    well_formed = F.json_array_length(sealed) == 2
+    return F.when(well_formed, F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT))
 
 
 def whole_object(text: Column, parsed: Column) -> Column:

@@ -72,8 +72,8 @@ def weekly_rates(history: DataFrame, until: datetime) -> DataFrame:
     like_hours = Window.partitionBy("location_id", clock.hour_of_day_type(slot))
     zone_trips = F.col("zone_trips")
     shape = _correction(F.sum(trips).over(like_hours), F.sum(expected).over(like_hours), _SHAPE_PRIOR)
-    day_share = 1 / max(sum(weekday_days), 1)
-    levels = [_correction(F.col(f"week{n}"), zone_trips * recent_days[n] * day_share, _LEVEL_PRIOR) for n in recent]
+    trips_per_day = zone_trips / max(sum(weekday_days), 1)
+    levels = [_correction(F.sum(f"week{n}").over(zone), trips_per_day * recent_days[n], _LEVEL_PRIOR) for n in recent]
     level = F.sort_array(F.array(*levels))[_RECENT_WEEKS // 2]
     exposure = F.get(F.lit(weekday_days), (slot / 24).cast("int"))
     rate = F.try_divide(expected * _correction(trips, expected, _HOUR_PRIOR) * level, exposure)

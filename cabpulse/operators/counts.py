@@ -6,7 +6,7 @@ taken inside the scanning tasks first, so a busy hour or zone sends one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
@@ -91,10 +91,18 @@ def running_totals(hours: DataFrame) -> DataFrame:
     )
 
 
+def _is_closed(hours: DataFrame, lateness: int) -> Column:
+    return clock.plus_seconds("hour_start", clock.HOUR + lateness) <= hours.agg(F.max("last_trip_time")).scalar()
+
+
 def closed_hours(hours: DataFrame, lateness: int = TRIP_LATENESS) -> DataFrame:
     """The hourly counts that the hourly stage would have passed on."""
-    newest_trip = hours.agg(F.max("last_trip_time")).scalar()
-    return hours.where(clock.plus_seconds("hour_start", clock.HOUR + lateness) <= newest_trip)
+    return hours.where(_is_closed(hours, lateness))
+
+
+def open_hours(hours: DataFrame, lateness: int = TRIP_LATENESS) -> DataFrame:
+    """The hourly counts that the hourly stage would still hold back."""
+    return hours.where(~_is_closed(hours, lateness))
 
 
 def closed_days(passed_hours: DataFrame, lateness: int = HOUR_LATENESS) -> DataFrame:

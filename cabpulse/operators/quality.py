@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.operators.joins import as_lookup
 from cabpulse.operators.messages import having
-from cabpulse.operators.trips import PICKUP, ROUTE
+from cabpulse.operators.trips import PICKUP, ROUTE, slim_trips, trip_events
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -52,6 +52,26 @@ def rejected_trips(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).unionByName(repeats)
 
 
+def reconciliation(
+    trips: DataFrame, closed_hours: DataFrame, open_hours: DataFrame, closed_days: DataFrame
+) -> DataFrame:
+    """One row with the number of trips at each step from the files to the days, each from that step's output."""
+
+    def trips_in(periods: DataFrame, count: str) -> Column:
+        return periods.agg(F.zeroifnull(F.sum(count))).scalar()
+
+    in_files = trips.agg(F.array(F.count("*"), F.count_if(F.isnull("tpep_pickup_datetime")))).scalar()
+    in_timeline = trip_events(slim_trips(trips)).agg(F.count("*"), F.min("event_time"))
+    return in_timeline.toDF("total_events", "first_event_time").select(
+        in_files[0].alias("trip_rows"),
+        "*",
+        in_files[1].alias("trips_without_time"),
+        trips_in(closed_hours, "trip_count").alias("trips_in_closed_hours"),
+        trips_in(open_hours, "trip_count").alias("trips_in_open_hours"),
+        trips_in(closed_days, "daily_trip_count").alias("trips_in_closed_days"),
+    )
+
+
 def count_inflation(trips: DataFrame) -> DataFrame:
     """Per pickup day, the records that the counts see next to the different rides behind them.
 

@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabpulse.operators.joins import lookup_join
+
 MEDIAN = Fraction(1, 2)
 
 
@@ -18,29 +20,48 @@ def _with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return counts.withColumns({"last_rank": F.sum("count").over(so_far), "group_size": F.sum("count").over(everything)})
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, band: Column | None = None) -> DataFrame:
+def _reaches(share: Fraction) -> Column:
+    return F.col("last_rank") * share.denominator >= F.col("group_size") * share.numerator
+
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with its ``count``, its ``last_rank`` and the ``group_size``.
 
-    Equal values are counted before the shuffle, so a hot group costs only its distinct values. Where even
-    those are many, pass ``band``, a coarse non-decreasing function of the value: bands are then ranked in
-    separate tasks and shifted by the sizes of the bands below.
+    Equal values are counted before the shuffle, so a hot group costs only its distinct values.
     """
-    counts = rows.groupBy(*keys, value).count()
-    if band is None:
-        return _with_ranks(counts, keys, value)
-    counts, band_keys = counts.withColumn("_band", band), [*keys, "_band"]
-    bands = _with_ranks(counts.groupBy(*band_keys).agg(F.sum("count").alias("count")), keys, "_band")
-    bands = bands.select(*band_keys, "group_size", (F.col("last_rank") - F.col("count")).alias("_below"))
-    return (
-        _with_ranks(counts, band_keys, value)
-        .drop("group_size")
-        .join(bands, band_keys)
-        .withColumn("last_rank", F.col("last_rank") + F.col("_below"))
-        .drop("_band", "_below")
-    )
+    return _with_ranks(rows.groupBy(*keys, value).count(), keys, value)
 
 
 def quantile(value: str, share: Fraction) -> Column:
     """Aggregate of ``ranked_values``: the least value with at least ``share`` of its group at or below it."""
-    reached = F.col("last_rank") * share.denominator >= F.col("group_size") * share.numerator
-    return F.min(F.when(reached, F.col(value)))
+    return F.min(F.when(_reaches(share), F.col(value)))
+
+
+def median_by_bands(rows: DataFrame, keys: Sequence[str], value: str, band: Column, **tallies: Column) -> DataFrame:
+    """Each group's ``rows`` and exact lower ``median``, for values that hardly ever repeat.
+
+    ``band`` is a coarse non-decreasing function of the value. A first pass counts the rows per band, which
+    tells the band of the median, and a second pass ranks only the rows in that band. Each of the
+    ``tallies`` is a condition whose rows are counted on the way.
+    """
+    rows = rows.withColumn("_band", band)
+    bands = rows.groupBy(*keys, "_band").agg(
+        F.count("*").alias("count"), *(F.count_if(condition).alias(name) for name, condition in tallies.items())
+    )
+    groups = (
+        _with_ranks(bands, keys, "_band")
+        .groupBy(*keys)
+        .agg(
+            quantile("_band", MEDIAN).alias("_band"),
+            F.sum(F.when(_reaches(MEDIAN), 0).otherwise(F.col("count"))).alias("_below"),
+            F.sum("count").alias("rows"),
+            *(F.sum(name).alias(name) for name in tallies),
+        )
+    )
+    middle = lookup_join(rows, groups, [*keys, "_band"]).groupBy(*groups.columns, value).count()
+    return (
+        _with_ranks(middle, keys, value)
+        .withColumns({"last_rank": F.col("last_rank") + F.col("_below"), "group_size": F.col("rows")})
+        .groupBy(*keys, "rows", *tallies)
+        .agg(quantile(value, MEDIAN).alias("median"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.operators.joins import lookup_join
-from cabpulse.operators.quantiles import MEDIAN, quantile, ranked_values
+from cabpulse.operators.quantiles import MEDIAN, median_by_bands, quantile, ranked_values
 from cabpulse.operators.trips import ROUTE
 
 # Bands of ratios are about 3% wide.
@@ -55,13 +55,10 @@ def congestion(rides: DataFrame, slow_ratio: float = 1.5) -> DataFrame:
         clock.floor_to("pickup_time", clock.HOUR).alias("hour"),
         (F.col("duration_seconds") / F.col("route_median_seconds")).alias("ratio"),
     )
-    return (
-        ranked_values(ratios, ["hour"], "ratio", band=F.floor(F.log(ratio) * _BANDS_PER_LOG_UNIT))
-        .groupBy("hour")
-        .agg(
-            F.sum("count").alias("rides"),
-            quantile("ratio", MEDIAN).alias("congestion_index"),
-            F.sum(F.when(ratio > slow_ratio, F.col("count")).otherwise(0)).alias("slow_rides"),
-        )
-        .select(clock.from_epoch("hour").alias("hour_start"), "rides", "congestion_index", "slow_rides")
+    band = F.floor(F.log(ratio) * _BANDS_PER_LOG_UNIT)
+    return median_by_bands(ratios, ["hour"], "ratio", band, slow_rides=ratio > slow_ratio).select(
+        clock.from_epoch("hour").alias("hour_start"),
+        F.col("rows").alias("rides"),
+        F.col("median").alias("congestion_index"),
+        "slow_rides",
     )

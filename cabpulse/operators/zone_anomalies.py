@@ -160,9 +160,8 @@ def leading_zones(pickups: DataFrame, top: int = 5, rule: AnomalyRule = DEFAULT_
     totals = series.cells.groupBy("day_start", "slot").agg(
         F.sum("trip_count").alias("daily_trip_count"), F.count("*").alias("active_zones")
     )
-    days = materialize(
-        score_days(totals, rule).where("is_anomaly").select("day_start", "slot", "anomaly_type", "history", "active_zones")
-    )
+    days = score_days(totals, rule).where("is_anomaly")
+    days = materialize(days.select("day_start", "slot", "anomaly_type", "history", "active_zones"))
     usual = (
         series.cells.unionByName(_every_weekday(series), allowMissingColumns=True)
         .groupBy("location_id", "slot")

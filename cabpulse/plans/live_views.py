@@ -25,8 +25,8 @@ def _both_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return TRIP_START_MESSAGES.stream(spark, data_dir), TRIP_END_MESSAGES.stream(spark, data_dir)
 
 
-def _fill_table(name: str, rows: DataFrame, work_dir: str | None) -> DataFrame:
-    stream = to_table(name, rows, work_folder(rows.sparkSession, work_dir))
+def _fill_table(name: str, rows: DataFrame, work_dir: str | None, state: State = State.PER_PERIOD_OR_ZONE) -> DataFrame:
+    stream = to_table(name, rows, work_folder(rows.sparkSession, work_dir), state)
     stream.catch_up()
     return stream.written()
 
@@ -123,12 +123,14 @@ def direct_daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str
 
 def sliding_zone_demand_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each zone's pickups over the last hour, every 15 minutes."""
-    return _fill_table("zone_demand", windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir)), work_dir)
+    demand = windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return _fill_table("zone_demand", demand, work_dir, State.PER_PERIOD_AND_ZONE)
 
 
 def zone_busy_spells_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each zone's spells of pickups that are at most 15 minutes apart, as they end."""
-    return _fill_table("busy_spells", windows.busy_spells(TRIP_START_MESSAGES.stream(spark, data_dir)), work_dir)
+    spells = windows.busy_spells(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return _fill_table("busy_spells", spells, work_dir, State.PER_PERIOD_AND_ZONE)
 
 
 def live_hour_scores_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators import counts, messages, trips, weekdays
+from cabpulse.operators import counts, messages, quality, trips, weekdays
 from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
@@ -74,7 +75,7 @@ def daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None
 
     A day closes when an hour begins one hour past its end. Returns the closed days.
     """
-    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(earliest=clock.FIRST_SECOND))
     monitor.daily_stream(HOURLY_COUNT_MESSAGES.stream(spark, data_dir)).catch_up()
     return monitor.daily.counts()
 
@@ -112,9 +113,8 @@ def traffic_monitor_end_to_end(spark: SparkSession, data_dir: str, work_dir: str
     """
     work = work_folder(spark, work_dir)
     producer = _producer(spark, data_dir, work)
-    producer.publish()
     monitor = _monitor_for(producer, work)
-    monitor.catch_up()
+    monitor.follow(producer.publish)
     days = monitor.scoring.scores().select("day_start", "daily_trip_count", "hours_with_data")
     return weekdays.score_days(days, monitor.settings.rule).select(*_SCORED_DAY)
 
@@ -131,9 +131,8 @@ def traffic_monitor_restart(
     producer = _producer(spark, data_dir, work)
     stop = clock.seconds_of(stop_at)
     for since, until in ((None, stop), (stop, None)):
-        producer.publish([trips.PICKUP], since, until)
         monitor = _monitor_for(producer, work)
-        monitor.catch_up(scoring=False)
+        monitor.follow(partial(producer.publish, [trips.PICKUP], since, until), scoring=False)
     hours, days = (
         stage.with_totals().select(
             F.lit(level).alias("level"),
@@ -162,30 +161,22 @@ def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | Non
     return monitor.scoring.scores().select(*_SCORED_DAY)
 
 
-def trip_count_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def trip_count_check(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, monitor_dir: str | None = None
+) -> DataFrame:
     """Reconcile the trips in the files, the timeline, the closed hours and the closed days, in one row.
 
-    Each total is taken from the output of its own step, and all are appended to the check log.
+    The hours and days are those that the monitor in ``monitor_dir`` passed on. Without one, the two counting
+    stages are run as batch steps, which shows what a monitor should reach. The totals go to the check log.
     """
     records = TRIPS.read(spark, data_dir)
-    events = trips.trip_events(trips.slim_trips(records))
     hours = materialize(counts.hourly_counts(trips.pickups(records), "pickup_time"))
-    closed = counts.closed_hours(hours)
-
-    def trips_in(periods: DataFrame, count: str = "trip_count") -> Column:
-        return periods.agg(F.coalesce(F.sum(count), F.lit(0))).scalar()
-
-    in_files = records.agg(F.array(F.count("*"), F.count_if(F.isnull("tpep_pickup_datetime")))).scalar()
-    totals = materialize(
-        events.agg(F.count("*").alias("total_events"), F.min("event_time").alias("first_event_time")).select(
-            in_files[0].alias("trip_rows"),
-            "total_events",
-            "first_event_time",
-            in_files[1].alias("trips_without_time"),
-            trips_in(closed).alias("trips_in_closed_hours"),
-            trips_in(hours.join(closed, "hour_start", "left_anti")).alias("trips_in_open_hours"),
-            trips_in(counts.closed_days(closed), "daily_trip_count").alias("trips_in_closed_days"),
-        )
-    )
+    if monitor_dir:
+        monitor = TrafficMonitor(Folder(spark, monitor_dir))
+        closed_hours, closed_days = monitor.hourly.counts(), monitor.daily.counts()
+    else:
+        closed_hours = counts.closed_hours(hours)
+        closed_days = counts.closed_days(closed_hours)
+    totals = materialize(quality.reconciliation(records, closed_hours, counts.open_hours(hours), closed_days))
     Reports(work_folder(spark, work_dir)).check.note([f"CHECK: {k}: {v}" for k, v in totals.first().asDict().items()])
     return totals

@@ -6,6 +6,7 @@ monthly file), and adding a label that is already there changes nothing. A sink
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cabpulse.sources.folders import Folder
 
+_logger = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """Parquet folders as one table. Without any, an empty one that Spark drops from joins and unions."""
@@ -142,6 +145,8 @@ class TextLog:
         now = datetime.now(UTC).isoformat(timespec="milliseconds")
         text = "".join(f"[{now}] {line}\n" for line in lines)
         self.parts.add(label or uuid.uuid4().hex, lambda path: Folder(self._spark, path).write_text("note.txt", text))
+        for line in lines:
+            _logger.info(line)
 
 
 class Reports:

@@ -20,7 +20,7 @@ from cabpulse.operators.trips import PICKUP
 from cabpulse.operators.weekdays import weekday_baselines
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.stores import KeyedTable
-from cabpulse.streaming.runtime import Stream, as_wall_clock, with_watermark
+from cabpulse.streaming.runtime import State, Stream, as_wall_clock, with_watermark
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,13 @@ class CurrentTable:
     aggregate: Callable[..., DataFrame]
     schema: str
     keys: Sequence[str]
+    state: State = State.PER_PERIOD_OR_ZONE
 
     def _table(self, work: Folder) -> KeyedTable:
         return KeyedTable(work / f"tables/{self.name}", self.schema, self.keys)
 
     def stream(self, work: Folder, *messages: DataFrame) -> Stream:
-        return Stream(self.name, self.aggregate(*messages), self._table(work).upsert, work, "update")
+        return Stream(self.name, self.aggregate(*messages), self._table(work).upsert, work, "update", self.state)
 
     def read(self, work: Folder) -> DataFrame:
         return self._table(work).read()
@@ -95,6 +96,7 @@ ZONE_HOUR_COUNTS = CurrentTable(
     zone_hour_counts,
     f"hour_start timestamp_ntz, location_id int, {_COUNTS}",
     ["hour_start", "location_id"],
+    State.PER_PERIOD_AND_ZONE,
 )
 WEEKDAY_STATISTICS = CurrentTable(
     "weekday_statistics",

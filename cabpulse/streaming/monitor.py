@@ -5,13 +5,15 @@ The three stages are separate queries that meet only in topics, so each can run,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cabpulse.concurrency import side_by_side
 from cabpulse.functions.baseline import DEFAULT_RULE, AnomalyRule
 from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS
 from cabpulse.operators.messages import SCORING_INTERVAL, arriving_days
@@ -32,7 +34,7 @@ class MonitorSettings:
 
     Days appended within one ``scoring_interval`` join the weekday statistics together, so working off a
     backlog raises the same alerts as following it live did. Trip times before ``earliest``, a midnight in
-    epoch seconds, count as unreadable.
+    epoch seconds, count as unreadable. So do those more than ``max_lead`` ahead of their arrival.
     """
 
     trip_lateness: int = TRIP_LATENESS
@@ -41,6 +43,7 @@ class MonitorSettings:
     spread: Spread = Spread.EXACT
     scoring_interval: int = SCORING_INTERVAL
     earliest: int = 0
+    max_lead: int | None = None
 
 
 class TrafficMonitor:
@@ -55,7 +58,8 @@ class TrafficMonitor:
         self.scoring = AnomalyStage(self.settings.rule, self.settings.spread, work)
 
     def hourly_stream(self, start_messages: DataFrame) -> Stream:
-        hours = closing_hours(start_messages, self.settings.trip_lateness, self.settings.earliest)
+        settings = self.settings
+        hours = closing_hours(start_messages, settings.trip_lateness, settings.earliest, settings.max_lead)
         return Stream("hourly", hours, self.hourly, self.work)
 
     def daily_stream(self, hourly_messages: DataFrame) -> Stream:
@@ -66,7 +70,7 @@ class TrafficMonitor:
         days = arriving_days(daily_messages, self.settings.scoring_interval)
         return Stream("anomalies", days, self.scoring, self.work)
 
-    def streams(self, start_messages: DataFrame | None = None, only_new: bool = False) -> list[Stream]:
+    def streams(self, start_messages: DataFrame | None = None, only_new: bool = False) -> Iterator[Stream]:
         """The three stages, each reading its topic from the oldest message or, with ``only_new``, from now on.
 
         ``start_messages`` takes the place of the broker's trip-start topic.
@@ -76,20 +80,27 @@ class TrafficMonitor:
             topic = self.broker(name)
             return topic.subscribe_to_new(self.work / f"subscriptions/{name}") if only_new else topic.subscribe()
 
-        return [
-            self.hourly_stream(subscribe(topics.TRIP_START) if start_messages is None else start_messages),
-            self.daily_stream(subscribe(topics.HOURLY_COUNTS)),
-            self.anomaly_stream(subscribe(topics.DAILY_COUNTS)),
-        ]
+        yield self.hourly_stream(subscribe(topics.TRIP_START) if start_messages is None else start_messages)
+        yield self.daily_stream(subscribe(topics.HOURLY_COUNTS))
+        yield self.anomaly_stream(subscribe(topics.DAILY_COUNTS))
 
-    def catch_up(self, start_messages: DataFrame | None = None, scoring: bool = True) -> None:
-        """Run the stages side by side until nothing is left; without ``scoring``, only the two that count."""
-        *counting, anomalies = self.streams(start_messages)
-        run_together([*counting, anomalies] if scoring else counting)
+    def catch_up(self, start_messages: DataFrame | None = None) -> None:
+        """Run the stages side by side until nothing is left."""
+        run_together(self.streams(start_messages))
+
+    def follow(self, publish: Callable[[], object], scoring: bool = True) -> None:
+        """Call ``publish`` and work off what it sent; without ``scoring``, only in the two stages that count.
+
+        The queries are put together while it runs, and started when it is done.
+        """
+        streams = islice(self.streams(), None if scoring else 2)
+        _, ready = side_by_side(self.work.spark, publish, lambda: list(streams))
+        run_together(ready)
 
     def live(
         self, only_new: bool = True, triggers: Sequence[str] = LIVE_TRIGGERS
     ) -> AbstractContextManager[list[StreamingQuery]]:
         """Run all stages on their timers for the length of a ``with`` block; ``watch`` them to never end."""
-        streams = self.streams(only_new=only_new)
+        # All subscribe before the first starts, or a later stage would pass over what that one publishes.
+        streams = list(self.streams(only_new=only_new))
         return running(stream.start(every) for stream, every in zip(streams, triggers, strict=True))

@@ -1,51 +1,49 @@
 """Alerts for trips that started and did not end in time.
 
 An outer join of the two streams would need a watermark, which drops every end that arrives more than a
-few seconds late and then reports its trip as overdue. Here nothing is dropped: an aggregation keeps what
-is known about each trip, and each batch updates the short list of starts that still wait for their end.
+few seconds late and then reports its trip as overdue. Here nothing is dropped: an aggregation remembers
+each trip's ends, and each batch updates the short list of starts that still wait for theirs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.concurrency import side_by_side
 from cabpulse.functions import clock
 from cabpulse.operators.counts import TRIP_LATENESS
-from cabpulse.operators.messages import decode_both_topics, having
-from cabpulse.operators.trips import LONGEST_TRIP, PICKUP
+from cabpulse.operators.messages import decode_trip_messages, having
+from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP
 from cabpulse.sources.folders import Folder
+from cabpulse.sources.scratch import cached
 from cabpulse.sources.stores import AppendTable
 from cabpulse.streaming.runtime import State, Stream
 
+_KEYS = ["trip_id", "span"]
 
-def open_starts(events: DataFrame, longest: int) -> DataFrame:
-    """Per trip and ``span`` of ``longest`` seconds, the start times that have no end within that long.
 
-    A start is ended if the last end in its span is not before it, or if the first end in the next span is
-    in time. So two ends per span are enough, a span holds at most ``longest`` start times, and no start is
-    ever paired with every end of a reused id.
+def starts_and_known_ends(starts: DataFrame, ends: DataFrame, longest: int) -> DataFrame:
+    """Each new ``start``, and the ends known for each trip and ``span`` that a batch touches. Run in update mode.
+
+    A span is ``longest`` seconds long. A start is ended if the ``last_end`` in its span is not before it, or if
+    the ``next_end``, the first in the following span, is in time. So two numbers per span are enough, and no
+    start is ever paired with every end of a reused id.
     """
-    time, is_start = F.col("event_time"), F.col("event_type") == PICKUP.name
+    time = F.col("event_time")
     own_span = clock.floor_to(time, longest)
-    spans = F.when(is_start, F.array(own_span)).otherwise(F.array(own_span, own_span - longest))
-
-    def is_open(start: Column) -> Column:
-        return ~F.coalesce((F.col("last_end") >= start) | (F.col("next_end") <= start + longest), F.lit(False))
-
-    return (
-        events.withColumn("span", F.explode(spans))
-        .groupBy("trip_id", "span")
+    starts = starts.select("trip_id", own_span.alias("span"), time.alias("start"))
+    ends = ends.select("trip_id", F.explode(F.array(own_span, own_span - longest)).alias("span"), time)
+    # A start adds nothing to the aggregation, but touching its key makes Spark hand over the stored ends.
+    known = (
+        ends.unionByName(starts.select(*_KEYS), allowMissingColumns=True)
+        .groupBy(*_KEYS)
         .agg(
-            F.collect_set(F.when(is_start, time)).alias("starts"),
-            F.max(F.when(~is_start & (F.col("span") == own_span), time)).alias("last_end"),
+            F.max(F.when(F.col("span") == own_span, time)).alias("last_end"),
             F.min(F.when(F.col("span") < own_span, time)).alias("next_end"),
         )
-        .where((F.size("starts") > 0) | F.col("last_end").isNotNull())
-        .withColumns({"open": F.filter("starts", is_open), "last_start": F.array_max("starts")})
-        .select("trip_id", "span", "open", "last_start", "last_end")
+        .dropna("all", subset=["last_end", "next_end"])
     )
+    return starts.unionByName(known, allowMissingColumns=True)
 
 
 class OverdueTrips:
@@ -55,38 +53,43 @@ class OverdueTrips:
         self._work = work
         self._longest = longest
         self._lateness = lateness
-        self._progress = AppendTable(work / "tables/feed_progress", "last_start bigint, last_end bigint")
+        self._progress = AppendTable(work / "tables/feed_progress", "start bigint, last_end bigint")
         self._waiting = AppendTable(work / "tables/waiting_starts", "trip_id bigint, span bigint, start bigint")
         self._alerts = AppendTable(
             work / "tables/overdue_trips", "trip_id bigint, start_time timestamp_ntz, deadline timestamp_ntz"
         )
 
     def stream(self, start_messages: DataFrame, end_messages: DataFrame) -> Stream:
-        events = having(decode_both_topics(start_messages, end_messages), "trip_id", "event_time")
-        return Stream("overdue", open_starts(events, self._longest), self._update, self._work, "update", State.PER_TRIP)
+        starts, ends = (
+            having(decode_trip_messages(messages, kind), "trip_id", "event_time")
+            for messages, kind in ((start_messages, PICKUP), (end_messages, DROPOFF))
+        )
+        news = starts_and_known_ends(starts, ends, self._longest)
+        return Stream("overdue", news, self._update, self._work, "update", State.PER_TRIP)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
 
-    def _feed_clock(self, changes: DataFrame, label: str) -> int | None:
+    def _feed_clock(self, news: DataFrame, label: str) -> int | None:
         """The time that both topics have reached, less the allowance; unknown until both have spoken."""
         before = self._progress.newest_part(before=label)
         newest = [F.max(name).alias(name) for name in before.columns]
-        reached = self._progress.append(changes.select(*before.columns).union(before).agg(*newest), label).first()
+        reached = self._progress.append(news.select(*before.columns).union(before).agg(*newest), label).first()
         return None if None in tuple(reached) else min(reached) - self._lateness
 
-    def _update(self, changes: DataFrame, label: str) -> None:
-        untouched = self._waiting.newest_part(before=label).join(changes, ["trip_id", "span"], "left_anti")
-        waiting = untouched.unionByName(changes.select("trip_id", "span", F.explode("open").alias("start")))
+    def _unended_starts(self, news: DataFrame, label: str) -> DataFrame:
+        start, waiting = F.col("start"), self._waiting.newest_part(before=label)
+        starts = waiting.union(news.where(start.isNotNull()).select(*waiting.columns)).distinct()
+        ended = (F.col("last_end") >= start) | (F.col("next_end") <= start + self._longest)
+        return starts.join(news.where(start.isNull()).drop("start"), _KEYS, "left").where(~ended.eqNullSafe(True))
+
+    def _update(self, news: DataFrame, label: str) -> None:
         deadline = F.col("start") + self._longest
-        is_due = F.coalesce(deadline < F.lit(self._feed_clock(changes, label)), F.lit(False))
-        due = waiting.where(is_due).select(
-            "trip_id", clock.from_epoch("start").alias("start_time"), clock.from_epoch(deadline).alias("deadline")
-        )
-        # A start that is sent again after its alert comes back as a change.
-        new = due.join(self._alerts.read(before=label), ["trip_id", "start_time"], "left_anti")
-        side_by_side(
-            changes.sparkSession,
-            lambda: self._alerts.append(new, label),
-            lambda: self._waiting.append(waiting.where(~is_due), label),
-        )
+        is_due = F.coalesce(deadline < F.lit(self._feed_clock(news, label)), F.lit(False))
+        with cached(self._unended_starts(news, label)) as unended:
+            times = clock.from_epoch("start").alias("start_time"), clock.from_epoch(deadline).alias("deadline")
+            due = unended.where(is_due).select("trip_id", *times)
+            # A start can be sent again after its alert.
+            new = due.join(self._alerts.read(before=label), ["trip_id", "start_time"], "left_anti")
+            self._alerts.append(new, label)
+            self._waiting.append(unended.where(~is_due), label)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabpulse.functions import clock
 from cabpulse.sources.folders import Folder
+from cabpulse.sources.scratch import cached
 
 AS_FAST_AS_POSSIBLE = "0 seconds"
 
@@ -22,11 +23,15 @@ _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _EVERY_QUERY = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
+    # The queries bring no classes of their own. With one class loader they share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a POSIX file system a plain rename is atomic, and the default manager starts processes for each one.
 _POSIX_CHECKPOINTS = {
@@ -43,12 +48,16 @@ class State(Enum):
     """What a query's state is keyed by. Every state partition costs a commit in every batch."""
 
     PER_PERIOD_OR_ZONE = auto()
+    PER_PERIOD_AND_ZONE = auto()
     PER_TRIP = auto()
 
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A query copies them as it starts."""
+    """Change session settings for a moment. A query copies them as it starts.
+
+    Other threads see them too, so no large job should be planned in the same session meanwhile.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -86,24 +95,23 @@ class Stream:
     state: State = State.PER_PERIOD_OR_ZONE
 
     def _start_settings(self) -> dict[str, str]:
-        spark = self.rows.sparkSession
-        partitions = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+        conf = self.rows.sparkSession.conf
         defaults = _EVERY_QUERY | (_POSIX_CHECKPOINTS if self.work.is_local else {})
         if self.state is State.PER_TRIP:
             defaults |= _ON_DISK_STATE
-        else:
-            # Trips are summed up before the shuffle, so these partitions see summaries only.
+        settings = {key: conf.get(key, value) for key, value in defaults.items()}
+        partitions = int(conf.get(_PARTITIONS, None) or self.rows.sparkSession.sparkContext.defaultParallelism)
+        if self.state is State.PER_PERIOD_OR_ZONE:
+            # Trips are summed up before the shuffle. What is left needs few partitions and no replanning.
             partitions = min(partitions, max(2, partitions // _SUMMARY_SHARE))
-        return {_PARTITIONS: str(partitions)} | {key: spark.conf.get(key, value) for key, value in defaults.items()}
+            settings["spark.sql.adaptive.enabled"] = "false"
+        return settings | {_PARTITIONS: str(partitions)}
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting runs every partition. That commits the state, even if the sink skips a retried batch.
             if batch.count():
                 self.sink(batch, f"{self.name}-{batch_id}")
-        finally:
-            batch.unpersist()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Fire at the interval ``every`` until stopped, or without one work off the backlog and end."""
@@ -159,7 +167,7 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
         _raise_first_failure(queries)
 
 
-def run_together(streams: Sequence[Stream]) -> None:
+def run_together(streams: Iterable[Stream]) -> None:
     """Run queries that feed one another until nothing is left. A failure in one stops all and is raised."""
     with running(stream.start(AS_FAST_AS_POSSIBLE) for stream in streams) as queries:
         drain(queries)

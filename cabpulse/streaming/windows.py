@@ -11,9 +11,18 @@ from cabpulse.operators.messages import HOURLY_COUNT_FIELDS, decode, having, tri
 from cabpulse.streaming.runtime import as_wall_clock, with_watermark
 
 
-def closing_hours(start_messages: DataFrame, lateness: int = TRIP_LATENESS, earliest: int = 0) -> DataFrame:
-    """Trips per hour from the trip-start topic. ``earliest`` is the midnight from which times are believed."""
-    starts = with_watermark(trip_starts(start_messages, earliest), "event_time", lateness, earliest)
+def closing_hours(
+    start_messages: DataFrame, lateness: int = TRIP_LATENESS, earliest: int = 0, max_lead: int | None = None
+) -> DataFrame:
+    """Trips per hour from the trip-start topic. ``earliest`` is the midnight from which times are believed.
+
+    A single start dated in the future closes every hour up to it, and all true starts are late from then on.
+    With ``max_lead``, starts dated more than that many seconds after their arrival are skipped.
+    """
+    starts = trip_starts(start_messages, earliest)
+    if max_lead is not None:
+        starts = starts.where(F.col("event_time") <= clock.epoch_seconds("appended_at") + max_lead)
+    starts = with_watermark(starts, "event_time", lateness, earliest)
     return as_wall_clock(hourly_counts(starts, "event_time"), earliest)
 
 

@@ -109,6 +109,7 @@ def _count_topics(dice: random.Random) -> tuple[list[dict], list[dict]]:
         appended_at = at(days=200, seconds=10 * dice.randrange(14) + dice.choice((0, 5, 9.999999)))
         day = at(days=dice.randrange(150))
         days.append((appended_at, day_count(day, dice.choice(counts), dice.choice((0, 1, -5)))))
+    hours.append((at(days=20), hour_count(EPOCH - timedelta(hours=1), 7)))
     broken = [(at(days=200), text) for text in BROKEN_TEXTS]
     return _topic(dice, hours + broken), _topic(dice, days + broken)
 

@@ -63,7 +63,8 @@ def test_run_shows_or_stores_the_result(command, three_trips, tmp_path):
 
 
 def test_publish_fills_both_topics(command, three_trips, work):
-    assert command("publish", "--trips", f"{three_trips}/trips.parquet", "--work", work.path) == "Total events sent: 6\n"
+    printed = command("publish", "--trips", f"{three_trips}/trips.parquet", "--work", work.path)
+    assert printed == "Total events sent: 6\n"
     assert len(topic_values(work, "trip-start")) == len(topic_values(work, "trip-end")) == 3
 
 

@@ -46,7 +46,8 @@ def paired(events, side_column, start_side):
 
 @of_job("ingest_trips")
 def test_every_record_is_stored_under_its_own_id(run, data_dir):
-    assert_same_rows(run.values("pickup_time", "pulocationid", "dropoff_time", "dolocationid"), query(data_dir, RECORDS))
+    records = run.values("pickup_time", "pulocationid", "dropoff_time", "dolocationid")
+    assert_same_rows(records, query(data_dir, RECORDS))
     assert len({row.trip_id for row in run.rows} - {None}) == len(run.rows)
     assert_same_rows([tuple(row.values()) for row in stored_rows(run.work, "tables/trips")], run.rows)
 
@@ -77,7 +78,8 @@ def test_topics_are_in_time_order_and_the_log_has_the_totals(run, data_dir):
         assert times == sorted(times) and 2 * len(times) == events
     log = report_text(run.work, "check")
     assert f"Total events in dataset: {events}\n" in log and f"Total events sent: {events}\n" in log
-    assert (f"First event in epoch seconds: {first}\n" in log) == (run.work / "topics/trip-end").exists() == (events > 0)
+    assert (f"First event in epoch seconds: {first}\n" in log) == (events > 0)
+    assert (run.work / "topics/trip-end").exists() == (events > 0)
 
 
 @of_job("validate_trips")

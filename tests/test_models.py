@@ -30,6 +30,14 @@ def test_forecast_covers_two_weeks_and_holds_up_against_the_weekly_mean(run, dat
     assert sum((row.predicted_trips - row.actual_trips) ** 2 for row in run.rows) <= 1.1 * yardstick
 
 
+def test_a_zone_that_grew_is_forecast_at_its_new_level(spark):
+    steady = [trip(at(days=day, hours=8), origin=1) for day in range(70)] * 30
+    grown = [trip(at(days=day, hours=8), origin=2) for day in [*range(70), *range(49, 70)]] * 30
+    ahead = forecast.forecast(zone_pickups(trip_frame(spark, steady + grown)), at(days=70), hours=24)
+    predicted = rows_of(ahead.where("predicted_trips > 0"), "location_id", "hour_start", "predicted_trips")
+    assert predicted == [(zone, at(days=70, hours=8), pytest.approx(30 * zone, rel=0.05)) for zone in (1, 2)]
+
+
 def test_later_pickups_do_not_move_the_forecast(spark):
     history = [trip(at(hours=5 * step), origin=step % 3) for step in range(100)]
     future = [trip(at(weeks=3), origin=zone) for zone in (1, 9)] * 50

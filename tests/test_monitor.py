@@ -13,6 +13,7 @@ from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
 from cabpulse.streaming.runtime import drain, watch
 from tests.support import (
     Feed,
+    assert_matches_sql,
     at,
     day_count,
     envelopes,
@@ -23,6 +24,7 @@ from tests.support import (
     query,
     report_text,
     rows_of,
+    run_job,
     start,
     topic_values,
 )
@@ -87,6 +89,14 @@ def test_backfilled_anomaly_report_holds_the_returned_blocks(run):
     assert report_text(run.work, "anomalies") == "".join(f"{row.report}\n\n" for row in sorted(run.rows))
 
 
+@of_job("traffic_monitor_end_to_end")
+def test_what_the_stages_passed_on_reconciles_with_the_files(spark, run, data_dir, tmp_path):
+    check = run_job(spark, "trip_count_check", data_dir, tmp_path, monitor_dir=run.work.path)
+    assert_matches_sql(check, "trip_count_check", data_dir)
+    logged = re.findall(r"CHECK: (\w+): (.*)", report_text(check.work, "check"))
+    assert logged == [(name, str(total)) for name, total in check.rows[0].asDict().items()]
+
+
 @of_job("traffic_monitor_live")
 def test_a_live_session_scores_the_new_days_and_none_of_earlier_runs(run, data_dir):
     closed_days = """
@@ -110,6 +120,14 @@ def test_an_hour_closes_ten_seconds_after_its_end_and_stays_closed_over_restarts
     assert logged_totals(work, "hourly") == [2, 5]
 
 
+def test_with_a_limit_on_the_lead_a_start_from_the_future_closes_nothing(work):
+    feed, monitor = Feed(work), TrafficMonitor(work, settings=MonitorSettings(max_lead=7200))
+    for batch in ([start(1, at()), start(2, at(weeks=500))], [start(3, at(minutes=1)), start(4, at(minutes=61))]):
+        feed.send(*batch)
+        monitor.hourly_stream(feed.stream()).catch_up()
+    assert rows_of(monitor.hourly.counts(), "hour_start", "trip_count") == [(at(), 2)]
+
+
 @pytest.mark.parametrize("sink, write", [(topics.FolderTopic, "publish"), (TextLog, "append"), (TextLog, "note")])
 def test_a_batch_that_failed_halfway_is_completed_without_doubles(work, monkeypatch, sink, write):
     feed = Feed(work)

@@ -41,7 +41,7 @@ def assert_solves_the_flow_equations(ranked, flows):
 
 @of_job("zone_flow_rank")
 def test_flow_rank_solves_its_equations(run, data_dir):
-    flows = "SELECT pulocationid, dolocationid, count(*) FROM trips WHERE COLUMNS('locationid') IS NOT NULL GROUP BY ALL"
+    flows = "SELECT COLUMNS('locationid'), count(*) FROM trips WHERE COLUMNS('locationid') IS NOT NULL GROUP BY ALL"
     assert_solves_the_flow_equations(run.rows, query(data_dir, flows))
 
 

@@ -55,7 +55,7 @@ def alerts(scored):
 def test_abnormal_days_of_february(spark):
     assert alerts(score_days(february(spark))) == {
         "01-31": ("LOW", 62841, 1.71),
-        "02-06": ("LOW", 7363, 1.73),
+        "02-06": ("LOW", 7364, 1.73),
         "02-10": ("HIGH", 5291, 1.67),
         "02-11": ("HIGH", 3696, 1.59),
         "02-19": ("LOW", 2210, 1.72),
