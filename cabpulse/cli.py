@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import hashlib
 import inspect
 import logging
 import typing
@@ -87,7 +88,9 @@ def _work_and_broker(options: argparse.Namespace) -> tuple[Folder, Broker]:
 
 def _publish(options: argparse.Namespace) -> None:
     work, broker = _work_and_broker(options)
-    producer = TripProducer(trip_files(work.spark, *options.trips), broker, work)
+    records = trip_files(work.spark, *options.trips)
+    files = hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()[:16]
+    producer = TripProducer(records, broker, work, f"trips_{files}")
     step = options.step or (clock.HOUR if options.kafka else None)
     print(f"Total events sent: {producer.publish_in_steps(step) if step else producer.publish()}")
 

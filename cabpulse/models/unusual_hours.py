@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
@@ -29,6 +29,9 @@ ALERT_DISTANCE = 5.09
 _HOURLY_PACE_SPREAD = 0.05
 _VARIANCE_FLOOR = 0.25
 
+# The number of rides at which a zone's own pace is trusted by half.
+_PACE_PRIOR_RIDES = 10
+
 
 def _zone_hour_traffic(trips: DataFrame) -> DataFrame:
     """Events per zone and hour, and the ``pace`` (log of actual over predicted duration) of the rides begun."""
@@ -66,7 +69,11 @@ def _count_signal(name: str) -> Column:
 
 def traffic_signals(trips: DataFrame) -> DataFrame:
     """The three signals for each zone hour with an event, and for the empty ones that usually have one."""
-    cells = materialize(_zone_hour_traffic(trips).withColumn("slot", clock.hour_of_week("hour_start")))
+    cells = _zone_hour_traffic(trips).withColumn("slot", clock.hour_of_week("hour_start"))
+    # Rides from some zones are always slower than their distance suggests. That is no anomaly.
+    zone = Window.partitionBy("location_id")
+    usual_pace = F.sum(F.col("pace") * F.col("rides")).over(zone) / (F.sum("rides").over(zone) + _PACE_PRIOR_RIDES)
+    cells = materialize(cells.withColumn("pace", F.col("pace") - usual_pace))
     days = materialize(regular_days(cells, "pickups"))
     series = ZoneSeries.over_days(cells, days)
     counts = ("pickups", "dropoffs")

@@ -19,16 +19,22 @@ TRIP_LATENESS = 10
 HOUR_LATENESS = clock.HOUR
 
 
+def _trips_with_first_and_last(time: str) -> list[Column]:
+    return [F.count("*").alias("trip_count"), F.min(time).alias("first_trip_time"), F.max(time).alias("last_trip_time")]
+
+
 def hour_windows(starts: DataFrame, time: str, *keys: str) -> DataFrame:
-    """The number of trips per one-hour ``window`` of the timestamp ``time``, with the first and last of them."""
-    return starts.groupBy(F.window(time, "1 hour"), *keys).agg(
-        F.count("*").alias("trip_count"), F.min(time).alias("first_trip_time"), F.max(time).alias("last_trip_time")
-    )
+    """``hourly_counts`` keyed by their ``window``, which is what a watermark closes."""
+    return starts.groupBy(F.window(time, "1 hour"), *keys).agg(*_trips_with_first_and_last(time))
 
 
 def hourly_counts(starts: DataFrame, time: str, *keys: str) -> DataFrame:
-    """``hour_windows`` named by their ``hour_start``."""
-    return hour_windows(starts, time, *keys).select(F.col("window.start").alias("hour_start"), "*").drop("window")
+    """The number of trips per clock hour of the timestamp ``time``, with the first and last of them."""
+    if starts.isStreaming:
+        return hour_windows(starts, time, *keys).select(F.col("window.start").alias("hour_start"), "*").drop("window")
+    # A plain key, unlike a window, fits Spark's fast hash map.
+    hours = starts.withColumn("hour_start", clock.period_start(time, clock.HOUR))
+    return hours.groupBy("hour_start", *keys).agg(*_trips_with_first_and_last(time))
 
 
 def daily_counts(hours: DataFrame, hour: str = "hour_start") -> DataFrame:

@@ -1,17 +1,18 @@
 """The city as a network of zones, linked by the trips between them.
 
 Trips are reduced to one link per route first. The iterations then run on the links alone, until they have
-converged, and each is checkpointed so that a lost executor costs one iteration at most.
+converged, and are checkpointed so that a lost executor never sends them back to the trips.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.operators.joins import BROADCAST_ROWS
@@ -19,7 +20,11 @@ from cabpulse.operators.routes import duration_matrix
 from cabpulse.operators.trips import ROUTE
 from cabpulse.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CYCLE = 8
+_EXTRAPOLATED_CYCLES = 4
+_VISITS = [f"v{step + 1}" for step in range(_STEPS_PER_CYCLE)]
+_MOVES = [f"(v{step + 1} - v{step})" for step in range(_STEPS_PER_CYCLE)]
+_LAST_STEP_ONLY = [0.0] * (_STEPS_PER_CYCLE - 1) + [1.0]
 
 
 def _flows(routed_trips: DataFrame) -> DataFrame:
@@ -37,51 +42,58 @@ def _zone_totals(flows: DataFrame) -> DataFrame:
     return sides.agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals"))
 
 
+def _power_steps(links: DataFrame, visits: DataFrame) -> DataFrame:
+    """From the zones' visits ``v0``, add ``v1``, ``v2`` and so on: one visit each plus what the links bring in.
+
+    The links are shuffled once, and each step leaves the visits partitioned as the next one joins them.
+    """
+    for step in range(_STEPS_PER_CYCLE):
+        earlier = [F.expr(f"max(v{n}) FILTER (WHERE origin = destination) AS v{n}") for n in range(step + 1)]
+        visits = (
+            links.join(visits.withColumnRenamed("location_id", "origin"), "origin")
+            .groupBy(F.col("destination").alias("location_id"))
+            .agg(*earlier, F.expr(f"1 + sum(share * v{step}) AS v{step + 1}"))
+        )
+    return visits
+
+
+def _cancelling_weights(trail: DataFrame) -> list[float]:
+    """Weights that add up to 1 and make the steps' moves cancel best: reduced rank extrapolation."""
+    products = ", ".join(f"sum({a} * {b})" for a in _MOVES for b in _MOVES)
+    gram = np.nan_to_num(np.array(trail.selectExpr(f"array({products})").first()[0], dtype=float))
+    gram = gram.reshape(len(_MOVES), -1)
+    weights = np.linalg.solve(gram + (1e-14 * np.trace(gram) or 1.0) * np.eye(len(gram)), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()
+
+
+def _blend(weights: Sequence[float], terms: Sequence[str]) -> Column:
+    return sum(weight * F.expr(term) for weight, term in zip(weights, terms, strict=True))
+
+
 def flow_rank(routed_trips: DataFrame, damping: float = 0.85, tolerance: float = 2e-5) -> DataFrame:
-    """PageRank of the zones over the trip flows, by power iteration.
+    """PageRank of the zones over the trip flows, to a relative error of twice the ``tolerance``.
 
-    It stops when no score moved by more than ``tolerance`` times the share that every zone gets from random
-    jumps, which bounds the relative error of each score by about twice the tolerance.
+    The scores are proportional to the visits that solve ``visits = 1 + damping * inflow``, a form in which dead
+    ends need no treatment. If no zone misses its equation by more than the tolerance, none is off by a larger
+    fraction. The first cycles of steps end in an extrapolation; any later ones are plain and sure to converge.
     """
     flows = materialize(_flows(routed_trips))
     zones = materialize(_zone_totals(flows))
-    zone_count = max(zones.count(), 1)
     share = damping * F.col("trips") / F.sum("trips").over(Window.partitionBy("origin"))
-    # A weightless link from each zone to itself keeps zones without arrivals, and carries the zone's own state.
-    stays = zones.select(
-        F.col("location_id").alias("origin"),
-        F.col("location_id").alias("destination"),
-        F.lit(0.0).alias("share"),
-        (F.col("departures") == 0).alias("dead_end"),
-    )
-    moves = flows.select("origin", "destination", share.alias("share"))
-    links = materialize(moves.unionByName(stays, allowMissingColumns=True))
-
-    score = F.col("score")
-    scores = zones.select("location_id", F.lit(1 / zone_count).alias("score"))
-    jump = (1 - damping) / zone_count
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            origins = scores.select(F.col("location_id").alias("origin"), score)
-            scores = (
-                links.join(F.broadcast(origins) if zone_count <= BROADCAST_ROWS else origins, "origin")
-                .groupBy(F.col("destination").alias("location_id"))
-                .agg(
-                    (jump + F.sum(score * F.col("share"))).alias("score"),
-                    F.max(F.when(F.col("dead_end").isNotNull(), score)).alias("previous"),
-                    F.max("dead_end").alias("dead_end"),
-                )
-            )
-        scores = materialize(scores)
-        moved, mass, stranded = scores.agg(
-            F.max(F.abs(score - F.col("previous"))), F.sum(score), F.sum(score * F.col("dead_end").cast("int"))
-        ).first()
-        if moved is None or moved <= tolerance * jump:
+    # A weightless link from each zone to itself keeps zones without arrivals, and carries their earlier values.
+    stays = zones.select("location_id", "location_id", F.lit(0.0))
+    links = materialize(flows.select("origin", "destination", share.alias("share")).union(stays))
+
+    trail, visits = zones, F.lit(1.0)
+    for cycle in count():
+        trail = materialize(_power_steps(links, trail.select("location_id", visits.alias("v0"))))
+        weights = _cancelling_weights(trail) if cycle < _EXTRAPOLATED_CYCLES else _LAST_STEP_ONLY
+        visits = _blend(weights, _VISITS)
+        miss, total = trail.agg(F.max(F.abs(_blend(weights, _MOVES))), F.sum(visits)).first()
+        if miss is None or miss <= tolerance:
             break
-        jump = ((1 - damping) * mass + damping * stranded) / zone_count
-    return zones.join(scores, "location_id").select(
-        "location_id", (score / F.lit(mass)).alias("score"), "departures", "arrivals"
-    )
+    scores = trail.select("location_id", (visits / F.lit(total)).alias("score"))
+    return scores.join(zones, "location_id")
 
 
 def _search_from_origins(network: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,7 +1,8 @@
 """Sinks that take each unit of work exactly once, however often it is retried.
 
 Each is a folder of numbered parts. A part is named after the work that made it (a micro-batch, a
-monthly file), and adding a label that is already there changes nothing. A sink has one writer at a time.
+monthly file), and adding a label that is already there changes nothing. A table has one writer at a time;
+a log may have several, if their labels differ.
 """
 
 from __future__ import annotations

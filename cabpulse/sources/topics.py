@@ -28,8 +28,11 @@ _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Append sorted rows with ``msg_key`` and ``msg_value``. ``label`` names this unit of work."""
+    def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
+        """Append sorted rows with ``msg_key`` and ``msg_value``, once per ``label``.
+
+        With ``strict_order`` no reader sees a message before an earlier one. Use it for summaries only.
+        """
 
     def read(self) -> DataFrame:
         """Everything the topic holds now."""
@@ -45,7 +48,7 @@ Broker = Callable[[str], Topic]
 
 
 class FolderTopic:
-    """A topic kept as Parquet. A publication appears all at once, and once per label."""
+    """A topic kept as Parquet. A publication appears all at once, so its order is always strict."""
 
     def __init__(self, folder: Folder):
         self._messages = AppendTable(folder, ENVELOPE)
@@ -58,7 +61,7 @@ class FolderTopic:
                 return last + 1
         return 0
 
-    def publish(self, messages: DataFrame, label: str) -> None:
+    def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
         # Offsets follow the sort order. They have gaps, which lets every task number its own rows.
         stamped = messages.select(
             (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
@@ -97,7 +100,7 @@ class KafkaTopic:
 
     A finished publication leaves a receipt in the ``work`` folder and is not sent again. Spark itself writes
     to Kafka at least once and from many tasks at a time: a task that dies while sending repeats messages,
-    and a publication is in order only within each task's range.
+    and a bulk publication is in order only within each task's range.
     """
 
     work: Folder
@@ -112,11 +115,12 @@ class KafkaTopic:
         options = self._options(subscribe=self.name, startingOffsets=start)
         return kafka_envelope(self.work.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, label: str) -> None:
+    def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
         receipt = self.work / f"receipts/{self.name}/{label}"
         if not receipt.exists():
             records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-            records.write.save(format="kafka", mode="append", **self._options(topic=self.name))
+            senders = records.coalesce(1) if strict_order else records
+            senders.write.save(format="kafka", mode="append", **self._options(topic=self.name))
             receipt.ensure()
 
     def read(self) -> DataFrame:

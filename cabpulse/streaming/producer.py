@@ -20,19 +20,20 @@ from cabpulse.sources.topics import Broker
 _SEND_ORDER = ("event_time", "trip_id")
 
 
-def ingest(trips: DataFrame, work: Folder) -> DataFrame:
+def ingest(trips: DataFrame, work: Folder, name: str = "trips") -> DataFrame:
     """Store the slim trip table, which fixes the trip ids for every later reader."""
-    return (work / "tables/trips").store(identified_trips(trips))
+    return (work / f"tables/{name}").store(identified_trips(trips))
 
 
 class TripProducer:
     """Publishes the events of the trip files, each topic sorted by event time. Events without one come first.
 
-    A ``work`` folder belongs to one set of files: running again in it sends only what is still missing.
+    ``name`` stands for this set of files in the ``work`` folder: running again sends only what is still missing.
     """
 
-    def __init__(self, trips: DataFrame, broker: Broker, work: Folder):
-        self._trips = ingest(trips, work)
+    def __init__(self, trips: DataFrame, broker: Broker, work: Folder, name: str = "trips"):
+        self._trips = ingest(trips, work, name)
+        self._name = name
         self._broker = broker
         self._work = work
         self._log = Reports(work).check
@@ -41,7 +42,7 @@ class TripProducer:
         lines = [f"PRODUCER: Total events in dataset: {self.total_events}"]
         if self.first_event_time is not None:
             lines.append(f"PRODUCER: First event in epoch seconds: {self.first_event_time}")
-        self._log.note(lines, "producer-dataset")
+        self._log.note(lines, f"{name}-dataset")
 
     def _send(self, events: DataFrame, kind: EventKind, label: str) -> None:
         """The text is built after the sort, so only three numbers per event are shuffled."""
@@ -62,7 +63,7 @@ class TripProducer:
         in_range = F.lit(True) if since is None else time >= since
         if until is not None:
             in_range &= time.isNull() | (time < until)
-        label = f"producer-{since}-{until}"
+        label = f"{self._name}-{since}-{until}"
         sends = [partial(self._send, events_of(self._trips, kind).where(in_range), kind, label) for kind in kinds]
         count = trip_events(self._trips, kinds).where(in_range).count
         sent = side_by_side(self._work.spark, count, *sends)[0] if self.total_events else 0
@@ -75,12 +76,13 @@ class TripProducer:
         overtake the others and make a running monitor close their hours. Steps of an hour rule that out.
         """
         events = trip_events(self._trips).withColumn("step", clock.floor_to("event_time", length))
-        events = (self._work / f"tables/steps_of_{length}").store(events.orderBy("step", *_SEND_ORDER), "step")
+        name = f"{self._name}_by_{length}"
+        events = (self._work / f"tables/{name}").store(events.orderBy("step", *_SEND_ORDER), "step")
         sent = 0
         # One row per step that has events.
         for step, count in events.groupBy("step").count().orderBy("step").toLocalIterator():
-            in_step, label = events.where(F.col("step").eqNullSafe(step)), f"step-{step}-{length}"
+            in_step, label = events.where(F.col("step").eqNullSafe(step)), f"{name}-{step}"
             sends = [partial(self._send, in_step.where(F.col("event_type") == k.name), k, label) for k in EVENT_KINDS]
             side_by_side(self._work.spark, *sends)
             sent += count
-        return self._log_sent(sent, f"producer-steps-{length}")
+        return self._log_sent(sent, name)

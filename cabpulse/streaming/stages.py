@@ -52,7 +52,8 @@ class CountLevel:
         self.report(work).append(counts.orderBy(self.period).select(self.line()), label)
 
     def publish(self, counts: DataFrame, broker: topics.Broker, label: str) -> None:
-        broker(self.topic).publish(encode_counts(counts.orderBy(self.period), self.fields), label)
+        """Send one message per period. One that overtook others would make the next stage drop them as late."""
+        broker(self.topic).publish(encode_counts(counts.orderBy(self.period), self.fields), label, strict_order=True)
 
 
 HOURLY = CountLevel("hourly", topics.HOURLY_COUNTS, HOURLY_COUNT_FIELDS, report_text.hourly_line)
@@ -75,12 +76,12 @@ class CountStage:
         level = self.level
         last = self._table.newest_part(before=label).orderBy(F.desc(level.period)).select("running_total").first()
         carried = int(last.running_total) if last else 0
-        _, _, _, (added,) = side_by_side(
+        added, *_ = side_by_side(
             closed.sparkSession,
+            lambda: closed.agg(exact_sum(F.col(level.count))).first()[0],
+            lambda: self._table.append(with_running_total(closed, level.period, level.count, carried), label),
             lambda: level.publish(closed, self._broker, label),
             lambda: level.write_report(closed, self._work, label),
-            lambda: self._table.append(with_running_total(closed, level.period, level.count, carried), label),
-            lambda: closed.agg(exact_sum(F.col(level.count))).first(),
         )
         self._log.note([f"CONSUMER: Batch {label} - total trips processed: {carried + int(added or 0)}"], label)
 

@@ -62,10 +62,12 @@ def test_run_shows_or_stores_the_result(command, three_trips, tmp_path):
     assert pq.read_table(tmp_path / "head")["event_type"].to_pylist() == ["pickup", "dropoff"]
 
 
-def test_publish_fills_both_topics(command, three_trips, work):
-    printed = command("publish", "--trips", f"{three_trips}/trips.parquet", "--work", work.path)
-    assert printed == "Total events sent: 6\n"
-    assert len(topic_values(work, "trip-start")) == len(topic_values(work, "trip-end")) == 3
+def test_publish_sends_each_set_of_files_once(command, three_trips, work, tmp_path):
+    next_month = write_tables(tmp_path / "next", trips=[trip(at(weeks=5))])
+    for folder, events in ((three_trips, 6), (next_month, 2), (three_trips, 6)):
+        printed = command("publish", "--trips", f"{folder}/trips.parquet", "--work", work.path)
+        assert printed == f"Total events sent: {events}\n"
+    assert len(topic_values(work, "trip-start")) == len(topic_values(work, "trip-end")) == 4
 
 
 def test_live_runs_the_producer_next_to_the_stages(command, three_trips, work):

@@ -15,7 +15,8 @@ from cabpulse.sources.scratch import shared_root
 from cabpulse.sources.stores import AppendTable, KeyedTable, Reports
 from cabpulse.sources.tables import ENVELOPE, TRIP_START_MESSAGES
 from cabpulse.sources.topics import folder_broker, kafka_broker
-from tests.support import at, envelopes, frame, report_text, rows_of, trip, trip_frame
+from cabpulse.streaming.stages import HOURLY
+from tests.support import at, envelopes, frame, report_text, rows_of, stored_rows, trip, trip_frame
 
 PAIRS = "key int, value string"
 
@@ -83,6 +84,16 @@ def test_kafka_gets_each_publication_once(spark, work, monkeypatch):
     assert sent == [{"format": "kafka", "mode": "append", "topic": "daily-counts", **servers}]
 
 
+def test_counts_reach_kafka_oldest_first_from_one_sender(spark, work, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: writer.parquet(f"{work.path}/sent"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    hours = frame(session, HOURLY.schema, [(at(hours=-hour), 1, None, None) for hour in range(200)])
+    HOURLY.publish(hours, kafka_broker(work, "broker.invalid:9092"), "hourly-1")
+    keys = [record["key"] for record in stored_rows(work, "sent")]
+    assert len((work / "sent").names()) == 1 and len(keys) == 200 and keys == sorted(keys)
+
+
 def test_kafka_records_become_envelopes(spark, work, monkeypatch):
     records = spark.sql(
         "SELECT NULL::binary AS key, '{}'::binary AS value, id::int AS partition, 5L AS offset, "
