@@ -34,13 +34,13 @@ def _fill_table(name: str, rows: DataFrame, work_dir: str | None, state: State =
 def decode_trip_starts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decode the trip-start topic into one typed row per message, with nulls where it is broken."""
     starts = trip_feed.typed_events(TRIP_START_MESSAGES.stream(spark, data_dir), PICKUP)
-    return _fill_table("trip_starts", starts, work_dir)
+    return _fill_table("trip_starts", starts, work_dir, State.NONE)
 
 
 def decode_trip_ends_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decode the trip-end topic into one typed row per message, with nulls where it is broken."""
     ends = trip_feed.typed_events(TRIP_END_MESSAGES.stream(spark, data_dir), DROPOFF)
-    return _fill_table("trip_ends", ends, work_dir)
+    return _fill_table("trip_ends", ends, work_dir, State.NONE)
 
 
 def dedupe_trip_starts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

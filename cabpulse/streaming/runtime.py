@@ -47,6 +47,7 @@ _settings_lock = threading.Lock()
 class State(Enum):
     """What a query's state is keyed by. Every state partition costs a commit in every batch."""
 
+    NONE = auto()
     PER_PERIOD_OR_ZONE = auto()
     PER_PERIOD_AND_ZONE = auto()
     PER_TRIP = auto()

@@ -11,7 +11,7 @@ from cabpulse.functions import clock
 from cabpulse.operators.messages import decode_both_topics, decode_trip_messages, having, trip_starts
 from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP, EventKind
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.runtime import ParquetSink, Stream, as_wall_clock, with_watermark
+from cabpulse.streaming.runtime import ParquetSink, State, Stream, as_wall_clock, with_watermark
 
 
 def typed_events(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -36,7 +36,8 @@ def archive(start_messages: DataFrame, end_messages: DataFrame, work: Folder) ->
     events = having(decode_both_topics(start_messages, end_messages), "event_time").select(
         "trip_id", time.alias("event_time"), "event_type", "location_id", "msg_offset", date
     )
-    return Stream("trip_events", events, ParquetSink(work / "tables/trip_events", ["event_date"]), work)
+    sink = ParquetSink(work / "tables/trip_events", ["event_date"])
+    return Stream("trip_events", events, sink, work, state=State.NONE)
 
 
 def first_sightings(messages: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabpulse.functions.clock import seconds_of
-from cabpulse.plans import all_jobs, sql
+from cabpulse.plans import all_jobs
+from cabpulse.plans.statements import all_statements, with_shared_views
 from cabpulse.sources import tables
 from cabpulse.sources.folders import Folder
 
@@ -30,6 +31,7 @@ INPUT_TABLES = (
     tables.DAILY_COUNT_MESSAGES,
 )
 MONDAY = datetime(2023, 6, 5)
+STATEMENTS = all_statements()
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -160,7 +162,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def query(data_dir: str | Path, text: str) -> list[tuple]:
     """Run DuckDB SQL over the input tables and the shared views."""
-    return connect(data_dir).execute(sql.with_shared_views(text)).fetchall()
+    return connect(data_dir).execute(with_shared_views(text)).fetchall()
 
 
 @dataclass(frozen=True)
@@ -189,7 +191,7 @@ def of_job(*names: str) -> pytest.MarkDecorator:
 
 
 def assert_matches_sql(run: Run, job: str, data_dir: str | Path) -> None:
-    expected = connect(data_dir).execute(sql.statement(job))
+    expected = connect(data_dir).execute(STATEMENTS[job])
     assert run.columns == [column[0] for column in expected.description]
     assert_same_rows(run.rows, expected.fetchall())
 

@@ -1,7 +1,6 @@
-from cabpulse.plans import sql
-from tests.support import assert_matches_sql, of_job
+from tests.support import STATEMENTS, assert_matches_sql, of_job
 
 
-@of_job(*sql.stated_jobs())
+@of_job(*STATEMENTS)
 def test_job_returns_what_its_sql_states(run, job, data_dir):
     assert_matches_sql(run, job, data_dir)

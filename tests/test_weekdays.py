@@ -76,6 +76,15 @@ def test_batched_spread_of_february_depends_on_the_batches(spark, batch_of_week,
     assert expected.items() <= alerts(score_on_arrival(days, statistics_by_batch(days), Spread.BATCHED)).items()
 
 
+@pytest.mark.parametrize(
+    "first_saturday, batch_of_week, day, alert",
+    [(128219, (0, 0, 1, 1), "02-15", ("HIGH", 4647, 1.58)), (119493, (0, 0, 0, 1), "02-22", ("HIGH", 1670, 1.73))],
+)
+def test_trips_lost_on_the_first_saturday_make_a_later_one_look_busy(spark, first_saturday, batch_of_week, day, alert):
+    days = february(spark, batch_of_week).replace(FEBRUARY[0][1], first_saturday)
+    assert alerts(score_on_arrival(days, statistics_by_batch(days), Spread.BATCHED))[day] == alert
+
+
 def test_report_block_of_a_quiet_wednesday(spark):
     day = score_days(february(spark)).where("daily_trip_count = 123679")
     assert day.select(anomaly_block()).first()[0].splitlines() == [
