@@ -23,7 +23,7 @@ from cabpulse.streaming.producer import TripProducer
 from cabpulse.streaming.runtime import drain, watch
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "work_dir")
-_READERS = {datetime: datetime.fromisoformat, str | None: str}
+_READERS = {datetime: datetime.fromisoformat, str | None: str, int | None: int}
 
 
 class UsageError(Exception):

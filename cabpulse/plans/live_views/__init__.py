@@ -1,7 +1,7 @@
 """Streaming jobs beside the monitor.
 
 Each works off a recorded topic and returns the table it keeps. Run again with the same ``work_dir``, it
-resumes from its checkpoint.
+resumes from its checkpoint. The jobs that remember single trips do so for ever, or for ``horizon`` seconds.
 """
 
 from __future__ import annotations
@@ -43,10 +43,12 @@ def decode_trip_ends_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return _fill_table("trip_ends", ends, work_dir, State.NONE)
 
 
-def dedupe_trip_starts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedupe_trip_starts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
+) -> DataFrame:
     """Keep each trip's first start message and drop those sent again, however much later they come."""
     work = work_folder(spark, work_dir)
-    starts = trip_feed.first_starts(TRIP_START_MESSAGES.stream(spark, data_dir))
+    starts = trip_feed.first_starts(TRIP_START_MESSAGES.stream(spark, data_dir), horizon)
     table = AppendTable.for_rows(work / "tables/first_starts", starts)
     Stream("first_starts", starts, table.append, work, "update", State.PER_TRIP).catch_up()
     return table.read()
@@ -59,19 +61,24 @@ def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str
     return feed_health.events_per_date(stream.written())
 
 
-def completed_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def completed_trips_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
+) -> DataFrame:
     """Join starts and ends into trips of up to six hours. One query removes repeats, and a second one joins."""
     work = work_folder(spark, work_dir)
-    events = trip_feed.distinct_events(*_both_topics(spark, data_dir))
+    events = trip_feed.distinct_events(*_both_topics(spark, data_dir), horizon)
     table = AppendTable.for_rows(work / "tables/distinct_events", events)
-    joining = to_table("completed_trips", trip_feed.completed_trips(table.stream()), work, State.PER_TRIP)
+    trips = trip_feed.completed_trips(table.stream(), horizon=horizon)
+    joining = to_table("completed_trips", trips, work, State.PER_TRIP)
     run_together([Stream("distinct_events", events, table.append, work, "update", State.PER_TRIP), joining])
     return joining.written()
 
 
-def overdue_trips_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def overdue_trips_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
+) -> DataFrame:
     """Raise one alert for each start that has no end within six hours, once both topics are past that."""
-    overdue = OverdueTrips(work_folder(spark, work_dir))
+    overdue = OverdueTrips(work_folder(spark, work_dir), horizon=horizon)
     overdue.stream(*_both_topics(spark, data_dir)).catch_up()
     return overdue.alerts()
 

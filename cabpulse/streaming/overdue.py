@@ -17,12 +17,12 @@ from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import cached
 from cabpulse.sources.stores import AppendTable
-from cabpulse.streaming.runtime import State, Stream
+from cabpulse.streaming.runtime import EXPIRY, State, Stream, expiring
 
 _KEYS = ["trip_id", "span"]
 
 
-def starts_and_known_ends(starts: DataFrame, ends: DataFrame, longest: int) -> DataFrame:
+def starts_and_known_ends(starts: DataFrame, ends: DataFrame, longest: int, horizon: int | None) -> DataFrame:
     """Each new ``start``, and the ends known for each trip and ``span`` that a batch touches. Run in update mode.
 
     A span is ``longest`` seconds long. A start is ended if the ``last_end`` in its span is not before it, or if
@@ -34,25 +34,32 @@ def starts_and_known_ends(starts: DataFrame, ends: DataFrame, longest: int) -> D
     starts = starts.select("trip_id", own_span.alias("span"), time.alias("start"))
     ends = ends.select("trip_id", F.explode(F.array(own_span, own_span - longest)).alias("span"), time)
     # A start adds nothing to the aggregation, but touching its key makes Spark hand over the stored ends.
+    touches = ends.unionByName(starts.select(*_KEYS), allowMissingColumns=True)
     known = (
-        ends.unionByName(starts.select(*_KEYS), allowMissingColumns=True)
-        .groupBy(*_KEYS)
+        expiring(touches, "span", None if horizon is None else horizon + 2 * longest)
+        .groupBy(*_KEYS, EXPIRY)
         .agg(
             F.max(F.when(F.col("span") == own_span, time)).alias("last_end"),
             F.min(F.when(F.col("span") < own_span, time)).alias("next_end"),
         )
-        .dropna("all", subset=["last_end", "next_end"])
+        .drop(EXPIRY)
     )
     return starts.unionByName(known, allowMissingColumns=True)
 
 
 class OverdueTrips:
-    """Raises each alert once, when both topics have passed its deadline by ``lateness`` seconds."""
+    """Raises each alert once, when both topics have passed its deadline by ``lateness`` seconds.
 
-    def __init__(self, work: Folder, longest: int = LONGEST_TRIP, lateness: int = TRIP_LATENESS):
+    With a ``horizon``, events more than that many seconds behind may be ignored, and old ends are forgotten.
+    """
+
+    def __init__(
+        self, work: Folder, longest: int = LONGEST_TRIP, lateness: int = TRIP_LATENESS, horizon: int | None = None
+    ):
         self._work = work
         self._longest = longest
         self._lateness = lateness
+        self._horizon = horizon
         self._progress = AppendTable(work / "tables/feed_progress", "start bigint, last_end bigint")
         self._waiting = AppendTable(work / "tables/waiting_starts", "trip_id bigint, span bigint, start bigint")
         self._alerts = AppendTable(
@@ -64,7 +71,7 @@ class OverdueTrips:
             having(decode_trip_messages(messages, kind), "trip_id", "event_time")
             for messages, kind in ((start_messages, PICKUP), (end_messages, DROPOFF))
         )
-        news = starts_and_known_ends(starts, ends, self._longest)
+        news = starts_and_known_ends(starts, ends, self._longest, self._horizon)
         return Stream("overdue", news, self._update, self._work, "update", State.PER_TRIP)
 
     def alerts(self) -> DataFrame:
@@ -79,9 +86,14 @@ class OverdueTrips:
 
     def _unended_starts(self, news: DataFrame, label: str) -> DataFrame:
         start, waiting = F.col("start"), self._waiting.newest_part(before=label)
-        starts = waiting.union(news.where(start.isNotNull()).select(*waiting.columns)).distinct()
+        new = news.where(start.isNotNull()).select(*waiting.columns, F.lit(False).alias("waited"))
+        starts = new.union(waiting.withColumn("waited", F.lit(True)))
+        starts = starts.groupBy(*waiting.columns).agg(F.bool_or("waited").alias("waited"))
+        known = news.where(start.isNull()).drop("start").withColumn("remembered", F.lit(True))
         ended = (F.col("last_end") >= start) | (F.col("next_end") <= start + self._longest)
-        return starts.join(news.where(start.isNull()).drop("start"), _KEYS, "left").where(~ended.eqNullSafe(True))
+        # A new start from beyond the horizon cannot be judged: its end may have been forgotten.
+        judged = F.col("waited") | F.col("remembered")
+        return starts.join(known, _KEYS, "left").where(judged & ~ended.eqNullSafe(True))
 
     def _update(self, news: DataFrame, label: str) -> None:
         deadline = F.col("start") + self._longest

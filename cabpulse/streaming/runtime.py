@@ -18,6 +18,7 @@ from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import cached
 
 AS_FAST_AS_POSSIBLE = "0 seconds"
+EXPIRY = "_expiry"
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 _EVERY_QUERY = {
@@ -191,6 +192,11 @@ def with_watermark(rows: DataFrame, seconds: str, lateness: int | None, origin:
     return rows if lateness is None else rows.withWatermark(seconds, f"{lateness} seconds")
 
 
+def expiring(rows: DataFrame, seconds: str, horizon: int | None) -> DataFrame:
+    """Add the column ``EXPIRY``. State keyed by it is dropped once its time is ``horizon`` behind the newest."""
+    return with_watermark(rows.withColumn(EXPIRY, F.col(seconds)), EXPIRY, horizon)
+
+
 def as_wall_clock(rows: DataFrame, origin: int = 0) -> DataFrame:
     """Turn every event-time column back into a wall-clock value."""
     instants = [name for name, kind in rows.dtypes if kind == "timestamp"]

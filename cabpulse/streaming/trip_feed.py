@@ -1,4 +1,8 @@
-"""Streams of single trips: typed events, an archive of them, first starts and completed trips."""
+"""Streams of single trips: typed events, an archive of them, first starts and completed trips.
+
+By default nothing is dropped as late, so the state grows with the trips. With a ``horizon``, events that many
+seconds behind the newest are dropped, and Spark forgets the trips that only they could still affect.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from cabpulse.functions import clock
 from cabpulse.operators.messages import decode_both_topics, decode_trip_messages, having, trip_starts
 from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP, EventKind
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.runtime import ParquetSink, State, Stream, as_wall_clock, with_watermark
+from cabpulse.streaming.runtime import EXPIRY, ParquetSink, State, Stream, as_wall_clock, expiring, with_watermark
 
 
 def typed_events(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -57,10 +61,17 @@ def first_sightings(messages: DataFrame, keys: Sequence[str], values: Sequence[s
     )
 
 
-def first_starts(start_messages: DataFrame) -> DataFrame:
-    """Each trip's first usable start message. Run in update mode."""
+def first_starts(start_messages: DataFrame, horizon: int | None = None) -> DataFrame:
+    """Each trip's first usable start message. Run in update mode.
+
+    With a ``horizon``, Spark's own expiring deduplication is used, which keeps any one copy of the first batch.
+    """
     starts = having(trip_starts(start_messages), "trip_id")
-    return first_sightings(starts, ["trip_id"], ["event_time", "location_id"]).select(
+    if horizon is None:
+        first = first_sightings(starts, ["trip_id"], ["event_time", "location_id"])
+    else:
+        first = expiring(starts, "event_time", horizon).dropDuplicatesWithinWatermark(["trip_id"])
+    return first.select(
         "trip_id",
         "msg_offset",
         clock.from_epoch("event_time").alias("start_time"),
@@ -68,18 +79,18 @@ def first_starts(start_messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_events(start_messages: DataFrame, end_messages: DataFrame) -> DataFrame:
+def distinct_events(start_messages: DataFrame, end_messages: DataFrame, horizon: int | None = None) -> DataFrame:
     """Each different usable start and end once. Run in update mode."""
+    event = ["trip_id", "event_type", "event_time", "location_id"]
     events = having(decode_both_topics(start_messages, end_messages), "trip_id", "event_time")
-    return first_sightings(events, ["trip_id", "event_type", "event_time", "location_id"]).drop("msg_offset")
+    return first_sightings(expiring(events, "event_time", horizon), [*event, EXPIRY]).select(*event)
 
 
-def completed_trips(events: DataFrame, longest: int = LONGEST_TRIP, lateness: int | None = None) -> DataFrame:
+def completed_trips(events: DataFrame, longest: int = LONGEST_TRIP, horizon: int | None = None) -> DataFrame:
     """Join a stream of distinct events into trips that end within ``longest`` seconds of their start.
 
-    With ``lateness``, events that many seconds behind are dropped and Spark can forget old ones; without it,
-    a partner is found however late it comes. The join key includes the start's span of time, so an id that
-    is reused for many trips is spread over tasks and compared only with its neighbours in time.
+    The join key includes the start's span of time, so an id that is reused for many trips is spread over
+    tasks and compared only with its neighbours in time.
     """
     span = 4 * longest
     origin = -1
@@ -93,7 +104,7 @@ def completed_trips(events: DataFrame, longest: int = LONGEST_TRIP, lateness: in
             time.alias(f"{name}_time"),
             F.col("location_id").alias(f"{name}_location_id"),
         )
-        return with_watermark(rows, f"{name}_time", lateness, origin)
+        return with_watermark(rows, f"{name}_time", horizon, origin)
 
     start, end = F.col("start_time"), F.col("end_time")
     same_trip = (F.col("start_trip_id") == F.col("end_trip_id")) & (F.col("start_span") == F.col("end_span"))

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from cabpulse.functions.clock import DAY
 from cabpulse.plans import live_views
+from cabpulse.sources.folders import Folder
 from cabpulse.sources.stores import AppendTable
 from cabpulse.streaming import current_state, trip_feed, windows
 from cabpulse.streaming.overdue import OverdueTrips
@@ -121,3 +123,25 @@ def test_the_archive_has_a_folder_per_date_and_a_second_run_adds_nothing(spark,
         summary = live_views.archive_trip_events_stream(spark, data_dir, work.path)
         assert rows_of(summary, "event_type", "events") == [("dropoff", 1), ("pickup", 1)]
     assert (work / "tables/trip_events").names() == ["event_date=2023-06-05", "event_date=2023-06-06"]
+
+
+@pytest.mark.parametrize(
+    "follow, expected",
+    [
+        (live_views.dedupe_trip_starts_stream, [1, 2, 3, 5]),
+        (live_views.completed_trips_stream, [1, 3, 5]),
+        (live_views.overdue_trips_stream, [2]),
+    ],
+)
+def test_events_from_beyond_the_horizon_are_ignored_and_all_others_count(spark, work, tmp_path, follow, expected):
+    data = Folder(spark, str(tmp_path))
+    starts, ends = (Feed(data, f"trip_{side}_messages.parquet") for side in ("start", "end"))
+    starts.send(start(1, at()), start(2, at()), start(3, at(days=9)))
+    ends.send(end(1, at(minutes=5)), end(3, at(days=9)), end(4, at(minutes=5)), end(5, at(days=8, hours=6)))
+    follow(spark, data.path, work.path, horizon=DAY)
+    starts.send(start(1, at()), start(4, at()), start(3, at(days=9)), start(5, at(days=8, seconds=1)))
+    assert [trip_id for trip_id, *_ in rows_of(follow(spark, data.path, work.path, horizon=DAY))] == expected
+    for checkpoint in Path(work.path, "checkpoints").iterdir():
+        side = {"joinSide": "left"} if checkpoint.name == "completed_trips" else {}
+        remembered = {row.key[0] for row in spark.read.load(str(checkpoint), "statestore", **side).collect()}
+        assert remembered == {3, 5}
