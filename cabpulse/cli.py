@@ -62,10 +62,13 @@ def job_arguments(job: Callable, assignments: Sequence[tuple[str, str]], work_di
     return arguments
 
 
+def _description(job: Callable) -> str:
+    settings = "".join(f" [{setting}={default}]" for setting, default in _settings_of(job).items())
+    return f"{job.__name__}{settings}\n    {inspect.getdoc(job).splitlines()[0]}\n"
+
+
 def _list(options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        settings = "".join(f" [{setting}={default}]" for setting, default in _settings_of(job).items())
-        print(f"{name}{settings}\n    {inspect.getdoc(job).splitlines()[0]}")
+    print("".join(map(_description, all_jobs().values())), end="")
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -128,6 +128,11 @@ def direct_daily_counts_stream(spark: SparkSession, data_dir: str, work_dir: str
     return _fill_table("direct_daily_counts", days, work_dir)
 
 
+def hourly_trip_balance_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Set each hour's started trips against its ended ones, to see the streets fill up or a topic lose messages."""
+    return _fill_table("hourly_balance", windows.hourly_balance(*_both_topics(spark, data_dir)), work_dir)
+
+
 def sliding_zone_demand_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each zone's pickups over the last hour, every 15 minutes."""
     demand = windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir))

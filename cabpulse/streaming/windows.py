@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS, daily_counts, hour_windows, hourly_counts
-from cabpulse.operators.messages import HOURLY_COUNT_FIELDS, decode, having, trip_starts
+from cabpulse.operators.messages import HOURLY_COUNT_FIELDS, decode, decode_trip_messages, having, trip_starts
+from cabpulse.operators.trips import DROPOFF, PICKUP
 from cabpulse.streaming.runtime import as_wall_clock, with_watermark
 
 
@@ -39,6 +40,18 @@ def closing_days_directly(start_messages: DataFrame, lateness: int = TRIP_LATENE
     return as_wall_clock(daily_counts(hours, "window"))
 
 
+def hourly_balance(start_messages: DataFrame, end_messages: DataFrame, lateness: int = TRIP_LATENESS) -> DataFrame:
+    """Trips started and ended per hour. Each topic has its own watermark, so an hour waits for the slower one."""
+    starts, ends = (
+        with_watermark(having(decode_trip_messages(messages, kind), "event_time"), "event_time", lateness)
+        for messages, kind in ((start_messages, PICKUP), (end_messages, DROPOFF))
+    )
+    started, ended = (F.count_if(F.col("event_type") == kind.name) for kind in (PICKUP, DROPOFF))
+    hours = starts.unionByName(ends).groupBy(F.window("event_time", "1 hour"))
+    hours = hours.agg(started.alias("started"), ended.alias("ended"), (started - ended).alias("change_under_way"))
+    return as_wall_clock(hours.select(F.col("window.start").alias("hour_start"), "*").drop("window"))
+
+
 def _zone_starts(start_messages: DataFrame, lateness: int) -> DataFrame:
     return with_watermark(having(trip_starts(start_messages), "location_id"), "event_time", lateness)
 
