@@ -35,9 +35,10 @@ def _fold_earlier(
     rows = rows.withColumn(block, F.shiftright(position, block_bits[0]))
     totals = rows.groupBy(block).agg(fold(value).alias("_total"))
     totals = _fold_earlier(totals, F.col(block), F.col("_total"), carried, block_bits[1:], fold, combine)
+    # The window leaves the rows partitioned and sorted by block, so a merge join does not move them again.
     return (
         rows.withColumn(name, fold(value).over(earlier.partitionBy(block)))
-        .join(totals.select(block, carried), block)
+        .join(totals.select(block, carried).hint("merge"), block)
         .withColumn(name, combine(F.col(name), F.col(carried)))
         .drop(block, carried)
     )
