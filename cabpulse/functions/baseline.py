@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
 
+# Standard deviations beyond which a count is abnormal.
+THRESHOLD = 1.5
+
 # A score this close to the threshold equals it but for floating-point error, and equality is no anomaly.
 _TIE_MARGIN = 1e-12
 
@@ -86,7 +89,7 @@ def direction(signed_score: Column, threshold: float) -> Column:
 class AnomalyRule:
     """A count is abnormal beyond ``threshold`` standard deviations of at least ``min_history`` counts."""
 
-    threshold: float = 1.5
+    threshold: float = THRESHOLD
     min_history: int = 2
 
     def scores(self, count: Column) -> dict[str, Column]:

@@ -233,7 +233,7 @@ def _clip_once(sample: Column, number: Column, limit: float) -> Column:
     return F.when(removes, clipped).otherwise(sample)
 
 
-def clipped_baselines(pickups: DataFrame, limit: float = 2.5) -> DataFrame:
+def clipped_baselines(pickups: DataFrame, limit: float) -> DataFrame:
     """Each zone's weekday baseline after removing days beyond ``limit`` deviations until none is left.
 
     A zone has 53 counts per weekday and year at most. They are clipped as an array inside one

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabpulse.functions import report_text
+from cabpulse.functions.baseline import THRESHOLD, AnomalyRule
 from cabpulse.operators import weekdays, zone_anomalies
 from cabpulse.operators.trips import zone_pickups
 from cabpulse.plans.backfills import daily_trip_counts, hourly_trip_counts
@@ -16,67 +17,110 @@ _SCORE = ("daily_trip_count", "history", "expected", "stddev", "z_score")
 
 
 def weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each weekday's normal traffic: the number, mean and population spread of its daily counts."""
+    """Give each weekday's normal traffic: the number, mean and population spread of its daily counts.
+
+    Every day with a pickup takes part, stub days too. A day without any is absent, not zero.
+    """
     return weekdays.weekday_baselines(daily_trip_counts(spark, data_dir))
 
 
-def weekday_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every day against all days of its weekday, and flag those beyond 1.5 standard deviations."""
-    scored = weekdays.score_days(daily_trip_counts(spark, data_dir))
+def weekday_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every day against all days of its weekday, and flag those beyond 1.5 standard deviations.
+
+    One row per day with a pickup. The day is part of its own baseline. A weekday without spread has no scores,
+    and a score equal to the threshold is not flagged.
+    """
+    scored = weekdays.score_days(daily_trip_counts(spark, data_dir), AnomalyRule(threshold))
     return scored.select("day_start", "day_of_week", *_SCORE, "percent_diff", "is_anomaly", "anomaly_type")
 
 
-def anomaly_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def anomaly_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """Write the six-line report block of each abnormal day, and return the blocks."""
-    abnormal = materialize(weekday_scores(spark, data_dir).where("is_anomaly"))
+    abnormal = materialize(weekday_scores(spark, data_dir, threshold).where("is_anomaly"))
     write_anomaly_report(abnormal, work_folder(spark, work_dir), "backfill")
     return abnormal.select("day_start", report_text.anomaly_block().alias("report"))
 
 
 def weekday_stats_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the weekday statistics month by month, to show how far the batched spread drifts from the true one."""
+    """Trace the weekday statistics month by month, to show how far the batched spread drifts from the true one.
+
+    One row per month and weekday, as the statistics stand once that month has been added. The two spreads agree
+    in a weekday's first month; after it the batched one can only be smaller.
+    """
     return weekdays.spread_drift(daily_trip_counts(spark, data_dir))
 
 
-def complete_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag abnormal days among those with trips in at least 12 hours, so that a stub day cannot hide them."""
-    scored = weekdays.score_complete_days(daily_trip_counts(spark, data_dir))
+def complete_day_anomalies(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Flag abnormal days among those with trips in at least 12 hours, so that a stub day cannot hide them.
+
+    Every day gets a ``status``: ``NORMAL``, ``HIGH`` or ``LOW``, or else ``INCOMPLETE`` and no score.
+    """
+    scored = weekdays.score_complete_days(daily_trip_counts(spark, data_dir), AnomalyRule(threshold))
     return scored.select("day_start", "daily_trip_count", "hours_with_data", "expected", "stddev", "z_score", "status")
 
 
-def prior_weeks_scores(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
-    """Score each day against its weekday in the weeks before it, so that no day shapes its own baseline."""
-    scored = weekdays.score_against_prior_weeks(daily_trip_counts(spark, data_dir), weeks)
+def prior_weeks_scores(spark: SparkSession, data_dir: str, weeks: int = 8, threshold: float = THRESHOLD) -> DataFrame:
+    """Score each day against its weekday in the weeks before it, so that no day shapes its own baseline.
+
+    ``history`` is how many of those days had pickups; a score needs two that differ. Later days never change a
+    row.
+    """
+    scored = weekdays.score_against_prior_weeks(daily_trip_counts(spark, data_dir), weeks, AnomalyRule(threshold))
     return scored.select("day_start", *_SCORE, "anomaly_type")
 
 
 def hour_of_week_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each hour against the median of its hour of the week, which outliers and stub days barely move."""
+    """Score each hour against the median of its hour of the week, which outliers and stub days barely move.
+
+    All 24 hours of each day with a pickup are scored, empty ones as 0. The signed score is in robust standard
+    deviations (1.4826 median absolute deviations) and is flagged beyond 3.5.
+    """
     return weekdays.robust_hour_scores(hourly_trip_counts(spark, data_dir))
 
 
-def zone_weekday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a single zone's pickups, possibly none, were abnormal for the weekday."""
-    cells = zone_anomalies.ZoneSeries.daily(zone_pickups(TRIPS.read(spark, data_dir))).abnormal_cells()
-    days = cells.withColumnRenamed("trip_count", "daily_trip_count")
+def zone_weekday_anomalies(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Find the days on which a single zone's pickups, possibly none, were abnormal for the weekday.
+
+    A zone's baseline spans all days on which the city had pickups. Only the abnormal zone days are returned.
+    """
+    series = zone_anomalies.ZoneSeries.daily(zone_pickups(TRIPS.read(spark, data_dir)))
+    days = series.abnormal_cells(AnomalyRule(threshold)).withColumnRenamed("trip_count", "daily_trip_count")
     return days.select("location_id", "day_start", *_SCORE, "anomaly_type")
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join three or more consecutive abnormal hours of a zone into one episode, which needs one alert."""
-    return zone_anomalies.episodes(zone_pickups(TRIPS.read(spark, data_dir)))
+def anomaly_episodes(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, min_hours: int = 3) -> DataFrame:
+    """Join three or more consecutive abnormal hours of a zone into one episode, which needs one alert.
+
+    Hours are judged against the zone's same hour of the week. An episode keeps one direction, may cross
+    midnight, and carries its actual and its expected trips.
+    """
+    return zone_anomalies.episodes(zone_pickups(TRIPS.read(spark, data_dir)), AnomalyRule(threshold), min_hours)
+
 
+def anomaly_zone_drivers(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, top: int = 5) -> DataFrame:
+    """Explain each abnormal day by the five zones that contributed most to its excess or shortfall.
 
-def anomaly_zone_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each abnormal day by the five zones that contributed most to its excess or shortfall."""
-    return zone_anomalies.leading_zones(zone_pickups(TRIPS.read(spark, data_dir)))
+    A zone's ``excess`` is its pickups less its mean for that weekday. Ties go to the lower zone id. Pickups
+    without a zone are left out, also from the day's total.
+    """
+    return zone_anomalies.leading_zones(zone_pickups(TRIPS.read(spark, data_dir)), top, AnomalyRule(threshold))
 
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the zone alerts that thresholds of 1 to 3 standard deviations would raise, to tune the limit."""
+    """Count the zone alerts that thresholds of 1 to 3 standard deviations would raise, to tune the limit.
+
+    One row per threshold, with the alerts in each direction and the zones affected. Zone days whose weekday has
+    no spread are not scored.
+    """
     return zone_anomalies.threshold_sweep(zone_pickups(TRIPS.read(spark, data_dir)))
 
 
-def clipped_zone_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build outlier-free weekday baselines per zone, by removing abnormal days until none is left."""
-    return zone_anomalies.clipped_baselines(zone_pickups(TRIPS.read(spark, data_dir)))
+def clipped_zone_baselines(spark: SparkSession, data_dir: str, limit: float = 2.5) -> DataFrame:
+    """Build outlier-free weekday baselines per zone, by removing abnormal days until none is left.
+
+    Each pass removes all days beyond ``limit`` standard deviations of those still kept. ``rounds`` is the
+    number of passes that removed something.
+    """
+    return zone_anomalies.clipped_baselines(zone_pickups(TRIPS.read(spark, data_dir)), limit)

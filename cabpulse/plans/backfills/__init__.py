@@ -19,12 +19,19 @@ from cabpulse.streaming.stages import DAILY, HOURLY, CountLevel
 
 
 def hourly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips started in each clock hour of the trip files, with the first and last pickup."""
+    """Count the trips started in each clock hour of the trip files, with the first and last pickup.
+
+    Every record with a pickup time counts, repeats too. Times are cut to whole seconds; empty hours have no
+    row.
+    """
     return counts.hourly_counts(pickups(TRIPS.read(spark, data_dir)), "pickup_time")
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips started on each day of the trip files, with the hours covered and the weekday."""
+    """Count the trips started on each day of the trip files, with the hours covered and the weekday.
+
+    A day is the sum of its hourly counts. ``day_of_week_num`` runs from Sunday 1 to Saturday 7.
+    """
     return counts.with_weekday(counts.daily_counts(hourly_trip_counts(spark, data_dir)))
 
 
@@ -46,7 +53,11 @@ def _both_levels(spark: SparkSession, data_dir: str) -> list[tuple[CountLevel, D
 
 
 def publish_count_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refill the hourly-counts and daily-counts topics from the trip files, and return their messages."""
+    """Refill the hourly-counts and daily-counts topics from the trip files, and return their messages.
+
+    The messages are those that the stages would send: compact JSON with UTC instants, keyed by the period's
+    start.
+    """
     broker = folder_broker(work_folder(spark, work_dir))
     levels = _both_levels(spark, data_dir)
     side_by_side(spark, *(partial(level.publish, periods, broker, "backfill") for level, periods in levels))
@@ -70,7 +81,10 @@ def count_report_lines(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def local_day_counts(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
-    """Count the trip-start topic per local calendar day, which has 23 or 25 hours when the clocks change."""
+    """Count the trip-start topic per local calendar day, which has 23 or 25 hours when the clocks change.
+
+    ``hours_with_data`` counts UTC hours, so the hour that a clock change repeats counts twice.
+    """
     return counts.local_days(trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)), time_zone)
 
 

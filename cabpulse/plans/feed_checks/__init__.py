@@ -39,36 +39,60 @@ def quarantine_trip_messages(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def trip_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trips whose start and end messages are lost, contradictory or in the wrong order."""
+    """Find the trips whose start and end messages are lost, contradictory or in the wrong order.
+
+    One row per trip id, with the first ``problem`` that applies: ``no_start``, ``no_end``,
+    ``conflicting_times`` or ``end_before_start``. A message sent again with the same time is no problem.
+    """
     return quality.pairing_problems(_trip_messages(spark, data_dir))
 
 
 def feed_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each trip topic per hour of arrival: volume, unreadable messages and delay behind event time."""
+    """Measure each trip topic per hour of arrival: volume, unreadable messages and delay behind event time.
+
+    A message is unreadable without a usable time, and ``delayed`` if it arrived more than 10 seconds after that
+    time. The lag of an early message is negative.
+    """
     return feed_health.lag_by_arrival_hour(_trip_messages(spark, data_dir))
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the starts that lateness allowances from none to a day would lose, to tune the 10-second limit."""
+    """Count the starts that lateness allowances from none to a day would lose, to tune the 10-second limit.
+
+    A start is late if it trails the newest earlier one by more than the allowance, and lost if by then its
+    whole hour had closed. One row per allowance.
+    """
     return feed_health.lateness_sweep(messages.trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)))
 
 
 def feed_silences(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
-    """Find the stretches in which no trip start arrived, and tell a stalled feed from empty streets."""
+    """Find the stretches in which no trip start arrived, and tell a stalled feed from empty streets.
+
+    One row per silence, in whole minutes. ``held_back`` is the number of starts that happened during it.
+    """
     starts = messages.decode_trip_messages(TRIP_START_MESSAGES.read(spark, data_dir), PICKUP)
     return feed_health.silences(starts, min_minutes)
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of hours that never reached the hourly-counts topic, as after an outage."""
+    """Find the stretches of hours that never reached the hourly-counts topic, as after an outage.
+
+    A gap runs from its first absent hour to the start of the next hour that was published with a count.
+    """
     return feed_health.hour_gaps(messages.published_hours(HOURLY_COUNT_MESSAGES.read(spark, data_dir)))
 
 
 def republished_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days that were published with different counts, and by how many trips they disagree."""
+    """Find the days that were published with different counts, and by how many trips they disagree.
+
+    A day is its instant, whatever offset it was written with. ``latest_count`` is the one published last.
+    """
     return feed_health.day_conflicts(messages.published_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))
 
 
 def batched_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recheck each alert that the batched spread raises on the daily-counts topic against the true spread."""
+    """Recheck each alert that the batched spread raises on the daily-counts topic against the true spread.
+
+    One row per alert, with both scores. It is ``confirmed`` if the true spread of the same days flags it too.
+    """
     return weekdays.alerts_by_spread(messages.arriving_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))

@@ -29,15 +29,24 @@ def validate_trips(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def daily_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far repeated records and fare reversals inflate each day's count above its real rides."""
+    """Show how far repeated records and fare reversals inflate each day's count above its real rides.
+
+    One row per day, with its ``records``, the different ``rides`` among them and those that were reversed.
+    """
     return quality.count_inflation(TRIPS.read(spark, data_dir))
 
 
 def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all pickups and drop-offs into one timeline, numbered by time, type and zone."""
+    """Merge all pickups and drop-offs into one timeline, numbered by time, type and zone.
+
+    Every record gives two events that share a ``trip_id``. Positions run from 1 without gaps; nulls come first.
+    """
     return trips.timeline(TRIPS.read(spark, data_dir))
 
 
 def timeline_head(spark: SparkSession, data_dir: str, events: int = 100) -> DataFrame:
-    """Preview the earliest events of the timeline, to spot stray dates before publishing."""
+    """Preview the earliest events of the timeline, to spot stray dates before publishing.
+
+    Events without a time are left out.
+    """
     return trips.earliest_events(TRIPS.read(spark, data_dir), events)

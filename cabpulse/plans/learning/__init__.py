@@ -17,12 +17,18 @@ TRAIN_UNTIL = datetime(2023, 9, 17)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Forecast each zone's hourly pickups for the two weeks from ``train_until``, next to the actual ones."""
+    """Forecast each zone's hourly pickups for the two weeks from ``train_until``, next to the actual ones.
+
+    One row per hour and zone that had an earlier pickup. Only those earlier pickups shape the forecast.
+    """
     return forecast.forecast(zone_pickups(TRIPS.read(spark, data_dir)), train_until)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn trip durations from the rides before ``train_until``, and predict those of all later rides."""
+    """Learn trip durations from the rides before ``train_until``, and predict those of all later rides.
+
+    Rides of up to six hours take part. A prediction uses only the pickup time, the zones and the distance.
+    """
     usable = rides(TRIPS.read(spark, data_dir), "trip_distance").where(F.col("duration_seconds") <= LONGEST_TRIP)
     in_training = F.col("pickup_time") < clock.seconds_of(train_until)
     model = DurationModel.fit(usable.where(in_training))
@@ -36,10 +42,17 @@ def trip_duration_model(spark: SparkSession, data_dir: str, train_until: datetim
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four types of zones from the shape of their daily demand, so that like zones can share a baseline."""
+    """Learn four types of zones from the shape of their daily demand, so that like zones can share a baseline.
+
+    The shape is a zone's 24 shares of pickups by hour. ``distance`` is the squared distance to its type's mean.
+    """
     return profiles.cluster_zones(zone_pickups(TRIPS.read(spark, data_dir)))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each zone hour on its pickups, drop-offs and durations together, to catch what counts alone miss."""
+    """Score each zone hour on its pickups, drop-offs and durations together, to catch what counts alone miss.
+
+    Returns each hour's three signals, their joint ``anomaly_score``, the ``main_signal`` behind it and a flag.
+    Empty hours are scored where the zone usually has traffic.
+    """
     return unusual_hours.score_zone_hours(TRIPS.read(spark, data_dir))

@@ -46,7 +46,10 @@ def decode_trip_ends_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def dedupe_trip_starts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
 ) -> DataFrame:
-    """Keep each trip's first start message and drop those sent again, however much later they come."""
+    """Keep each trip's first start message and drop those sent again, however much later they come.
+
+    The first is the one with the least offset that has an id and a time, even if later ones differ from it.
+    """
     work = work_folder(spark, work_dir)
     starts = trip_feed.first_starts(TRIP_START_MESSAGES.stream(spark, data_dir), horizon)
     table = AppendTable.for_rows(work / "tables/first_starts", starts)
@@ -55,7 +58,11 @@ def dedupe_trip_starts_stream(
 
 
 def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive both trip topics by event date, beyond the broker's retention, and sum up each date."""
+    """Archive both trip topics by event date, beyond the broker's retention, and sum up each date.
+
+    Every message with a time is kept, repeats too. Returns one row per date and event type, read from the
+    archive.
+    """
     stream = trip_feed.archive(*_both_topics(spark, data_dir), work_folder(spark, work_dir))
     stream.catch_up()
     return feed_health.events_per_date(stream.written())
@@ -64,7 +71,10 @@ def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str
 def completed_trips_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
 ) -> DataFrame:
-    """Join starts and ends into trips of up to six hours. One query removes repeats, and a second one joins."""
+    """Join starts and ends into trips of up to six hours. One query removes repeats, and a second one joins.
+
+    Equal messages count once, but a trip sent again with another time or zone can give several rows.
+    """
     work = work_folder(spark, work_dir)
     events = trip_feed.distinct_events(*_both_topics(spark, data_dir), horizon)
     table = AppendTable.for_rows(work / "tables/distinct_events", events)
@@ -77,14 +87,20 @@ def completed_trips_stream(
 def overdue_trips_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
 ) -> DataFrame:
-    """Raise one alert for each start that has no end within six hours, once both topics are past that."""
+    """Raise one alert for each start that has no end within six hours, once both topics are past that.
+
+    An end before the start does not count. A start whose deadline is still ahead waits in the work folder.
+    """
     overdue = OverdueTrips(work_folder(spark, work_dir), horizon=horizon)
     overdue.stream(*_both_topics(spark, data_dir)).catch_up()
     return overdue.alerts()
 
 
 def late_data_hourly_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count trips per hour while the topic arrives week by week; a start whose hour has closed is dropped."""
+    """Count trips per hour while the topic arrives week by week; a start whose hour has closed is dropped.
+
+    Each week of arrivals is worked off before the next. Returns the closed hours as they were emitted.
+    """
     work = work_folder(spark, work_dir)
 
     def count(messages: DataFrame) -> Stream:
@@ -96,7 +112,10 @@ def late_data_hourly_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def corrected_zone_counts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Keep the trips per hour and zone current over several deliveries; late messages correct old hours."""
+    """Keep the trips per hour and zone current over several deliveries; late messages correct old hours.
+
+    Nothing closes, so the newest hour is included, and the result does not depend on the ``deliveries``.
+    """
     work = work_folder(spark, work_dir)
     table = current_state.ZONE_HOUR_COUNTS
     recorded = TRIP_START_MESSAGES.read(spark, data_dir)
@@ -106,19 +125,28 @@ def corrected_zone_counts_stream(
 
 
 def upsert_hourly_counts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the last published count of each hour, so that a re-run replaces a value instead of doubling it."""
+    """Keep the last published count of each hour, so that a re-run replaces a value instead of doubling it.
+
+    One row per hour, wholly from its last message with a count. ``versions`` is the number of such messages.
+    """
     messages = HOURLY_COUNT_MESSAGES.stream(spark, data_dir)
     return current_state.LATEST_HOURLY_COUNTS.catch_up(work_folder(spark, work_dir), messages)
 
 
 def weekday_stats_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the true weekday statistics of the daily-counts topic, whatever the batches and restarts."""
+    """Keep the true weekday statistics of the daily-counts topic, whatever the batches and restarts.
+
+    Every message with a day and a count takes part, so a day that was published twice counts twice.
+    """
     messages = DAILY_COUNT_MESSAGES.stream(spark, data_dir)
     return current_state.WEEKDAY_STATISTICS.catch_up(work_folder(spark, work_dir), messages)
 
 
 def zone_status_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a status board of each zone's pickups, drop-offs and latest event."""
+    """Keep a status board of each zone's pickups, drop-offs and latest event.
+
+    The latest event is the one that happened last, not the one that arrived last.
+    """
     return current_state.ZONE_STATUS.catch_up(work_folder(spark, work_dir), *_both_topics(spark, data_dir))
 
 
@@ -134,19 +162,28 @@ def hourly_trip_balance_stream(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def sliding_zone_demand_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Report each zone's pickups over the last hour, every 15 minutes."""
+    """Report each zone's pickups over the last hour, every 15 minutes.
+
+    One row per zone and window with a start, emitted when the topic is 10 seconds past the window's end.
+    """
     demand = windows.sliding_demand(TRIP_START_MESSAGES.stream(spark, data_dir))
     return _fill_table("zone_demand", demand, work_dir, State.PER_PERIOD_AND_ZONE)
 
 
 def zone_busy_spells_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Report each zone's spells of pickups that are at most 15 minutes apart, as they end."""
+    """Report each zone's spells of pickups that are at most 15 minutes apart, as they end.
+
+    A lone pickup is a spell too. A spell has ended when the topic is 910 seconds past its last pickup.
+    """
     spells = windows.busy_spells(TRIP_START_MESSAGES.stream(spark, data_dir))
     return _fill_table("busy_spells", spells, work_dir, State.PER_PERIOD_AND_ZONE)
 
 
 def live_hour_scores_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Score each live hour as it closes against the same hour of the week in the trip files."""
+    """Score each live hour as it closes against the same hour of the week in the trip files.
+
+    The baseline counts an empty hour of a day with pickups as 0. An hour without a baseline has no score.
+    """
     baselines = materialize(weekdays.hour_of_week_baselines(hourly_trip_counts(spark, data_dir)))
     hours = windows.closing_hours(TRIP_START_MESSAGES.stream(spark, data_dir))
     return _fill_table("hour_scores", weekdays.score_hours(hours, baselines), work_dir)

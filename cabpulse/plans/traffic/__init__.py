@@ -11,61 +11,100 @@ from cabpulse.sources.tables import TRIPS
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the fleet's load per hour: the trips under way, the most at once, and the occupied time."""
+    """Measure the fleet's load per hour: the trips under way, the most at once, and the occupied time.
+
+    A trip is under way from its pickup second until just before its drop-off second. Trips that take no time,
+    or more than a day, are left out.
+    """
     return fleet.hourly_load(timed_trips(TRIPS.read(spark, data_dir)))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where cabs pile up or run short: drop-offs minus pickups per zone and hour, summed through the day."""
+    """Show where cabs pile up or run short: drop-offs minus pickups per zone and hour, summed through the day.
+
+    Each end of a trip counts on its own if it has a time and a zone. ``day_balance`` starts anew at midnight.
+    """
     return fleet.net_flow(trip_events(slim_trips(TRIPS.read(spark, data_dir))))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long a cab waits after a drop-off for the zone's next pickup, by hour of day."""
+    """Estimate how long a cab waits after a drop-off for the zone's next pickup, by hour of day.
+
+    A drop-off is ``matched`` if a pickup follows strictly after it and within an hour. One pickup may serve
+    many drop-offs, so the mean wait is a lower bound.
+    """
     return fleet.waits_for_next_pickup(trip_events(slim_trips(TRIPS.read(spark, data_dir))))
 
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the origin-destination matrix: rides and exact duration statistics for every route."""
+    """Build the origin-destination matrix: rides and exact duration statistics for every route.
+
+    A ride has both zones and a positive duration. The median and 90th percentile are durations that occurred.
+    """
     return routes.duration_matrix(rides(TRIPS.read(spark, data_dir)))
 
 
 def slow_trip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rides that took over three times their route's median, such as jams and meters left running."""
+    """List the rides that took over three times their route's median, such as jams and meters left running.
+
+    The median of an even number of rides is the lower middle one. A repeated record is listed once per copy.
+    """
     return routes.slow_rides(rides(TRIPS.read(spark, data_dir)))
 
 
 def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much slower than usual traffic moved in each hour, allowing for the mix of routes."""
+    """Measure how much slower than usual traffic moved in each hour, allowing for the mix of routes.
+
+    Each ride's duration is divided by its route's median. ``congestion_index`` is the hour's exact median of
+    these ratios, and ``slow_rides`` counts those above 1.5.
+    """
     return routes.congestion(rides(TRIPS.read(spark, data_dir)))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate the different routes per day, month and overall from sketches in ``tables/route_sketches``."""
+    """Estimate the different routes per day, month and overall from sketches in ``tables/route_sketches``.
+
+    ``period`` is a date, a month or ``ALL``. Trip counts are exact; estimates are typically within 1%.
+    """
     daily = sketches.daily_route_sketches(with_route(TRIPS.read(spark, data_dir)))
     return sketches.distinct_routes((work_folder(spark, work_dir) / "tables/route_sketches").store(daily))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail durations of each pickup zone in bounded memory."""
+    """Estimate the median and tail durations of each pickup zone in bounded memory.
+
+    Each estimate is a duration that occurred, and its rank is off by at most a thousandth of the zone's rides.
+    """
     return sketches.duration_quantiles(timed_trips(TRIPS.read(spark, data_dir)))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least a thousandth of all trips, in bounded memory."""
+    """Find the routes that carry at least a thousandth of all trips, in bounded memory.
+
+    Only the candidates are approximate: they are counted in a second pass, so the result is exact.
+    """
     return sketches.heavy_routes(with_route(TRIPS.read(spark, data_dir)))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the zones by where cabs end up in the long run when they follow the observed flows."""
+    """Rank the zones by where cabs end up in the long run when they follow the observed flows.
+
+    A cab follows the flows 85% of the time and otherwise starts anywhere. The scores add up to 1.
+    """
     return network.flow_rank(with_route(TRIPS.read(spark, data_dir)))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the travel-time matrix with the quickest chain of routes, also where no direct trip exists."""
+    """Complete the travel-time matrix with the quickest chain of routes, also where no direct trip exists.
+
+    A route takes its median duration. One row per connected pair; ``direct_seconds`` is null without a route.
+    """
     return network.travel_times(rides(TRIPS.read(spark, data_dir)))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the zones into traffic regions by following each zone's strongest flow."""
+    """Group the zones into traffic regions by following each zone's strongest flow.
+
+    A zone is linked to its main destination, the lower id on a tie. A region is named after its least zone id.
+    """
     return network.catchments(with_route(TRIPS.read(spark, data_dir)))

@@ -10,25 +10,43 @@ from cabpulse.sources.tables import TRIPS, ZONES
 
 
 def top_zones_by_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rank each day's busiest pickup zones, with their names and their share of the day's trips."""
+    """Rank each day's busiest pickup zones, with their names and their share of the day's trips.
+
+    Ties go to the lower zone id. A zone that the zone list lacks keeps its rank and has no name.
+    """
     return demand.busiest_zones(zone_pickups(TRIPS.read(spark, data_dir)), ZONES.read(spark, data_dir), top)
 
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips by pickup district and weekday, with a subtotal for each and a grand total."""
+    """Count trips by pickup district and weekday, with a subtotal for each and a grand total.
+
+    ``level`` names the grouping, and a column that is summed over reads ``ALL``. Pickups whose district cannot
+    be told go to ``Unknown``, so every level adds up to the same number.
+    """
     return demand.district_totals(pickups(TRIPS.read(spark, data_dir)), ZONES.read(spark, data_dir))
 
 
 def zone_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each zone's weekly pickups with the week before."""
+    """Compare each zone's weekly pickups with the week before.
+
+    Weeks begin on Monday, and partial ones are not scaled up. After an empty week there is no percentage.
+    """
     return demand.week_over_week(zone_pickups(TRIPS.read(spark, data_dir)))
 
 
 def zone_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the zones whose hourly demand rises and falls together."""
+    """Find the zones whose hourly demand rises and falls together.
+
+    One row per pair of zones, with the Pearson correlation of their pickups over all hours in which the city
+    had any. It is null if either zone's count never changes.
+    """
     return correlation.demand_correlation(zone_pickups(TRIPS.read(spark, data_dir)))
 
 
 def zone_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the day on which each zone's demand most clearly moved to a new level, outdating its baseline."""
+    """Find the day on which each zone's demand most clearly moved to a new level, outdating its baseline.
+
+    Only complete days take part, at least 14 on each side. ``strength`` is the sum of squares that the split
+    explains; every zone gets a row, so it tells real shifts from noise.
+    """
     return demand.level_shifts(zone_pickups(TRIPS.read(spark, data_dir)))

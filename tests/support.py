@@ -169,7 +169,7 @@ def query(data_dir: str | Path, text: str) -> list[tuple]:
 class Run:
     """A finished job."""
 
-    columns: list[str]
+    columns: list[tuple[str, str]]
     rows: list[Row]
     work: Folder
 
@@ -182,7 +182,7 @@ def run_job(spark: SparkSession, name: str, data_dir: str, work_dir: Path, **set
     if "work_dir" in inspect.signature(job).parameters:
         settings["work_dir"] = str(work_dir)
     result = job(spark, data_dir, **settings)
-    return Run(result.columns, result.collect(), Folder(spark, str(work_dir)))
+    return Run(result.dtypes, result.collect(), Folder(spark, str(work_dir)))
 
 
 def of_job(*names: str) -> pytest.MarkDecorator:
@@ -190,9 +190,14 @@ def of_job(*names: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("job", names)
 
 
+def _spark_type(sql_type: object) -> str:
+    name = str(sql_type).lower()
+    return {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}.get(name, name)
+
+
 def assert_matches_sql(run: Run, job: str, data_dir: str | Path) -> None:
     expected = connect(data_dir).execute(STATEMENTS[job])
-    assert run.columns == [column[0] for column in expected.description]
+    assert run.columns == [(name, _spark_type(kind)) for name, kind, *_ in expected.description]
     assert_same_rows(run.rows, expected.fetchall())
 
 
