@@ -16,7 +16,7 @@ from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import materialize, work_folder
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
-from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
+from cabpulse.streaming.monitor import WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import TripProducer
 from cabpulse.streaming.replay import in_equal_shares, replay
 from cabpulse.streaming.runtime import drain
@@ -119,6 +119,23 @@ def traffic_monitor_end_to_end(spark: SparkSession, data_dir: str, work_dir: str
     return weekdays.score_days(days, monitor.settings.rule).select(*_SCORED_DAY)
 
 
+def traffic_monitor_in_steps(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, step: int = 4 * clock.WEEK
+) -> DataFrame:
+    """Feed the trip files to a running monitor ``step`` seconds at a time, so that reports appear as it goes.
+
+    Returns the closed days with their running total, which do not depend on the step.
+    """
+    work = work_folder(spark, work_dir)
+    producer = _producer(spark, data_dir, work)
+    monitor = _monitor_for(producer, work)
+    with monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
+        producer.publish_in_steps(step)
+        drain(queries)
+    total = F.col("running_total").cast("bigint").alias("running_total")
+    return monitor.daily.with_totals().select("day_start", "daily_trip_count", "hours_with_data", total)
+
+
 def traffic_monitor_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, stop_at: datetime = datetime(2023, 8, 1, 12, 30)
 ) -> DataFrame:

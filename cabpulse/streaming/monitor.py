@@ -20,12 +20,13 @@ from cabpulse.operators.messages import SCORING_INTERVAL, arriving_days
 from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.runtime import Stream, run_together, running
+from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, Stream, run_together, running
 from cabpulse.streaming.stages import DAILY, HOURLY, AnomalyStage, CountStage
 from cabpulse.streaming.windows import closing_days, closing_hours
 
 # How often the hourly, daily and anomaly stage fire on a live feed.
 LIVE_TRIGGERS = ("1 second", "5 seconds", "10 seconds")
+WITHOUT_PAUSE = (AS_FAST_AS_POSSIBLE,) * 3
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ def test_the_two_messages_of_a_trip_give_its_record_back(run, data_dir):
         assert row.msg_key is None
 
 
-@of_job("publish_trip_messages", "traffic_monitor_end_to_end")
+@of_job("publish_trip_messages", "traffic_monitor_end_to_end", "traffic_monitor_in_steps")
 def test_topics_are_in_time_order_and_the_log_has_the_totals(run, data_dir):
     [(events, first)] = query(data_dir, "SELECT count(*), epoch(min(event_time))::BIGINT FROM file_events")
     for topic in ("trip-start", "trip-end"):

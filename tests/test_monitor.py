@@ -9,7 +9,7 @@ from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.stores import AppendTable, TextLog
 from cabpulse.sources.tables import ENVELOPE
-from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
+from cabpulse.streaming.monitor import WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.runtime import drain, watch
 from tests.support import (
     Feed,
@@ -29,8 +29,6 @@ from tests.support import (
     topic_values,
 )
 
-QUICK_TRIGGERS = ("100 milliseconds",) * 3
-
 
 def logged_totals(work, stage):
     lines = re.findall(rf"Batch {stage}-\d+ - total trips processed: (-?\d+)", report_text(work, "check"))
@@ -57,7 +55,7 @@ def test_closed_hours_are_reported_published_and_totalled(run, data_dir):
     assert logged_totals(run.work, "hourly") == ([sum(hour[1] for hour in hours)] if hours else [])
 
 
-@of_job("daily_counts_stream", "chained_daily_counts_stream", "traffic_monitor_end_to_end")
+@of_job("daily_counts_stream", "chained_daily_counts_stream", "traffic_monitor_end_to_end", "traffic_monitor_in_steps")
 def test_closed_days_are_reported_published_and_totalled(run):
     days = sorted(run.values("day_start", "daily_trip_count", "hours_with_data"))
     reported = re.findall(r"DAILY_COUNT: Day (.*)\.0 to .* \((\d+) hours with data\)", report_text(run.work, "daily"))
@@ -163,11 +161,11 @@ def test_weekday_statistics_survive_restarts_retries_and_batches_of_other_weekda
 def test_live_stages_join_at_the_newest_message_but_miss_nothing_while_down(work):
     monitor = TrafficMonitor(work)
     publish(monitor, topics.TRIP_START, "before", start(1, at(minutes=1)))
-    with monitor.live(triggers=QUICK_TRIGGERS) as queries:
+    with monitor.live(triggers=WITHOUT_PAUSE) as queries:
         publish(monitor, topics.TRIP_START, "during", start(2, at(minutes=2)))
         drain(queries)
     publish(monitor, topics.TRIP_START, "while-down", start(3, at(minutes=3)), start(4, at(hours=2)))
-    with monitor.live(triggers=QUICK_TRIGGERS) as queries:
+    with monitor.live(triggers=WITHOUT_PAUSE) as queries:
         drain(queries)
     assert rows_of(monitor.hourly.counts()) == [(at(), 2, at(minutes=2), at(minutes=3))]
 
@@ -177,6 +175,6 @@ def test_a_failure_in_a_later_stage_is_raised_and_stops_all(work, monkeypatch):
     publish(monitor, topics.HOURLY_COUNTS, "hours", hour_count(at(), 5), hour_count(at(hours=25), 5))
     monkeypatch.setattr(AppendTable, "append", fail)
     with pytest.raises(StreamingQueryException, match="the disk is gone"):
-        with monitor.live(only_new=False, triggers=QUICK_TRIGGERS) as queries:
+        with monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
             watch(queries)
     assert not any(stage.isActive for stage in queries)
