@@ -18,7 +18,7 @@ from cabpulse.session import build_session
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.tables import trip_files
 from cabpulse.sources.topics import Broker, folder_broker, kafka_broker
-from cabpulse.streaming.monitor import MonitorSettings, TrafficMonitor
+from cabpulse.streaming.monitor import LIVE_TRIGGERS, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import TripProducer
 from cabpulse.streaming.runtime import drain, watch
 
@@ -101,7 +101,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     rule = AnomalyRule(options.threshold)
     settings = MonitorSettings(options.lateness, rule=rule, spread=options.spread, max_lead=options.max_lead)
-    with TrafficMonitor(*_work_and_broker(options), settings).live(not options.from_oldest) as queries:
+    monitor = TrafficMonitor(*_work_and_broker(options), settings)
+    with monitor.live(not options.from_oldest, options.every) as queries:
         if options.trips:
             _publish(options)
         (drain if options.until_idle else watch)(queries)
@@ -145,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_feed_options(live, needs_trips=False)
     live.add_argument("--from-oldest", action="store_true", help="on the first start, read what the topics hold too")
     live.add_argument("--until-idle", action="store_true", help="end once every stage has caught up")
+    live.add_argument("--every", nargs=3, default=LIVE_TRIGGERS, metavar="INTERVAL", help="per stage, like '5 seconds'")
     live.add_argument("--lateness", type=int, default=usual.trip_lateness, help="seconds an hour stays open")
     live.add_argument("--max-lead", type=int, help="skip starts dated more than this many seconds after their arrival")
     live.add_argument("--threshold", type=float, default=usual.rule.threshold, help="standard deviations to alert at")

@@ -13,7 +13,7 @@ from cabpulse.sources.folders import Folder
 from tests.awkward_data import awkward_tables
 from tests.support import Run, run_job, write_tables
 
-JOBS_AT_ONCE = 6
+JOBS_AT_ONCE = 8
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,8 @@ def started_jobs(request, spark, dataset, data_dir, tmp_path_factory) -> Iterato
     """The jobs that the selected tests look at on this data, each run once and several at a time."""
     cases = (item.callspec.params for item in request.session.items if "run" in item.fixturenames)
     jobs = dict.fromkeys(case["job"] for case in cases if case["dataset"] == dataset)
+    # The monitors take longest, much of it waiting for timers.
+    jobs = sorted(jobs, key=lambda job: "monitor" not in job)
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     yield {job: pool.submit(run_job, spark, job, data_dir, tmp_path_factory.mktemp(job)) for job in jobs}
     pool.shutdown(cancel_futures=True)

@@ -71,6 +71,7 @@ def test_publish_sends_each_set_of_files_once(command, three_trips, work, tmp_pa
 
 
 def test_live_runs_the_producer_next_to_the_stages(command, three_trips, work):
-    command("live", "--trips", f"{three_trips}/trips.parquet", "--work", work.path, "--step", 86400, "--until-idle")
+    pace = ("--step", 86400, "--every", "1 second", "1 second", "1 second", "--until-idle")
+    command("live", "--trips", f"{three_trips}/trips.parquet", "--work", work.path, *pace)
     day = "Day 2023-06-05 00:00:00.0 to 2023-06-06 00:00:00.0"
     assert report_text(work, "daily") == f"DAILY_COUNT: {day} - 1 trips started (1 hours with data)\n"
