@@ -115,9 +115,18 @@ class Stream:
             if batch.count():
                 self.sink(batch, f"{self.name}-{batch_id}")
 
+    def _checkpoint(self) -> str:
+        """The checkpoint's path. Without its checkpoint a query would reuse labels, and sinks would skip its work."""
+        checkpoint, started = self.work / f"checkpoints/{self.name}", self.work / f"_started/{self.name}"
+        if started.exists() and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.path} is gone; restore it or use a new work folder")
+        checkpoint.ensure()
+        started.ensure()
+        return checkpoint.path
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Fire at the interval ``every`` until stopped, or without one work off the backlog and end."""
-        checkpoint = f"{self.work.path}/checkpoints/{self.name}"
+        checkpoint = self._checkpoint()
         writer = (
             self.rows.writeStream.queryName(f"{self.name}-{zlib.crc32(checkpoint.encode()):08x}")
             .outputMode(self.output_mode)

@@ -1,6 +1,7 @@
 """The three stages: when they emit, what they write, and how they recover."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -118,6 +119,14 @@ def test_an_hour_closes_ten_seconds_after_its_end_and_stays_closed_over_restarts
     assert logged_totals(work, "hourly") == [2, 5]
 
 
+def test_a_stage_that_lost_its_checkpoint_refuses_to_start(work):
+    stream = TrafficMonitor(work).hourly_stream(Feed(work).stream())
+    stream.catch_up()
+    shutil.rmtree(f"{work.path}/checkpoints")
+    with pytest.raises(FileNotFoundError, match="use a new work folder"):
+        stream.start()
+
+
 def test_with_a_limit_on_the_lead_a_start_from_the_future_closes_nothing(work):
     feed, monitor = Feed(work), TrafficMonitor(work, settings=MonitorSettings(max_lead=7200))
     for batch in ([start(1, at()), start(2, at(weeks=500))], [start(3, at(minutes=1)), start(4, at(minutes=61))]):
