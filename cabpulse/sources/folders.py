@@ -42,6 +42,11 @@ class Folder:
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same in any process."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -65,14 +70,17 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file without starting a Spark job."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def create_once(self, write: Callable[[str], None]) -> Folder:
         """Make this folder from what ``write`` puts at the path it is given, unless it exists already."""
         if not self.exists():
