@@ -23,10 +23,17 @@ from cabpulse.sources.scratch import scratch_table
 
 CHUNK_BYTES = 1024
 
+_ENCODED = "doc_id bigint, ids array<int>, shared_chunks bigint"
+_DECODED = "decoded string"
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``shared_chunks``, the number of its chunks whose ids were reused, for every row.
 
+    With ``decode`` the rows also get the ``decoded`` text of ``decode_documents``, from the same Python worker.
+
     ``chunk_bytes`` is the mean length of a chunk; the ids do not depend on it. A null or empty text has no ids, and
     a long one is encoded whole. Repeated rows and null ids come through as they are, other columns are dropped,
     and no rows give no rows.
@@ -49,9 +56,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     rows = served.unionByName(texts.join(sharing, "key", "anti"), allowMissingColumns=True).drop("key")
 
     def assemble(batch: pa.RecordBatch) -> Columns:
-        return [batch["doc_id"], *_assemble(load_tokenizer(tokenizer_path), batch["text"], batch["known"], chunk_bytes)]
+        tokenizer = load_tokenizer(tokenizer_path)
+        ids, reused = _assemble(tokenizer, batch["text"], batch["known"], chunk_bytes)
+        return [batch["doc_id"], ids, reused, *([tokenizer.decode(ids)] if decode else [])]
 
-    return map_slices(rows, assemble, "doc_id bigint, ids array<int>, shared_chunks bigint")
+    return map_slices(rows, assemble, f"{_ENCODED}, {_DECODED}" if decode else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,7 +74,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         return [load_tokenizer(tokenizer_path).decode(batch["ids"])]
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
-    return replace_column(encoded.drop("decoded").withColumn("ids", ids), "ids", decode, "decoded string")
+    return replace_column(encoded.drop("decoded").withColumn("ids", ids), "ids", decode, _DECODED)
 
 
 def _chunk_places(texts: DataFrame, chunk_bytes: int) -> DataFrame:

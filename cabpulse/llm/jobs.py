@@ -45,14 +45,12 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the text that they decode to."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_documents(DOCUMENTS.read(spark, data_dir), path).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        }
-    )
-    return bpe.decode_documents(encoded, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "shared_chunks"
+    return bpe.encode_documents(DOCUMENTS.read(spark, data_dir), path, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "shared_chunks",
     )
 
 
