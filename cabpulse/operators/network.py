@@ -6,16 +6,13 @@ converged, and are checkpointed so that a lost executor never sends them back to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabpulse.operators.joins import BROADCAST_ROWS
 from cabpulse.operators.routes import duration_matrix
 from cabpulse.operators.trips import ROUTE
 from cabpulse.sources.scratch import materialize
@@ -96,43 +93,14 @@ def flow_rank(routed_trips: DataFrame, damping: float = 0.85, tolerance: float =
     return scores.join(zones, "location_id")
 
 
-def _search_from_origins(network: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. As a closure it travels with the job and needs only numpy on the executors."""
-
-    def search(batches):
-        origins, destinations, seconds = network.value
-        zones, places = np.unique(np.concatenate([origins, destinations]), return_inverse=True)
-        tails, heads = np.split(places, 2)
-        unreached = np.iinfo(np.int64).max
-        for batch in batches:
-            for origin in batch["origin"].to_numpy():
-                improved = zones == origin
-                best = np.where(improved, 0, unreached)
-                while improved.any():
-                    onward, before = improved[tails], best.copy()
-                    np.minimum.at(best, heads[onward], before[tails[onward]] + seconds[onward])
-                    improved = best < before
-                found = (best < unreached) & (zones != origin)
-                yield pa.record_batch(
-                    {"origin": np.full(found.sum(), origin), "destination": zones[found], "seconds": best[found]}
-                )
-
-    return search
-
-
-def _shortest_by_search(links: DataFrame) -> DataFrame:
-    """Every task gets all the links, which the caller has counted, and searches from its share of the origins."""
-    context = links.sparkSession.sparkContext
-    network = context.broadcast([column.to_numpy() for column in links.toArrow().columns])
-    origins = links.select("origin").repartition(context.defaultParallelism, "origin").distinct()
-    return origins.mapInArrow(_search_from_origins(network), "origin int, destination int, seconds bigint")
-
-
-def _shortest_by_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once: each pass extends by one link the chains that just improved."""
-    onward = links.toDF("destination", "next", "more")
+def _shortest_chains(links: DataFrame) -> DataFrame:
+    """Bellman-Ford from all origins at once. Each pass extends the chains that just improved by the best known ones.
+
+    That doubles their length, so a chain of n links takes about log2(n) passes.
+    """
     best = links.withColumn("improved", F.lit(True))
     while not (frontier := best.where("improved")).isEmpty():
+        onward = best.drop("improved").toDF("destination", "next", "more")
         longer = (
             frontier.join(onward, "destination")
             .where(F.col("origin") != F.col("next"))
@@ -147,11 +115,11 @@ def _shortest_by_joins(links: DataFrame) -> DataFrame:
     return best.drop("improved")
 
 
-def travel_times(rides: DataFrame, broadcast_links: int = BROADCAST_ROWS) -> DataFrame:
+def travel_times(rides: DataFrame) -> DataFrame:
     """The quickest chain of routes between every two connected zones; a route takes its median duration."""
     medians = duration_matrix(_between_zones(rides)).select(*ROUTE, "median_seconds")
     links = materialize(medians.toDF("origin", "destination", "seconds"))
-    shortest = _shortest_by_search(links) if links.count() <= broadcast_links else _shortest_by_joins(links)
+    shortest = _shortest_chains(links)
     pair = ["from_location_id", "to_location_id"]
     return shortest.toDF(*pair, "travel_seconds").join(links.toDF(*pair, "direct_seconds"), pair, "left")
 

@@ -56,13 +56,20 @@ def test_travel_times_are_the_quickest_chains(run, data_dir):
     assert_same_rows(run.rows, quickest_chains(query(data_dir, links)))
 
 
-def test_travel_times_of_a_network_too_large_to_broadcast(spark):
+def test_travel_times_of_a_sparse_network(spark):
     dice = random.Random(2)
     links = [(a, b, dice.randrange(1, 900)) for a in range(12) for b in range(14) if a != b and dice.random() < 0.25]
-    times = network.travel_times(frame(spark, RIDES, links), broadcast_links=0)
+    times = network.travel_times(frame(spark, RIDES, links))
     assert_same_rows(rows_of(times), quickest_chains(links))
 
 
+def test_travel_times_follow_a_long_chain_past_slower_short_cuts(spark):
+    zones = random.Random(3).sample(range(500), 130)
+    links = [(a, b, 10) for a, b in zip(zones, zones[1:], strict=False)]
+    links += [(a, b, 171) for a, b in zip(zones, zones[17:], strict=False)]
+    assert_same_rows(rows_of(network.travel_times(frame(spark, RIDES, links))), quickest_chains(links))
+
+
 def test_catchments_follow_long_chains_and_loops(spark):
     zones = random.Random(4).sample(range(-50, 500), 100)
     chain, loop = zones[:63], zones[63:]
