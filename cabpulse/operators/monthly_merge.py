@@ -7,10 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.functions import clock
 from cabpulse.operators.counts import hourly_counts
-from cabpulse.operators.trips import zone_pickups
 from cabpulse.sources.folders import Folder
-from cabpulse.sources.stores import KeyedTable
+from cabpulse.sources.scratch import cached
+from cabpulse.sources.stores import PeriodTable
 
 _KEYS = ["hour_start", "location_id"]
 _SCHEMA = (
@@ -19,24 +20,34 @@ _SCHEMA = (
 )
 
 
+def file_counts(trips: DataFrame, *keys: str) -> DataFrame:
+    """What ``ZoneHourTable.merge`` takes: the trips per hour and zone, and per further ``keys`` of the records."""
+    pickups = trips.select(clock.period_start("tpep_pickup_datetime", 1).alias("time"), "pulocationid", *keys)
+    return hourly_counts(pickups.toDF("time", "location_id", *keys).dropna(), "time", "location_id", *keys)
+
+
 class ZoneHourTable:
-    """Files may come in any order and may hold trips of other months; the counts add up."""
+    """Files may come in any order and may hold trips of other months; the counts add up.
+
+    The table is laid out by month. A file reads and replaces only the months that it has trips in.
+    """
 
     def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, _SCHEMA, _KEYS)
+        self._table = PeriodTable(folder, _SCHEMA, clock.month_label("hour_start"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.newest_parts()
 
     def load(self, file_name: str, trips: DataFrame) -> None:
-        """Merge one file, writing only the rows it touches. A name that was loaded before is skipped."""
-        added = hourly_counts(zone_pickups(trips), "pickup_time", "location_id").alias("added")
-        changes = added.join(self.read().alias("stored"), _KEYS, "left").select(
-            *_KEYS,
-            (F.col("added.trip_count") + F.coalesce("stored.trip_count", F.lit(0))).alias("trip_count"),
-            F.least("added.first_trip_time", "stored.first_trip_time").alias("first_trip_time"),
-            F.greatest("added.last_trip_time", "stored.last_trip_time").alias("last_trip_time"),
-            (F.coalesce("stored.files", F.lit(0)) + 1).alias("files"),
-        )
+        """Merge the records of one file. A name that was loaded before is skipped."""
+        with cached(file_counts(trips)) as counts:
+            self.merge(file_name, counts)
+
+    def merge(self, file_name: str, counts: DataFrame) -> None:
         # The name comes from the data, so it does not go into a path as it is.
-        self._table.upsert(changes, f"file-{hashlib.sha256(file_name.encode()).hexdigest()}")
+        label = f"file-{hashlib.sha256(file_name.encode()).hexdigest()}"
+        if label in self._table:
+            return
+        both = self._table.newest_parts(touched_by=counts).unionByName(counts.withColumn("files", F.lit(1)))
+        folds = {"trip_count": F.sum, "first_trip_time": F.min, "last_trip_time": F.max, "files": F.sum}
+        self._table.append(both.groupBy(*_KEYS).agg(*(fold(name).alias(name) for name, fold in folds.items())), label)

@@ -15,7 +15,7 @@ ANY_POSITIONS = (20, 22)
 CALENDAR_POSITIONS = (25,)
 
 # ``monotonically_increasing_id`` keeps the row number in this many low bits, below the partition number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def _fold_earlier(
@@ -65,6 +65,13 @@ def with_earlier_max(
     return _fold_earlier(rows, position, value, name, block_bits, F.max, F.greatest)
 
 
+def with_later_min(
+    rows: DataFrame, position: Column, value: Column, name: str, block_bits: Sequence[int] = ANY_POSITIONS
+) -> DataFrame:
+    """Like ``with_earlier_sum`` for the least value at a greater position, null for the last row."""
+    return _fold_earlier(rows, F.bitwise_not(position), value, name, block_bits, F.min, F.least)
+
+
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the rows from 1 without gaps, by columns that tell all rows apart.
 
@@ -72,9 +79,9 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     sort would sample other ranges; each range is then shifted by the sizes of those before it.
     """
     numbered = scratch_table(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    numbered = numbered.withColumn("_range", F.shiftright("_id", ROW_BITS))
     # One row per sort task.
     sizes = numbered.groupBy("_range").count()
     starts = sizes.select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_start"))
-    position = F.col("_start") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    position = F.col("_start") + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1) + 1
     return numbered.join(F.broadcast(starts), "_range").select(position.alias("position"), *rows.columns)

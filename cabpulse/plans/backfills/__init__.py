@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cabpulse.concurrency import side_by_side
 from cabpulse.operators import counts
 from cabpulse.operators.messages import trip_starts
-from cabpulse.operators.monthly_merge import ZoneHourTable
+from cabpulse.operators.monthly_merge import ZoneHourTable, file_counts
 from cabpulse.operators.trips import pickups
-from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.scratch import materialize, scratch_table, work_folder
 from cabpulse.sources.tables import TRIP_START_MESSAGES, TRIPS
 from cabpulse.sources.topics import folder_broker
 from cabpulse.streaming.stages import DAILY, HOURLY, CountLevel
@@ -91,12 +91,13 @@ def local_day_counts(spark: SparkSession, data_dir: str, time_zone: str = "Ameri
 def merge_monthly_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the monthly files, oldest first, into ``tables/zone_hours``, and return that table.
 
-    The newest file is offered a second time, as a scheduler's retry would, and changes nothing.
+    The records are read once. The newest file is offered a second time, as a retry would, and changes nothing.
     """
-    records = TRIPS.read(spark, data_dir)
+    # Sorted, so that reading one file's counts skips the row groups of the others.
+    by_file = scratch_table(file_counts(TRIPS.read(spark, data_dir), "file_month").orderBy("file_month"))
     table = ZoneHourTable(work_folder(spark, work_dir) / "tables/zone_hours")
     # One row per file.
-    months = sorted(row.file_month for row in records.select("file_month").distinct().collect())
+    months = sorted(row.file_month for row in by_file.select("file_month").distinct().collect())
     for month in months + months[-1:]:
-        table.load(month, records.where(F.col("file_month") == month))
+        table.merge(month, by_file.where(F.col("file_month") == month).drop("file_month"))
     return table.read()

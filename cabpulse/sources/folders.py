@@ -2,7 +2,7 @@
 
 Output is written under a hidden name and then renamed, so that readers see all of it or none and a
 retry can tell that the work is done. This needs an atomic rename, as streaming checkpoints do.
-Nothing is ever overwritten or deleted.
+Output is never overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -70,16 +70,27 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a small new file without starting a Spark job."""
-        stream = self._files.create((self / name)._location, False)
+    def write_bytes(self, name: str, content: bytes, replace: bool = False) -> None:
+        """Write a small file without starting a Spark job."""
+        stream = self._files.create((self / name)._location, replace)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        self.write_bytes(name, text.encode())
+    def write_text(self, name: str, text: str, replace: bool = False) -> None:
+        self.write_bytes(name, text.encode(), replace)
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or ``None`` if there is none."""
+        file = self / name
+        if not file.exists():
+            return None
+        stream = self._files.open(file._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def create_once(self, write: Callable[[str], None]) -> Folder:
         """Make this folder from what ``write`` puts at the path it is given, unless it exists already."""
@@ -94,3 +105,13 @@ class Folder:
         """Write ``rows`` here as Parquet, unless an earlier attempt did, and read them back."""
         self.create_once(rows.write.partitionBy(*partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path)
+
+
+class TemporaryFolder(Folder):
+    """A folder under a new random name. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

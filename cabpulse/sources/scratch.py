@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabpulse.sources.folders import Folder
+from cabpulse.sources.folders import Folder, TemporaryFolder
+
+_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,8 +38,37 @@ def materialize(summary: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` for data as long as the input, which is smaller and quicker to read as Parquet."""
-    return work_folder(rows.sparkSession).store(rows)
+    """Like ``materialize`` for data as long as the input, which is smaller and quicker to read as Parquet.
+
+    The files stay until the surrounding ``scratch_scope`` ends, or for good if there is none.
+    """
+    return _new_scratch_folder(rows.sparkSession).store(rows)
+
+
+def _new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark))
+    _in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block. Use what rests on them before it ends."""
+    made: list[TemporaryFolder] = []
+    token = _in_scope.set(made)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A scratch table of what ``compute`` returns. The scratch tables that it needed on the way are removed."""
+    folder = _new_scratch_folder(spark)
+    with scratch_scope():
+        return folder.store(compute())
 
 
 @contextmanager

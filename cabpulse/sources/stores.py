@@ -9,17 +9,22 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import takewhile
+from itertools import islice
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabpulse.operators.ordering import ROW_BITS, with_position
 from cabpulse.sources.folders import Folder
 
+_NEXT_NUMBER = "_next_number"
+
 _logger = logging.getLogger(__name__)
+_numbering = Lock()
 
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -31,27 +36,66 @@ def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> Data
 
 
 class Parts:
-    """Write-once subfolders named ``<number>-<label>``, in the order in which they were added."""
+    """Write-once subfolders named ``<number>-<label>``, in the order in which they were added.
+
+    Two small files point at each part, ``_numbers/<number>`` and ``_labels/<label>``, so that neither adding a part
+    nor finding a recent one lists the folder. They are written first, and count only once the part is there.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._last_seen = 0
 
     def __contains__(self, label: str) -> bool:
-        return label in self._by_label()
-
-    def _by_label(self) -> dict[str, str]:
-        return {name.partition("-")[2]: name for name in self.folder.names()}
-
-    def paths(self, before: str | None = None) -> list[str]:
-        """All parts, or those that the work labelled ``before`` saw on its first attempt."""
-        earlier = takewhile(lambda part: part[0] != before, self._by_label().items())
-        return [f"{self.folder.path}/{name}" for _, name in earlier]
+        return self._follow(f"_labels/{label}") is not None
+
+    def _follow(self, pointer: str) -> str | None:
+        name = self.folder.read_text(pointer)
+        return name if name and (self.folder / name).exists() else None
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so strides that double and then halve reach the last one."""
+        last, stride = self._last_seen, 1
+        while stride:
+            if (self.folder / f"_numbers/{last + stride}").exists():
+                last, stride = last + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = last
+        return last
+
+    def paths(self) -> list[str]:
+        return [f"{self.folder.path}/{name}" for name in self.folder.names()]
+
+    def newest_first(self, before: str | None = None) -> Iterator[Folder]:
+        """The parts, or those that the work labelled ``before`` saw on its first attempt."""
+        own = before and self._follow(f"_labels/{before}")
+        newest = int(own.partition("-")[0]) - 1 if own else self._last_number()
+        names = (self._follow(f"_numbers/{number}") for number in range(newest, 0, -1))
+        return (self.folder / name for name in names if name)
+
+    def newest_label(self) -> str | None:
+        return next((part.path.rpartition("/")[2].partition("-")[2] for part in self.newest_first()), None)
 
     def add(self, label: str, write: Callable[[str], None]) -> str:
         """Add the part that ``write`` puts at a path, unless the label is taken. Returns the part's path."""
-        names = self._by_label()
-        number = int(max(names.values(), default="0").partition("-")[0]) + 1
-        return (self.folder / names.get(label, f"{number:010d}-{label}")).create_once(write).path
+        if name := self._follow(f"_labels/{label}"):
+            return (self.folder / name).path
+        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        write(staging.path)
+        return self.adopt(label, staging)
+
+    def adopt(self, label: str, finished: Folder) -> str:
+        """Move a finished folder in as the part of a new label."""
+        with _numbering:
+            number = self._last_number() + 1
+            if number == 1 and self.folder.names() and not self._last_number():
+                raise FileNotFoundError(f"{self.folder.path}/_numbers is gone; restore it or use a new work folder")
+            name = f"{number:010d}-{label}"
+            for pointer in (f"_numbers/{number}", f"_labels/{label}"):
+                self.folder.write_text(pointer, name, replace=True)
+        finished.move_to(self.folder / name)
+        return (self.folder / name).path
 
 
 class AppendTable:
@@ -73,12 +117,33 @@ class AppendTable:
         """Store the table's columns of ``rows`` and return what is stored under the label."""
         return self._load([self.parts.add(label, rows.select(*self._schema.names).write.parquet)])
 
-    def read(self, before: str | None = None) -> DataFrame:
-        return self._load(self.parts.paths(before))
+    def read(self) -> DataFrame:
+        return self._load(self.parts.paths())
 
     def newest_part(self, before: str | None = None) -> DataFrame:
         """The part added last: where one batch leaves what the next one carries on from."""
-        return self._load(self.parts.paths(before)[-1:])
+        return self._load([part.path for part in islice(self.parts.newest_first(before), 1)])
+
+    def append_numbered(self, rows: DataFrame, column: str, label: str) -> DataFrame:
+        """Like ``append``, with numbers in ``column`` that rise with the rows' order and from one part to the next.
+
+        They have gaps, which lets every task number its own rows. A part notes where the next one is to begin.
+        """
+
+        def write(path: str) -> None:
+            first = self.next_number()
+            numbered = rows.withColumn(column, F.monotonically_increasing_id() + first)
+            numbered.select(*self._schema.names).write.parquet(path)
+            written = Folder(self._folder.spark, path)
+            # A file is named part-<task>-..., and a task's numbers lie in a range of its own.
+            tasks = max((int(name.split("-")[1]) + 1 for name in written.names()), default=0)
+            written.write_text(_NEXT_NUMBER, str(first + (tasks << ROW_BITS)))
+
+        return self._load([self.parts.add(label, write)])
+
+    def next_number(self) -> int:
+        """A number above all that ``append_numbered`` has given, and not above any that it will give."""
+        return next((int(part.read_text(_NEXT_NUMBER)) for part in self.parts.newest_first()), 0)
 
     def stream(self) -> DataFrame:
         """Follow the table. A batch takes all parts that have appeared, so none overtakes another."""
@@ -86,6 +151,47 @@ class AppendTable:
         return reader.parquet(self._folder.ensure().path)
 
 
+class PeriodTable:
+    """A Parquet table with a folder of parts for each day or month, so that work reads only the periods it touches."""
+
+    def __init__(self, folder: Folder, schema: str, period: Column):
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._period = period.cast("string").alias("period")
+
+    def __contains__(self, label: str) -> bool:
+        staged = self._folder / f"_staged/{label}"
+        return staged.exists() and not staged.names()
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add a part to each period of ``rows``. They are written in one job, and a retry moves in those still left."""
+
+        def write(path: str) -> None:
+            dated = rows.select(*self._schema.names, self._period)
+            dated.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+
+        staged = (self._folder / f"_staged/{label}").create_once(write)
+        for name in staged.names():
+            Parts(self._folder / name.partition("=")[2]).adopt(label, staged / name)
+
+    def _periods(self, touched_by: DataFrame | None) -> Iterable[Parts]:
+        names = self._folder.names()
+        if names and touched_by is not None:
+            # One row per day or month.
+            names = {row.period for row in touched_by.select(self._period).distinct().collect()}.intersection(names)
+        return (Parts(self._folder / name) for name in names)
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the periods that some other rows fall into."""
+        paths = [path for parts in self._periods(touched_by) for path in parts.paths()]
+        return _read(self._folder.spark, self._schema, paths)
+
+    def newest_parts(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for a table in which every part replaces its period."""
+        paths = [part.path for parts in self._periods(touched_by) for part in islice(parts.newest_first(), 1)]
+        return _read(self._folder.spark, self._schema, paths)
+
+
 class KeyedTable:
     """A Parquet table with one current row per key.
 
@@ -106,8 +212,12 @@ class KeyedTable:
         return label in self._parts or label + self._WHOLE in self._parts
 
     def _current_paths(self) -> list[str]:
-        paths = self._parts.paths()
-        return paths[max((place for place, path in enumerate(paths) if path.endswith(self._WHOLE)), default=0) :]
+        paths = []
+        for part in self._parts.newest_first():
+            paths.append(part.path)
+            if part.path.endswith(self._WHOLE):
+                break
+        return paths
 
     def read(self) -> DataFrame:
         paths = self._current_paths()
@@ -137,10 +247,26 @@ class TextLog:
         self.parts = Parts(folder)
         self._spark = folder.spark
 
-    def append(self, lines: DataFrame, label: str) -> None:
-        """Add a single column of text, in the order in which it is sorted."""
+    def append(self, lines: DataFrame, label: str, stamped: bool = False) -> None:
+        """Add a single column of text, in the order in which it is sorted; ``stamped``, after the time now in UTC."""
+        if stamped:
+            now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
+            lines = lines.toDF("line").select(F.concat(F.lit(f"[{now}] "), "line"))
         self.parts.add(label, lines.write.text)
 
+    def read(self) -> DataFrame:
+        """The whole text as ``line_number``, from 1, and ``line``, however many batches wrote it."""
+        if not (paths := self.parts.paths()):
+            return _read(self._spark, StructType.fromDDL("line_number bigint, line string"), paths)
+        files = self._spark.read.text(paths, wholetext=True)
+        ended_lines = F.regexp_extract_all("value", F.lit(r"([^\n]*)\n"))
+        lines = files.select("_metadata.file_path", F.posexplode(ended_lines).alias("place", "line"))
+        return with_position(lines, ["file_path", "place"]).select(F.col("position").alias("line_number"), "line")
+
+    def lines(self) -> Iterator[str]:
+        """The whole text, line by line in the order of writing."""
+        return (row.line for row in self.read().orderBy("line_number").toLocalIterator())
+
     def note(self, lines: Sequence[str], label: str | None = None) -> None:
         """Add a few lines, each prefixed with the current time. Without a label they are always added."""
         now = datetime.now(UTC).isoformat(timespec="milliseconds")
@@ -153,8 +279,11 @@ class TextLog:
 class Reports:
     """The text reports of a work folder."""
 
+    NAMES = ("hourly", "daily", "anomalies", "check", "backtest")
+
     def __init__(self, work: Folder):
         self.hourly = TextLog(work / "reports/hourly")
         self.daily = TextLog(work / "reports/daily")
         self.anomalies = TextLog(work / "reports/anomalies")
         self.check = TextLog(work / "reports/check")
+        self.backtest = TextLog(work / "reports/backtest")

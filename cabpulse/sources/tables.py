@@ -23,12 +23,13 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as a stream whose first batch is everything recorded so far."""
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+        """The table as a stream. Its first batch is everything recorded so far, or files up to ``batch_bytes``."""
         # The file source takes a single file only as a pattern, and a pattern that matches nothing is
         # an empty stream. Opening the table first turns a wrong folder into an error.
         self.read(spark, data_dir)
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+        return spark.readStream.schema(self.schema).options(**limit).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 TRIPS = InputTable(
@@ -40,6 +41,7 @@ TRIPS = InputTable(
 ZONES = InputTable("zones", "location_id bigint, district string, zone_name string")
 TRIP_START_MESSAGES = InputTable("trip_start_messages", ENVELOPE)
 TRIP_END_MESSAGES = InputTable("trip_end_messages", ENVELOPE)
+UNSYNCED_START_MESSAGES = InputTable("unsynced_start_messages", ENVELOPE)
 HOURLY_COUNT_MESSAGES = InputTable("hourly_count_messages", ENVELOPE)
 DAILY_COUNT_MESSAGES = InputTable("daily_count_messages", ENVELOPE)
 

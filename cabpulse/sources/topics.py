@@ -31,7 +31,7 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
         """Append sorted rows with ``msg_key`` and ``msg_value``, once per ``label``.
 
-        With ``strict_order`` no reader sees a message before an earlier one. Use it for summaries only.
+        With ``strict_order`` no reader sees a message before an earlier one. One task then sends them all.
         """
 
     def read(self) -> DataFrame:
@@ -54,22 +54,9 @@ class FolderTopic:
         self._messages = AppendTable(folder, ENVELOPE)
         self._spark = folder.spark
 
-    def _next_offset(self) -> int:
-        for path in reversed(self._messages.parts.paths()):
-            (last,) = self._spark.read.schema(ENVELOPE).parquet(path).agg(F.max("msg_offset")).first()
-            if last is not None:
-                return last + 1
-        return 0
-
     def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
-        # Offsets follow the sort order. They have gaps, which lets every task number its own rows.
-        stamped = messages.select(
-            (F.monotonically_increasing_id() + self._next_offset()).alias("msg_offset"),
-            clock.from_instant(F.current_timestamp()).alias("appended_at"),
-            "msg_key",
-            "msg_value",
-        )
-        self._messages.append(stamped, label)
+        appended_at = clock.from_instant(F.current_timestamp()).alias("appended_at")
+        self._messages.append_numbered(messages.select(appended_at, "msg_key", "msg_value"), "msg_offset", label)
 
     def read(self) -> DataFrame:
         return self._messages.read()
@@ -79,8 +66,10 @@ class FolderTopic:
 
     def subscribe_to_new(self, subscriber: Folder) -> DataFrame:
         # The position is stored, or a restart would skip whatever was published while it was down.
-        position = self._spark.range(1).select(F.lit(self._next_offset()).cast("bigint").alias("msg_offset"))
-        (joined_at,) = (subscriber / "joined-at").store(position).first()
+        position = str(self._messages.next_number())
+        stored = subscriber / "joined-at"
+        stored.create_once(lambda path: Folder(self._spark, path).write_text("offset", position))
+        joined_at = int(stored.read_text("offset"))
         return self.subscribe().where(F.col("msg_offset") >= joined_at)
 
 

@@ -98,6 +98,15 @@ def _trip_topics(dice: random.Random) -> tuple[list[dict], list[dict]]:
     return _topic(dice, starts + dice.sample(starts, 60)), _topic(dice, ends + dice.sample(ends, 60))
 
 
+def _unsynced_starts(dice: random.Random) -> list[dict]:
+    sent = [(at(days=1), text) for text in BROKEN_TEXTS]
+    for number in range(600):
+        arrived = at(minutes=50 * dice.randrange(600), seconds=dice.choice((0, 9, 10.9)))
+        lead = dice.choice((-700000, -4000, -11, 0, 0, 599, 600, 601, 86400, 10**10))
+        sent.append((arrived, start(number, arrived + timedelta(seconds=lead))))
+    return _topic(dice, sent)
+
+
 def _count_topics(dice: random.Random) -> tuple[list[dict], list[dict]]:
     counts = (0, -4, 100, 100, 110, 120, 130, 400, 5_000_000_000, None, "many", 100.0)
     hours, days = [], []
@@ -124,6 +133,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "zones": [{"location_id": zone, "district": name, "zone_name": name} for zone, name in districts.items()],
         "trip_start_messages": starts,
         "trip_end_messages": ends,
+        "unsynced_start_messages": _unsynced_starts(random.Random(seed)),
         "hourly_count_messages": hours,
         "daily_count_messages": days,
     }

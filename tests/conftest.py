@@ -42,7 +42,7 @@ def work(spark: SparkSession, tmp_path: Path) -> Folder:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), "sf0.01"))
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
@@ -52,9 +52,9 @@ def dataset(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(dataset: str, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+def data_dir(request: pytest.FixtureRequest, dataset: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     if dataset == "sample":
-        return sample_dir
+        return request.getfixturevalue("sample_dir")
     return write_tables(tmp_path_factory.mktemp(dataset), **(awkward_tables() if dataset == "awkward" else {}))
 
 

@@ -27,6 +27,7 @@ INPUT_TABLES = (
     tables.ZONES,
     tables.TRIP_START_MESSAGES,
     tables.TRIP_END_MESSAGES,
+    tables.UNSYNCED_START_MESSAGES,
     tables.HOURLY_COUNT_MESSAGES,
     tables.DAILY_COUNT_MESSAGES,
 )
@@ -119,9 +120,9 @@ class Feed:
         self._folder.mkdir(parents=True)
         self._batches = 0
 
-    def send(self, *values: str | None) -> None:
+    def send(self, *values: str | None, appended_at: datetime | None = None, first_offset: int | None = None) -> None:
         self._batches += 1
-        rows = envelopes(values, self._batches * 1_000_000, at(minutes=self._batches))
+        rows = envelopes(values, first_offset or self._batches * 1_000_000, appended_at or at(minutes=self._batches))
         hidden = self._folder / f"_{self._batches}.parquet"
         pq.write_table(arrow_table(tables.ENVELOPE, rows), hidden)
         hidden.rename(self._folder / f"{self._batches}.parquet")
@@ -201,6 +202,24 @@ def assert_matches_sql(run: Run, job: str, data_dir: str | Path) -> None:
     assert_same_rows(run.rows, expected.fetchall())
 
 
+def files_read(monkeypatch: pytest.MonkeyPatch, table: type, method: str) -> list[str]:
+    """A list that gathers the input files of every DataFrame that the method returns from now on."""
+    files, original = [], getattr(table, method)
+
+    def watched(*arguments: object, **options: object) -> DataFrame:
+        rows = original(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(table, method, watched)
+    return files
+
+
+def periods_of(files: Iterable[str]) -> set[str]:
+    """The folders of a ``PeriodTable`` that these files lie in."""
+    return {Path(file).parents[1].name for file in files}
+
+
 def report_text(work: Folder, name: str) -> str:
     files = sorted(Path(work.path, "reports", name).glob("[0-9]*/[!._]*"))
     return "".join(file.read_text(encoding="utf-8") for file in files)

@@ -11,12 +11,23 @@ from pyspark.sql.streaming import DataStreamReader
 from cabpulse.concurrency import side_by_side
 from cabpulse.operators.monthly_merge import ZoneHourTable
 from cabpulse.sources.folders import Folder
-from cabpulse.sources.scratch import shared_root
-from cabpulse.sources.stores import AppendTable, KeyedTable, Reports
+from cabpulse.sources.scratch import scratch_result, scratch_scope, scratch_table, shared_root
+from cabpulse.sources.stores import AppendTable, KeyedTable, Parts, PeriodTable, Reports
 from cabpulse.sources.tables import ENVELOPE, TRIP_START_MESSAGES
 from cabpulse.sources.topics import folder_broker, kafka_broker
 from cabpulse.streaming.stages import HOURLY
-from tests.support import at, envelopes, frame, report_text, rows_of, stored_rows, trip, trip_frame
+from tests.support import (
+    at,
+    envelopes,
+    files_read,
+    frame,
+    periods_of,
+    report_text,
+    rows_of,
+    stored_rows,
+    trip,
+    trip_frame,
+)
 
 PAIRS = "key int, value string"
 
@@ -60,6 +71,60 @@ def test_monthly_files_add_up_in_any_order_and_load_once(spark, work):
     assert rows_of(table.read()) == [(at(), 1, 3, at(minutes=1), at(minutes=9), 2)]
 
 
+def test_a_monthly_file_reads_and_replaces_only_the_months_it_touches(spark, work, monkeypatch):
+    table = ZoneHourTable(work)
+    table.load("summer", trip_frame(spark, [trip(at(days=30 * month)) for month in range(3)]))
+    read = files_read(monkeypatch, PeriodTable, "newest_parts")
+    table.load("autumn", trip_frame(spark, [trip(at(days=60)), trip(at(days=90))]))
+    assert periods_of(read) == {"2023-08"}
+    assert [len((work / month).names()) for month in work.names()] == [1, 1, 2, 1]
+    assert rows_of(table.read(), "hour_start", "trip_count") == [(at(days=30 * n), 1 + (n == 2)) for n in range(4)]
+
+
+def test_a_load_that_stopped_between_two_months_is_completed(spark, work, monkeypatch):
+    records, adopt = trip_frame(spark, [trip(at()), trip(at(days=30))]), Parts.adopt
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Parts, "adopt", lambda *arguments: adopt(*arguments) and 1 / 0)
+        ZoneHourTable(work).load("file", records)
+    ZoneHourTable(work).load("file", records)
+    assert rows_of(ZoneHourTable(work).read(), "hour_start", "trip_count") == [(at(), 1), (at(days=30), 1)]
+
+
+def test_adding_a_part_and_finding_the_newest_list_no_parts(spark, work, monkeypatch):
+    def empty_part(path):
+        Folder(spark, path).ensure()
+
+    for number in range(20):
+        Parts(work).add(f"batch-{number}", empty_part)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda *arguments: 1 / 0)
+        Parts(work).add("last", empty_part)
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail("listed"))
+    parts = Parts(work)
+    assert "batch-3" in parts and "last" not in parts and parts.newest_label() == "batch-19"
+    assert parts.add("last", empty_part).endswith("/0000000022-last")
+    assert next(parts.newest_first(before="last")).path.endswith("/0000000020-batch-19")
+
+
+def test_a_report_is_read_back_in_the_order_of_writing(spark, work):
+    log = Reports(work).daily
+    assert list(log.lines()) == []
+    for label, lines in [("z", ["b", "a\n"]), ("none", []), ("y", ["c"])]:
+        log.append(frame(spark, "line string", [[line] for line in lines]).orderBy("line"), label)
+    assert rows_of(log.read()) == [(1, "a"), (2, ""), (3, "b"), (4, "c")]
+
+
+def test_scratch_tables_are_removed_with_their_scope_and_no_others(spark):
+    def exists(table):
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    outside, steps = scratch_table(spark.range(1)), []
+    with scratch_scope():
+        result = scratch_result(spark, lambda: steps.append(scratch_table(spark.range(3))) or steps[0])
+        assert not exists(steps[0]) and result.count() == 3
+    assert not exists(result) and exists(outside)
+
+
 def test_a_note_with_a_label_is_logged_once(work):
     for line, label in [("one", "first"), ("again", "first"), ("two", None), ("two", None)]:
         Reports(work).check.note([line], label)
