@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -42,7 +42,6 @@ _POSIX_CHECKPOINTS = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_SHARE = 32
-_settings_lock = threading.Lock()
 
 
 class State(Enum):
@@ -54,23 +53,18 @@ class State(Enum):
     PER_TRIP = auto()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A query copies them as it starts.
-
-    Other threads see them too, so no large job should be planned in the same session meanwhile.
-    """
-    previous = {key: spark.conf.get(key, None) for key in settings}
+def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a new session that has the settings of theirs and then these. Theirs stays as it is."""
+    caller = rows.sparkSession
+    own = caller.newSession()
+    for key, value in {**caller.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        caller.catalog.dropGlobalTempView(view)
 
 
 @dataclass(frozen=True)
@@ -128,7 +122,8 @@ class Stream:
         """Fire at the interval ``every`` until stopped, or without one work off the backlog and end."""
         checkpoint = self._checkpoint()
         writer = (
-            self.rows.writeStream.queryName(f"{self.name}-{zlib.crc32(checkpoint.encode()):08x}")
+            _in_own_session(self.rows, self._start_settings())
+            .writeStream.queryName(f"{self.name}-{zlib.crc32(checkpoint.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
         )
@@ -138,8 +133,7 @@ class Stream:
             writer = writer.partitionBy(*self.sink.partition_by)
         else:
             writer = writer.foreachBatch(self._write_batch)
-        with _settings_lock, _settings(self.rows.sparkSession, self._start_settings()):
-            return writer.start()
+        return writer.start()
 
     def catch_up(self) -> None:
         self.start().awaitTermination()
@@ -184,9 +178,10 @@ def run_together(streams: Iterable[Stream]) -> None:
         drain(queries)
 
 
-def watch(queries: Sequence[StreamingQuery]) -> None:
-    """Block until one of the queries ends, and raise its error if it failed."""
+def watch(queries: Sequence[StreamingQuery], meanwhile: Callable[[], object] = lambda: None) -> None:
+    """Call ``meanwhile`` every second until one of the queries ends, and raise its error if it failed."""
     while all(query.isActive for query in queries):
+        meanwhile()
         queries[0].awaitTermination(1)
     _raise_first_failure(queries)
 
