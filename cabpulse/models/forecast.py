@@ -25,14 +25,19 @@ _LEVEL_PRIOR = 20.0
 # The level is the median over this many weeks, so that one exceptional week does not move it.
 _RECENT_WEEKS = 3
 
-# Days with less than this share of the median day's trips are stubs and teach nothing.
-_STUB_SHARE = 0.2
 
-
-def regular_days(cells: DataFrame, count: str) -> DataFrame:
-    """The ``day_start`` of the days in zone-hour ``cells`` that are not stubs."""
-    days = cells.groupBy(clock.midnight("hour_start").alias("day_start")).agg(F.sum(count).alias("trips"))
-    return days.where(F.col("trips") >= _STUB_SHARE * days.agg(F.median("trips")).scalar()).select("day_start")
+def _days_of_experience(history: DataFrame, weeks_ago: Column) -> tuple[list[float], list[int]]:
+    """How many typical days the history amounts to for each weekday, and how many days each recent week has.
+
+    Typical is the weekday's median. A day left by a reset meter thus counts for next to nothing and a festival for
+    more than one, and neither moves the forecast's volume.
+    """
+    days = history.groupBy(clock.midnight("hour_start").alias("day_start")).agg(F.sum("trip_count").alias("trips"))
+    on_weekday = [F.when(clock.weekday_number("day_start") == number, F.col("trips")) for number in range(1, 8)]
+    return days.agg(
+        F.array(*(F.zeroifnull(F.sum(trips) / F.median(trips)) for trips in on_weekday)),
+        F.array(*(F.count_if(weeks_ago == week) for week in range(_RECENT_WEEKS))),
+    ).first()
 
 
 def _correction(observed: Column, expected: Column, prior: float) -> Column:
@@ -42,17 +47,13 @@ def _correction(observed: Column, expected: Column, prior: float) -> Column:
 def weekly_rates(history: DataFrame, until: datetime) -> DataFrame:
     """Learn ``predicted_trips`` per zone and ``hour_of_week`` from zone-hour counts that end at ``until``."""
     weeks_ago = F.floor((F.date_diff(F.lit(until.date()), F.col("day_start").cast("date")) - 1) / 7)
-    days = materialize(regular_days(history, "trip_count").withColumn("weeks_ago", weeks_ago))
+    weekday_days, recent_days = _days_of_experience(history, weeks_ago)
     recent = range(_RECENT_WEEKS)
-    weekday_days, recent_days = days.agg(
-        F.array(*(F.count_if(clock.weekday_number("day_start") == number) for number in range(1, 8))),
-        F.array(*(F.count_if(F.col("weeks_ago") == week) for week in recent)),
-    ).first()
 
     slot, count, trips, expected = F.col("hour_of_week"), F.col("trip_count"), F.col("trips"), F.col("expected")
     counts = history.withColumns(
         {"day_start": clock.midnight("hour_start"), "hour_of_week": clock.hour_of_week("hour_start")}
-    ).join(days, "day_start")
+    ).withColumn("weeks_ago", weeks_ago)
     every_slot = (
         history.select("location_id")
         .distinct()

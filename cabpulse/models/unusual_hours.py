@@ -3,10 +3,14 @@
 Each of the three becomes a signal: its deviation from what the zone usually shows. A Gaussian fitted to
 the signals learns how they normally move together, and an hour's score is its Mahalanobis distance. A jam
 at ordinary volume, or pickups without the drop-offs that go with them, scores high though no count is extreme.
+
+Usual counts and their spread are medians over all hours of service, so an outage or a day left by a reset meter is
+scored like any other without dulling the scores.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -15,29 +19,33 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
 from cabpulse.models.duration import DurationModel
-from cabpulse.models.forecast import regular_days
+from cabpulse.operators.ordering import CALENDAR_POSITIONS, with_earlier_max
 from cabpulse.operators.trips import LONGEST_TRIP, PICKUP, rides, slim_trips, trip_events
-from cabpulse.operators.zone_anomalies import ZoneSeries
 from cabpulse.sources.scratch import materialize
 
-SIGNALS = ("pickups", "dropoffs", "duration")
+COUNTS = ("pickups", "dropoffs")
+SIGNALS = (*COUNTS, "duration")
 
 # A Gaussian in three dimensions lies beyond this distance once in 100,000 times.
 ALERT_DISTANCE = 5.09
 
+# Up to this many days in a row without any event are an outage. A longer pause lies between two runs of service.
+LONGEST_OUTAGE_DAYS = 14
+
 # The ordinary spread of an hour's mean log duration, which no number of rides averages away.
 _HOURLY_PACE_SPREAD = 0.05
 _VARIANCE_FLOOR = 0.25
+# The median of a squared standard normal value.
+_MEDIAN_SQUARE = 0.455
 
 # The number of rides at which a zone's own pace is trusted by half.
 _PACE_PRIOR_RIDES = 10
 
 
-def _zone_hour_traffic(trips: DataFrame) -> DataFrame:
+def _zone_hour_traffic(trips: DataFrame, durations: DurationModel) -> DataFrame:
     """Events per zone and hour, and the ``pace`` (log of actual over predicted duration) of the rides begun."""
-    model = DurationModel.fit(rides(trips, "trip_distance").where(F.col("duration_seconds") <= LONGEST_TRIP))
     duration = F.col("dropoff_time") - F.col("pickup_time")
-    timed = model.predict(slim_trips(trips, "trip_distance")).withColumn(
+    timed = durations.predict(slim_trips(trips, "trip_distance")).withColumn(
         "seconds", F.when(duration.between(1, LONGEST_TRIP), duration)
     )
     is_pickup = F.col("event_type") == PICKUP.name
@@ -59,77 +67,106 @@ def _zone_hour_traffic(trips: DataFrame) -> DataFrame:
     )
 
 
-def _count_signal(name: str) -> Column:
-    """A count's deviation from the other hours of its slot, against their spread but at least Poisson noise."""
-    count, others = F.col(name).cast("double"), F.col("history") - 1
-    mean = F.try_divide(F.col(f"{name}_total") - count, others)
-    variance = F.try_divide(F.col(f"{name}_squares") - count * count, others) - mean * mean
-    return F.coalesce((count - mean) / F.sqrt(F.greatest(variance, mean) + 1), F.lit(0.0))
-
-
-def traffic_signals(trips: DataFrame) -> DataFrame:
-    """The three signals for each zone hour with an event, and for the empty ones that usually have one."""
-    cells = _zone_hour_traffic(trips).withColumn("slot", clock.hour_of_week("hour_start"))
-    # Rides from some zones are always slower than their distance suggests. That is no anomaly.
-    zone = Window.partitionBy("location_id")
-    usual_pace = F.sum(F.col("pace") * F.col("rides")).over(zone) / (F.sum("rides").over(zone) + _PACE_PRIOR_RIDES)
-    cells = materialize(cells.withColumn("pace", F.col("pace") - usual_pace))
-    days = materialize(regular_days(cells, "pickups"))
-    series = ZoneSeries.over_days(cells, days)
-    counts = ("pickups", "dropoffs")
-    slots = materialize(
-        series.with_history(
-            cells.groupBy("location_id", "slot").agg(
-                *(F.sum(name).alias(f"{name}_total") for name in counts),
-                *(F.sum(F.pow(name, 2)).alias(f"{name}_squares") for name in counts),
-            ),
-            "left",
-        )
-    )
-    silent = (
-        slots.where(F.col("pickups_total") + F.col("dropoffs_total") >= F.col("history"))
-        .join(series.calendar, "slot")
-        .join(cells, ["location_id", "hour_start"], "left_anti")
-    )
-    ride_variance = cells.agg(F.try_divide(F.sum("pace_squares"), F.sum("rides"))).scalar()
-    pace_spread = F.sqrt(F.try_divide(ride_variance, F.col("rides")) + _HOURLY_PACE_SPREAD**2)
-    return (
-        cells.join(slots, ["location_id", "slot"])
-        .unionByName(silent, allowMissingColumns=True)
-        .fillna(0, list(counts))
-        .select(
-            "location_id",
-            "hour_start",
-            *counts,
-            "mean_duration_seconds",
-            *(_count_signal(name).alias(f"{name}_signal") for name in counts),
-            F.coalesce(F.col("pace") / pace_spread, F.lit(0.0)).alias("duration_signal"),
-        )
+def _hours_of_service(traffic: DataFrame, longest_outage_days: int) -> DataFrame:
+    """All hours of the days with an event, and of the empty days of an outage."""
+    day, previous = F.col("day"), F.col("previous")
+    days = traffic.select(clock.floor_to(clock.epoch_seconds("hour_start"), clock.DAY).alias("day")).distinct()
+    days = with_earlier_max(materialize(days), day, day, "previous", CALENDAR_POSITIONS)
+    since = F.when(day - previous <= (longest_outage_days + 1) * clock.DAY, previous + clock.DAY).otherwise(day)
+    hours = days.select(F.explode(F.sequence(since, day + clock.DAY - 1, F.lit(clock.HOUR))).alias("hour"))
+    return hours.select(clock.from_epoch("hour").alias("hour_start"))
+
+
+def _every_zone_hour(zone_slots: DataFrame, hours: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each zone's hours of the week laid out over the calendar, with their traffic. It does not grow with the trips."""
+    grid = zone_slots.join(hours.withColumn("slot", clock.hour_of_week("hour_start")), "slot")
+    return grid.join(traffic, ["location_id", "hour_start"], "left").fillna(0, list(COUNTS))
+
+
+def _root_excess(count: str) -> Column:
+    """A count's distance from the usual one on Anscombe's scale, where Poisson noise is 1 at every volume."""
+    return 2 * (F.sqrt(F.col(count) + 3 / 8) - F.sqrt(F.col(f"usual_{count}") + 3 / 8))
+
+
+def _learn_usual(traffic: DataFrame, hours: DataFrame) -> DataFrame:
+    """For each zone and hour of the week: the usual counts, how much more than by chance they vary, and the pace."""
+    slots = traffic.select("location_id").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(167))))
+    same_slot = Window.partitionBy("location_id", "slot")
+    grid = _every_zone_hour(slots, hours, traffic).repartition("location_id")
+    grid = materialize(grid.withColumns({f"usual_{count}": F.median(count).over(same_slot) for count in COUNTS}))
+    beyond_chance = {
+        count: F.try_divide(_root_excess(count) ** 2 / _MEDIAN_SQUARE - 1, F.col(f"usual_{count}")) for count in COUNTS
+    }
+    zones = grid.groupBy("location_id").agg(
+        *(F.greatest(F.median(beyond_chance[count]), F.lit(0.0)).alias(f"{count}_swing") for count in COUNTS),
+        # Rides from some zones are always slower than their distance suggests. That is no anomaly.
+        F.zeroifnull(F.sum(F.col("pace") * F.col("rides")) / (F.sum("rides") + _PACE_PRIOR_RIDES)).alias("usual_pace"),
     )
+    return grid.select("location_id", "slot", "usual_pickups", "usual_dropoffs").distinct().join(zones, "location_id")
 
 
 def _fit_distance(training: DataFrame) -> Column:
-    """The Mahalanobis distance under the mean and covariance of the signals in ``training``."""
+    """The Mahalanobis distance from the usual under the covariance of the signals in ``training``.
+
+    Hours that are always empty show no variance at all, so none is taken as less than the 1 that chance gives.
+    """
     signals = [F.col(f"{name}_signal") for name in SIGNALS]
-    fitted = training.agg(
-        F.array(*map(F.avg, signals)), F.array(*(F.covar_pop(a, b) for a, b in product(signals, repeat=2)))
-    ).first()
-    mean, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in fitted)
-    covariance = covariance.reshape(len(signals), -1) + _VARIANCE_FLOOR * np.eye(len(signals))
-    centred = [signal - centre for signal, centre in zip(signals, mean.tolist(), strict=True)]
+    (products,) = training.agg(F.array(*(F.avg(a * b) for a, b in product(signals, repeat=2)))).first()
+    covariance = np.nan_to_num(np.array(products, dtype=float)).reshape(len(signals), -1) + 1e-12 * np.eye(len(signals))
+    stretch = np.maximum(1, 1 / np.sqrt(np.diag(covariance)))
+    covariance = covariance * np.outer(stretch, stretch) + _VARIANCE_FLOOR * np.eye(len(signals))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    whitened = [sum(weight * signal for weight, signal in zip(row, centred, strict=True)) for row in whitening]
+    whitened = [sum(weight * signal for weight, signal in zip(row, signals, strict=True)) for row in whitening]
     return F.sqrt(sum(part * part for part in whitened))
 
 
-def score_zone_hours(trips: DataFrame, alert_distance: float = ALERT_DISTANCE) -> DataFrame:
-    """Each zone hour's ``anomaly_score`` and the signal that stands out most.
+@dataclass(frozen=True)
+class ZoneHourDetector:
+    """What is normal, learnt from some trips. ``history`` has the signals of all their zone hours."""
+
+    durations: DurationModel
+    usual: DataFrame
+    ride_variance: float
+    history: DataFrame | None = None
+    distance: Column | None = None
+
+    @classmethod
+    def fit(cls, trips: DataFrame, longest_outage_days: int = LONGEST_OUTAGE_DAYS) -> ZoneHourDetector:
+        """The Gaussian learns from the hours that chance can explain. A long outage would widen it until it fits."""
+        durations = DurationModel.fit(rides(trips, "trip_distance").where(F.col("duration_seconds") <= LONGEST_TRIP))
+        traffic = materialize(_zone_hour_traffic(trips, durations))
+        hours = materialize(_hours_of_service(traffic, longest_outage_days))
+        (ride_variance,) = traffic.agg(F.try_divide(F.sum("pace_squares"), F.sum("rides"))).first()
+        detector = cls(durations, materialize(_learn_usual(traffic, hours)), ride_variance or 0.0)
+        history = materialize(detector._signals(traffic, hours))
+        ordinary = sum(F.col(f"{name}_signal") ** 2 for name in SIGNALS) <= ALERT_DISTANCE**2
+        return replace(detector, history=history, distance=_fit_distance(history.where(ordinary)))
+
+    def signals(self, trips: DataFrame, hours: DataFrame) -> DataFrame:
+        """The signals of other trips, for every learnt zone and every ``hour_start`` of ``hours``."""
+        return self._signals(_zone_hour_traffic(trips, self.durations), hours)
+
+    def score(self, signals: DataFrame, alert_distance: float = ALERT_DISTANCE) -> DataFrame:
+        """Add each zone hour's ``anomaly_score``, the signal that stands out most, and a flag."""
+        strongest = F.greatest(*(F.struct(F.abs(f"{name}_signal"), F.lit(name).alias("name")) for name in SIGNALS))
+        return signals.withColumn("anomaly_score", self.distance).withColumns(
+            {"main_signal": strongest["name"], "is_anomaly": F.col("anomaly_score") > alert_distance}
+        )
 
-    The Gaussian is fitted twice, the second time without the outliers of the first, which would widen it.
-    """
-    signals = materialize(traffic_signals(trips))
-    distance = _fit_distance(signals.where(_fit_distance(signals) <= alert_distance))
-    strongest = F.greatest(*(F.struct(F.abs(f"{name}_signal"), F.lit(name).alias("name")) for name in SIGNALS))
-    return signals.withColumn("anomaly_score", distance).withColumns(
-        {"main_signal": strongest["name"], "is_anomaly": F.col("anomaly_score") > alert_distance}
-    )
+    def _signals(self, traffic: DataFrame, hours: DataFrame) -> DataFrame:
+        spreads = {count: F.sqrt(1 + F.col(f"{count}_swing") * F.col(f"usual_{count}")) for count in COUNTS}
+        pace_spread = F.sqrt(F.try_divide(F.lit(self.ride_variance), F.col("rides")) + _HOURLY_PACE_SPREAD**2)
+        return _every_zone_hour(self.usual, hours, traffic).select(
+            "location_id",
+            "hour_start",
+            *COUNTS,
+            "mean_duration_seconds",
+            *((_root_excess(count) / spreads[count]).alias(f"{count}_signal") for count in COUNTS),
+            F.coalesce((F.col("pace") - F.col("usual_pace")) / pace_spread, F.lit(0.0)).alias("duration_signal"),
+        )
+
+
+def score_zone_hours(trips: DataFrame, alert_distance: float = ALERT_DISTANCE) -> DataFrame:
+    """Learn from the trips and score them: every zone with an event, in every hour of service."""
+    detector = ZoneHourDetector.fit(trips)
+    return detector.score(detector.history, alert_distance)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.models import forecast, profiles, unusual_hours
+from cabpulse.models import backtest, forecast, profiles, unusual_hours
 from cabpulse.models.duration import DurationModel
 from cabpulse.operators.trips import LONGEST_TRIP, ROUTE, rides, zone_pickups
+from cabpulse.sources.scratch import materialize, work_folder
+from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import TRIPS
 
 TRAIN_UNTIL = datetime(2023, 9, 17)
@@ -53,6 +55,20 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each zone hour on its pickups, drop-offs and durations together, to catch what counts alone miss.
 
     Returns each hour's three signals, their joint ``anomaly_score``, the ``main_signal`` behind it and a flag.
-    Empty hours are scored where the zone usually has traffic.
+    Every zone has a row for every hour of every day of service, empty or not.
     """
     return unusual_hours.score_zone_hours(TRIPS.read(spark, data_dir))
+
+
+def anomaly_backtest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Plant an outage, a surge and a jam in a copy of the trips, and measure how well the learned scores find them.
+
+    The detector of ``learned_anomaly_scores`` learns before ``train_until`` and scores the two weeks from then. Returns
+    every zone hour of those weeks. The backtest report says how often a disturbed hour outscores an ordinary one.
+    """
+    scored = materialize(backtest.score_disturbed_copy(TRIPS.read(spark, data_dir), train_until))
+    report = Reports(work_folder(spark, work_dir)).backtest
+    report.append(backtest.report_lines(scored), f"from-{clock.seconds_of(train_until)}")
+    return scored

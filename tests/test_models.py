@@ -4,14 +4,15 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from cabpulse.models import forecast, profiles, unusual_hours
 from cabpulse.operators.trips import zone_pickups
-from cabpulse.plans.learning import TRAIN_UNTIL, trip_duration_model
-from tests.support import assert_same_rows, at, of_job, query, rows_of, trip, trip_frame, write_tables
+from cabpulse.plans.learning import TRAIN_UNTIL, anomaly_backtest, trip_duration_model
+from tests.support import assert_same_rows, at, of_job, query, report_text, rows_of, trip, trip_frame, write_tables
 
 
 @of_job("zone_demand_forecast")
@@ -38,6 +39,14 @@ def test_a_zone_that_grew_is_forecast_at_its_new_level(spark):
     assert predicted == [(zone, at(days=70, hours=8), pytest.approx(30 * zone, rel=0.05)) for zone in (1, 2)]
 
 
+def test_days_left_by_reset_meters_are_used_but_do_not_thin_out_the_forecast(spark):
+    steady = [trip(at(days=day, hours=8)) for day in range(70)] * 30
+    stubs = [trip(at(weeks=-500 - week, hours=3)) for week in range(4)]
+    ahead = forecast.forecast(zone_pickups(trip_frame(spark, steady + stubs)), at(days=70), hours=24)
+    predicted = dict(rows_of(ahead, "hour_start", "predicted_trips"))
+    assert predicted[at(days=70, hours=8)] == pytest.approx(30, rel=0.03) and 0 < predicted[at(days=70, hours=3)] < 0.5
+
+
 def test_later_pickups_do_not_move_the_forecast(spark):
     history = [trip(at(hours=5 * step), origin=step % 3) for step in range(100)]
     future = [trip(at(weeks=3), origin=zone) for zone in (1, 9)] * 50
@@ -107,10 +116,14 @@ def test_there_are_fewer_clusters_only_for_fewer_profiles(spark, different):
 
 
 @of_job("learned_anomaly_scores")
-def test_every_zone_hour_with_traffic_is_scored(run, data_dir):
+def test_every_zone_is_scored_in_every_hour_of_service(run, data_dir):
     traffic = """SELECT location_id, date_trunc('hour', event_time), count_if(event_type = 'pickup'),
         count_if(event_type = 'dropoff') FROM file_events WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
-    assert_same_rows([row[:4] for row in run.rows if row.pickups or row.dropoffs], query(data_dir, traffic))
+    counts = {row[:2]: row[2:] for row in query(data_dir, traffic)}
+    days = sorted({hour.replace(hour=0) for _, hour in counts})
+    days += [a + timedelta(n) for a, b in pairwise(days) if (b - a).days <= 15 for n in range(1, (b - a).days)]
+    grid = product({zone for zone, _ in counts}, [day + timedelta(hours=hour) for day in days for hour in range(24)])
+    assert sorted(row[:4] for row in run.rows) == sorted((*cell, *counts.get(cell, (0, 0))) for cell in grid)
     assert all(0 <= row.anomaly_score < math.inf for row in run.rows)
     assert sum(row.is_anomaly for row in run.rows) <= 0.05 * len(run.rows)
 
@@ -125,3 +138,48 @@ def test_a_jam_a_surge_and_a_shutdown_get_the_highest_scores(spark):
     flagged = unusual_hours.score_zone_hours(trip_frame(spark, rows)).where("is_anomaly").collect()
     by_duration = {row.hour_start: row.main_signal == "duration" for row in flagged}
     assert by_duration == {jam: True, surge: False, shutdown: False}
+
+
+def busy_zone(hours, mean):
+    """Trips at random, ``mean`` in each of the hours, that begin and end in one zone and hour."""
+    dice = np.random.default_rng(7)
+    begun = [hour + timedelta(seconds=dice.uniform(0, 1200)) for hour in hours for _ in range(dice.poisson(mean))]
+    return [trip(pickup, 1, 1, dice.normal(600, 40)) for pickup in begun]
+
+
+def test_every_hour_of_outages_of_16_21_and_24_hours_is_flagged(spark):
+    outages = {at(days=day, hours=hour) for day, hours in ((9, 16), (23, 21), (40, 24)) for hour in range(hours)}
+    service = [at(hours=hour) for hour in range(56 * 24) if at(hours=hour) not in outages]
+    scored = unusual_hours.score_zone_hours(trip_frame(spark, busy_zone(service, 40))).collect()
+    assert len(scored) == 56 * 24 and {row.hour_start for row in scored if row.is_anomaly} == outages
+
+
+def backtest_report(rows):
+    """The report's lines and the shares won, by forming every pair."""
+    lines, shares = [], {}
+    for name, least in (("jam", 10), ("outage", 10), ("surge", 2)) if rows else ():
+        busy = [row for row in rows if row.original_trips >= least]
+        won = np.greater.outer(*([row.score for row in busy if row.planted == kind] for kind in (name, "none")))
+        lines.append(f"BACKTEST: {name} - {won.size} pairs" + (f", {won.mean():.1%} won" if won.size else ""))
+        shares |= {name: won.mean()} if won.size >= 100 else {}
+    return lines, shares
+
+
+@of_job("anomaly_backtest")
+def test_the_backtest_scores_every_zone_hour_of_the_disturbed_copy(run, data_dir):
+    original = Counter(query(data_dir, "SELECT location_id, hour_start FROM zone_pickups"))
+    planted = defaultdict(lambda: ("none", 1), {19: ("outage", 0), 22: ("surge", 3), 27: ("jam", 1)})
+    zones = {zone for zone, hour in original if hour < TRAIN_UNTIL}
+    assert sorted(row[:5] for row in run.rows) == sorted(
+        (zone, hour, planted[hour.day][0], original[zone, hour], planted[hour.day][1] * original[zone, hour])
+        for zone, hour in product(zones, (TRAIN_UNTIL + timedelta(hours=hours) for hours in range(336)))
+    )
+    lines, shares = backtest_report(run.rows)
+    assert report_text(run.work, "backtest").splitlines() == lines
+    assert all(share >= 0.7 for share in shares.values()) and all(math.isfinite(row.score) for row in run.rows)
+
+
+def test_the_backtest_finds_all_three_disturbances_in_a_busy_zone(spark, work, tmp_path):
+    data_dir = write_tables(tmp_path / "data", trips=busy_zone([at(hours=hour) for hour in range(56 * 24)], 15))
+    _, shares = backtest_report(anomaly_backtest(spark, data_dir, work.path, train_until=at(days=42)).collect())
+    assert shares.keys() == {"outage", "surge", "jam"} and min(shares.values()) > 0.98
