@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, publish trip files, or keep the monitor running."""
+"""The command line: list the jobs, run one, publish trip files, keep the monitor running, or print a report."""
 
 from __future__ import annotations
 
@@ -16,11 +16,12 @@ from cabpulse.operators.weekdays import Spread
 from cabpulse.plans import all_jobs
 from cabpulse.session import build_session
 from cabpulse.sources.folders import Folder
+from cabpulse.sources.scratch import scratch_scope
+from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import trip_files
 from cabpulse.sources.topics import Broker, folder_broker, kafka_broker
 from cabpulse.streaming.monitor import LIVE_TRIGGERS, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import TripProducer
-from cabpulse.streaming.runtime import drain, watch
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "work_dir")
 _READERS = {datetime: datetime.fromisoformat, str | None: str, int | None: int}
@@ -76,12 +77,19 @@ def _run(options: argparse.Namespace) -> None:
     if job is None:
         raise UsageError(f"unknown job {options.job!r}; see the list command")
     arguments = job_arguments(job, options.set, options.work)
-    result = job(build_session(options.master), options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.printSchema()
-        result.show(options.rows, truncate=False)
+    with scratch_scope():
+        result = job(build_session(options.master), options.data, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.printSchema()
+            result.show(options.rows, truncate=False)
+
+
+def _report(options: argparse.Namespace) -> None:
+    with scratch_scope():
+        for line in getattr(Reports(Folder(build_session(options.master), options.work)), options.name).lines():
+            print(line)
 
 
 def _work_and_broker(options: argparse.Namespace) -> tuple[Folder, Broker]:
@@ -100,12 +108,14 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _live(options: argparse.Namespace) -> None:
     rule = AnomalyRule(options.threshold)
-    settings = MonitorSettings(options.lateness, rule=rule, spread=options.spread, max_lead=options.max_lead)
+    settings = MonitorSettings(
+        options.lateness, rule=rule, spread=options.spread, max_lead=options.max_lead, stamped=options.stamped
+    )
     monitor = TrafficMonitor(*_work_and_broker(options), settings)
     with monitor.live(not options.from_oldest, options.every) as queries:
         if options.trips:
             _publish(options)
-        (drain if options.until_idle else watch)(queries)
+        (monitor.drain if options.until_idle else monitor.watch)(queries)
 
 
 def _add_assignments(parser: argparse.ArgumentParser, flag: str, text: str) -> None:
@@ -117,7 +127,7 @@ def _add_feed_options(parser: argparse.ArgumentParser, needs_trips: bool) -> Non
     parser.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers; without them, topics are WORK/topics/*")
     _add_assignments(parser, "--kafka-option", "an option of Spark's Kafka connector")
     parser.add_argument("--trips", nargs="+", required=needs_trips, metavar="PATH", help="Parquet files to publish")
-    parser.add_argument("--step", type=int, help="seconds of trips to publish at a time: an hour on Kafka, else all")
+    parser.add_argument("--step", type=int, help="seconds within which trips may overtake: an hour on Kafka")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,7 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--max-lead", type=int, help="skip starts dated more than this many seconds after their arrival")
     live.add_argument("--threshold", type=float, default=usual.rule.threshold, help="standard deviations to alert at")
     live.add_argument("--spread", type=Spread, choices=list(Spread), default=usual.spread)
+    live.add_argument("--stamped", action="store_true", help="begin each count line with the time of writing")
     live.set_defaults(command=_live)
+
+    report = commands.add_parser("report", parents=[on_spark], help="print one of a work folder's reports")
+    report.add_argument("name", choices=Reports.NAMES)
+    report.add_argument("--work", required=True, help="the work folder")
+    report.set_defaults(command=_report)
     return parser
 
 

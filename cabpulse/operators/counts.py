@@ -48,6 +48,20 @@ def daily_counts(hours: DataFrame, hour: str = "hour_start") -> DataFrame:
     return days.select(F.col("window.start").alias("day_start"), "*").drop("window")
 
 
+def daily_counts_of_distinct_hours(hours: DataFrame) -> DataFrame:
+    """Like ``daily_counts``, but equal rows count once. A stream needs no second state for it: a day has 24 hours."""
+    distinct = F.collect_set(F.struct("hour_start", "trip_count", "first_trip_time", "last_trip_time"))
+    days = hours.groupBy(F.window("hour_start", "1 day")).agg(distinct.alias("hours"))
+    counts = F.array_compact("hours.trip_count")
+    return days.select(
+        F.col("window.start").alias("day_start"),
+        F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("bigint"), F.try_add)).alias("daily_trip_count"),
+        F.size("hours").cast("bigint").alias("hours_with_data"),
+        F.array_min("hours.first_trip_time").alias("first_trip_of_day"),
+        F.array_max("hours.last_trip_time").alias("last_trip_of_day"),
+    )
+
+
 def zone_counts(pickups: DataFrame, length: int, period: str) -> DataFrame:
     """``trip_count`` per zone and period of ``length`` seconds, whose start goes to the column ``period``."""
     start = clock.period_start("pickup_time", length).alias(period)

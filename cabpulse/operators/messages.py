@@ -28,6 +28,10 @@ DAILY_COUNT_FIELDS = _fields(
 
 # Days that are published within the same span of this many seconds are scored together.
 SCORING_INTERVAL = 10
+ARRIVING_DAYS = (
+    "msg_offset bigint, day_start timestamp_ntz, daily_trip_count bigint, hours_with_data bigint, "
+    "batch_start timestamp_ntz"
+)
 
 _UTC_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
@@ -110,11 +114,14 @@ def arrival_interval(seconds: int) -> Column:
     return clock.floor_to(clock.epoch_seconds("appended_at"), seconds)
 
 
-def arriving_days(messages: DataFrame, interval: int = SCORING_INTERVAL) -> DataFrame:
-    """The published days, with a common ``batch_start`` for those appended within one ``interval``."""
-    batch_start = clock.from_epoch(arrival_interval(interval)).alias("batch_start")
-    days = published_days(messages)
-    return days.select("msg_offset", "day_start", "daily_trip_count", "hours_with_data", batch_start)
+def arriving_days(messages: DataFrame, interval: int | None = SCORING_INTERVAL) -> DataFrame:
+    """The published days, with a common ``batch_start`` for those appended within one ``interval``.
+
+    Without an interval, every day is a batch of its own, and the batches follow the calendar.
+    """
+    batch_start = F.col("day_start") if interval is None else clock.from_epoch(arrival_interval(interval))
+    days = published_days(messages).withColumn("batch_start", batch_start)
+    return days.select("msg_offset", "day_start", "daily_trip_count", "hours_with_data", "batch_start")
 
 
 def encode_trip_events(events: DataFrame, kind: EventKind) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from cabpulse.functions import clock
 from cabpulse.operators import counts, messages, quality, trips, weekdays
 from cabpulse.operators.weekdays import Spread
+from cabpulse.plans.backfills import daily_trip_counts
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import materialize, work_folder
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
 from cabpulse.streaming.monitor import WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
-from cabpulse.streaming.producer import TripProducer
-from cabpulse.streaming.replay import in_equal_shares, replay
-from cabpulse.streaming.runtime import drain
+from cabpulse.streaming.producer import EVENTS_PER_SEND, TripProducer
+from cabpulse.streaming.replay import by_arrival_week, in_equal_shares, replay
+from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, running
+from cabpulse.streaming.stages import DAILY, HOURLY
 
 _SCORED_DAY = (
     "day_start",
@@ -96,6 +98,7 @@ def weekday_anomalies_stream(
     recorded = DAILY_COUNT_MESSAGES.read(spark, data_dir)
     delivery = in_equal_shares(recorded, messages.arrival_interval(monitor.settings.scoring_interval), deliveries)
     replay(recorded, delivery, monitor.anomaly_stream, monitor.work)
+    monitor.arrivals.release()
     return monitor.scoring.anomalies()
 
 
@@ -120,20 +123,67 @@ def traffic_monitor_end_to_end(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def traffic_monitor_in_steps(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, step: int = 4 * clock.WEEK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, events_per_send: int = EVENTS_PER_SEND
 ) -> DataFrame:
-    """Feed the trip files to a running monitor ``step`` seconds at a time, so that reports appear as it goes.
+    """Publish the trip files while the monitor is already running, and show for each closed day whether it lost trips.
 
-    Returns the closed days with their running total, which do not depend on the step.
+    A start that others overtake on its way can find its hour closed. ``lost_trips`` is the day's count in the files
+    less the count that the monitor passed on.
     """
     work = work_folder(spark, work_dir)
     producer = _producer(spark, data_dir, work)
     monitor = _monitor_for(producer, work)
     with monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
-        producer.publish_in_steps(step)
-        drain(queries)
-    total = F.col("running_total").cast("bigint").alias("running_total")
-    return monitor.daily.with_totals().select("day_start", "daily_trip_count", "hours_with_data", total)
+        producer.publish_in_steps(events_per_send=events_per_send)
+        monitor.drain(queries)
+    in_files = daily_trip_counts(spark, data_dir).select("day_start", F.col("daily_trip_count").alias("in_files"))
+    return (
+        monitor.daily.with_totals()
+        .join(in_files, "day_start")
+        .select(
+            "day_start",
+            "daily_trip_count",
+            "hours_with_data",
+            F.col("running_total").cast("bigint").alias("running_total"),
+            (F.col("in_files") - F.col("daily_trip_count")).alias("lost_trips"),
+        )
+    )
+
+
+def monitor_reports_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the three stages while the trip starts arrive week by week, and read their two count reports back.
+
+    Each line begins with the UTC time at which it was written; ``message`` is the line without it. Any of the three
+    reports is printed as one text by ``python -m cabpulse report``.
+    """
+    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(stamped=True))
+    with running(stream.start(AS_FAST_AS_POSSIBLE) for stream in monitor.later_streams()) as queries:
+        replay(TRIP_START_MESSAGES.read(spark, data_dir), by_arrival_week(), monitor.hourly_stream, monitor.work)
+        monitor.drain(queries)
+    message = F.regexp_replace("line", r"^\[\S+\] ", "").alias("message")
+    hours, days = (
+        level.report(monitor.work).read().select(F.lit(level.name).alias("report"), "line_number", message, "line")
+        for level in (HOURLY, DAILY)
+    )
+    return hours.unionByName(days)
+
+
+def warm_start_monitor_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, handover: datetime = datetime(2023, 10, 1)
+) -> DataFrame:
+    """Begin the weekday statistics with the trip files, so that the live topic raises alerts from its first day.
+
+    The files count before the ``handover``, a midnight, and the topic from then on. Returns each closed live day,
+    scored against the days of its weekday from both sources, up to and including itself.
+    """
+    earliest = clock.seconds_of(handover)
+    if earliest % clock.DAY:
+        raise ValueError("the handover must be at midnight")
+    settings = MonitorSettings(scoring_interval=None, earliest=earliest)
+    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=settings)
+    monitor.scoring.seed(daily_trip_counts(spark, data_dir).where(F.col("day_start") < clock.literal(handover)))
+    monitor.catch_up(TRIP_START_MESSAGES.stream(spark, data_dir))
+    return monitor.scoring.scores().select(*_SCORED_DAY).drop("day_of_week", "hours_with_data")
 
 
 def traffic_monitor_restart(
@@ -169,12 +219,12 @@ def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | Non
     trip starts then arrive, and the session ends when the last stage has seen their days. Returns those
     days as scored on arrival. ``python -m cabpulse live`` runs the same stages without end.
     """
-    monitor = TrafficMonitor(work_folder(spark, work_dir))
+    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(stamped=True))
     monitor.broker(topics.HOURLY_COUNTS).publish(HOURLY_COUNT_MESSAGES.read(spark, data_dir), "recording")
     monitor.broker(topics.DAILY_COUNTS).publish(DAILY_COUNT_MESSAGES.read(spark, data_dir), "recording")
     with monitor.live() as queries:
         monitor.broker(topics.TRIP_START).publish(TRIP_START_MESSAGES.read(spark, data_dir), "recording")
-        drain(queries)
+        monitor.drain(queries)
     return monitor.scoring.scores().select(*_SCORED_DAY)
 
 

@@ -5,6 +5,7 @@ The three stages are separate queries that meet only in topics, so each can run,
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from cabpulse.operators.messages import SCORING_INTERVAL, arriving_days
 from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, Stream, run_together, running
+from cabpulse.streaming.intervals import WholeIntervals
+from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, Stream, drain, run_together, running, watch
 from cabpulse.streaming.stages import DAILY, HOURLY, AnomalyStage, CountStage
 from cabpulse.streaming.windows import closing_days, closing_hours
 
@@ -34,17 +36,19 @@ class MonitorSettings:
     """Lengths of time are in seconds.
 
     Days appended within one ``scoring_interval`` join the weekday statistics together, so working off a
-    backlog raises the same alerts as following it live did. Trip times before ``earliest``, a midnight in
-    epoch seconds, count as unreadable. So do those more than ``max_lead`` ahead of their arrival.
+    backlog raises the same alerts as following it live did; without an interval they join one by one. Trip times
+    before ``earliest``, a midnight in epoch seconds, count as unreadable. So do those more than ``max_lead`` ahead
+    of their arrival. With ``stamped``, each line of the count reports begins with the time of writing.
     """
 
     trip_lateness: int = TRIP_LATENESS
     hour_lateness: int = HOUR_LATENESS
     rule: AnomalyRule = DEFAULT_RULE
     spread: Spread = Spread.EXACT
-    scoring_interval: int = SCORING_INTERVAL
+    scoring_interval: int | None = SCORING_INTERVAL
     earliest: int = 0
     max_lead: int | None = None
+    stamped: bool = False
 
 
 class TrafficMonitor:
@@ -54,40 +58,50 @@ class TrafficMonitor:
         self.work = work
         self.broker = broker or topics.folder_broker(work)
         self.settings = settings or MonitorSettings()
-        self.hourly = CountStage(HOURLY, self.broker, work)
-        self.daily = CountStage(DAILY, self.broker, work)
+        self.hourly = CountStage(HOURLY, self.broker, work, self.settings.stamped)
+        self.daily = CountStage(DAILY, self.broker, work, self.settings.stamped)
         self.scoring = AnomalyStage(self.settings.rule, self.settings.spread, work)
+        self.arrivals = WholeIntervals(self.scoring, work / "tables/arriving_days")
 
     def hourly_stream(self, start_messages: DataFrame) -> Stream:
         settings = self.settings
         hours = closing_hours(start_messages, settings.trip_lateness, settings.earliest, settings.max_lead)
         return Stream("hourly", hours, self.hourly, self.work)
 
-    def daily_stream(self, hourly_messages: DataFrame) -> Stream:
-        days = closing_days(hourly_messages, self.settings.hour_lateness, self.settings.earliest)
+    def daily_stream(self, hourly_messages: DataFrame, repeats_once: bool = False) -> Stream:
+        days = closing_days(hourly_messages, self.settings.hour_lateness, self.settings.earliest, repeats_once)
         return Stream("daily", days, self.daily, self.work)
 
-    def anomaly_stream(self, daily_messages: DataFrame) -> Stream:
-        days = arriving_days(daily_messages, self.settings.scoring_interval)
-        return Stream("anomalies", days, self.scoring, self.work)
+    def anomaly_stream(self, daily_messages: DataFrame, repeats_once: bool = False) -> Stream:
+        """The days of the newest interval wait in ``arrivals``, for a later one or until they are released."""
+        interval = self.settings.scoring_interval
+        days = arriving_days(daily_messages, interval)
+        if repeats_once:
+            days = days.dropDuplicates(["day_start", "daily_trip_count", "hours_with_data"])
+        return Stream("anomalies", days, self.scoring if interval is None else self.arrivals, self.work)
 
     def streams(self, start_messages: DataFrame | None = None, only_new: bool = False) -> Iterator[Stream]:
         """The three stages, each reading its topic from the oldest message or, with ``only_new``, from now on.
 
         ``start_messages`` takes the place of the broker's trip-start topic.
         """
+        starts = self._subscribe(topics.TRIP_START, only_new) if start_messages is None else start_messages
+        yield self.hourly_stream(starts)
+        yield from self.later_streams(only_new)
 
-        def subscribe(name: str) -> DataFrame:
-            topic = self.broker(name)
-            return topic.subscribe_to_new(self.work / f"subscriptions/{name}") if only_new else topic.subscribe()
+    def later_streams(self, only_new: bool = False) -> Iterator[Stream]:
+        """The daily and the anomaly stage. They count equal messages once, since a failed send may be repeated."""
+        yield self.daily_stream(self._subscribe(topics.HOURLY_COUNTS, only_new), repeats_once=True)
+        yield self.anomaly_stream(self._subscribe(topics.DAILY_COUNTS, only_new), repeats_once=True)
 
-        yield self.hourly_stream(subscribe(topics.TRIP_START) if start_messages is None else start_messages)
-        yield self.daily_stream(subscribe(topics.HOURLY_COUNTS))
-        yield self.anomaly_stream(subscribe(topics.DAILY_COUNTS))
+    def _subscribe(self, name: str, only_new: bool) -> DataFrame:
+        topic = self.broker(name)
+        return topic.subscribe_to_new(self.work / f"subscriptions/{name}") if only_new else topic.subscribe()
 
     def catch_up(self, start_messages: DataFrame | None = None) -> None:
         """Run the stages side by side until nothing is left."""
         run_together(self.streams(start_messages))
+        self.arrivals.release()
 
     def follow(self, publish: Callable[[], object], scoring: bool = True) -> None:
         """Call ``publish`` and work off what it sent; without ``scoring``, only in the two stages that count.
@@ -97,11 +111,33 @@ class TrafficMonitor:
         streams = islice(self.streams(), None if scoring else 2)
         _, ready = side_by_side(self.work.spark, publish, lambda: list(streams))
         run_together(ready)
+        self.arrivals.release()
 
     def live(
         self, only_new: bool = True, triggers: Sequence[str] = LIVE_TRIGGERS
     ) -> AbstractContextManager[list[StreamingQuery]]:
-        """Run all stages on their timers for the length of a ``with`` block; ``watch`` them to never end."""
+        """Run all stages on their timers for the length of a ``with`` block, which should ``drain`` or ``watch``."""
         # All subscribe before the first starts, or a later stage would pass over what that one publishes.
         streams = list(self.streams(only_new=only_new))
         return running(stream.start(every) for stream, every in zip(streams, triggers, strict=True))
+
+    def drain(self, queries: Sequence[StreamingQuery]) -> None:
+        """Wait until the running stages have worked off and scored all that has arrived so far."""
+        drain(queries)
+        self.arrivals.release()
+
+    def watch(self, queries: Sequence[StreamingQuery]) -> None:
+        """Block until a stage ends, and raise its error if it failed.
+
+        Days close a day apart, so they cannot wait for a later one. They are scored once their interval has passed
+        and the last stage has caught up with its topic.
+        """
+
+        def release_passed_interval() -> None:
+            waiting = self.arrivals.open_interval
+            if waiting is not None and waiting + self.settings.scoring_interval < time.time():
+                drain(queries[-1:])
+                self.arrivals.release(up_to=waiting)
+
+        self.arrivals.resume()
+        watch(queries, release_passed_interval)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,18 +11,42 @@ from pyspark.sql import functions as F
 from cabpulse.concurrency import side_by_side
 from cabpulse.functions import clock
 from cabpulse.operators.messages import encode_trip_events
-from cabpulse.operators.trips import EVENT_KINDS, EventKind, events_of, identified_trips, trip_events
+from cabpulse.operators.trips import EVENT_KINDS, EventKind, events_of, slim_trips, trip_events
 from cabpulse.sources.folders import Folder
-from cabpulse.sources.stores import Reports
+from cabpulse.sources.scratch import scratch_scope, scratch_table
+from cabpulse.sources.stores import AppendTable, Reports
 from cabpulse.sources.topics import Broker
 
+# The most events that a single task sends.
+EVENTS_PER_SEND = 1_000_000
+
+_TRIPS = "trip_id bigint, pickup_time bigint, dropoff_time bigint, pulocationid int, dolocationid int"
 # Sorting by id as well spreads a crowded second over tasks.
 _SEND_ORDER = ("event_time", "trip_id")
 
 
 def ingest(trips: DataFrame, work: Folder, name: str = "trips") -> DataFrame:
-    """Store the slim trip table, which fixes the trip ids for every later reader."""
-    return (work / f"tables/{name}").store(identified_trips(trips))
+    """Add a set of files to the slim trip table. That fixes its trip ids, above those of all earlier sets."""
+    return AppendTable(work / "tables/trips", _TRIPS).append_numbered(slim_trips(trips), "trip_id", name)
+
+
+def _gather(steps: Iterable[tuple[int | None, int]], limit: int) -> Iterator[tuple[int | None, int | None, int]]:
+    """Join consecutive steps into ranges of at most ``limit`` events: since, until and size. A larger step is alone."""
+    since, size = None, 0
+    for start, events in steps:
+        if size and size + events > limit:
+            yield since, start, size
+            since, size = start, 0
+        size += events
+    if size:
+        yield since, None, size
+
+
+def _between(since: int | None, until: int | None) -> Column:
+    """Events without a time belong to the range without a beginning."""
+    time = F.col("event_time")
+    begun = F.lit(True) if since is None else time >= since
+    return begun if until is None else begun & (time.isNull() | (time < until))
 
 
 class TripProducer:
@@ -44,9 +68,10 @@ class TripProducer:
             lines.append(f"PRODUCER: First event in epoch seconds: {self.first_event_time}")
         self._log.note(lines, f"{name}-dataset")
 
-    def _send(self, events: DataFrame, kind: EventKind, label: str) -> None:
+    def _send(self, events: DataFrame, kind: EventKind, label: str, one_sender: bool = False) -> None:
         """The text is built after the sort, so only three numbers per event are shuffled."""
-        self._broker(kind.topic).publish(encode_trip_events(events.orderBy(*_SEND_ORDER), kind), label)
+        ordered = events.coalesce(1).sortWithinPartitions(*_SEND_ORDER) if one_sender else events.orderBy(*_SEND_ORDER)
+        self._broker(kind.topic).publish(encode_trip_events(ordered, kind), label, strict_order=one_sender)
 
     def _log_sent(self, sent: int, label: str) -> int:
         self._log.note([f"PRODUCER: Total events sent: {sent}"], label)
@@ -59,30 +84,28 @@ class TripProducer:
 
         Each topic is written by one job, all of whose tasks send at once.
         """
-        time = F.col("event_time")
-        in_range = F.lit(True) if since is None else time >= since
-        if until is not None:
-            in_range &= time.isNull() | (time < until)
-        label = f"{self._name}-{since}-{until}"
+        in_range, label = _between(since, until), f"{self._name}-{since}-{until}"
         sends = [partial(self._send, events_of(self._trips, kind).where(in_range), kind, label) for kind in kinds]
         count = trip_events(self._trips, kinds).where(in_range).count
         sent = side_by_side(self._work.spark, count, *sends)[0] if self.total_events else 0
         return self._log_sent(sent, "-".join([label, *(kind.name for kind in kinds)]))
 
-    def publish_in_steps(self, length: int = clock.HOUR) -> int:
-        """Publish all events, one step of ``length`` seconds after the other, and return their number.
+    def publish_in_steps(self, length: int = clock.HOUR, events_per_send: int = EVENTS_PER_SEND) -> int:
+        """Publish all events so that none overtakes one of an earlier step of ``length`` seconds; return their number.
 
         This is for brokers that show a message as soon as it is sent. There, a task with late events would
-        overtake the others and make a running monitor close their hours. Steps of an hour rule that out.
+        overtake the others and make a running monitor close their hours. Quiet steps therefore go out together, in
+        order, from one task per topic, and a step with more than ``events_per_send`` from many tasks at once. The
+        number of jobs follows the number of events, not the number of steps.
         """
-        events = trip_events(self._trips).withColumn("step", clock.floor_to("event_time", length))
-        name = f"{self._name}_by_{length}"
-        events = (self._work / f"tables/{name}").store(events.orderBy("step", *_SEND_ORDER), "step")
-        sent = 0
-        # One row per step that has events.
-        for step, count in events.groupBy("step").count().orderBy("step").toLocalIterator():
-            in_step, label = events.where(F.col("step").eqNullSafe(step)), f"{name}-{step}"
-            sends = [partial(self._send, in_step.where(F.col("event_type") == k.name), k, label) for k in EVENT_KINDS]
-            side_by_side(self._work.spark, *sends)
-            sent += count
-        return self._log_sent(sent, name)
+        name = f"{self._name}_by_{length}_{events_per_send}"
+        with scratch_scope():
+            # Sorted, so that reading a range skips the row groups of all others.
+            events = scratch_table(trip_events(self._trips).orderBy(*_SEND_ORDER))
+            steps = events.groupBy(clock.floor_to("event_time", length).alias("step")).count().orderBy("step")
+            for since, until, size in _gather(steps.toLocalIterator(), events_per_send):
+                in_range = events.where(_between(since, until))
+                send = partial(self._send, label=f"{name}-{since}", one_sender=size <= events_per_send)
+                sends = [partial(send, in_range.where(F.col("event_type") == kind.name), kind) for kind in EVENT_KINDS]
+                side_by_side(self._work.spark, *sends)
+        return self._log_sent(self.total_events, name)

@@ -48,8 +48,8 @@ class CountLevel:
     def report(self, work: Folder) -> TextLog:
         return getattr(Reports(work), self.name)
 
-    def write_report(self, counts: DataFrame, work: Folder, label: str) -> None:
-        self.report(work).append(counts.orderBy(self.period).select(self.line()), label)
+    def write_report(self, counts: DataFrame, work: Folder, label: str, stamped: bool = False) -> None:
+        self.report(work).append(counts.orderBy(self.period).select(self.line()), label, stamped)
 
     def publish(self, counts: DataFrame, broker: topics.Broker, label: str) -> None:
         """Send one message per period. One that overtook others would make the next stage drop them as late."""
@@ -63,8 +63,9 @@ DAILY = CountLevel("daily", topics.DAILY_COUNTS, DAILY_COUNT_FIELDS, report_text
 class CountStage:
     """Stores closed periods with their running total, reports and publishes them, and logs the total."""
 
-    def __init__(self, level: CountLevel, broker: topics.Broker, work: Folder):
+    def __init__(self, level: CountLevel, broker: topics.Broker, work: Folder, stamped: bool = False):
         self.level = level
+        self._stamped = stamped
         self._broker = broker
         self._work = work
         self._log = Reports(work).check
@@ -81,7 +82,7 @@ class CountStage:
             lambda: closed.agg(exact_sum(F.col(level.count))).first()[0],
             lambda: self._table.append(with_running_total(closed, level.period, level.count, carried), label),
             lambda: level.publish(closed, self._broker, label),
-            lambda: level.write_report(closed, self._work, label),
+            lambda: level.write_report(closed, self._work, label, self._stamped),
         )
         self._log.note([f"CONSUMER: Batch {label} - total trips processed: {carried + int(added or 0)}"], label)
 
@@ -119,6 +120,12 @@ class AnomalyStage:
         self._scores = AppendTable(work / "tables/day_scores", self._SCORES)
         self._statistics = AppendTable(work / "tables/weekday_history", self._STATISTICS)
 
+    def seed(self, days: DataFrame) -> None:
+        """Begin the statistics with earlier days, which are not scored. Once they have begun, this does nothing."""
+        if self._statistics.parts.newest_label() is None:
+            history = days.withColumn("batch_start", F.lit(None).cast("timestamp_ntz"))
+            self._statistics.append(statistics_by_batch(history), "seed")
+
     def __call__(self, days: DataFrame, label: str) -> None:
         earlier = self._statistics.newest_part(before=label)
         statistics = self._statistics.append(statistics_by_batch(days, earlier), label)

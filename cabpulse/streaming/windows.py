@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS, daily_counts, hour_windows, hourly_counts
+from cabpulse.operators.counts import (
+    HOUR_LATENESS,
+    TRIP_LATENESS,
+    daily_counts,
+    daily_counts_of_distinct_hours,
+    hour_windows,
+    hourly_counts,
+)
 from cabpulse.operators.messages import HOURLY_COUNT_FIELDS, decode, decode_trip_messages, having, trip_starts
 from cabpulse.operators.trips import DROPOFF, PICKUP
 from cabpulse.streaming.runtime import as_wall_clock, with_watermark
@@ -27,11 +34,14 @@ def closing_hours(
     return as_wall_clock(hourly_counts(starts, "event_time"), earliest)
 
 
-def closing_days(hourly_messages: DataFrame, lateness: int = HOUR_LATENESS, earliest: int = 0) -> DataFrame:
-    """Trips per day from the hourly-counts topic."""
+def closing_days(
+    hourly_messages: DataFrame, lateness: int = HOUR_LATENESS, earliest: int = 0, repeats_once: bool = False
+) -> DataFrame:
+    """Trips per day from the hourly-counts topic. An hour sent again is added again, unless ``repeats_once``."""
     hours = having(decode(hourly_messages, HOURLY_COUNT_FIELDS), "hour_start")
     hours = hours.withColumn("hour_start", clock.epoch_seconds("hour_start"))
-    return as_wall_clock(daily_counts(with_watermark(hours, "hour_start", lateness, earliest)), earliest)
+    roll_up = daily_counts_of_distinct_hours if repeats_once else daily_counts
+    return as_wall_clock(roll_up(with_watermark(hours, "hour_start", lateness, earliest)), earliest)
 
 
 def closing_days_directly(start_messages: DataFrame, lateness: int = TRIP_LATENESS) -> DataFrame:

@@ -62,12 +62,13 @@ def test_run_shows_or_stores_the_result(command, three_trips, tmp_path):
     assert pq.read_table(tmp_path / "head")["event_type"].to_pylist() == ["pickup", "dropoff"]
 
 
-def test_publish_sends_each_set_of_files_once(command, three_trips, work, tmp_path):
+def test_publish_sends_each_set_of_files_once_and_with_ids_of_its_own(command, three_trips, work, tmp_path):
     next_month = write_tables(tmp_path / "next", trips=[trip(at(weeks=5))])
     for folder, events in ((three_trips, 6), (next_month, 2), (three_trips, 6)):
         printed = command("publish", "--trips", f"{folder}/trips.parquet", "--work", work.path)
         assert printed == f"Total events sent: {events}\n"
-    assert len(topic_values(work, "trip-start")) == len(topic_values(work, "trip-end")) == 4
+    starts, ends = ([sent["trip_id"] for sent in topic_values(work, topic)] for topic in ("trip-start", "trip-end"))
+    assert starts == ends and len(starts) == len(set(starts)) == 4
 
 
 def test_live_runs_the_producer_next_to_the_stages(command, three_trips, work):
@@ -75,3 +76,4 @@ def test_live_runs_the_producer_next_to_the_stages(command, three_trips, work):
     command("live", "--trips", f"{three_trips}/trips.parquet", "--work", work.path, *pace)
     day = "Day 2023-06-05 00:00:00.0 to 2023-06-06 00:00:00.0"
     assert report_text(work, "daily") == f"DAILY_COUNT: {day} - 1 trips started (1 hours with data)\n"
+    assert command("report", "hourly", "--work", work.path) == report_text(work, "hourly") != ""

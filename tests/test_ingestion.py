@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import UTC
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -107,17 +108,30 @@ def test_many_copies_of_one_record_are_made_in_chunks(spark):
     assert Counter(rows_of(replicate(rows, "times", per_chunk=10))) == {("one",): 1, ("full",): 20, (None,): 101}
 
 
-def test_steps_are_published_oldest_first_and_never_twice(spark, work):
+@pytest.mark.parametrize("events_per_send, later_steps", [(1, [0, 1]), (5, [1]), (8, [])])
+def test_steps_are_published_oldest_first_and_never_twice(spark, work, events_per_send, later_steps):
     records = trip_frame(spark, [trip(at(minutes=70)), trip(at(minutes=55)), trip(None, seconds=None), trip(at())])
     for _ in range(2):
-        assert TripProducer(records, folder_broker(work), work).publish_in_steps() == 8
+        assert TripProducer(records, folder_broker(work), work).publish_in_steps(events_per_send=events_per_send) == 8
     midnight = seconds_of(at())
     steps = [name.split("-")[2] for name in (work / "topics/trip-start").names()]
-    assert steps == ["None", str(midnight), str(midnight + HOUR)]
+    assert steps == ["None", *(str(midnight + HOUR * hour) for hour in later_steps)]
     for topic, minutes in (("trip-start", (0, 55, 70)), ("trip-end", (10, 65, 80))):
         assert [sent["time"] for sent in topic_values(work, topic)] == [None, *(midnight + 60 * n for n in minutes)]
 
 
+def test_quiet_hours_go_out_together_from_one_sender_and_a_busy_one_from_many(spark, work):
+    sends = []
+
+    def publish(messages, label, strict_order):
+        sends.append((messages.count(), strict_order))
+
+    records = [trip(at(hours=hour), seconds=1) for hour in range(15)] + [trip(at(hours=5), seconds=1)] * 30
+    producer = TripProducer(trip_frame(spark, records), lambda name: SimpleNamespace(publish=publish), work)
+    producer.publish_in_steps(events_per_send=20)
+    assert sends[::2] == sends[1::2] == [(5, True), (31, False), (9, True)]
+
+
 @pytest.mark.parametrize("zone", [None, UTC])
 def test_trip_files_of_other_publishers_are_read(spark, tmp_path, zone):
     times = pa.array([at(hours=1).replace(tzinfo=zone)], pa.timestamp("us", zone))

@@ -2,20 +2,27 @@
 
 import re
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cabpulse.operators.weekdays import Spread
 from cabpulse.sources import topics
-from cabpulse.sources.stores import AppendTable, TextLog
+from cabpulse.sources.stores import AppendTable, Reports, TextLog
 from cabpulse.sources.tables import ENVELOPE
 from cabpulse.streaming.monitor import WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.runtime import drain, watch
 from tests.support import (
+    STATEMENTS,
     Feed,
     assert_matches_sql,
     at,
+    connect,
     day_count,
     envelopes,
     frame,
@@ -28,6 +35,8 @@ from tests.support import (
     run_job,
     start,
     topic_values,
+    trip,
+    write_tables,
 )
 
 
@@ -162,6 +171,7 @@ def test_weekday_statistics_survive_restarts_retries_and_batches_of_other_weekda
         monitor.anomaly_stream(feed.stream()).catch_up()
 
     monitor.anomaly_stream(feed.stream()).catch_up()
+    monitor.arrivals.release()
     last = rows_of(monitor.scoring.scores().where("daily_trip_count = 130"), "history", "expected", "stddev")
     assert last == [(4, 115, pytest.approx(stddev))]
     assert report_text(work, "anomalies").count("ANOMALY") == (spread is Spread.BATCHED)
@@ -187,3 +197,118 @@ def test_a_failure_in_a_later_stage_is_raised_and_stops_all(work, monkeypatch):
         with monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
             watch(queries)
     assert not any(stage.isActive for stage in queries)
+
+
+@pytest.mark.parametrize("cut", [0, 1, 4])
+def test_an_interval_gives_the_same_alerts_wherever_a_batch_ends_in_it(work, cut):
+    feed, days = Feed(work), [day_count(at(weeks=week), count) for week, count in enumerate([900, 100, 100, 100, 100])]
+    for batch in (days[:cut], days[cut:]):
+        feed.send(*batch, appended_at=at())
+        TrafficMonitor(work).anomaly_stream(feed.stream()).catch_up()
+    monitor = TrafficMonitor(work)
+    assert rows_of(monitor.scoring.scores()) == []
+    feed.send(day_count(at(days=1), 7), appended_at=at(seconds=10))
+    monitor.anomaly_stream(feed.stream()).catch_up()
+    assert rows_of(monitor.scoring.anomalies(), "day_start", "history", "z_score") == [(at(), 5, pytest.approx(2))]
+
+
+def test_a_release_that_failed_halfway_is_completed_by_the_next_batch(work, monkeypatch):
+    feed, monitor = Feed(work), TrafficMonitor(work)
+    feed.send(day_count(at(), 10))
+    monitor.anomaly_stream(feed.stream()).catch_up()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TextLog, "append", fail)
+        monitor.arrivals.release()
+
+    monitor = TrafficMonitor(work)
+    feed.send(day_count(at(weeks=1), 20))
+    monitor.anomaly_stream(feed.stream()).catch_up()
+    monitor.arrivals.release()
+    assert rows_of(monitor.scoring.scores(), "daily_trip_count", "history") == [(10, 1), (20, 2)]
+
+
+def test_a_watched_monitor_scores_a_day_without_waiting_for_the_next(work):
+    monitor = TrafficMonitor(work, settings=MonitorSettings(scoring_interval=1))
+    publish(monitor, topics.DAILY_COUNTS, "day", day_count(at(), 5))
+    with ThreadPoolExecutor() as pool, monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
+        watching, patience = pool.submit(monitor.watch, queries), time.monotonic() + 120
+        while monitor.scoring.scores().isEmpty() and not watching.done() and time.monotonic() < patience:
+            time.sleep(0.2)
+    watching.result()
+    assert rows_of(monitor.scoring.scores(), "day_start") == [(at(),)]
+
+
+def test_an_hour_or_a_day_that_is_sent_again_changes_nothing_in_the_chain(work):
+    monitor, hours = TrafficMonitor(work), [hour_count(at(), 5), hour_count(at(hours=1), 7)]
+    publish(monitor, topics.HOURLY_COUNTS, "first", *hours)
+    monitor.catch_up()
+    publish(monitor, topics.HOURLY_COUNTS, "again", *hours, hour_count(at(hours=25), 1))
+    publish(monitor, topics.DAILY_COUNTS, "again", day_count(at(), 12).replace("24", "2"))
+    monitor.catch_up()
+    assert rows_of(monitor.daily.counts(), "daily_trip_count", "hours_with_data") == [(12, 2)]
+    assert rows_of(monitor.scoring.scores(), "daily_trip_count", "history") == [(12, 1)]
+
+
+def test_live_stages_fire_every_1_5_and_10_seconds_and_leave_the_session_alone(spark, work, monkeypatch):
+    triggers, seen, before = [], [], spark.conf.getAll
+    set_trigger, start_query = DataStreamWriter.trigger, DataStreamWriter.start
+
+    def trigger(writer, **timing):
+        triggers.append(timing["processingTime"])
+        return set_trigger(writer, **timing)
+
+    def start_while_another_thread_looks(writer):
+        with ThreadPoolExecutor() as pool:
+            seen.append(pool.submit(lambda: spark.conf.getAll).result())
+        return start_query(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", trigger)
+    monkeypatch.setattr(DataStreamWriter, "start", start_while_another_thread_looks)
+    with TrafficMonitor(work).live():
+        assert triggers == ["1 second", "5 seconds", "10 seconds"]
+    assert seen == [before] * 3 and spark.conf.getAll == before
+
+
+def test_the_count_check_shows_an_hour_that_a_stage_lost(spark, work, tmp_path):
+    times = [at(), at(hours=3), at(hours=3), at(hours=25), at(hours=27)]
+    monitor = TrafficMonitor(work)
+    publish(monitor, topics.TRIP_START, "lossy", *(start(1, time) for time in times if time != at(hours=3)))
+    monitor.catch_up()
+    data_dir = write_tables(tmp_path / "data", trips=map(trip, times))
+    (totals,) = run_job(spark, "trip_count_check", data_dir, tmp_path / "check", monitor_dir=work.path).rows
+    assert (totals.trip_rows, *totals[3:]) == (5, 0, 2, 1, 1)
+
+
+@of_job("monitor_reports_stream")
+def test_reports_of_many_batches_read_as_one_stamped_text(run, data_dir):
+    hours = sorted(row[:2] for row in connect(data_dir).execute(STATEMENTS["late_data_hourly_stream"]).fetchall())
+    days = {}
+    for hour, trips in hours:
+        if (day := hour.replace(hour=0)) + timedelta(hours=25) <= hours[-1][0]:
+            days.setdefault(day, []).append(trips)
+    expected = {
+        "hourly": [f"HOURLY_COUNT: Hour {h}.0 to {h + timedelta(hours=1)}.0 - {n} trips started" for h, n in hours],
+        "daily": [
+            f"DAILY_COUNT: Day {day}.0 to {day + timedelta(1)}.0 - {sum(n)} trips started ({len(n)} hours with data)"
+            for day, n in days.items()
+        ],
+    }
+    began = datetime.fromtimestamp(Path(run.work.path, "_started/daily").stat().st_mtime - 1, UTC)
+    for report, messages in expected.items():
+        rows = sorted(row for row in run.rows if row.report == report)
+        assert [row[1:3] for row in rows] == list(enumerate(messages, 1))
+        assert [row.line for row in rows] == report_text(run.work, report).splitlines()
+        stamps = [datetime.fromisoformat(row.line.removesuffix(f"] {row.message}")[1:] + "Z") for row in rows]
+        assert stamps == sorted(stamps) and all(began <= stamp <= datetime.now(UTC) for stamp in stamps)
+    assert list(Reports(run.work).anomalies.lines()) == report_text(run.work, "anomalies").splitlines()
+
+
+def test_a_warm_start_alerts_on_the_first_live_day_and_reads_the_files_once(spark, work, tmp_path):
+    history = [trip(at(weeks=week)) for week in range(5)]
+    starts = [start(1, time) for time in [at(weeks=3), *[at(weeks=4)] * 6, at(weeks=4, hours=25), at(weeks=5)]]
+    data_dir = write_tables(tmp_path / "data", trips=history, trip_start_messages=envelopes(starts))
+    for _ in range(2):
+        days = run_job(spark, "warm_start_monitor_stream", data_dir, work.path, handover=at(weeks=4)).rows
+        assert days == [(at(weeks=4), 6, 5, 2, 2, 2, "HIGH")]
+        Path(data_dir, "trips.parquet").write_text("made unreadable for the test")
+    assert report_text(work, "anomalies").count("ANOMALY DETECTED - HIGH") == 1
