@@ -13,16 +13,27 @@ from cabpulse.operators import feed_health, weekdays
 from cabpulse.operators.trips import DROPOFF, PICKUP
 from cabpulse.plans.backfills import hourly_trip_counts
 from cabpulse.sources.scratch import materialize, work_folder
-from cabpulse.sources.stores import AppendTable
-from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_END_MESSAGES, TRIP_START_MESSAGES
+from cabpulse.sources.tables import (
+    DAILY_COUNT_MESSAGES,
+    HOURLY_COUNT_MESSAGES,
+    TRIP_END_MESSAGES,
+    TRIP_START_MESSAGES,
+    UNSYNCED_START_MESSAGES,
+)
 from cabpulse.streaming import current_state, trip_feed, windows
+from cabpulse.streaming.completed import CompletedTrips
+from cabpulse.streaming.first_starts import FirstStarts
 from cabpulse.streaming.overdue import OverdueTrips
 from cabpulse.streaming.replay import by_arrival_week, in_equal_shares, replay
-from cabpulse.streaming.runtime import State, Stream, run_together, to_table
+from cabpulse.streaming.revisions import AlertRevisions
+from cabpulse.streaming.runtime import State, Stream, to_table
 
+# A backlog of single trips is worked off in batches of this size, so that a failure repeats only one of them.
+BATCH_BYTES = 64 << 30
 
-def _both_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return TRIP_START_MESSAGES.stream(spark, data_dir), TRIP_END_MESSAGES.stream(spark, data_dir)
+
+def _both_topics(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> list[DataFrame]:
+    return [topic.stream(spark, data_dir, batch_bytes) for topic in (TRIP_START_MESSAGES, TRIP_END_MESSAGES)]
 
 
 def _fill_table(name: str, rows: DataFrame, work_dir: str | None, state: State = State.PER_PERIOD_OR_ZONE) -> DataFrame:
@@ -44,17 +55,19 @@ def decode_trip_ends_stream(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def dedupe_trip_starts_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    horizon: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each trip's first start message and drop those sent again, however much later they come.
 
     The first is the one with the least offset that has an id and a time, even if later ones differ from it.
     """
-    work = work_folder(spark, work_dir)
-    starts = trip_feed.first_starts(TRIP_START_MESSAGES.stream(spark, data_dir), horizon)
-    table = AppendTable.for_rows(work / "tables/first_starts", starts)
-    Stream("first_starts", starts, table.append, work, "update", State.PER_TRIP).catch_up()
-    return table.read()
+    first = FirstStarts(work_folder(spark, work_dir), horizon)
+    first.stream(TRIP_START_MESSAGES.stream(spark, data_dir, batch_bytes)).catch_up()
+    return first.read()
 
 
 def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -69,19 +82,19 @@ def archive_trip_events_stream(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def completed_trips_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, horizon: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    horizon: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Join starts and ends into trips of up to six hours. One query removes repeats, and a second one joins.
+    """Join starts and ends into trips of up to six hours, in a table laid out by the date of the start.
 
     Equal messages count once, but a trip sent again with another time or zone can give several rows.
     """
-    work = work_folder(spark, work_dir)
-    events = trip_feed.distinct_events(*_both_topics(spark, data_dir), horizon)
-    table = AppendTable.for_rows(work / "tables/distinct_events", events)
-    trips = trip_feed.completed_trips(table.stream(), horizon=horizon)
-    joining = to_table("completed_trips", trips, work, State.PER_TRIP)
-    run_together([Stream("distinct_events", events, table.append, work, "update", State.PER_TRIP), joining])
-    return joining.written()
+    completed = CompletedTrips(work_folder(spark, work_dir), horizon=horizon)
+    completed.stream(*_both_topics(spark, data_dir, batch_bytes)).catch_up()
+    return completed.read()
 
 
 def overdue_trips_stream(
@@ -109,6 +122,33 @@ def late_data_hourly_stream(spark: SparkSession, data_dir: str, work_dir: str |
     return replay(TRIP_START_MESSAGES.read(spark, data_dir), by_arrival_week(), count, work).written()
 
 
+def early_start_guard_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_lead: int = 600
+) -> DataFrame:
+    """Count trips per hour from meters whose clocks may run ahead, so that a wrong one closes no open hour.
+
+    A start dated more than ``max_lead`` seconds after its arrival never counts and never moves the clock. Otherwise
+    this is ``late_data_hourly_stream``: weekly deliveries, and every hour emitted once, when it closes.
+    """
+    work = work_folder(spark, work_dir)
+
+    def count(messages: DataFrame) -> Stream:
+        return to_table("guarded_hourly_counts", windows.closing_hours(messages, max_lead=max_lead), work)
+
+    return replay(UNSYNCED_START_MESSAGES.read(spark, data_dir), by_arrival_week(), count, work).written()
+
+
+def alert_revisions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the abnormal days current as counts arrive or are corrected, and log each alert raised or withdrawn.
+
+    After every 10 seconds of the daily-counts topic, all days are judged again by their latest counts. Returns the
+    log: a row for each day whose status changed, even if no message named it. ``tables/alerts`` has those in force.
+    """
+    revisions = AlertRevisions(work_folder(spark, work_dir))
+    revisions.catch_up(DAILY_COUNT_MESSAGES.stream(spark, data_dir))
+    return revisions.log()
+
+
 def corrected_zone_counts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:

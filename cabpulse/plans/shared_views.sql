@@ -2,6 +2,7 @@
 WITH all_messages AS (
     SELECT 'trip-start' AS topic, * FROM trip_start_messages
     UNION ALL SELECT 'trip-end', * FROM trip_end_messages
+    UNION ALL SELECT 'unsynced-start', * FROM unsynced_start_messages
     UNION ALL SELECT 'hourly-counts', * FROM hourly_count_messages
     UNION ALL SELECT 'daily-counts', * FROM daily_count_messages
 ),

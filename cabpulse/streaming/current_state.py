@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cabpulse.functions import clock
 from cabpulse.operators.counts import hourly_counts
 from cabpulse.operators.messages import decode_both_topics, having, published_days, published_hours, trip_starts
-from cabpulse.operators.trips import PICKUP
+from cabpulse.operators.trips import DROPOFF, PICKUP
 from cabpulse.operators.weekdays import weekday_baselines
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.stores import KeyedTable
@@ -69,16 +70,18 @@ def weekday_statistics(daily_messages: DataFrame) -> DataFrame:
 def zone_status(start_messages: DataFrame, end_messages: DataFrame) -> DataFrame:
     """Each zone's pickups, drop-offs and latest event. Ties go to a pickup, then to the later message."""
     is_pickup = F.col("event_type") == PICKUP.name
-    latest = F.max(F.struct("event_time", is_pickup.alias("is_pickup"), "msg_offset", "event_type", "trip_id"))
+    # The order is packed into numbers of fixed width. The maximum of a struct would make Spark sort every event.
+    moment = 2 * F.col("event_time") + is_pickup.cast("bigint")
+    place = moment.cast("decimal(12,0)") * F.lit(Decimal(2**64)) + F.col("msg_offset")
     return (
         having(decode_both_topics(start_messages, end_messages), "event_time", "location_id")
         .groupBy("location_id")
         .agg(
             F.count_if(is_pickup).alias("pickups"),
             F.count_if(~is_pickup).alias("dropoffs"),
-            clock.from_epoch(latest["event_time"]).alias("last_event_time"),
-            latest["event_type"].alias("last_event_type"),
-            latest["trip_id"].alias("last_trip_id"),
+            clock.from_epoch(F.max("event_time")).alias("last_event_time"),
+            F.when(F.max(moment) % 2 == 1, PICKUP.name).otherwise(DROPOFF.name).alias("last_event_type"),
+            F.max_by("trip_id", place).alias("last_trip_id"),
         )
     )
 

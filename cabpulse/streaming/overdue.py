@@ -16,10 +16,11 @@ from cabpulse.operators.messages import decode_trip_messages, having
 from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP
 from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import cached
-from cabpulse.sources.stores import AppendTable
+from cabpulse.sources.stores import AppendTable, PeriodTable
 from cabpulse.streaming.runtime import EXPIRY, State, Stream, expiring
 
 _KEYS = ["trip_id", "span"]
+_ALERTS = "trip_id bigint, start_time timestamp_ntz, deadline timestamp_ntz"
 
 
 def starts_and_known_ends(starts: DataFrame, ends: DataFrame, longest: int, horizon: int | None) -> DataFrame:
@@ -62,9 +63,7 @@ class OverdueTrips:
         self._horizon = horizon
         self._progress = AppendTable(work / "tables/feed_progress", "start bigint, last_end bigint")
         self._waiting = AppendTable(work / "tables/waiting_starts", "trip_id bigint, span bigint, start bigint")
-        self._alerts = AppendTable(
-            work / "tables/overdue_trips", "trip_id bigint, start_time timestamp_ntz, deadline timestamp_ntz"
-        )
+        self._alerts = PeriodTable(work / "tables/overdue_trips", _ALERTS, F.col("start_time").cast("date"))
 
     def stream(self, start_messages: DataFrame, end_messages: DataFrame) -> Stream:
         starts, ends = (
@@ -77,12 +76,12 @@ class OverdueTrips:
     def alerts(self) -> DataFrame:
         return self._alerts.read()
 
-    def _feed_clock(self, news: DataFrame, label: str) -> int | None:
-        """The time that both topics have reached, less the allowance; unknown until both have spoken."""
-        before = self._progress.newest_part(before=label)
-        newest = [F.max(name).alias(name) for name in before.columns]
-        reached = self._progress.append(news.select(*before.columns).union(before).agg(*newest), label).first()
-        return None if None in tuple(reached) else min(reached) - self._lateness
+    def _is_due(self, progress: DataFrame) -> Column:
+        """Whether both topics, as far as they had come, are past a start's deadline by more than the allowance."""
+        reached = progress.first() or (None,)
+        if None in tuple(reached):
+            return F.lit(False)
+        return F.col("start") + self._longest < min(reached) - self._lateness
 
     def _unended_starts(self, news: DataFrame, label: str) -> DataFrame:
         start, waiting = F.col("start"), self._waiting.newest_part(before=label)
@@ -96,12 +95,12 @@ class OverdueTrips:
         return starts.join(known, _KEYS, "left").where(judged & ~ended.eqNullSafe(True))
 
     def _update(self, news: DataFrame, label: str) -> None:
-        deadline = F.col("start") + self._longest
-        is_due = F.coalesce(deadline < F.lit(self._feed_clock(news, label)), F.lit(False))
-        with cached(self._unended_starts(news, label)) as unended:
-            times = clock.from_epoch("start").alias("start_time"), clock.from_epoch(deadline).alias("deadline")
-            due = unended.where(is_due).select("trip_id", *times)
-            # A start can be sent again after its alert.
-            new = due.join(self._alerts.read(before=label), ["trip_id", "start_time"], "left_anti")
-            self._alerts.append(new, label)
+        before = self._progress.newest_part(before=label)
+        newest = [F.max(name).alias(name) for name in before.columns]
+        is_due = self._is_due(self._progress.append(news.select(*before.columns).union(before).agg(*newest), label))
+        times = {"start_time": clock.from_epoch("start"), "deadline": clock.from_epoch(F.col("start") + self._longest)}
+        with cached(self._unended_starts(news, label).withColumns(times)) as unended:
+            # Only a start that was already due when it arrived can be one that is sent again after its alert.
+            alerted = self._alerts.read(touched_by=unended.where(self._is_due(before)))
+            self._alerts.append(unended.where(is_due).join(alerted, ["trip_id", "start_time"], "left_anti"), label)
             self._waiting.append(unended.where(~is_due), label)

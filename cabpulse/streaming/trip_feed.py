@@ -1,21 +1,15 @@
-"""Streams of single trips: typed events, an archive of them, first starts and completed trips.
-
-By default nothing is dropped as late, so the state grows with the trips. With a ``horizon``, events that many
-seconds behind the newest are dropped, and Spark forgets the trips that only they could still affect.
-"""
+"""The trip topics as typed events, and an archive of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators.messages import decode_both_topics, decode_trip_messages, having, trip_starts
-from cabpulse.operators.trips import DROPOFF, LONGEST_TRIP, PICKUP, EventKind
+from cabpulse.operators.messages import decode_both_topics, decode_trip_messages, having
+from cabpulse.operators.trips import PICKUP, EventKind
 from cabpulse.sources.folders import Folder
-from cabpulse.streaming.runtime import EXPIRY, ParquetSink, State, Stream, as_wall_clock, expiring, with_watermark
+from cabpulse.streaming.runtime import ParquetSink, State, Stream
 
 
 def typed_events(messages: DataFrame, kind: EventKind) -> DataFrame:
@@ -42,80 +36,3 @@ def archive(start_messages: DataFrame, end_messages: DataFrame, work: Folder) ->
     )
     sink = ParquetSink(work / "tables/trip_events", ["event_date"])
     return Stream("trip_events", events, sink, work, state=State.NONE)
-
-
-def first_sightings(messages: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
-    """The message with the least offset for each key, in the batch in which it arrives. Run in update mode.
-
-    ``dropDuplicates`` would keep an arbitrary message of a batch, and shuffle every copy to one task. An
-    aggregation removes copies before the shuffle. It remembers the time of each key's first batch, so a key
-    that a later copy touches is not emitted again.
-    """
-    first = [F.min_by(name, "msg_offset").alias(name) for name in values]
-    return (
-        messages.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min("msg_offset").alias("msg_offset"), *first, F.min("_batch_time").alias("_batch_time"))
-        .where(F.col("_batch_time") == F.current_timestamp())
-        .drop("_batch_time")
-    )
-
-
-def first_starts(start_messages: DataFrame, horizon: int | None = None) -> DataFrame:
-    """Each trip's first usable start message. Run in update mode.
-
-    With a ``horizon``, Spark's own expiring deduplication is used, which keeps any one copy of the first batch.
-    """
-    starts = having(trip_starts(start_messages), "trip_id")
-    if horizon is None:
-        first = first_sightings(starts, ["trip_id"], ["event_time", "location_id"])
-    else:
-        first = expiring(starts, "event_time", horizon).dropDuplicatesWithinWatermark(["trip_id"])
-    return first.select(
-        "trip_id",
-        "msg_offset",
-        clock.from_epoch("event_time").alias("start_time"),
-        F.col("location_id").alias("start_location_id"),
-    )
-
-
-def distinct_events(start_messages: DataFrame, end_messages: DataFrame, horizon: int | None = None) -> DataFrame:
-    """Each different usable start and end once. Run in update mode."""
-    event = ["trip_id", "event_type", "event_time", "location_id"]
-    events = having(decode_both_topics(start_messages, end_messages), "trip_id", "event_time")
-    return first_sightings(expiring(events, "event_time", horizon), [*event, EXPIRY]).select(*event)
-
-
-def completed_trips(events: DataFrame, longest: int = LONGEST_TRIP, horizon: int | None = None) -> DataFrame:
-    """Join a stream of distinct events into trips that end within ``longest`` seconds of their start.
-
-    The join key includes the start's span of time, so an id that is reused for many trips is spread over
-    tasks and compared only with its neighbours in time.
-    """
-    span = 4 * longest
-    origin = -1
-
-    def side(kind: EventKind, name: str, reach: int) -> DataFrame:
-        time = F.col("event_time")
-        spans = F.sequence(clock.floor_to(time - reach, span), time, F.lit(span))
-        rows = events.where(F.col("event_type") == kind.name).select(
-            F.col("trip_id").alias(f"{name}_trip_id"),
-            F.explode(spans).alias(f"{name}_span"),
-            time.alias(f"{name}_time"),
-            F.col("location_id").alias(f"{name}_location_id"),
-        )
-        return with_watermark(rows, f"{name}_time", horizon, origin)
-
-    start, end = F.col("start_time"), F.col("end_time")
-    same_trip = (F.col("start_trip_id") == F.col("end_trip_id")) & (F.col("start_span") == F.col("end_span"))
-    in_time = end.between(start, start + F.expr(f"INTERVAL {longest} SECONDS"))
-    pairs = side(PICKUP, "start", 0).join(side(DROPOFF, "end", longest), same_trip & in_time)
-    trips = pairs.select(
-        F.col("start_trip_id").alias("trip_id"),
-        start,
-        end,
-        "start_location_id",
-        "end_location_id",
-        (F.unix_seconds(end) - F.unix_seconds(start)).alias("duration_seconds"),
-    )
-    return as_wall_clock(trips, origin)

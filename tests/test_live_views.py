@@ -1,17 +1,38 @@
 """The streams beside the monitor, fed in several batches with a restart after each."""
 
+import random
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from cabpulse.functions.clock import DAY
+from cabpulse.functions.clock import DAY, WEEK
 from cabpulse.plans import live_views
 from cabpulse.sources.folders import Folder
-from cabpulse.sources.stores import AppendTable
-from cabpulse.streaming import current_state, trip_feed, windows
+from cabpulse.sources.stores import PeriodTable
+from cabpulse.streaming import current_state, windows
+from cabpulse.streaming.completed import CompletedTrips
+from cabpulse.streaming.first_starts import FirstStarts
 from cabpulse.streaming.overdue import OverdueTrips
-from cabpulse.streaming.runtime import State, Stream, run_together, to_table
-from tests.support import Feed, at, day_count, end, envelopes, hour_count, rows_of, start, write_tables
+from cabpulse.streaming.revisions import AlertRevisions
+from cabpulse.streaming.runtime import to_table
+from tests.support import (
+    Feed,
+    at,
+    day_count,
+    end,
+    envelopes,
+    files_read,
+    hour_count,
+    in_order,
+    periods_of,
+    rows_of,
+    start,
+    stored_rows,
+    write_tables,
+)
 
 
 def lose_last_commit(work, name):
@@ -22,30 +43,111 @@ def lose_last_commit(work, name):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_a_start_sent_again_in_a_later_batch_is_dropped(work):
-    feed = Feed(work)
-    starts = trip_feed.first_starts(feed.stream())
-    table = AppendTable.for_rows(work / "starts", starts)
+def set_batch_times(work, name, *milliseconds):
+    """Rewrite the wall-clock times that the checkpoint holds for the first batches."""
+    for batch, time in enumerate(milliseconds):
+        log = Path(work.path, "checkpoints", name, "offsets", str(batch))
+        log.write_text(re.sub(r'"batchTimestampMs":\d+', f'"batchTimestampMs":{time}', log.read_text()))
+        log.with_name(f".{batch}.crc").unlink(missing_ok=True)
+
+
+@pytest.mark.parametrize("horizon", [None, 10 * WEEK])
+def test_a_start_sent_again_in_a_later_batch_is_dropped(work, horizon):
+    feed, first = Feed(work), FirstStarts(work, horizon)
     for batch in ([start(1, at(hours=9), None), start(1, at(), 6)], [start(1, at(weeks=9), 7), start(2, at(), 8)]):
         feed.send(*batch)
-        Stream("starts", starts, table.append, work, "update", State.PER_TRIP).catch_up()
-    assert rows_of(table.read(), "trip_id", "start_time", "start_location_id") == [(1, at(hours=9), None), (2, at(), 8)]
+        first.stream(feed.stream()).catch_up()
+    assert rows_of(first.read(), "trip_id", "start_time", "start_location_id") == [(1, at(hours=9), None), (2, at(), 8)]
+    assert len(stored_rows(work, "tables/first_starts")) == 2
+
+
+@pytest.mark.parametrize("horizon, batch_bytes", [(None, 1), (DAY, 1), (DAY, 10**9)])
+def test_the_least_offset_wins_even_if_it_is_read_last(spark, work, tmp_path, horizon, batch_bytes):
+    feed = Feed(Folder(spark, str(tmp_path)), "trip_start_messages.parquet")
+    for offset in (9, 1):
+        feed.send(start(1, at(seconds=offset), offset), first_offset=offset)
+    first = live_views.dedupe_trip_starts_stream(spark, str(tmp_path), work.path, horizon, batch_bytes)
+    assert rows_of(first) == [(1, 1, at(seconds=1), 1)]
+    assert batch_bytes > 1 or (work / "checkpoints/first_starts/commits/1").exists()
+
+
+@pytest.mark.parametrize("second_time", [60_000, 0], ids=["equal", "earlier"])
+@pytest.mark.parametrize("view, name", [(FirstStarts, "first_starts"), (CompletedTrips, "completed_trips")])
+def test_a_clock_that_stands_still_or_goes_back_doubles_no_row(work, view, name, second_time):
+    feeds = [Feed(work, "starts"), Feed(work, "ends")][: 1 if view is FirstStarts else 2]
+    stream = view(work).stream(*(feed.stream() for feed in feeds))
+    for times in ([60_000], [60_000, second_time]):
+        for feed, event in zip(feeds, (start, end), strict=False):
+            feed.send(event(1, at()))
+        # A batch that fails has its time logged, and is run again with that time.
+        with pytest.raises(StreamingQueryException):
+            replace(stream, sink=lambda rows, label: 1 / 0).catch_up()
+        set_batch_times(work, name, *times)
+        stream.catch_up()
+    assert [row["trip_id"] for row in stored_rows(work, f"tables/{name}")] == [1]
 
 
 def test_starts_and_ends_meet_across_batches_in_either_order(work):
-    starts, ends = Feed(work, "starts"), Feed(work, "ends")
-    events = trip_feed.distinct_events(starts.stream(), ends.stream())
-    table = AppendTable.for_rows(work / "events", events)
-    joining = to_table("trips", trip_feed.completed_trips(table.stream()), work, State.PER_TRIP)
-    streams = [Stream("events", events, table.append, work, "update", State.PER_TRIP), joining]
+    starts, ends, completed = Feed(work, "starts"), Feed(work, "ends"), CompletedTrips(work)
+    stream = completed.stream(starts.stream(), ends.stream())
 
     starts.send(start(1, at(hours=23)), start(3, at()), start(9, at(weeks=5)))
     ends.send(end(2, at(minutes=5)), end(9, at(weeks=6)))
-    run_together(streams)
+    stream.catch_up()
     starts.send(start(1, at(hours=23)), start(2, at()))
     ends.send(end(1, at(hours=29)), end(2, at(minutes=5)), end(3, at(hours=6, seconds=1)))
-    run_together(streams)
-    assert rows_of(joining.written(), "trip_id", "duration_seconds") == [(1, 21600), (2, 300)]
+    stream.catch_up()
+    lose_last_commit(work, "completed_trips")
+    stream.catch_up()
+    assert rows_of(completed.read(), "trip_id", "duration_seconds") == [(1, 21600), (2, 300)]
+    assert (work / "checkpoints").names() == ["completed_trips"]
+    assert (work / "checkpoints/completed_trips/state").names() == ["0"]
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_a_reused_id_gives_every_pair_once_in_any_number_of_batches(work, batches):
+    dice = random.Random(5)
+    begun, ended = (
+        [(dice.choice((7, 7, n % 9)), at(hours=dice.randrange(30)), dice.choice((1, None))) for n in range(80)]
+        for _ in range(2)
+    )
+    starts, ends, completed = Feed(work, "starts"), Feed(work, "ends"), CompletedTrips(work, tile_events=3)
+    for batch in range(batches):
+        starts.send(*(start(*event) for event in begun[batch::batches]))
+        ends.send(*(end(*event) for event in ended[batch::batches]))
+        completed.stream(starts.stream(), ends.stream()).catch_up()
+    pairs = {(*a[:2], b[1], a[2], b[2], (b[1] - a[1]).total_seconds()) for a in begun for b in ended if a[0] == b[0]}
+    assert rows_of(completed.read()) == in_order(pair for pair in pairs if 0 <= pair[-1] <= 21600)
+
+
+def test_an_overdue_batch_reads_only_the_alerts_of_its_late_starts_dates(work, monkeypatch):
+    starts, ends, overdue = Feed(work, "starts"), Feed(work, "ends"), OverdueTrips(work)
+    stream, read = overdue.stream(starts.stream(), ends.stream()), files_read(monkeypatch, PeriodTable, "read")
+    for days, touched in (([0, 1, 2, 3], set()), ([4, 5], set()), ([1, 6], {"2023-06-06"})):
+        starts.send(*(start(day, at(days=day)) for day in days))
+        ends.send(end(99, at(days=days[-1])))
+        stream.catch_up()
+        assert periods_of(read) == touched
+    assert rows_of(overdue.alerts(), "trip_id") == [(day,) for day in range(6)]
+
+
+def test_alerts_are_raised_reversed_and_withdrawn_as_days_are_corrected(work):
+    feed = Feed(work)
+
+    def in_force_after(*counts):
+        feed.send(*(day_count(at(weeks=week), count) for week, count in counts))
+        AlertRevisions(work).catch_up(feed.stream())
+        return rows_of(AlertRevisions(work).in_force(), "day_start", "status")
+
+    assert in_force_after((0, 200), (1, 100), (2, 100), (3, 100), (4, 100)) == [(at(), "HIGH")]
+    lose_last_commit(work, "alert_revisions")
+    assert in_force_after((0, 999), (0, 50)) == [(at(), "LOW")]
+    assert in_force_after((1, 50)) == []
+    assert rows_of(AlertRevisions(work).log()) == [
+        (at(minutes=1), at(), "NORMAL", "HIGH", 200, 120, 40),
+        (at(minutes=2), at(), "HIGH", "LOW", 50, 90, 20),
+        (at(minutes=3), at(), "LOW", "NORMAL", 50, 80, pytest.approx(600**0.5)),
+    ]
 
 
 def test_an_overdue_trip_is_alerted_once_and_only_when_both_topics_have_passed_its_deadline(work):
@@ -142,6 +244,5 @@ def test_events_from_beyond_the_horizon_are_ignored_and_all_others_count(spark,
     starts.send(start(1, at()), start(4, at()), start(3, at(days=9)), start(5, at(days=8, seconds=1)))
     assert [trip_id for trip_id, *_ in rows_of(follow(spark, data.path, work.path, horizon=DAY))] == expected
     for checkpoint in Path(work.path, "checkpoints").iterdir():
-        side = {"joinSide": "left"} if checkpoint.name == "completed_trips" else {}
-        remembered = {row.key[0] for row in spark.read.load(str(checkpoint), "statestore", **side).collect()}
+        remembered = {row.key[0] for row in spark.read.load(str(checkpoint), "statestore").collect()}
         assert remembered == {3, 5}
