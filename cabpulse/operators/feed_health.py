@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators.counts import TRIP_LATENESS
+from cabpulse.operators.counts import HOUR_LATENESS, TRIP_LATENESS
 from cabpulse.operators.messages import arrival_interval
-from cabpulse.operators.ordering import CALENDAR_POSITIONS, with_earlier_max
+from cabpulse.operators.ordering import CALENDAR_POSITIONS, with_earlier_max, with_later_min
 from cabpulse.sources.scratch import materialize, scratch_table
 
 SWEEP_ALLOWANCES = (0, 10, 60, 600, 3600, 86400)
@@ -114,6 +114,82 @@ def lateness_sweep(starts: DataFrame, allowances: Sequence[int] = SWEEP_ALLOWANC
     return arrivals.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def close_delays(
+    starts: DataFrame, trip_lateness: int = TRIP_LATENESS, hour_lateness: int = HOUR_LATENESS
+) -> DataFrame:
+    """The start that lets each hour and day be published, and how many seconds after the period's end it arrived.
+
+    An hour is closed by the first start that lies ``trip_lateness`` past its end, and published if one of its own
+    came before that. A day goes out with the first published hour that begins ``hour_lateness`` past its end. The
+    starts are reduced to two offsets per hour in one pass; nothing sorts them.
+    """
+    hour, time, closer = F.col("hour"), F.col("event_time"), F.col("closer")
+    roles = [
+        F.struct(clock.floor_to(time - back, clock.HOUR).alias("hour"), F.lit(closes).alias("closes"))
+        for back, closes in ((0, False), (trip_lateness, True))
+    ]
+    closing_offset = F.when(F.col("closes"), F.col("msg_offset"))
+    first = F.struct(F.min(closing_offset).alias("offset"), F.min_by("arrival", closing_offset).alias("arrival"))
+    hours = materialize(
+        starts.select("msg_offset", clock.epoch_seconds("appended_at").alias("arrival"), F.inline(F.array(*roles)))
+        .groupBy(hour)
+        .agg(
+            F.min(F.when(~F.col("closes"), F.col("msg_offset"))).alias("first_own"),
+            F.when(F.bool_or("closes"), first).alias("closes_earlier_hours"),
+        )
+    )
+    hours = with_later_min(hours, hour, F.col("closes_earlier_hours"), "closer", CALENDAR_POSITIONS)
+    hours = materialize(hours.where(F.col("first_own") < closer["offset"]).select(hour, closer))
+    # A day takes its place among the hours just before the first that can close it.
+    days = hours.select(clock.floor_to(hour, clock.DAY).alias("day")).distinct()
+    days = days.withColumn("hour", F.col("day") + clock.DAY + hour_lateness)
+    both, place = hours.unionByName(days, allowMissingColumns=True), 2 * hour - F.isnotnull("day").cast("bigint")
+    days = with_later_min(both, place, closer, "day_closer", CALENDAR_POSITIONS).dropna(subset=["day", "day_closer"])
+    periods = hours.select(F.lit("hour").alias("level"), hour.alias("start"), F.lit(clock.HOUR).alias("length"), closer)
+    return periods.union(days.select(F.lit("day"), "day", F.lit(clock.DAY), "day_closer")).select(
+        "level",
+        clock.from_epoch("start").alias("period_start"),
+        closer["offset"].alias("closing_offset"),
+        clock.from_epoch(closer["arrival"]).alias("closed_at"),
+        (closer["arrival"] - F.col("start") - F.col("length")).alias("delay_seconds"),
+    )
+
+
+def incomplete_days(hours: DataFrame) -> DataFrame:
+    """Each day between the first and last published hour that lacks some, with an estimate of its whole count.
+
+    An hour has the count that was published last. Its usual count is the mean of its hour of the week. A day whose
+    present hours usually have no trips is estimated at its usual total.
+    """
+    count, slot, day = F.col("trip_count"), clock.hour_of_week("hour").alias("slot"), F.col("day")
+    latest = hours.select(clock.period_start("hour_start", clock.HOUR).alias("hour"), count, "msg_offset")
+    present = materialize(latest.groupBy("hour").agg(F.max_by(count, "msg_offset").alias("trip_count")))
+    # At most the 168 hours and the 7 days of a week.
+    usual = present.groupBy(slot).agg(F.avg(count).alias("usual"))
+    weekdays = usual.groupBy((F.floor(F.col("slot") / 24) + 1).alias("weekday")).agg(F.sum("usual").alias("whole"))
+    observed = (
+        present.select(F.col("hour").cast("date").alias("day"), slot, count)
+        .join(F.broadcast(usual), "slot")
+        .groupBy(day)
+        .agg(F.count("*").alias("hours"), F.try_sum(count).alias("trips"), F.sum("usual").alias("covered"))
+    )
+    calendar = present.agg(F.sequence(F.min("hour").cast("date"), F.max("hour").cast("date")).alias("days"))
+    trips, whole = F.when(F.isnull("hours"), 0).otherwise(F.col("trips")), F.coalesce("whole", F.lit(0.0))
+    return (
+        calendar.select(F.explode("days").alias("day"))
+        .join(observed, "day", "left")
+        .where(F.zeroifnull("hours") < 24)
+        .join(F.broadcast(weekdays), clock.weekday_number(day) == F.col("weekday"), "left")
+        .select(
+            clock.midnight(day).alias("day_start"),
+            F.zeroifnull("hours").alias("hours_with_data"),
+            trips.alias("observed_trips"),
+            whole.alias("usual_trips"),
+            F.when(F.col("covered") != 0, trips * whole / F.col("covered")).otherwise(whole).alias("estimated_trips"),
+        )
+    )
+
+
 def events_per_date(archive: DataFrame) -> DataFrame:
     """What an event archive holds for each date and type."""
     return archive.groupBy("event_date", "event_type").agg(

@@ -96,3 +96,20 @@ def batched_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per alert, with both scores. It is ``confirmed`` if the true spread of the same days flags it too.
     """
     return weekdays.alerts_by_spread(messages.arriving_days(DAILY_COUNT_MESSAGES.read(spark, data_dir)))
+
+
+def period_close_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after its end each hour and day can first be published, and so how soon an alert can come.
+
+    Messages are taken one by one. Each published period has the offset and the arrival of the start that closed it.
+    The delay is negative if that start was dated ahead of its arrival.
+    """
+    return feed_health.close_delays(messages.trip_starts(TRIP_START_MESSAGES.read(spark, data_dir)))
+
+
+def estimate_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the full count of each day that lacks hours on the hourly-counts topic, to tell a gap from a lull.
+
+    What was observed is scaled up by the share of that weekday's usual traffic that the present hours carry.
+    """
+    return feed_health.incomplete_days(messages.published_hours(HOURLY_COUNT_MESSAGES.read(spark, data_dir)))
