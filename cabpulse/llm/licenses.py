@@ -199,7 +199,7 @@ def fit_license_model(
 
 
 def _examples(classes: Sequence[Family], ordinary: list[str], terms: list[str]) -> tuple[pa.StringArray, np.ndarray]:
-    """Each class's notices and passages, alone or amid ordinary text.
+    """Each class's notices, passages and lines of passages, alone or amid ordinary text.
 
     Class 0 also gets that text itself and jumbles of licence terms, so that no stray word counts as a notice.
     """
@@ -210,11 +210,12 @@ def _examples(classes: Sequence[Family], ordinary: list[str], terms: list[str])
     for label, family in enumerate(classes):
         notices = family.notices()
         for _ in range(_EXAMPLES_PER_CLASS):
-            if notices and (not family.passages or chance.random() < 0.7):
+            if notices and (not family.passages or chance.random() < 0.6):
                 text = chance.choice(notices)
             else:
                 words = chance.choice(family.passages).split()
-                text = " ".join(word for word in words if len(words) < 10 or chance.random() < 0.9)
+                length = min(len(words), chance.choice((10, 15, len(words))))
+                text = " ".join(words[chance.randint(0, len(words) - length) :][:length])
             before, after = (chance.choice(filler) if chance.random() < 0.3 else "" for _ in range(2))
             texts.append(f"{before} {text} {after}")
             labels.append(label)

@@ -53,7 +53,7 @@ def test_the_unknown_class_is_calibrated(model):
 
 
 def test_a_prediction_that_no_template_supports_is_not_confirmed(spark, model):
-    (row,) = scan_licenses(documents(spark, [(1, "mpl mozilla mpl mozilla")]), model, min_probability=0.2).collect()
+    (row,) = scan_licenses(documents(spark, [(1, "Licensed under the Mozilla Public terms.")]), model).collect()
     assert [(found.family, found.confirmed) for found in row.findings] == [("MPL", False)] and row.licenses == []
 
 
