@@ -33,7 +33,7 @@ from cabpulse.llm.tables import id_and_text
 from cabpulse.llm.tasks import Columns, map_slices, replace_column
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
-from cabpulse.sources.scratch import scratch_table
+from cabpulse.sources.scratch import scratch_result, scratch_table
 
 BROADCAST_ENTRIES = 2_000_000
 PARTIAL_SCORES = "own_perplexity double, n_grams bigint, log_sum double, pending array<bigint>, wanted array<bigint>"
@@ -182,7 +182,7 @@ def fit_kneser_ney(
         return np.unique(vocabulary.value.trigrams(Words.of(batch["text"]), batch["lang"])[0], return_counts=True)
 
     trigrams = map_slices(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("seen"))
-    entries = scratch_table(_estimate(scratch_table(trigrams), for_itself))
+    entries = scratch_result(docs.sparkSession, lambda: _estimate(scratch_table(trigrams), for_itself))
     frequent = is_frequent(entries, "seen", broadcast_entries)
     head = entries.where(frequent).select("key", "value").toArrow()
     resident = ResidentModel(vocabulary.value, SortedHashArray.of(head["key"].to_numpy(), head["value"].to_numpy()))

@@ -19,7 +19,7 @@ from cabpulse.llm import ragged
 from cabpulse.llm.tasks import Columns, map_slices
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
-from cabpulse.sources.scratch import scratch_table
+from cabpulse.sources.scratch import scratch_scope, scratch_table
 
 ORDER = 3
 SYMBOL_BITS = 14
@@ -80,6 +80,7 @@ class Vocabulary:
         return symbols
 
 
+@scratch_scope()
 def count_vocabulary(texts: DataFrame, min_share: float = MIN_SHARE) -> Vocabulary:
     """The words that make up at least ``min_share`` of their language, which are 1 / ``min_share`` at most."""
     if min_share * (SYMBOLS - _FIRST_WORD) < 1:

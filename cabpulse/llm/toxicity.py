@@ -24,7 +24,7 @@ from cabpulse.llm.selection import bounded_sample, is_frequent
 from cabpulse.llm.tables import id_and_text, whole_text
 from cabpulse.llm.tasks import Columns, map_slices, ship_package, text_portions
 from cabpulse.llm.words import Memo, Words
-from cabpulse.sources.scratch import scratch_table
+from cabpulse.sources.scratch import scratch_scope, scratch_table
 
 MAX_EXAMPLES = 30_000
 MAX_GRAMS = 100_000
@@ -82,6 +82,7 @@ class ToxicityModel:
         return pa.array(np.bincount(unit, weights[gram], len(units)), pa.float64())
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_grams: int = MAX_GRAMS
 ) -> ToxicityModel:
