@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabpulse.llm import jobs, quality, simhash, toxicity
 from cabpulse.llm.tables import DOCUMENTS
-from cabpulse.sources.scratch import work_folder
+from cabpulse.sources.scratch import scratch_scope, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,5 +49,6 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     work, docs = work_folder(spark, work_dir), DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
         result = work / name
-        docs = spark.read.parquet(result.path) if result.exists() else result.store(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = spark.read.parquet(result.path) if result.exists() else result.store(stage(spark, docs, sf_dir))
     return docs
