@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.operators.joins import as_lookup
+from cabpulse.sources.scratch import scratch_table
 
 PART_TURNS = 512
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+_CROWDED = "slices > 2"
+_BROADCAST_BYTES = 32 << 20
 # The markers of the ChatML format.
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -46,10 +49,10 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("text"),
     )
-    participants = said.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
-    views = _parts(said, part_turns).join(
-        as_lookup(participants.toDF("of", "perspective")), F.col("conv_id").eqNullSafe(F.col("of"))
-    )
+    said = said.withColumn("block", F.floor(F.col("turn") / part_turns))
+    tallies = scratch_table(said.groupBy("conv_id", "block", "speaker").count())
+    blocks = tallies.groupBy("conv_id", "block").agg(F.ceil(F.sum("count") / part_turns).alias("slices"))
+    views = _for_each_participant(_parts(said, blocks), tallies, blocks)
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _render(turn, F.col("perspective"))))
     lines = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))
     return rendered.select(
@@ -64,11 +67,21 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_turns: int
     )
 
 
-def _parts(said: DataFrame, part_turns: int) -> DataFrame:
+def _for_each_participant(parts: DataFrame, tallies: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each part once for every ``perspective``. Only dialogues of several parts need a join to know them all."""
+    cut = blocks.groupBy(F.col("conv_id").alias("cut_id")).agg(F.count("*").alias("n"), F.max("slices").alias("slices"))
+    is_cut = F.col("conv_id").eqNullSafe(F.col("cut_id"))
+    speakers = tallies.join(cut.where(f"n > 1 or {_CROWDED}"), is_cut).select("cut_id", "speaker").distinct()
+    (longest_name,) = tallies.agg(F.zeroifnull(F.max(F.octet_length("speaker")))).first()
+    listed = parts.join(as_lookup(speakers, _BROADCAST_BYTES // (32 + longest_name)), is_cut, "left")
+    everyone = F.when(F.isnull("speaker"), F.array_distinct("turns.speaker")).otherwise(F.array("speaker"))
+    return listed.withColumn("perspective", F.explode(F.array_remove(everyone, SYSTEM)))
+
+
+def _parts(said: DataFrame, blocks: DataFrame) -> DataFrame:
     """The ordered ``turns`` of each bounded part of each dialogue."""
-    rows = said.withColumns({"block": F.floor(F.col("turn") / part_turns), "draw": F.xxhash64("speaker", "text")})
-    sizes = rows.groupBy("conv_id", "block").agg(F.ceil(F.count("*") / part_turns).alias("slices"))
-    crowded = as_lookup(sizes.where("slices > 2").toDF("crowded_id", "crowded_block", "slices"))
+    rows = said.withColumn("draw", F.xxhash64("speaker", "text"))
+    crowded = as_lookup(blocks.where(_CROWDED).toDF("crowded_id", "crowded_block", "slices"))
     same_block = F.col("conv_id").eqNullSafe(F.col("crowded_id")) & F.col("block").eqNullSafe(F.col("crowded_block"))
     # Slices are ranges of the hash that breaks ties, so cutting keeps the order.
     hash_range = F.coalesce(F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("slices")), F.lit(0))
