@@ -22,7 +22,7 @@ from cabpulse.llm import ragged
 from cabpulse.llm.license_templates import FAMILIES, UNKNOWN_NAMES, UNKNOWN_SENTENCES, Family
 from cabpulse.llm.selection import bounded_sample
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import replace_column
+from cabpulse.llm.tasks import replace_column, text_portions
 from cabpulse.llm.words import split_words
 
 UNKNOWN = "unknown"
@@ -114,9 +114,12 @@ class LicenseModel:
     def scan(self, texts: pa.Array, separator: str, min_probability: float, min_similarity: float) -> pa.ListArray:
         split = pc.split_pattern(texts, separator)
         paragraphs, bounds = split.values, split.offsets.to_numpy()
-        probabilities = self.probabilities(paragraphs)[:, 1:]
-        found = np.flatnonzero(probabilities.max(axis=1) >= min_probability)
-        family = pa.array(list(self.families)).take(probabilities[found].argmax(axis=1))
+        likeliest, probability = np.empty(len(paragraphs), np.int64), np.empty(len(paragraphs))
+        for portion in text_portions(paragraphs):
+            of_families = self.probabilities(paragraphs[portion])[:, 1:]
+            likeliest[portion], probability[portion] = of_families.argmax(axis=1), of_families.max(axis=1)
+        found = np.flatnonzero(probability >= min_probability)
+        family = pa.array(list(self.families)).take(likeliest[found])
         similarity = np.array(list(map(self.similarity, _word_lists(paragraphs.take(found)), family.to_pylist())))
         first = bounds[ragged.owners(bounds)[found]]
         lengths = pc.utf8_length(paragraphs).to_numpy()
@@ -126,7 +129,7 @@ class LicenseModel:
             "start": starts[found] - starts[first],
             "end": starts[found] - starts[first] + lengths[found],
             "family": family,
-            "probability": probabilities[found].max(axis=1),
+            "probability": probability[found],
             "similarity": similarity,
             "confirmed": similarity >= min_similarity,
         }
