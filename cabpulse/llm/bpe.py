@@ -46,11 +46,13 @@ def encode_documents(
     shared = scratch_table(occurrences.where("n > 1").select("digest", "one.*"))
     uses = places.select("key", "digest").join(as_lookup(shared.select("digest")), "digest", "semi")
     uses = scratch_table(uses.distinct())
+    # A passage in very many documents is a hot key of this join. Adaptive execution splits its partition.
     known = (
         uses.join(_encode_chunks(texts, shared, tokenizer_path).hint("merge"), "digest")
         .groupBy("key")
         .agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
     )
+    # Documents that share nothing stay where they are, as long as the list of the others can be broadcast.
     sharing = as_lookup(uses.select("key").distinct())
     served = texts.join(sharing, "key", "semi").join(known.hint("merge"), "key", "left")
     rows = served.unionByName(texts.join(sharing, "key", "anti"), allowMissingColumns=True).drop("key")

@@ -111,6 +111,7 @@ def _with_groups(texts: DataFrame, order: list[str], shingle_words: int, radius:
     rooted = nodes.join(roots, "fingerprint", "left")
     rooted = scratch_table(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = scratch_table(rooted.groupBy("root").agg(F.min("first").alias("first")))
+    # A fingerprint with very many copies is a hot key here. Adaptive execution splits its partition.
     return rows.join(rooted.drop("first").join(firsts, "root"), "fingerprint")
 
 

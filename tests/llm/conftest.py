@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabpulse.llm import jobs
 from cabpulse.llm.tokenizer import tokenizer_file
+from cabpulse.operators.joins import as_lookup
 from tests.llm.support import ODD_ROWS, documents
 
 
@@ -37,6 +38,15 @@ def no_docs(spark: SparkSession) -> DataFrame:
     return documents(spark, [], clashing=True)
 
 
+@pytest.fixture
+def unbroadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session in which no table is small enough to broadcast, as with a very large corpus."""
+    monkeypatch.setattr(as_lookup, "__defaults__", (-1,))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir: str) -> dict[int, str]:
     table = pq.read_table(f"{sample_dir}/documents.parquet")

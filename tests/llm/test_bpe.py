@@ -1,3 +1,4 @@
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from cabpulse.llm import bpe, jobs, ragged
 from cabpulse.llm.chunking import chunk_bounds
 from cabpulse.llm.tokenizer import load_tokenizer
-from tests.llm.support import ODD_ROWS, bag, documents, library, library_ids, prose
+from tests.llm.support import ODD_ROWS, bag, documents, library, library_ids, physical_plan, prose
 from tests.llm.test_tokenizer import TEXTS
 
 
@@ -53,6 +54,15 @@ def test_only_passages_that_documents_share_are_reused(spark, word_tokenizer):
     assert all(tuple(found[doc_id].ids) == library_ids(word_tokenizer, text) for doc_id, text in rows)
 
 
+def test_without_broadcasts_the_texts_are_shuffled_once_and_give_the_same_ids(unbroadcast, word_tokenizer):
+    encoded = bpe.encode_documents(documents(unbroadcast, ODD_ROWS), word_tokenizer, decode=True)
+    ids = [(doc_id, library_ids(word_tokenizer, text)) for doc_id, text in ODD_ROWS]
+    expected = [(doc_id, row, library(word_tokenizer).decode(list(row), False)) for doc_id, row in ids]
+    assert bag((row.doc_id, tuple(row.ids), row.decoded) for row in encoded.collect()) == bag(expected)
+    plan = physical_plan(encoded)
+    assert "Broadcast" not in plan and len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan)) >= 1
+
+
 def test_null_ids_decode_to_nothing(spark, word_tokenizer):
     rows = spark.createDataFrame([(1, None, "old"), (2, [None, 0], "old")], "n int, ids array<bigint>, decoded string")
     assert bag(bpe.decode_documents(rows, word_tokenizer)) == bag([(1, ""), (2, "!")])

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from cabpulse.llm import jobs, simhash
 from cabpulse.llm.bitslice import close_pairs
 from cabpulse.llm.components import component_roots
-from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, bag, documents, prose, words_of
+from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, bag, documents, physical_plan, prose, words_of
 
 
 def plain_fingerprint(text: str | None, width: int = 3) -> int:
@@ -73,11 +73,11 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     assert bag(roots) == bag((node, 0 if node < 60 else 100) for node in [*range(1, 60), *range(101, 400), 900])
 
 
-def test_large_buckets_lose_no_link_when_they_are_tiled(spark):
+def test_large_buckets_lose_no_link_when_they_are_tiled(unbroadcast):
     rows = drifting_copies(150)
     expected = plain_groups(rows)
     assert 1 < len({component for *_, component in expected}) < 75
-    assert bag(unsigned(simhash.simhash_groups(documents(spark, rows), tile_size=2))) == bag(expected)
+    assert bag(unsigned(simhash.simhash_groups(documents(unbroadcast, rows), tile_size=2))) == bag(expected)
 
 
 def test_odd_rows_are_grouped_like_any_other(odd_docs):
@@ -91,6 +91,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert bag(kept) == bag((*row, None, *CLASHING) for row in (bag(ODD_ROWS) - bag(gone)).elements())
 
 
+def test_a_third_of_all_rows_as_copies_of_one_text_is_split_over_tasks(unbroadcast):
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        unbroadcast.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    unbroadcast.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    rows = [(n, prose(n if n % 3 else 0, 12)) for n in range(6000)]
+    groups = simhash.simhash_groups(documents(unbroadcast, rows, partitions=4))
+    assert bag((row.doc_id, row.component_id) for row in groups.collect()) == bag((n, n % 3 and n) for n, _ in rows)
+    assert "skew=true" in physical_plan(groups)
+
+
 def test_no_rows(no_docs):
     assert simhash.simhash_groups(no_docs).collect() == simhash.drop_near_duplicates(no_docs).collect() == []
 
