@@ -46,8 +46,6 @@ class ZoneHourTable:
     def merge(self, file_name: str, counts: DataFrame) -> None:
         # The name comes from the data, so it does not go into a path as it is.
         label = f"file-{hashlib.sha256(file_name.encode()).hexdigest()}"
-        if label in self._table:
-            return
         both = self._table.newest_parts(touched_by=counts).unionByName(counts.withColumn("files", F.lit(1)))
         folds = {"trip_count": F.sum, "first_trip_time": F.min, "last_trip_time": F.max, "files": F.sum}
         self._table.append(both.groupBy(*_KEYS).agg(*(fold(name).alias(name) for name, fold in folds.items())), label)

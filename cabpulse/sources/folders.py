@@ -42,6 +42,10 @@ class Folder:
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme, which means the same in any process."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import islice
 from threading import Lock
@@ -75,7 +75,7 @@ class Parts:
         return (self.folder / name for name in names if name)
 
     def newest_label(self) -> str | None:
-        return next((part.path.rpartition("/")[2].partition("-")[2] for part in self.newest_first()), None)
+        return next((part.name.partition("-")[2] for part in self.newest_first()), None)
 
     def add(self, label: str, write: Callable[[str], None]) -> str:
         """Add the part that ``write`` puts at a path, unless the label is taken. Returns the part's path."""
@@ -83,10 +83,6 @@ class Parts:
             return (self.folder / name).path
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         write(staging.path)
-        return self.adopt(label, staging)
-
-    def adopt(self, label: str, finished: Folder) -> str:
-        """Move a finished folder in as the part of a new label."""
         with _numbering:
             number = self._last_number() + 1
             if number == 1 and self.folder.names() and not self._last_number():
@@ -94,7 +90,7 @@ class Parts:
             name = f"{number:010d}-{label}"
             for pointer in (f"_numbers/{number}", f"_labels/{label}"):
                 self.folder.write_text(pointer, name, replace=True)
-        finished.move_to(self.folder / name)
+        staging.move_to(self.folder / name)
         return (self.folder / name).path
 
 
@@ -158,10 +154,7 @@ class PeriodTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._period = period.cast("string").alias("period")
-
-    def __contains__(self, label: str) -> bool:
-        staged = self._folder / f"_staged/{label}"
-        return staged.exists() and not staged.names()
+        self._staged = Parts(folder / "_staged")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a part to each period of ``rows``. They are written in one job, and a retry moves in those still left."""
@@ -170,25 +163,25 @@ class PeriodTable:
             dated = rows.select(*self._schema.names, self._period)
             dated.hint("rebalance", "period").write.partitionBy("period").parquet(path)
 
-        staged = (self._folder / f"_staged/{label}").create_once(write)
+        staged = Folder(self._folder.spark, self._staged.add(label, write))
         for name in staged.names():
-            Parts(self._folder / name.partition("=")[2]).adopt(label, staged / name)
-
-    def _periods(self, touched_by: DataFrame | None) -> Iterable[Parts]:
-        names = self._folder.names()
-        if names and touched_by is not None:
-            # One row per day or month.
-            names = {row.period for row in touched_by.select(self._period).distinct().collect()}.intersection(names)
-        return (Parts(self._folder / name) for name in names)
+            (staged / name).move_to((self._folder / name.partition("=")[2]).ensure() / staged.name)
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the periods that some other rows fall into."""
-        paths = [path for parts in self._periods(touched_by) for path in parts.paths()]
-        return _read(self._folder.spark, self._schema, paths)
+        return self._load(touched_by, slice(None))
 
     def newest_parts(self, touched_by: DataFrame | None = None) -> DataFrame:
         """Like ``read``, for a table in which every part replaces its period."""
-        paths = [part.path for parts in self._periods(touched_by) for part in islice(parts.newest_first(), 1)]
+        return self._load(touched_by, slice(-1, None))
+
+    def _load(self, touched_by: DataFrame | None, parts: slice) -> DataFrame:
+        names = self._folder.names()
+        if names and touched_by is not None:
+            # One row per day or month.
+            names = {row.period for row in touched_by.select(self._period).distinct().collect()}.intersection(names)
+        periods = [self._folder / name for name in names]
+        paths = [(period / part).path for period in periods for part in period.names()[parts]]
         return _read(self._folder.spark, self._schema, paths)
 
 

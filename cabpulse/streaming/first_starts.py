@@ -52,7 +52,8 @@ class FirstStarts:
 
     def read(self) -> DataFrame:
         """One row per trip. If an offset comes after a greater one, as from another partition, its row takes over."""
-        return self._table.read().groupBy("trip_id").agg(*_least_offset())
+        starts = self._table.read()
+        return starts.groupBy("trip_id").agg(*_least_offset()) if len(self._table.parts.paths()) > 1 else starts
 
     def _write(self, news: DataFrame, label: str) -> None:
         arrived, least = news.where("trip_id IS NULL").select("msg_offset"), news.where("trip_id IS NOT NULL")

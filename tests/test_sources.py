@@ -82,9 +82,9 @@ def test_a_monthly_file_reads_and_replaces_only_the_months_it_touches(spark, wor
 
 
 def test_a_load_that_stopped_between_two_months_is_completed(spark, work, monkeypatch):
-    records, adopt = trip_frame(spark, [trip(at()), trip(at(days=30))]), Parts.adopt
+    records, move = trip_frame(spark, [trip(at()), trip(at(days=30))]), Folder.move_to
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Parts, "adopt", lambda *arguments: adopt(*arguments) and 1 / 0)
+        patch.setattr(Folder, "move_to", lambda old, new: 1 / 0 if old.name == "period=2023-07" else move(old, new))
         ZoneHourTable(work).load("file", records)
     ZoneHourTable(work).load("file", records)
     assert rows_of(ZoneHourTable(work).read(), "hour_start", "trip_count") == [(at(), 1), (at(days=30), 1)]
