@@ -68,7 +68,7 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Exchange the column ``ids`` for ``decoded``: the tokenizer's decoding, with special tokens kept.
 
-    Null and empty lists give the empty text, and nulls in a list are skipped. Other columns come through, except
+    Null and empty lists give the empty text, and null or unknown ids are skipped. Other columns come through, except
     one that is already named ``decoded``.
     """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,13 @@ class WordwiseTokenizer:
         return ragged.to_lists(ids, bounds[words.bounds])
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """Special tokens are kept. Without a decoder in the file, tokens are joined by spaces."""
-        if self._library.decoder is not None:
-            return pa.array([self._library.decode(row.values.to_numpy().tolist(), False) for row in ids], pa.string())
+        """Special tokens are kept and unknown ids skipped. Without a decoder in the file, spaces join the tokens."""
         values, bounds = ragged.from_lists(ids)
+        if not (known := (values >= 0) & (values < len(self._tokens))).all():
+            values, bounds = values[known], ragged.bounds_of(known)[bounds]
+        if self._library.decoder is not None:
+            rows = (values[start:stop].tolist() for start, stop in pairwise(bounds))
+            return pa.array([self._library.decode(row, skip_special_tokens=False) for row in rows], pa.string())
         return pc.binary_join(ragged.to_lists(self._tokens.take(values), bounds), " ")
 
     def pre_tokens(self, texts: pa.Array) -> Words:

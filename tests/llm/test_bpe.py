@@ -63,9 +63,10 @@ def test_without_broadcasts_the_texts_are_shuffled_once_and_give_the_same_ids(un
     assert "Broadcast" not in plan and len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan)) >= 1
 
 
-def test_null_ids_decode_to_nothing(spark, word_tokenizer):
-    rows = spark.createDataFrame([(1, None, "old"), (2, [None, 0], "old")], "n int, ids array<bigint>, decoded string")
-    assert bag(bpe.decode_documents(rows, word_tokenizer)) == bag([(1, ""), (2, "!")])
+def test_null_and_unknown_ids_decode_to_nothing(spark, any_tokenizer):
+    odd = [(1, None, "old"), (2, [None, -1, 0, 10**6], "old")]
+    rows = spark.createDataFrame(odd, "n int, ids array<bigint>, decoded string")
+    assert bag(bpe.decode_documents(rows, any_tokenizer)) == bag([(1, ""), (2, "!")])
 
 
 def test_no_rows(no_docs, word_tokenizer):

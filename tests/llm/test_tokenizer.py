@@ -11,7 +11,8 @@ from cabpulse.llm.tokenizer import WordwiseTokenizer, load_tokenizer
 from cabpulse.llm.words import Memo
 from tests.llm.support import library, library_ids
 
-FRAGMENTS = [*"aZé1'.!<|> \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301Σİ日🙂", "'s", "'ll", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZé1'.!<|> \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301Σİ日🙂"]
+FRAGMENTS += ["'s", "'ll", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30), max_size=5)
 
 
