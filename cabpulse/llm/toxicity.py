@@ -33,7 +33,8 @@ THRESHOLD = 0.5
 _GRAM_CHARS = (4, 5, 6, 8)
 _ITERATIONS = 300
 # Every n-gram is treated as if it had also been seen in this many clean texts.
-_PRIOR_CLEAN = 1.0
+_PRIOR_CLEAN = 0.3
+_MIN_SIGHTINGS = 4
 _NEGLIGIBLE = 1e-4
 
 
@@ -132,7 +133,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _candidate_grams(examples: DataFrame, limit: int) -> DataFrame:
-    """The n-grams that occur mostly, and more than once, in toxic examples. A word counts once for each example."""
+    """The n-grams that occur mostly, and several times, in toxic examples. A word counts once for each example."""
 
     def word_counts(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
@@ -152,7 +153,7 @@ def _candidate_grams(examples: DataFrame, limit: int) -> DataFrame:
         .groupBy(F.left("ahead", "size").alias("gram"))
         .agg(*totals)
     )
-    suspects = scratch_table(grams.where("toxic > 1 and 2 * toxic > occurrences"))
+    suspects = scratch_table(grams.where(f"toxic >= {_MIN_SIGHTINGS} and 2 * toxic > occurrences"))
     return suspects.where(is_frequent(suspects, "toxic", limit))
 
 
