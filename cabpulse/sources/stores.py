@@ -160,8 +160,9 @@ class PeriodTable:
         """Add a part to each period of ``rows``. They are written in one job, and a retry moves in those still left."""
 
         def write(path: str) -> None:
-            dated = rows.select(*self._schema.names, self._period)
-            dated.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+            # The union moves the write into the table's session. That of a stateful stream cannot rebalance.
+            own = _read(self._folder.spark, self._schema, []).union(rows.select(*self._schema.names))
+            own.select("*", self._period).hint("rebalance", "period").write.partitionBy("period").parquet(path)
 
         staged = Folder(self._folder.spark, self._staged.add(label, write))
         for name in staged.names():
