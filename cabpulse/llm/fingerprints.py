@@ -88,6 +88,32 @@ def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int =
     return sketches.withColumn("distinct_shingles", distinct_shingles(F.col("sketch"), k))
 
 
+def compare_columns(
+    rows: DataFrame, own: str, others: Sequence[str], k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """In every row, compare one column with some others, such as a page with its earlier versions.
+
+    The columns hold texts or finished sketches, and null counts as empty. Each becomes a struct of its ``fingerprint``
+    as text and its ``distinct_shingles``; those of the ``others`` also have their ``resemblance`` to ``own`` and its
+    ``containment`` in them. All further columns and all rows come through.
+    """
+
+    def as_sketch(name: str) -> Column:
+        is_text = dict(rows.dtypes)[name] == "string"
+        return sketch(F.col(name), k, shingle_words) if is_text else F.coalesce(name, F.array())
+
+    def summary(name: str) -> Column:
+        hashes = sketched[name]
+        fields = {"fingerprint": to_text(hashes), "distinct_shingles": distinct_shingles(hashes, k)}
+        if name != own:
+            fields["resemblance"] = resemblance(sketched[own], hashes, k)
+            fields["containment"] = containment(sketched[own], hashes, k)
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    sketched = rows.withColumns({name: as_sketch(name) for name in (own, *others)})
+    return sketched.withColumns({name: summary(name) for name in (own, *others)})
+
+
 def merge_parts(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
     """One ``sketch`` for each group of sketched parts, such as a book's chapters or a source's documents.
 

@@ -11,11 +11,10 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
 
 
 def compare(spark, pairs, k=fingerprints.SKETCH_SIZE):
-    texts = spark.createDataFrame(pairs, "a string, b string")
-    sketches = texts.select(*(fingerprints.sketch(F.col(name), k).alias(name) for name in "ab"))
-    a, b = F.col("a"), F.col("b")
-    likeness = fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k)
-    return [tuple(row) for row in sketches.select(*likeness, fingerprints.distinct_shingles(a, k)).collect()]
+    compared = fingerprints.compare_columns(spark.createDataFrame(pairs, "a string, b string"), "a", ["b"], k)
+    estimates = compared.select("b.resemblance", "b.containment", "a.distinct_shingles")
+    assert physical_plan(estimates).count("regexp_extract_all") == 2
+    return [tuple(row) for row in estimates.collect()]
 
 
 def test_small_sets_are_compared_exactly(spark):
