@@ -102,10 +102,6 @@ class AppendTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
 
-    @classmethod
-    def for_rows(cls, folder: Folder, rows: DataFrame) -> AppendTable:
-        return cls(folder, rows.schema.simpleString())
-
     def _load(self, paths: Sequence[str]) -> DataFrame:
         return _read(self._folder.spark, self._schema, paths)
 
