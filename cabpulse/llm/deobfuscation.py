@@ -31,7 +31,9 @@ LOOK_ALIKES = {
 }
 
 # Costs of the channel, as negative log probabilities.
-_LOOK_ALIKE, _STRETCHED, _DOUBLED, _SPACED, _SPLIT = 2.5, 0.3, 5.0, 0.7, 5.0
+_LOOK_ALIKE, _MISPLACED = 2.5, 6.0
+_STRETCHED, _DOUBLED = 0.3, 5.0
+_SPACED, _SPLIT = 0.3, 5.0
 
 _ORDER = 4
 # The model's symbols are 5 bits wide: 0 ends a word, 1 to 26 are a to z with any accent, 27 is any other letter.
@@ -176,9 +178,9 @@ def channel_readings(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     readings = np.column_stack([alphabet.plain[points], alphabet.letters[points], np.full_like(points, _DROPPED)])
     costs = np.where(readings > 0, np.float32(_LOOK_ALIKE), np.float32(np.inf))
     look_alike, is_sign = readings[:, 1] > 0, readings[:, 0] == _SPACE
-    # Taken plainly, a digit beside letters or a sign before them is as odd as a look-alike. Numbers stay numbers.
+    # Taken plainly, a digit beside letters or a sign before them is odder than a look-alike. Numbers stay numbers.
     letters_before = ragged.bounds_of(letter)
-    costs[:, 0] = _LOOK_ALIKE * (look_alike & (letters_before[stop] > letters_before[np.where(is_sign, place, first)]))
+    costs[:, 0] = _MISPLACED * (look_alike & (letters_before[stop] > letters_before[np.where(is_sign, place, first)]))
 
     spelling = letter | look_alike
     again = spelling & (points == np.roll(points, 1)) & (place > first)

@@ -21,6 +21,7 @@ DISGUISES = {
     "$tup1d": "stupid",
     "l0s3r!!": "loser",
     "w0rthl3$$": "worthless",
+    "worthle55": "worthless",
     "i d i o t": "idiot",
     "a l o s e r.": "a loser",
     "s.t.u.p.i.d": "stupid",
