@@ -7,7 +7,7 @@ import hashlib
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from cabpulse.functions import clock
@@ -69,11 +69,11 @@ def _description(job: Callable) -> str:
 
 
 def _list(options: argparse.Namespace) -> None:
-    print("".join(map(_description, all_jobs().values())), end="")
+    print("".join(map(_description, options.jobs.values())), end="")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = all_jobs().get(options.job)
+    job = options.jobs.get(options.job)
     if job is None:
         raise UsageError(f"unknown job {options.job!r}; see the list command")
     arguments = job_arguments(job, options.set, options.work)
@@ -130,15 +130,19 @@ def _add_feed_options(parser: argparse.ArgumentParser, needs_trips: bool) -> Non
     parser.add_argument("--step", type=int, help="seconds within which trips may overtake: an hour on Kafka")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cabpulse", description="Taxi traffic monitoring on Spark.")
-    commands = parser.add_subparsers(required=True)
+def _spark_options() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="Spark master; leave out under spark-submit")
+    return on_spark
 
+
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> argparse.Action:
+    """Give a parser the commands ``list`` and ``run`` for these jobs. Returns what takes further commands."""
+    parser.set_defaults(jobs=jobs)
+    commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name every job and its settings").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[on_spark], help="run one job")
+    run = commands.add_parser("run", parents=[_spark_options()], help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work", help="folder for the job's tables, topics, reports and checkpoints")
@@ -146,6 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--rows", type=int, default=100, help="rows to show")
     run.set_defaults(command=_run)
+    return commands
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cabpulse", description="Taxi traffic monitoring on Spark.")
+    commands, on_spark = add_job_commands(parser, all_jobs()), _spark_options()
 
     publish = commands.add_parser("publish", parents=[on_spark], help="publish trip files as messages")
     _add_feed_options(publish, needs_trips=True)
@@ -171,8 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cabpulse").setLevel(logging.INFO)
