@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabpulse.llm import bpe, chat, licenses, packing, pieces, quality, simhash, token_counts, token_shards, toxicity
+from cabpulse.llm import (
+    bpe,
+    chat,
+    fingerprints,
+    licenses,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    token_counts,
+    token_shards,
+    toxicity,
+)
 from cabpulse.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS
 from cabpulse.llm.tokenizer import tokenizer_file
 from cabpulse.sources.scratch import work_folder
@@ -30,6 +42,12 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack_sequences(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch as text, and its estimated number of distinct shingles."""
+    sketched = fingerprints.sketch_documents(DOCUMENTS.read(spark, data_dir))
+    return sketched.select("doc_id", fingerprints.to_text(F.col("sketch")).alias("fingerprint"), "distinct_shingles")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence and offset, packed to waste as little as possible."""
     return packing_plan(DOCUMENTS.read(spark, data_dir), tokenizer_dir)
