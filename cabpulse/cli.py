@@ -20,7 +20,7 @@ from cabpulse.sources.scratch import scratch_scope
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import trip_files
 from cabpulse.sources.topics import Broker, folder_broker, kafka_broker
-from cabpulse.streaming.monitor import LIVE_TRIGGERS, MonitorSettings, TrafficMonitor
+from cabpulse.streaming.monitor import LIVE_RETENTION, LIVE_TRIGGERS, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import TripProducer
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "work_dir")
@@ -92,9 +92,11 @@ def _report(options: argparse.Namespace) -> None:
             print(line)
 
 
-def _work_and_broker(options: argparse.Namespace) -> tuple[Folder, Broker]:
+def _work_and_broker(options: argparse.Namespace, retention: int | None = None) -> tuple[Folder, Broker]:
     work = Folder(build_session(options.master), options.work)
-    return work, kafka_broker(work, options.kafka, dict(options.kafka_option)) if options.kafka else folder_broker(work)
+    if options.kafka:
+        return work, kafka_broker(work, options.kafka, dict(options.kafka_option))
+    return work, folder_broker(work, retention)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -111,7 +113,7 @@ def _live(options: argparse.Namespace) -> None:
     settings = MonitorSettings(
         options.lateness, rule=rule, spread=options.spread, max_lead=options.max_lead, stamped=options.stamped
     )
-    monitor = TrafficMonitor(*_work_and_broker(options), settings)
+    monitor = TrafficMonitor(*_work_and_broker(options, LIVE_RETENTION), settings)
     with monitor.live(not options.from_oldest, options.every) as queries:
         if options.trips:
             _publish(options)

@@ -17,7 +17,7 @@ from cabpulse.sources.folders import Folder
 from cabpulse.sources.scratch import materialize, work_folder
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
-from cabpulse.streaming.monitor import WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
+from cabpulse.streaming.monitor import LIVE_RETENTION, WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
 from cabpulse.streaming.producer import EVENTS_PER_SEND, TripProducer
 from cabpulse.streaming.replay import by_arrival_week, in_equal_shares, replay
 from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, running
@@ -219,7 +219,8 @@ def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | Non
     trip starts then arrive, and the session ends when the last stage has seen their days. Returns those
     days as scored on arrival. ``python -m cabpulse live`` runs the same stages without end.
     """
-    monitor = TrafficMonitor(work_folder(spark, work_dir), settings=MonitorSettings(stamped=True))
+    work = work_folder(spark, work_dir)
+    monitor = TrafficMonitor(work, topics.folder_broker(work, LIVE_RETENTION), MonitorSettings(stamped=True))
     monitor.broker(topics.HOURLY_COUNTS).publish(HOURLY_COUNT_MESSAGES.read(spark, data_dir), "recording")
     monitor.broker(topics.DAILY_COUNTS).publish(DAILY_COUNT_MESSAGES.read(spark, data_dir), "recording")
     with monitor.live() as queries:

@@ -11,7 +11,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import islice, takewhile
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,14 +44,16 @@ class Parts:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._shelf = folder / "_shelved"
         self._last_seen = 0
 
     def __contains__(self, label: str) -> bool:
         return self._follow(f"_labels/{label}") is not None
 
-    def _follow(self, pointer: str) -> str | None:
+    def _follow(self, pointer: str) -> Folder | None:
         name = self.folder.read_text(pointer)
-        return name if name and (self.folder / name).exists() else None
+        places = (self.folder / name, self._shelf / name) if name else ()
+        return next((place for place in places if place.exists()), None)
 
     def _last_number(self) -> int:
         """Numbers have no gaps, so strides that double and then halve reach the last one."""
@@ -70,17 +72,16 @@ class Parts:
     def newest_first(self, before: str | None = None) -> Iterator[Folder]:
         """The parts, or those that the work labelled ``before`` saw on its first attempt."""
         own = before and self._follow(f"_labels/{before}")
-        newest = int(own.partition("-")[0]) - 1 if own else self._last_number()
-        names = (self._follow(f"_numbers/{number}") for number in range(newest, 0, -1))
-        return (self.folder / name for name in names if name)
+        newest = int(own.name.partition("-")[0]) - 1 if own else self._last_number()
+        return filter(None, (self._follow(f"_numbers/{number}") for number in range(newest, 0, -1)))
 
     def newest_label(self) -> str | None:
         return next((part.name.partition("-")[2] for part in self.newest_first()), None)
 
     def add(self, label: str, write: Callable[[str], None]) -> str:
         """Add the part that ``write`` puts at a path, unless the label is taken. Returns the part's path."""
-        if name := self._follow(f"_labels/{label}"):
-            return (self.folder / name).path
+        if part := self._follow(f"_labels/{label}"):
+            return part.path
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         write(staging.path)
         with _numbering:
@@ -93,6 +94,13 @@ class Parts:
         staging.move_to(self.folder / name)
         return (self.folder / name).path
 
+    def shelve(self, keep: int) -> None:
+        """Move all but the newest ``keep`` parts to where listings and streams do not look. Their labels stay taken."""
+        older = (self._follow(f"_numbers/{number}") for number in range(self._last_number() - keep, 0, -1))
+        unshelved = takewhile(lambda part: not part.path.startswith(self._shelf.path), filter(None, older))
+        for part in reversed(list(unshelved)):
+            part.move_to(self._shelf.ensure() / part.name)
+
 
 class AppendTable:
     """A Parquet table that grows by whole parts."""

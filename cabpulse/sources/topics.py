@@ -48,15 +48,22 @@ Broker = Callable[[str], Topic]
 
 
 class FolderTopic:
-    """A topic kept as Parquet. A publication appears all at once, so its order is always strict."""
+    """A topic kept as Parquet. A publication appears all at once, so its order is always strict.
 
-    def __init__(self, folder: Folder):
+    Subscribers list the topic at every trigger. With a ``retention`` it shows only that many publications, as a broker
+    shows only some days, so that a trigger costs no more after a year. Older ones are shelved, not deleted.
+    """
+
+    def __init__(self, folder: Folder, retention: int | None = None):
+        self._retention = retention
         self._messages = AppendTable(folder, ENVELOPE)
         self._spark = folder.spark
 
     def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
         appended_at = clock.from_instant(F.current_timestamp()).alias("appended_at")
         self._messages.append_numbered(messages.select(appended_at, "msg_key", "msg_value"), "msg_offset", label)
+        if self._retention is not None:
+            self._messages.parts.shelve(self._retention)
 
     def read(self) -> DataFrame:
         return self._messages.read()
@@ -122,9 +129,9 @@ class KafkaTopic:
         return self._stream("latest")
 
 
-def folder_broker(work: Folder) -> Broker:
+def folder_broker(work: Folder, retention: int | None = None) -> Broker:
     """Topics as the folders ``topics/<name>`` of a work folder."""
-    return lambda name: FolderTopic(work / f"topics/{name}")
+    return lambda name: FolderTopic(work / f"topics/{name}", retention)
 
 
 def kafka_broker(work: Folder, servers: str, options: Mapping[str, str] | None = None) -> Broker:

@@ -29,6 +29,9 @@ from cabpulse.streaming.windows import closing_days, closing_hours
 # How often the hourly, daily and anomaly stage fire on a live feed.
 LIVE_TRIGGERS = ("1 second", "5 seconds", "10 seconds")
 WITHOUT_PAUSE = (AS_FAST_AS_POSSIBLE,) * 3
+# The publications that a live monitor's count topics retain if they are folders: about six weeks of hours. The stages
+# stop together, so none falls that far behind.
+LIVE_RETENTION = 1000
 
 
 @dataclass(frozen=True)

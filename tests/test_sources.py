@@ -15,6 +15,7 @@ from cabpulse.sources.scratch import scratch_result, scratch_scope, scratch_tabl
 from cabpulse.sources.stores import AppendTable, KeyedTable, Parts, PeriodTable, Reports
 from cabpulse.sources.tables import ENVELOPE, TRIP_START_MESSAGES
 from cabpulse.sources.topics import folder_broker, kafka_broker
+from cabpulse.streaming.runtime import State, to_table
 from cabpulse.streaming.stages import HOURLY
 from tests.support import (
     at,
@@ -139,6 +140,16 @@ def test_offsets_of_a_folder_topic_rise_over_publications(spark, work):
     assert "".join(letters) == "abcdefg" and len(set(offsets)) == 7
 
 
+def test_a_topic_with_a_retention_shows_few_parts_and_loses_nothing_for_a_subscriber_that_keeps_up(spark, work):
+    topic = folder_broker(work, retention=2)("letters")
+    follower = to_table("letters", topic.subscribe(), work, State.NONE)
+    for letter in "abcda":
+        topic.publish(frame(spark, ENVELOPE, envelopes(letter)), letter)
+        follower.catch_up()
+    assert (work / "topics/letters").names() == ["0000000003-c", "0000000004-d"]
+    assert [letter for _, letter in rows_of(follower.written(), "msg_offset", "msg_value")] == list("abcd")
+
+
 def test_kafka_gets_each_publication_once(spark, work, monkeypatch):
     sent = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append(options))
