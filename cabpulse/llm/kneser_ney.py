@@ -77,7 +77,7 @@ def _term_keys(trigrams: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _terms(array: SortedHashArray, trigrams: np.ndarray) -> np.ndarray:
-    return np.array([array.get(keys) for keys in _term_keys(trigrams)])
+    return np.array([array.get(keys) for keys in _term_keys(trigrams)], np.float64)
 
 
 def _interpolate(terms: np.ndarray) -> np.ndarray:
@@ -96,13 +96,15 @@ class ResidentModel:
     frequent: SortedHashArray
 
     def partial_scores(self, words: Words, langs: pa.Array) -> Columns:
-        """``PARTIAL_SCORES``: what this part can score, the trigrams that it cannot, and the keys it lacks for them."""
+        """``PARTIAL_SCORES``: what this part can score, the trigrams that it lacks, and the other keys they need."""
         keys, bounds = self.vocabulary.trigrams(words, langs)
         owner, sizes, coded = ragged.owners(bounds), np.diff(bounds), pa.array(keys).dictionary_encode()
         distinct, code = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         terms = _terms(self.frequent, distinct)
         lacking = np.isnan(terms)
         pending = lacking.any(axis=0)[code]
+        # Whatever a trigram rests on is seen at least as often, so a pending one always lacks its own share.
+        lacking[-2] = False
         log_sum = np.bincount(owner, np.where(pending, 0, _interpolate(terms)[code]), len(sizes))
         needs = lacking.T[code[pending]]
         wanted = np.array(list(_term_keys(keys[pending]))).T[needs]
@@ -150,7 +152,7 @@ class KneserNeyModel:
         resident = self.resident
         rows = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
         fetched = (
-            rows.select("row", F.explode(F.array_distinct("wanted")).alias("key"))
+            rows.select("row", F.explode(F.array_union("pending", "wanted")).alias("key"))
             .join(self.rare_entries, "key")
             .groupBy("row")
             .agg(F.collect_list(F.struct("key", "value")).alias("fetched"))
@@ -213,7 +215,8 @@ def _estimate(trigrams: DataFrame, for_itself: bool) -> DataFrame:
     )
     share = ((F.col("n") - F.col("discount")) / F.col("total")).alias("value")
     shares = grams.join(as_lookup(contexts.select("context", "total")), "context").select("key", "seen", share)
-    return shares.unionByName(contexts.select(F.col("context").alias("key"), "seen", "value"))
+    entries = shares.unionByName(contexts.select(F.col("context").alias("key"), "seen", "value"))
+    return entries.withColumn("value", F.col("value").cast("float"))
 
 
 def _discounts() -> Column:

@@ -7,6 +7,7 @@ character. Menus, tables and strings of signs thereby become a few symbols over
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,29 +83,50 @@ class Vocabulary:
 
 @scratch_scope()
 def count_vocabulary(texts: DataFrame, min_share: float = MIN_SHARE) -> Vocabulary:
-    """The words that make up at least ``min_share`` of their language, which are 1 / ``min_share`` at most."""
+    """Exactly the words that make up at least ``min_share`` of their language, which are 1 / ``min_share`` at most.
+
+    Two passes keep the long tail of rare words out of the shuffle. In the first, a slice reports only the words that
+    have half that share in it, so a total falls short by less than the other half. The second counts exactly the
+    words that can therefore still reach the share.
+    """
     if min_share * (SYMBOLS - _FIRST_WORD) < 1:
         raise ValueError(f"min_share must be at least 1/{SYMBOLS - _FIRST_WORD}")
+    likely = _words_with_share(texts, min_share / 2, lambda words, shares: shares >= min_share / 2)
+    candidates = texts.sparkSession.sparkContext.broadcast(_collected(likely)["word"].unique().cast(pa.string()))
+    certain = _words_with_share(texts, min_share, lambda words, shares: np.asarray(pc.is_in(words, candidates.value)))
+    table = _collected(certain.where(F.col("n") >= _MIN_COUNT)).sort_by([("lang", "ascending"), ("word", "ascending")])
+    candidates.destroy()
+    langs, words = (table[name].combine_chunks().cast(pa.string()).dictionary_encode() for name in ("lang", "word"))
+    entries = (langs.indices.to_numpy().astype(np.int64) + 1) << 32 | words.indices.to_numpy()
+    return Vocabulary(langs.dictionary, words.dictionary, np.sort(entries))
+
+
+def _words_with_share(
+    texts: DataFrame, min_share: float, reported: Callable[[pa.StringArray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """``lang``, ``word`` and ``n``, counting in each slice what ``reported`` picks from its words and their shares."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         words, langs = Words.of(batch["text"]), batch["lang"].dictionary_encode()
         lang = langs.indices.to_numpy().astype(np.int64)[words.owners]
+        totals = np.bincount(lang, minlength=len(langs.dictionary))
         pairs, counts = np.unique(lang << 32 | words.codes, return_counts=True)
+        spelt = words.distinct.take(pairs & 0xFFFFFFFF)
+        chosen = reported(spelt, counts / totals[pairs >> 32]) & (pc.binary_length(spelt).to_numpy() <= _MAX_WORD_BYTES)
         # The empty word carries the total of each language.
         return [
-            pa.concat_arrays([langs.dictionary.take(pairs >> 32), langs.dictionary]),
-            pa.concat_arrays([words.distinct.take(pairs & 0xFFFFFFFF), pa.repeat("", len(langs.dictionary))]),
-            np.concatenate([counts, np.bincount(lang, minlength=len(langs.dictionary))]),
+            pa.concat_arrays([langs.dictionary.take(pairs[chosen] >> 32), langs.dictionary]),
+            pa.concat_arrays([spelt.filter(chosen), pa.repeat("", len(totals))]),
+            np.concatenate([counts[chosen], totals]),
         ]
 
     partial = map_slices(texts, count, "lang string, word string, n bigint")
-    counts = partial.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = scratch_table(counts.where((F.col("n") >= _MIN_COUNT) & (F.octet_length("word") <= _MAX_WORD_BYTES)))
+    counts = scratch_table(partial.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = as_lookup(counts.where("word = ''").select("lang", F.col("n").alias("total")))
-    chosen = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total")).select("lang", "word")
-    if chosen.count() > _MAX_WORDS:
+    return counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total"))
+
+
+def _collected(words: DataFrame) -> pa.Table:
+    if words.count() > _MAX_WORDS:
         raise ValueError(f"over {_MAX_WORDS} frequent words in all; check the lang column or raise min_share")
-    table = chosen.toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
-    langs, words = (table[name].combine_chunks().cast(pa.string()).dictionary_encode() for name in ("lang", "word"))
-    entries = (langs.indices.to_numpy().astype(np.int64) + 1) << 32 | words.indices.to_numpy()
-    return Vocabulary(langs.dictionary, words.dictionary, np.sort(entries))
+    return words.select("lang", "word").toArrow()

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cabpulse.llm import jobs, quality
 from cabpulse.llm.kneser_ney import SortedHashArray, fit_kneser_ney
-from cabpulse.llm.ngrams import SYMBOLS
+from cabpulse.llm.ngrams import SYMBOLS, count_vocabulary
 from cabpulse.llm.words import Words
 from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, WORDS, bag, documents, prose, words_of
 
@@ -75,6 +76,13 @@ def test_counts_agree_with_plain_python(texts):
     assert list(zip(*found)) == list(map(plain_counts, texts))
 
 
+def test_the_vocabulary_is_exact_for_a_word_that_is_rare_in_most_partitions(spark):
+    texts = ["spread " * 17 + "short " * 16, *["spread short " + "common " * 187] * 3]
+    docs = spark.createDataFrame([(text, "aa") for text in texts], "text string, lang string")
+    assert docs.groupBy(F.spark_partition_id()).count().count() == 4
+    assert count_vocabulary(docs, min_share=19.5 / 600).words.to_pylist() == ["", "common", "spread"]
+
+
 def test_sorted_hash_array():
     array = SortedHashArray.of(np.array([5, -7, 2**62, 5]), np.array([0.5, 0.7, 0.2, 0.5]))
     assert (np.diff(array.hashes.astype(object)) > 0).all()
@@ -120,7 +128,8 @@ def test_odd_rows_are_judged_and_filtered_row_by_row(spark):
     rows = [*ODD_ROWS, (101, "too short")]
     docs = documents(spark, rows, clashing=True)
     model = fit_kneser_ney(docs)
-    judged = quality.judge_quality(docs, model).drop("lang", "perplexity", "band_low", "band_high", "kept")
+    judged = quality.judge_quality(docs, model)
+    judged = judged.drop("lang", "perplexity", "own_perplexity", "band_low", "band_high", "kept")
     assert bag(judged) == bag(with_base_verdict(*row) for row in rows)
     good = [row for row in ODD_ROWS[len(ODD_TEXTS) - 1 :] if row[1]]
     assert bag(quality.drop_low_quality(docs, model)) == bag((*row, None, *CLASHING) for row in good)
