@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,10 +103,11 @@ class CharacterModel:
             shorter = np.tile(probability, (len(seen) // len(probability), 1))
             probability = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
         self.log_probability = np.log(probability).astype(np.float32).ravel()
+        self._readings = Memo(pa.string())
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
         units = lattice_units(texts)
-        restored = ragged.to_lists(self._remembered(units.distinct).take(units.codes), units.bounds)
+        restored = ragged.to_lists(self._readings.apply(self.decode, units.distinct).take(units.codes), units.bounds)
         return pc.binary_join(ragged.to_lists(*split_words(pc.binary_join(restored, ""))), " ")
 
     def decode(self, units: pa.StringArray) -> pa.StringArray:
@@ -123,10 +124,6 @@ class CharacterModel:
         widths = kept.astype(np.uint8) + (read >= 0x80) + (read >= 0x800)
         return ragged.to_strings(utf8, ragged.bounds_of(widths)[bounds])
 
-    @cached_property
-    def _remembered(self) -> Memo:
-        return Memo(self.decode)
-
     def _viterbi(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The best reading of every character. All lattices that offer a choice advance together, a step at a time."""
         readings, costs = channel_readings(points, bounds)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.llm.binning import best_fit_decreasing
 from cabpulse.llm.pieces import SEQUENCE_TOKENS
-from cabpulse.llm.tasks import ship_package
+from cabpulse.llm.tasks import prepare_session
 from cabpulse.sources.scratch import scratch_table
 
 PARTITION_ITEMS = 100_000
@@ -39,7 +39,7 @@ def pack_sequences(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    ship_package(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     numbered = scratch_table(rows.withColumn("item", F.monotonically_increasing_id()))
     partitions = max(1, -(-numbered.count() // partition_items))

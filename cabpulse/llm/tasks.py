@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from typing import Any
 from weakref import WeakSet
 
 import numpy as np
@@ -20,17 +21,31 @@ from pyspark.sql.types import StructType
 from cabpulse.llm import ragged
 from cabpulse.sources.scratch import work_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray]
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
+_loaded: dict[tuple, Any] = {}
+_used_by_task: set[tuple] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for the library's task code.
+
+    This sets one option, unless the caller has: Arrow batches shrink from 64 MB to 8 MB. No plan or result depends on
+    it, but the executor and its workers hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once for each application, so that they need no installation."""
     with _shipping:
         if spark.sparkContext in _shipped_to:
@@ -47,27 +62,49 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``SLICE_BYTES`` of strings or of lists of ids. A longer value stays whole, in its own slice."""
-    sizes = pc.multiply(pc.list_value_length(texts), 4) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    """Slices of about ``SLICE_BYTES`` of strings or of lists. A longer value stays whole, in its own slice."""
+    sizes = pc.multiply(pc.list_value_length(texts), 8) if pa.types.is_list(texts.type) else pc.binary_length(texts)
     return ragged.portions(sizes.to_numpy() + _ROW_BYTES, SLICE_BYTES)
 
 
+def kept_while_used(load: Callable[[str], Any], path: str) -> Any:
+    """``load(path)``, which a worker keeps from task to task until one of them has no use for it."""
+    _used_by_task.add((load, path))
+    if (load, path) not in _loaded:
+        _loaded[load, path] = load(path)
+    return _loaded[load, path]
+
+
+def _drop_unused() -> None:
+    for key in _loaded.keys() - _used_by_task:
+        del _loaded[key]
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each keep their own, and a worker lives on through many stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch[column]):
             yield batch[portion]
+            release_memory()
 
 
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns, in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _used_by_task.clear()
         for columns in function(batches):
+            _drop_unused()
             yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
 
     return rows.mapInArrow(run, schema)
@@ -81,7 +118,7 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], s
 def replace_column(
     rows: DataFrame, column: str, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Row by row, exchange a column of texts or ids for the columns that ``function`` computes from each slice."""
+    """Row by row, exchange a column of texts or lists for the columns that ``function`` computes from each slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, column):

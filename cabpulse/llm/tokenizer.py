@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cabpulse.llm import ragged
+from cabpulse.llm.tasks import kept_while_used
 from cabpulse.llm.words import Memo, Words
 
 _IDS = pa.list_(pa.int32())
@@ -56,8 +57,8 @@ class WordwiseTokenizer:
         self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         added = self._library.get_added_tokens_decoder().values()
         self._added = {token.content for token in added}
-        self._ids = Memo(self._encode_each)
-        self._pre_tokens = Memo(self._pre_tokenize_each)
+        self._ids = Memo(_IDS)
+        self._pre_tokens = Memo(pa.list_(pa.string()))
         contextual = any(
             token.lstrip or token.rstrip or token.single_word or token.normalized or re.search(r"\s", token.content)
             for token in added
@@ -68,7 +69,7 @@ class WordwiseTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = _spaced_words(texts)
-        ids, bounds = ragged.from_lists(self._ids(words.distinct).take(words.codes))
+        ids, bounds = ragged.from_lists(self._ids.apply(self._encode_each, words.distinct).take(words.codes))
         return ragged.to_lists(ids, bounds[words.bounds])
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -84,7 +85,7 @@ class WordwiseTokenizer:
     def pre_tokens(self, texts: pa.Array) -> Words:
         """The units inside which the model merges. The string of an added token is a unit of its own."""
         words = _spaced_words(texts)
-        parts = self._pre_tokens(words.distinct)
+        parts = self._pre_tokens.apply(self._pre_tokenize_each, words.distinct)
         units = Words.coded(parts.flatten(), parts.offsets.to_numpy())
         codes, bounds = ragged.from_lists(ragged.to_lists(units.codes, units.bounds).take(words.codes))
         return Words(units.distinct, codes, bounds[words.bounds])
@@ -120,7 +121,6 @@ class WordwiseTokenizer:
         return pa.array(map(units, words.to_numpy(zero_copy_only=False)), pa.list_(pa.string()), size=len(words))
 
 
-@lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> WordwiseTokenizer:
     """One instance for each worker process, whose tasks then share the words it has seen."""
-    return WordwiseTokenizer(path)
+    return kept_while_used(WordwiseTokenizer, path)

@@ -22,7 +22,7 @@ from cabpulse.llm import ragged
 from cabpulse.llm.deobfuscation import CharacterModel, fit_character_model, lattice_units, restore_texts
 from cabpulse.llm.selection import bounded_sample, is_frequent
 from cabpulse.llm.tables import id_and_text, whole_text
-from cabpulse.llm.tasks import Columns, map_slices, ship_package, text_portions
+from cabpulse.llm.tasks import Columns, map_slices, prepare_session, release_memory, text_portions
 from cabpulse.llm.words import Memo, Words
 from cabpulse.sources.scratch import scratch_scope, scratch_table
 
@@ -64,19 +64,16 @@ class ToxicityModel:
     def __init__(self, characters: CharacterModel, chances: dict[str, float], leak: float):
         self.characters, self.chances, self.leak = characters, chances, leak
         self._finder = _GramFinder(list(chances))
+        self._remembered = Memo(pa.float64())
 
     def score(self, texts: pa.Array) -> np.ndarray:
         units = lattice_units(texts)
-        evidence = self._remembered(units.distinct).to_numpy()
+        evidence = self._remembered.apply(self._evidence, units.distinct).to_numpy()
         telling = evidence[units.codes] > 0
         suspects = Words(units.distinct, units.codes[telling], ragged.bounds_of(telling)[units.bounds])
         owner, code, _ = suspects.frequencies()
         return 1 - (1 - self.leak) * np.exp(-np.bincount(owner, evidence[code], len(texts)))
 
-    @cached_property
-    def _remembered(self) -> Memo:
-        return Memo(self._evidence)
-
     def _evidence(self, units: pa.StringArray) -> pa.Array:
         unit, gram = self._finder.find(self.characters.decode(units))
         weights = -np.log1p(-np.fromiter(self.chances.values(), np.float64))
@@ -120,7 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    ship_package(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -128,6 +125,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
         for texts in batches:
             for portion in text_portions(texts):
                 yield pa.array(shared.value.score(texts[portion]))
+            release_memory()
 
     return toxicity(whole_text())
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from cabpulse.llm import ragged
 
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -63,21 +63,23 @@ class Words:
 
 
 class Memo:
-    """A function of distinct words that remembers its results. When it is full, it forgets the least used half."""
+    """Remembers the results of one function of distinct words. When it is full, it forgets the least used half.
 
-    def __init__(self, function: Callable[[pa.StringArray], pa.Array], max_bytes: int = MEMO_BYTES):
-        self._function = function
+    It does not hold the function. A model that owns both is thus no cycle, and is freed as soon as a worker drops it.
+    """
+
+    def __init__(self, result_type: pa.DataType, max_bytes: int = MEMO_BYTES):
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
-        self._results = function(self._words)
+        self._results = pa.array([], result_type)
         self._uses = np.zeros(0, np.int32)
 
-    def __call__(self, words: pa.StringArray) -> pa.Array:
+    def apply(self, function: Callable[[pa.StringArray], pa.Array], words: pa.StringArray) -> pa.Array:
         rows = positions_in(words, self._words)
         missing = np.flatnonzero(rows < 0)
         rows[missing] = len(self._words) + np.arange(len(missing))
         new = words.take(missing)
-        self._results = pa.concat_arrays([self._results, self._function(new)])
+        self._results = pa.concat_arrays([self._results, function(new)])
         self._words = pa.concat_arrays([self._words, new])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int32)])
         self._uses[rows] += 1

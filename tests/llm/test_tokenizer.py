@@ -43,9 +43,9 @@ def test_a_full_memo_forgets_rare_words_and_stays_right():
         computed.extend(words.to_pylist())
         return pc.utf8_upper(words)
 
-    memo = Memo(upper, max_bytes=400)
+    memo = Memo(pa.string(), max_bytes=400)
     for step in range(50):
         words = [f"rare{step}", "common", f"scarce{step}"]
-        assert memo(pa.array(words)).to_pylist() == [word.upper() for word in words]
-    memo(pa.array(["rare30"]))
+        assert memo.apply(upper, pa.array(words)).to_pylist() == [word.upper() for word in words]
+    memo.apply(upper, pa.array(["rare30"]))
     assert computed.count("common") == 1 and computed.count("rare30") == 2
