@@ -117,11 +117,13 @@ class ResidentModel:
             ragged.to_lists(wanted, ragged.bounds_of(needs.sum(axis=1))[pending_bounds]),
         ]
 
-    def pending_log_sums(self, pending: pa.ListArray, fetched: pa.ListArray) -> np.ndarray:
-        keys, bounds = ragged.from_lists(pending)
-        rare = SortedHashArray.of(*(column.to_numpy() for column in fetched.flatten().flatten()))
-        terms = np.fmax(_terms(self.frequent, keys), _terms(rare, keys))
-        return np.bincount(ragged.owners(bounds), _interpolate(terms), len(pending))
+    def pending_log_sums(self, fetched: pa.ListArray) -> np.ndarray:
+        """Score each text's pending trigrams, from the ``key`` and ``value`` of every one and of all that they want."""
+        keys, values = (column.to_numpy(zero_copy_only=False) for column in fetched.flatten().flatten())
+        is_trigram = (keys > 0) & (keys & ~suffix_mask(ORDER - 1) != 0)
+        frequent, rare = (_terms(part, keys[is_trigram]) for part in (self.frequent, SortedHashArray.of(keys, values)))
+        owner = np.repeat(np.arange(len(fetched)), fetched.value_lengths().to_numpy())[is_trigram]
+        return np.bincount(owner, _interpolate(np.fmax(frequent, rare)), len(fetched))
 
 
 def _own_perplexities(owner: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -152,17 +154,16 @@ class KneserNeyModel:
         resident = self.resident
         rows = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
         fetched = (
-            rows.select("row", F.explode(F.array_union("pending", "wanted")).alias("key"))
-            .join(self.rare_entries, "key")
+            rows.select("row", F.explode(F.concat("pending", F.array_distinct("wanted"))).alias("key"))
+            .join(self.rare_entries, "key", "left")
             .groupBy("row")
             .agg(F.collect_list(F.struct("key", "value")).alias("fetched"))
         )
-        waiting = rows.where(F.size("pending") > 0).select("row", "pending").join(fetched, "row", "left")
 
         def score(batch: pa.RecordBatch) -> Columns:
-            return [resident.value.pending_log_sums(batch["pending"], batch["fetched"])]
+            return [resident.value.pending_log_sums(batch["fetched"])]
 
-        rest = replace_column(waiting, "pending", score, "rest double").select("row", "rest")
+        rest = replace_column(fetched, "fetched", score, "rest double")
         perplexity = F.exp(-(F.col("log_sum") + F.coalesce("rest", F.lit(0.0))) / F.col("n_grams"))
         scored = rows.join(rest, "row", "left").withColumn("perplexity", perplexity)
         return scored.drop("row", "n_grams", "log_sum", "pending", "wanted", "rest")
