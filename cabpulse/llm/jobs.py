@@ -91,9 +91,10 @@ def training_shards(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, whether it is kept, and its perplexity and band."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    reasons = ("perplexity", "own_perplexity", "band_low", "band_high")
+    by_words = ("perplexity", "own_perplexity", "band_low", "band_high", "margin", "unigram_perplexity")
+    by_shapes = ("shape_perplexity", "own_shape_perplexity", "shape_low", "shape_high")
     judged = quality.judge_quality(DOCUMENTS.read(spark, data_dir))
-    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
+    return judged.select("doc_id", *counts, "base_failed", "kept", *by_words, *by_shapes)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An interpolated, modified Kneser-Ney trigram model for each language (Chen and Goodman, 1998), counted by Spark.
+"""An interpolated, modified Kneser-Ney trigram model (Chen and Goodman, 1998) of each language's word shapes.
 
 The model is a table of keys and values: the discounted share of every n-gram, and the back-off weight of every
 context under the complement of its key. It may be of any size. Tasks look values up in sorted hash arrays: a broadcast
@@ -36,7 +36,9 @@ from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
 
 BROADCAST_ENTRIES = 2_000_000
-PARTIAL_SCORES = "own_perplexity double, n_grams bigint, log_sum double, pending array<bigint>, wanted array<bigint>"
+PARTIAL_SCORES = (
+    "own_shape_perplexity double, n_grams bigint, log_sum double, pending array<bigint>, wanted array<bigint>"
+)
 
 # The discounts for counts of 1, 2 and more, where an order has too few rare n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -147,10 +149,11 @@ class KneserNeyModel:
         def start(batch: pa.RecordBatch) -> Columns:
             return resident.value.partial_scores(Words.of(batch["text"]), batch["lang"])
 
-        return self.finish(replace_column(id_and_text(docs, language().alias("lang")), "text", start, PARTIAL_SCORES))
+        scored = self.finish(replace_column(id_and_text(docs, language().alias("lang")), "text", start, PARTIAL_SCORES))
+        return scored.withColumnsRenamed({"shape_perplexity": "perplexity", "own_shape_perplexity": "own_perplexity"})
 
     def finish(self, partial: DataFrame) -> DataFrame:
-        """Exchange the columns of ``PARTIAL_SCORES`` for the two perplexities."""
+        """Exchange the columns of ``PARTIAL_SCORES`` for ``own_shape_perplexity`` and ``shape_perplexity``."""
         resident = self.resident
         rows = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
         fetched = (
@@ -165,7 +168,7 @@ class KneserNeyModel:
 
         rest = replace_column(fetched, "fetched", score, "rest double")
         perplexity = F.exp(-(F.col("log_sum") + F.coalesce("rest", F.lit(0.0))) / F.col("n_grams"))
-        scored = rows.join(rest, "row", "left").withColumn("perplexity", perplexity)
+        scored = rows.join(rest, "row", "left").withColumn("shape_perplexity", perplexity)
         return scored.drop("row", "n_grams", "log_sum", "pending", "wanted", "rest")
 
 
@@ -205,7 +208,7 @@ def _estimate(trigrams: DataFrame, for_itself: bool) -> DataFrame:
     lang = key.bitwiseAND(suffix_mask(0))
     context = F.bitwise_not(lang.bitwiseOR(F.shiftright(key.bitwiseAND(_SYMBOL_MASK), SYMBOL_BITS)))
     grams = grams.withColumns({"lang": lang, "context": context})
-    discounts = as_lookup(grams.groupBy("lang", "order").agg(_discounts().alias("discounts")))
+    discounts = as_lookup(grams.groupBy("lang", "order").agg(estimated_discounts().alias("discounts")))
     discount = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
     discount = F.when(F.lit(for_itself) & (F.col("order") == ORDER) & (F.col("n") == 1), 1.0).otherwise(discount)
     grams = grams.join(discounts, ["lang", "order"]).select("key", "context", "seen", "n", discount.alias("discount"))
@@ -220,7 +223,7 @@ def _estimate(trigrams: DataFrame, for_itself: bool) -> DataFrame:
     return entries.withColumn("value", F.col("value").cast("float"))
 
 
-def _discounts() -> Column:
+def estimated_discounts() -> Column:
     """The three discounts of one order, from the numbers of its n-grams that have a count of 1, 2, 3 and 4."""
     having = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])

@@ -1,4 +1,4 @@
-"""Texts as word trigrams over each language's own vocabulary, packed into 64-bit keys.
+"""The shapes of texts: trigrams in which only each language's most frequent words stay, packed into 64-bit keys.
 
 A key holds the language in its upper bits and three 14-bit symbols below, the newest lowest; a shorter n-gram has
 zeros for its missing symbols. A word outside the vocabulary stands as its shape: the kinds of its first and last

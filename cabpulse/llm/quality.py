@@ -1,11 +1,13 @@
 """Quality rules: plain counts that catch short and repetitive texts, and a perplexity band for each language.
 
-A text above its language's band is a jumble of words. One below it is too predictable to be prose, like a menu.
+A text above its language's band is nonsense or a jumble of words. One below it is too predictable to be prose. A second
+model, of word shapes, catches menus and strings of signs, whose words differ while their form repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from cabpulse.llm.kneser_ney import PARTIAL_SCORES, KneserNeyModel, fit_kneser_n
 from cabpulse.llm.ngrams import language
 from cabpulse.llm.selection import match_rows
 from cabpulse.llm.tables import id_and_text, whole_text
-from cabpulse.llm.tasks import Columns, replace_column
+from cabpulse.llm.tasks import Columns, map_slices
+from cabpulse.llm.word_model import WORD_SCORES, WordModel, fit_word_model
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_table
@@ -30,6 +33,8 @@ BAND = (1 / 3, 3.0)
 MIN_BAND_DOCUMENTS = 10
 # A text whose perplexity is so many times less than its own variety is one that the model knows by heart.
 BY_HEART = 4
+# A few rare words move a short text's perplexity far. It must miss a learnt band by this many standard errors.
+STANDARD_ERRORS = 2
 
 Bands = Mapping[str, tuple[float, float]]
 
@@ -38,19 +43,35 @@ _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: Bands | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class QualityModel:
+    words: WordModel
+    shapes: KneserNeyModel
+
+
+def fit_quality_model(docs: DataFrame, for_itself: bool = False) -> QualityModel:
+    """Count both models over all texts. One ``for_itself`` is to judge these same texts and no others."""
+    return QualityModel(fit_word_model(docs, for_itself), fit_kneser_ney(docs, for_itself))
+
+
+def judge_quality(docs: DataFrame, model: QualityModel | None = None, bands: Bands | None = None) -> DataFrame:
     """The counts, the perplexity and the verdict of every row of ``doc_id``, ``text`` and ``lang``.
 
     Words are runs between ASCII white space. The counts are ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (words in a three-word window that the text has twice). ``base_failed`` marks texts of under
     50 words, or with more than half of them repeated. The others are ``kept`` if their ``perplexity`` lies between
-    ``band_low`` and ``band_high``, both included.
+    ``band_low / margin`` and ``band_high * margin``, and their ``shape_perplexity`` between ``shape_low`` and
+    ``shape_high``, all included.
 
-    The ``model`` is counted over all these documents unless one is given. It learns a text with many copies by
-    heart. Copies are a matter for de-duplication, so a text is below the band only if its ``own_perplexity``, which
-    says how varied it is in itself, is below it too. ``bands`` sets the bounds for some languages; the others get
-    ``BAND`` around the median of their texts that pass the counts and are not known by heart, if there are enough.
+    Unless a ``model`` is given, it is counted over all these documents, and each one's ``perplexity`` leaves out its
+    own counts. ``bands`` sets its bounds for some languages, with a ``margin`` of 1 and no ``shape_high``. All other
+    bounds are ``BAND`` around the median of the language's texts that pass the counts and are not known by heart, if
+    there are enough.
+
+    Copies make a text predictable, but are a matter for de-duplication. A text may therefore lie below ``band_low`` if
+    its ``unigram_perplexity``, that of its words one by one, does not and is at least ``BY_HEART`` times as high. It is
+    below ``shape_low`` only if its ``own_shape_perplexity``, which says how varied it is in itself, is below it too.
 
     Null and empty texts have no words and fail. Long texts are judged whole. A null ``lang`` is the language "".
     Repeated rows and null ids come through, other columns are dropped, and no rows give no rows.
@@ -58,35 +79,54 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: B
     return _judge(id_and_text(docs, language().alias("lang")), model, bands or {})
 
 
-def drop_low_quality(docs: DataFrame, model: KneserNeyModel | None = None, bands: Bands | None = None) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel | None = None, bands: Bands | None = None) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps. Rows that share an id are judged apart."""
     content = F.xxhash64(whole_text(), language())
     texts = id_and_text(docs, language().alias("lang"), content.alias("content"))
     return match_rows(docs, content, _judge(texts, model, bands or {}).where("not kept"), "anti")
 
 
-def _judge(texts: DataFrame, model: KneserNeyModel | None, bands: Bands) -> DataFrame:
-    model = model or fit_kneser_ney(texts, for_itself=True)
-    resident = model.resident
+def _judge(texts: DataFrame, model: QualityModel | None, bands: Bands) -> DataFrame:
+    scored = _score(texts, model or fit_quality_model(texts, for_itself=True))
+    word_bands = _bands(scored, "perplexity", bands)
+    shape_bands = _bands(scored, "shape_perplexity", {}).toDF("lang", "shape_low", "shape_high")
+    banded = scored.join(as_lookup(word_bands.join(shape_bands, "lang", "full")), "lang", "left")
+    learnt = ~F.col("lang").isin(list(bands))
+    banded = banded.withColumn("shape_high", F.when(learnt, F.col("shape_high")))
+    margin = F.when(learnt, F.exp(STANDARD_ERRORS * F.col("log_error"))).otherwise(1.0)
+    perplexity, one_by_one, low = F.col("perplexity"), F.col("unigram_perplexity"), F.col("band_low")
+    copied = (BY_HEART * perplexity <= one_by_one) & (one_by_one >= low)
+    odd_words = (perplexity < low / margin) & ~copied | (perplexity > F.col("band_high") * margin)
+    shape, variety = F.col("shape_perplexity"), F.col("own_shape_perplexity")
+    odd_shapes = (F.greatest(shape, variety) < F.col("shape_low")) | (shape > F.col("shape_high"))
+    kept = ~F.col("base_failed") & ~F.coalesce(odd_words | odd_shapes, F.lit(False))
+    bounds = ("band_low", "band_high", margin.alias("margin"), "shape_low", "shape_high")
+    return banded.select(*scored.drop("log_error").columns, *bounds, kept.alias("kept"))
 
-    def measure(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(batch["text"])
-        return [*text_counts(batch["text"], words), *resident.value.partial_scores(words, batch["lang"])]
 
-    measured = model.finish(replace_column(texts, "text", measure, f"{_COUNTS}, {PARTIAL_SCORES}"))
+def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
+    of_words, of_shapes, carried = model.words.resident, model.shapes.resident, texts.drop("text").schema
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        words, langs = Words.of(batch["text"]), batch["lang"]
+        return [
+            *batch.select(carried.names).columns,
+            *text_counts(batch["text"], words),
+            *of_words.value.scores(words, langs, batch["fetched"]),
+            *of_shapes.value.partial_scores(words, langs),
+        ]
+
+    schema = f"{carried.toDDL()}, {_COUNTS}, {WORD_SCORES}, {PARTIAL_SCORES}"
+    measured = model.shapes.finish(map_slices(model.words.fetch(texts), measure, schema))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    rounded = measured.withColumns({name: F.round(name, 6) for name in ("perplexity", "own_perplexity")})
-    scored = scratch_table(rounded.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
-    below = F.greatest("perplexity", "own_perplexity") < F.col("band_low")
-    outside = F.coalesce(below | (F.col("perplexity") > F.col("band_high")), F.lit(False))
-    banded = scored.join(as_lookup(_bands(scored, bands)), "lang", "left")
-    return banded.select(*scored.columns, "band_low", "band_high", (~F.col("base_failed") & ~outside).alias("kept"))
+    rounded = measured.withColumns({name: F.round(name, 6) for name, kind in measured.dtypes if kind == "double"})
+    return scratch_table(rounded.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
 
 
-def _bands(scored: DataFrame, given: Bands) -> DataFrame:
-    typical = scored.where(~F.col("base_failed") & (BY_HEART * F.col("perplexity") > F.col("own_perplexity")))
+def _bands(scored: DataFrame, score: str, given: Bands) -> DataFrame:
+    typical = scored.where(~F.col("base_failed") & (BY_HEART * F.col(score) > F.col(f"own_{score}")))
     # Steps of one percent leave a language some hundreds of different values, however many texts it has.
-    steps = typical.groupBy("lang", F.round(F.log("perplexity"), 2).alias("step")).count()
+    steps = typical.groupBy("lang", F.round(F.log(score), 2).alias("step")).count()
     medians = steps.groupBy("lang").agg(
         F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median"), F.sum("count").alias("documents")
     )

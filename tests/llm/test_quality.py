@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabpulse.llm import jobs, quality
 from cabpulse.llm.kneser_ney import SortedHashArray, fit_kneser_ney
 from cabpulse.llm.ngrams import SYMBOLS, count_vocabulary
+from cabpulse.llm.word_model import fit_word_model
 from cabpulse.llm.words import Words
 from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, WORDS, bag, documents, prose, words_of
 
@@ -33,9 +34,10 @@ def with_base_verdict(doc_id: int | None, text: str | None) -> tuple:
 class TextbookModel:
     """Modified Kneser-Ney in dictionaries, for one language of lower-case words."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], min_count: int = 5, symbols: int = SYMBOLS):
+        self.symbols = symbols
         frequency = Counter(word for text in texts for word in text.split())
-        self.known = {word for word, count in frequency.items() if count >= 5}
+        self.known = {word for word, count in frequency.items() if count >= min_count}
         self.counts = {3: Counter(gram for text in texts for gram in self.trigrams(text))}
         self.counts[2] = Counter(gram[1:] for gram in self.counts[3])
         self.counts[1] = Counter(gram[1:] for gram in self.counts[2])
@@ -52,7 +54,7 @@ class TextbookModel:
         return list(zip(words, words[1:], words[2:]))
 
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if gram[1:] else 1 / SYMBOLS
+        lower = self.probability(gram[1:]) if gram[1:] else 1 / self.symbols
         following, count, discount = self.following[gram[:-1]], self.counts[len(gram)][gram], self.discounts[len(gram)]
         freed = sum(discount[min(other, 3)] for other in following)
         return (count - discount[min(count, 3)] + freed * lower) / sum(following) if following else lower
@@ -99,6 +101,58 @@ def test_perplexities_are_those_of_the_textbook_wherever_the_entries_lie(spark,
     assert found == pytest.approx({doc_id: plain[lang].perplexity(text) for doc_id, text, lang in rows + unseen})
 
 
+def textbook_of_all_words(texts: list[str]) -> TextbookModel:
+    return TextbookModel(texts, min_count=1, symbols=len({word for text in texts for word in text.split()}) + 2)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 300, 10**6])
+def test_each_text_is_scored_by_the_textbook_model_of_all_the_others(spark, broadcast_entries):
+    rows = [(n, prose(n), "aa") for n in range(20)] + [(n, grammatical(n), None) for n in range(20, 40)]
+    rows += [rows[0], (40, f"{prose(1)} once", "aa"), (41, "", "aa"), (42, "so so so so", "aa"), (43, "alone", "bb")]
+    rows += [(n, f"aa {prose(n, 20)} aa aa {WORDS[0]}", "aa") for n in (44, 45)]
+    expected = {}
+    for at, (doc_id, text, lang) in enumerate(rows):
+        others = [row[1] for row in rows[:at] + rows[at + 1 :] if row[2] == lang]
+        whole, rest = textbook_of_all_words([*others, text]), textbook_of_all_words(others)
+        rest.discounts, rest.symbols = whole.discounts, whole.symbols
+        expected[doc_id] = rest.perplexity(text)
+    docs = documents(spark, rows)
+    found = fit_word_model(docs, True, broadcast_entries).perplexities(docs).select("doc_id", "perplexity").collect()
+    assert len(found) == len(rows) and dict(found) == pytest.approx(expected)
+
+
+def test_every_one_of_20_000_rare_words_keeps_its_identity(spark):
+    rows = [(n, " ".join(f"w{100 * n + step}x" for step in range(100))) for n in range(200)]
+    unseen = [(200, "w1x w2x w3x"), (201, "w3x w2x w1x"), (202, "v1x v2x v3x")]
+    plain = textbook_of_all_words([text for _, text in rows])
+    model = fit_word_model(documents(spark, rows), broadcast_entries=100)
+    found = dict(model.perplexities(documents(spark, unseen)).select("doc_id", "perplexity").collect())
+    assert found == pytest.approx({doc_id: plain.perplexity(text) for doc_id, text in unseen})
+    assert 10 * found[200] < min(found[201], found[202])
+
+
+def test_nonsense_words_are_rejected_though_shaped_like_prose(spark):
+    # All texts are made up for the test. Common words alternate with content words too rare to be more than a shape.
+    def text(seed: int, content: list[str]) -> str:
+        chance = random.Random(seed)
+        return " ".join(f"{chance.choice(WORDS[:10])} {word}" for word in content)
+
+    def phrases(seed: int, stem: str) -> list[str]:
+        return [f"{stem}{n}a {stem}{n}b" for n in random.Random(seed).sample(range(3000), 50)]
+
+    rows = [(n, text(n, phrases(n, "w"))) for n in range(400)] + [(1000, text(1000, phrases(1000, "zq")))]
+    [nonsense] = quality.judge_quality(documents(spark, rows)).where("not kept").collect()
+    assert nonsense.doc_id == 1000 and nonsense.perplexity > nonsense.band_high * nonsense.margin
+    assert nonsense.shape_low < nonsense.shape_perplexity < nonsense.shape_high
+
+
+def test_a_text_below_the_band_stays_only_if_copies_put_it_there(spark):
+    rows = [(n, prose(n), "aa") for n in range(6)] + [(n, prose(0), "aa") for n in range(6, 9)]
+    judged = quality.judge_quality(documents(spark, rows), bands={"aa": (20, 10**9)})
+    assert bag(judged.select(F.col("perplexity") < 20, "kept")) == {(True, True): 4, (False, True): 5}
+    assert quality.drop_low_quality(documents(spark, rows), bands={"aa": (10**6, 10**9)}).collect() == []
+
+
 def test_both_ends_of_each_language_s_band_reject_and_copies_stay(spark):
     # The jumble and the menu are made up for the test.
     jumble = " ".join(random.Random(0).choices(WORDS[:40], k=100))
@@ -107,10 +161,11 @@ def test_both_ends_of_each_language_s_band_reject_and_copies_stay(spark):
     rows += [(n, f"{prose(7, 300)} {WORDS[n - 600]}", "loose") for n in range(600, 900)]
     rows += [(1000, jumble, "strict"), (1001, jumble, "loose"), (1002, menu, "loose"), (1003, menu, "rare")]
     docs = documents(spark, rows)
-    model = fit_kneser_ney(docs, for_itself=True)
+    model = quality.fit_quality_model(docs, for_itself=True)
     rejected = {row.doc_id: row for row in quality.judge_quality(docs, model).where("not kept").collect()}
     assert rejected.keys() == {1000, 1002}
-    assert rejected[1000].perplexity > rejected[1000].band_high and rejected[1002].perplexity < rejected[1002].band_low
+    assert rejected[1000].perplexity > rejected[1000].band_high
+    assert rejected[1002].shape_perplexity < rejected[1002].shape_low
     overridden = quality.judge_quality(docs, model, bands={"strict": (1, 10**9), "rare": (50, 60)})
     assert {row.doc_id for row in overridden.where("not kept").collect()} == {1002, 1003}
 
@@ -127,16 +182,17 @@ def test_base_rules_at_their_limits(spark):
 def test_odd_rows_are_judged_and_filtered_row_by_row(spark):
     rows = [*ODD_ROWS, (101, "too short")]
     docs = documents(spark, rows, clashing=True)
-    model = fit_kneser_ney(docs)
+    model = quality.fit_quality_model(docs)
     judged = quality.judge_quality(docs, model)
-    judged = judged.drop("lang", "perplexity", "own_perplexity", "band_low", "band_high", "kept")
+    judged = judged.drop("lang", "perplexity", "own_perplexity", "band_low", "band_high", "kept", "margin")
+    judged = judged.drop("unigram_perplexity", "shape_perplexity", "own_shape_perplexity", "shape_low", "shape_high")
     assert bag(judged) == bag(with_base_verdict(*row) for row in rows)
     good = [row for row in ODD_ROWS[len(ODD_TEXTS) - 1 :] if row[1]]
     assert bag(quality.drop_low_quality(docs, model)) == bag((*row, None, *CLASHING) for row in good)
 
 
 def test_no_rows(no_docs):
-    model = fit_kneser_ney(no_docs)
+    model = quality.fit_quality_model(no_docs)
     assert quality.judge_quality(no_docs, model).collect() == quality.drop_low_quality(no_docs, model).collect() == []
 
 
