@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
@@ -70,8 +70,9 @@ def judge_quality(docs: DataFrame, model: QualityModel | None = None, bands: Ban
     there are enough.
 
     Copies make a text predictable, but are a matter for de-duplication. A text may therefore lie below ``band_low`` if
-    its ``unigram_perplexity``, that of its words one by one, does not and is at least ``BY_HEART`` times as high. It is
-    below ``shape_low`` only if its ``own_shape_perplexity``, which says how varied it is in itself, is below it too.
+    its ``unigram_perplexity``, that of its words one by one, does not and is at least ``BY_HEART`` times as high. It
+    may lie below ``shape_low`` only if one of the models knows it by heart and its ``own_shape_perplexity``, which says
+    how varied it is in itself, reaches that bound.
 
     Null and empty texts have no words and fail. Long texts are judged whole. A null ``lang`` is the language "".
     Repeated rows and null ids come through, other columns are dropped, and no rows give no rows.
@@ -98,12 +99,17 @@ def _judge(texts: DataFrame, model: QualityModel | None, bands: Bands) -> DataFr
     copied = (BY_HEART * perplexity <= one_by_one) & (one_by_one >= low)
     odd_words = (perplexity < low / margin) & ~copied | (perplexity > F.col("band_high") * margin)
     shape, variety = F.col("shape_perplexity"), F.col("own_shape_perplexity")
-    odd_shapes = (F.greatest(shape, variety) < F.col("shape_low")) | (shape > F.col("shape_high"))
+    copied_prose = (_by_heart("perplexity") | _by_heart("shape_perplexity")) & (variety >= F.col("shape_low"))
+    odd_shapes = (shape < F.col("shape_low")) & ~copied_prose | (shape > F.col("shape_high"))
     kept = ~F.col("base_failed") & ~F.coalesce(odd_words | odd_shapes, F.lit(False))
     bounds = ("band_low", "band_high", margin.alias("margin"), "shape_low", "shape_high")
     return banded.select(*scored.drop("log_error").columns, *bounds, kept.alias("kept"))
 
 
+def _by_heart(score: str) -> Column:
+    return BY_HEART * F.col(score) <= F.col(f"own_{score}")
+
+
 def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
     of_words, of_shapes, carried = model.words.resident, model.shapes.resident, texts.drop("text").schema
 
@@ -124,7 +130,7 @@ def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _bands(scored: DataFrame, score: str, given: Bands) -> DataFrame:
-    typical = scored.where(~F.col("base_failed") & (BY_HEART * F.col(score) > F.col(f"own_{score}")))
+    typical = scored.where(~F.col("base_failed") & ~_by_heart(score))
     # Steps of one percent leave a language some hundreds of different values, however many texts it has.
     steps = typical.groupBy("lang", F.round(F.log(score), 2).alias("step")).count()
     medians = steps.groupBy("lang").agg(

@@ -170,6 +170,18 @@ def test_both_ends_of_each_language_s_band_reject_and_copies_stay(spark):
     assert {row.doc_id for row in overridden.where("not kept").collect()} == {1002, 1003}
 
 
+def test_junk_below_the_shape_band_is_not_saved_by_its_own_variety(spark):
+    # The junk is made up for the test: a sentence, then ever new words whose two shapes take turns.
+    def junk(seed: int) -> str:
+        return " ".join([grammatical(seed, 25), *(f"x{seed}w{n}{'&7'[n % 2]}" for n in range(100))])
+
+    rows = [(n, grammatical(n), "aa") for n in range(200)] + [(n, junk(n), "aa") for n in range(1000, 1020)]
+    judged = quality.judge_quality(documents(spark, rows), bands={"aa": (1, 10**9)}).collect()
+    for row in (row for row in judged if row.doc_id >= 1000):
+        assert row.shape_perplexity < row.shape_low < row.own_shape_perplexity
+    assert {row.doc_id for row in judged if not row.kept} == set(range(1000, 1020))
+
+
 def test_base_rules_at_their_limits(spark):
     def text(distinct: int, repeated: int) -> str:
         return " ".join([*WORDS[:distinct], *["again"] * repeated])
