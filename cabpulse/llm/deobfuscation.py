@@ -42,7 +42,7 @@ _STATES = 1 << _BITS * (_ORDER - 1)
 _SPACE, _DROPPED = 0x20, 0
 _PUNCTUATION = ".,;:!?\"'()"
 _FRAGMENT_CHARS = 2
-_WINDOW_CHARS = 128
+_STEPS_PER_BLOCK = 128
 _CHARS_AT_ONCE = 250_000
 
 
@@ -111,13 +111,11 @@ class CharacterModel:
         return pc.binary_join(ragged.to_lists(*split_words(pc.binary_join(restored, ""))), " ")
 
     def decode(self, units: pa.StringArray) -> pa.StringArray:
-        """The likeliest reading of each unit, with a space after every word. Very long units go window by window."""
+        """The likeliest reading of each unit as a whole, however long it is, with a space after every word."""
         points, bounds = _code_points(units)
-        windows = -(-np.diff(bounds) // _WINDOW_CHARS)
-        starts = np.repeat(bounds[:-1], windows) + _WINDOW_CHARS * ragged.ranges(np.zeros_like(windows), windows)
-        edges, read = np.append(starts, len(points)), np.empty_like(points)
-        for portion in ragged.portions(np.diff(edges), _CHARS_AT_ONCE):
-            some = edges[portion.start : portion.stop + 1]
+        read = np.empty_like(points)
+        for portion in ragged.portions(np.diff(bounds), _CHARS_AT_ONCE):
+            some = bounds[portion.start : portion.stop + 1]
             read[some[0] : some[-1]] = self._viterbi(points[some[0] : some[-1]], some - some[0])
         kept = read != _DROPPED
         utf8 = np.frombuffer(read[kept].astype("<u2").tobytes().decode("utf-16-le").encode(), np.uint8)
@@ -130,8 +128,8 @@ class CharacterModel:
         possible, best = np.isfinite(costs), readings[:, 0].copy()
         lattice = np.flatnonzero(ragged.sums(possible[:, 1:].any(axis=1), bounds))
         at, end = bounds[lattice], bounds[lattice + 1]
-        state, score, path = np.zeros(len(at), np.int64), np.zeros(len(at), np.float32), np.arange(len(at))
-        steps = []
+        state, score, path = np.zeros(len(at), np.int64), np.zeros(len(at)), np.arange(len(at))
+        steps = _Steps()
         while len(at):
             source, choice = np.nonzero(possible[at])
             at, end, before = at[source], end[source], state[source]
@@ -154,6 +152,25 @@ class CharacterModel:
         return best
 
 
+class _Steps:
+    """The arrays of every decoding step. They are joined in blocks, since a long unit leaves very many tiny ones."""
+
+    def __init__(self):
+        self._blocks, self._recent = [], []
+
+    def append(self, step: tuple[np.ndarray, ...]) -> None:
+        self._recent.append(step)
+        if len(self._recent) == _STEPS_PER_BLOCK:
+            columns = zip(*self._recent)
+            self._blocks.append([(np.concatenate(parts), np.cumsum([*map(len, parts[:-1])])) for parts in columns])
+            self._recent = []
+
+    def __reversed__(self) -> Iterator[tuple[np.ndarray, ...]]:
+        yield from reversed(self._recent)
+        for block in reversed(self._blocks):
+            yield from zip(*(reversed(np.split(values, cuts)) for values, cuts in block))
+
+
 def _best_of_each(keys: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """The position of the highest score of each key; of equal scores, the first."""
     order = np.argsort(keys, kind="stable")

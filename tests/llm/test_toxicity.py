@@ -45,6 +45,13 @@ def test_disguised_words_are_restored(model):
     assert dict(zip(DISGUISES, model.characters.restore(pa.array(list(DISGUISES))).to_pylist())) == DISGUISES
 
 
+def test_an_insult_is_restored_wherever_it_lies_in_a_long_spaced_out_run(model):
+    texts = ["a " * n + "w o r t h l e s s" for n in range(50, 200)]
+    assert all(text.endswith("worthless") for text in model.characters.restore(pa.array(texts)).to_pylist())
+    long_units = pa.array(["s t u p 1 d " * 500, "st" + "u" * 1000 + "pid"])
+    assert model.characters.restore(long_units).to_pylist() == [" ".join(["stupid"] * 500), "stupid"]
+
+
 def test_plain_text_only_loses_case_and_punctuation(spark, model):
     rows = [(1, f"{FRIENDLY.title()}! In 2024, 日本語 café."), (2, prose(900)), (3, None)]
     restored = restore_texts(documents(spark, rows), model.characters).select("doc_id", "text")
