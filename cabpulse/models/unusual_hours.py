@@ -4,8 +4,8 @@ Each of the three becomes a signal: its deviation from what the zone usually sho
 the signals learns how they normally move together, and an hour's score is its Mahalanobis distance. A jam
 at ordinary volume, or pickups without the drop-offs that go with them, scores high though no count is extreme.
 
-Usual counts and their spread are medians over all hours of service, so an outage or a day left by a reset meter is
-scored like any other without dulling the scores.
+Usual counts and their spread are medians, so an outage or a day left by a reset meter is scored like any other without
+dulling the scores. A long outage is scored but not learnt from, or it would become what is usual.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ SIGNALS = (*COUNTS, "duration")
 # A Gaussian in three dimensions lies beyond this distance once in 100,000 times.
 ALERT_DISTANCE = 5.09
 
-# Up to this many days in a row without any event are an outage. A longer pause lies between two runs of service.
-LONGEST_OUTAGE_DAYS = 14
+# Up to this many days in a row without any event may be part of the routine, like a weekly day off.
+ROUTINE_PAUSE_DAYS = 14
+# A day with less than this share of a typical day's events may be a stub that reset meters left.
+_STUB_SHARE = 0.1
 
 # The ordinary spread of an hour's mean log duration, which no number of rides averages away.
 _HOURLY_PACE_SPREAD = 0.05
@@ -67,14 +69,29 @@ def _zone_hour_traffic(trips: DataFrame, durations: DurationModel) -> DataFrame:
     )
 
 
-def _hours_of_service(traffic: DataFrame, longest_outage_days: int) -> DataFrame:
-    """All hours of the days with an event, and of the empty days of an outage."""
-    day, previous = F.col("day"), F.col("previous")
-    days = traffic.select(clock.floor_to(clock.epoch_seconds("hour_start"), clock.DAY).alias("day")).distinct()
-    days = with_earlier_max(materialize(days), day, day, "previous", CALENDAR_POSITIONS)
-    since = F.when(day - previous <= (longest_outage_days + 1) * clock.DAY, previous + clock.DAY).otherwise(day)
-    hours = days.select(F.explode(F.sequence(since, day + clock.DAY - 1, F.lit(clock.HOUR))).alias("hour"))
-    return hours.select(clock.from_epoch("hour").alias("hour_start"))
+def _with_previous(days: DataFrame) -> DataFrame:
+    return with_earlier_max(materialize(days), F.col("day"), F.col("day"), "previous", CALENDAR_POSITIONS)
+
+
+def _hours_of_service(traffic: DataFrame, routine_pause_days: int) -> DataFrame:
+    """All hours of the days with an event and of the gaps between them. Those of a long outage are not ``routine``.
+
+    Service lasts from the first to the last day that is neither a stub nor isolated. Only the long gaps outside it,
+    which lead to the days of reset meters, are left out.
+    """
+    day, previous, events = F.col("day"), F.col("previous"), F.col("events")
+    by_day = traffic.groupBy(clock.floor_to(clock.epoch_seconds("hour_start"), clock.DAY).alias("day"))
+    days = materialize(by_day.agg(F.sum(F.col("pickups") + F.col("dropoffs")).alias("events")))
+    # Weighted by events, so that stubs cannot outvote the real days.
+    typical = days.agg(F.percentile(events, 0.5, events).alias("typical"))
+    busy = days.crossJoin(F.broadcast(typical)).where(events >= _STUB_SHARE * F.col("typical"))
+    near = day - previous <= (routine_pause_days + 1) * clock.DAY
+    service = _with_previous(busy).where(near).agg(F.min(previous).alias("opened"), F.max(day).alias("closed"))
+    laid_out = near | (previous >= F.col("opened")) & (day <= F.col("closed"))
+    since = F.when(laid_out, previous + clock.DAY).otherwise(day)
+    hour = F.explode(F.sequence(since, day + clock.DAY - 1, F.lit(clock.HOUR)))
+    hours = _with_previous(days).crossJoin(F.broadcast(service)).withColumn("hour", hour)
+    return hours.select(clock.from_epoch("hour").alias("hour_start"), (near | (F.col("hour") >= day)).alias("routine"))
 
 
 def _every_zone_hour(zone_slots: DataFrame, hours: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -131,16 +148,18 @@ class ZoneHourDetector:
     distance: Column | None = None
 
     @classmethod
-    def fit(cls, trips: DataFrame, longest_outage_days: int = LONGEST_OUTAGE_DAYS) -> ZoneHourDetector:
+    def fit(cls, trips: DataFrame, routine_pause_days: int = ROUTINE_PAUSE_DAYS) -> ZoneHourDetector:
         """The Gaussian learns from the hours that chance can explain. A long outage would widen it until it fits."""
         durations = DurationModel.fit(rides(trips, "trip_distance").where(F.col("duration_seconds") <= LONGEST_TRIP))
         traffic = materialize(_zone_hour_traffic(trips, durations))
-        hours = materialize(_hours_of_service(traffic, longest_outage_days))
+        hours = materialize(_hours_of_service(traffic, routine_pause_days))
+        routine = hours.where("routine").select("hour_start")
         (ride_variance,) = traffic.agg(F.try_divide(F.sum("pace_squares"), F.sum("rides"))).first()
-        detector = cls(durations, materialize(_learn_usual(traffic, hours)), ride_variance or 0.0)
+        detector = cls(durations, materialize(_learn_usual(traffic, routine)), ride_variance or 0.0)
         history = materialize(detector._signals(traffic, hours))
         ordinary = sum(F.col(f"{name}_signal") ** 2 for name in SIGNALS) <= ALERT_DISTANCE**2
-        return replace(detector, history=history, distance=_fit_distance(history.where(ordinary)))
+        training = history.join(routine, "hour_start", "semi").where(ordinary)
+        return replace(detector, history=history, distance=_fit_distance(training))
 
     def signals(self, trips: DataFrame, hours: DataFrame) -> DataFrame:
         """The signals of other trips, for every learnt zone and every ``hour_start`` of ``hours``."""

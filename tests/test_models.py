@@ -154,6 +154,16 @@ def test_every_hour_of_outages_of_16_21_and_24_hours_is_flagged(spark):
     assert len(scored) == 56 * 24 and {row.hour_start for row in scored if row.is_anomaly} == outages
 
 
+@pytest.mark.parametrize("days", [15, 100])
+def test_an_outage_of_any_length_is_flagged_but_not_the_gap_after_a_reset_meter_day(spark, days):
+    outage = {at(days=28, hours=hour) for hour in range(days * 24)}
+    service = [at(hours=hour) for hour in range((56 + days) * 24) if at(hours=hour) not in outage]
+    reset = [at(weeks=-500, hours=hour) for hour in range(24)]
+    scored = unusual_hours.score_zone_hours(trip_frame(spark, busy_zone(service + reset, 40))).collect()
+    assert sorted(row.hour_start for row in scored) == sorted([*reset, *service, *outage])
+    assert {row.hour_start for row in scored if row.is_anomaly} == outage
+
+
 def backtest_report(rows):
     """The report's lines and the shares won, by forming every pair."""
     lines, shares = [], {}
