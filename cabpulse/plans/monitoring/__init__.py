@@ -18,7 +18,7 @@ from cabpulse.sources.scratch import materialize, work_folder
 from cabpulse.sources.stores import Reports
 from cabpulse.sources.tables import DAILY_COUNT_MESSAGES, HOURLY_COUNT_MESSAGES, TRIP_START_MESSAGES, TRIPS
 from cabpulse.streaming.monitor import LIVE_RETENTION, WITHOUT_PAUSE, MonitorSettings, TrafficMonitor
-from cabpulse.streaming.producer import EVENTS_PER_SEND, TripProducer
+from cabpulse.streaming.producer import TripProducer
 from cabpulse.streaming.replay import by_arrival_week, in_equal_shares, replay
 from cabpulse.streaming.runtime import AS_FAST_AS_POSSIBLE, running
 from cabpulse.streaming.stages import DAILY, HOURLY
@@ -122,9 +122,7 @@ def traffic_monitor_end_to_end(spark: SparkSession, data_dir: str, work_dir: str
     return weekdays.score_days(days, monitor.settings.rule).select(*_SCORED_DAY)
 
 
-def traffic_monitor_in_steps(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, events_per_send: int = EVENTS_PER_SEND
-) -> DataFrame:
+def traffic_monitor_in_steps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the trip files while the monitor is already running, and show for each closed day whether it lost trips.
 
     A start that others overtake on its way can find its hour closed. ``lost_trips`` is the day's count in the files
@@ -134,7 +132,7 @@ def traffic_monitor_in_steps(
     producer = _producer(spark, data_dir, work)
     monitor = _monitor_for(producer, work)
     with monitor.live(only_new=False, triggers=WITHOUT_PAUSE) as queries:
-        producer.publish_in_steps(events_per_send=events_per_send)
+        producer.publish_in_steps()
         monitor.drain(queries)
     in_files = daily_trip_counts(spark, data_dir).select("day_start", F.col("daily_trip_count").alias("in_files"))
     return (

@@ -28,6 +28,9 @@ _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
 class Topic(Protocol):
+    # Whether a publication appears all at once, so that none of its messages can overtake another.
+    atomic: bool
+
     def publish(self, messages: DataFrame, label: str, strict_order: bool = False) -> None:
         """Append sorted rows with ``msg_key`` and ``msg_value``, once per ``label``.
 
@@ -54,6 +57,8 @@ class FolderTopic:
     shows only some days, so that a trigger costs no more after a year. Older ones are shelved, not deleted.
     """
 
+    atomic = True
+
     def __init__(self, folder: Folder, retention: int | None = None):
         self._retention = retention
         self._messages = AppendTable(folder, ENVELOPE)
@@ -99,6 +104,8 @@ class KafkaTopic:
     and a bulk publication is in order only within each task's range.
     """
 
+    atomic = False
+
     work: Folder
     servers: str
     name: str

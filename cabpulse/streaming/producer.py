@@ -97,7 +97,11 @@ class TripProducer:
         overtake the others and make a running monitor close their hours. Quiet steps therefore go out together, in
         order, from one task per topic, and a step with more than ``events_per_send`` from many tasks at once. The
         number of jobs follows the number of events, not the number of steps.
+
+        Topics whose publications appear all at once need no steps, and get everything as in ``publish``.
         """
+        if all(self._broker(kind.topic).atomic for kind in EVENT_KINDS):
+            return self.publish()
         name = f"{self._name}_by_{length}_{events_per_send}"
         with scratch_scope():
             # Sorted, so that reading a range skips the row groups of all others.

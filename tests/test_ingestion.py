@@ -12,8 +12,9 @@ import pytest
 from cabpulse.functions.clock import HOUR, seconds_of
 from cabpulse.operators.quality import replicate
 from cabpulse.operators.trips import slim_trips
+from cabpulse.sources.folders import Folder
 from cabpulse.sources.tables import trip_files
-from cabpulse.sources.topics import folder_broker
+from cabpulse.sources.topics import FolderTopic, folder_broker
 from cabpulse.streaming.producer import TripProducer
 from tests.support import (
     assert_same_rows,
@@ -109,7 +110,8 @@ def test_many_copies_of_one_record_are_made_in_chunks(spark):
 
 
 @pytest.mark.parametrize("events_per_send, later_steps", [(1, [0, 1]), (5, [1]), (8, [])])
-def test_steps_are_published_oldest_first_and_never_twice(spark, work, events_per_send, later_steps):
+def test_steps_are_published_oldest_first_and_never_twice(spark, work, monkeypatch, events_per_send, later_steps):
+    monkeypatch.setattr(FolderTopic, "atomic", False)
     records = trip_frame(spark, [trip(at(minutes=70)), trip(at(minutes=55)), trip(None, seconds=None), trip(at())])
     for _ in range(2):
         assert TripProducer(records, folder_broker(work), work).publish_in_steps(events_per_send=events_per_send) == 8
@@ -120,6 +122,20 @@ def test_steps_are_published_oldest_first_and_never_twice(spark, work, events_pe
         assert [sent["time"] for sent in topic_values(work, topic)] == [None, *(midnight + 60 * n for n in minutes)]
 
 
+def test_folder_topics_get_all_steps_in_one_publication_from_many_tasks(spark, work):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    work = Folder(session, work.path)
+    records = trip_frame(session, [trip(at(hours=7 * n % 40)) for n in range(40)])
+    for _ in range(2):
+        assert TripProducer(records, folder_broker(work), work).publish_in_steps(events_per_send=20) == 80
+    for topic in ("trip-start", "trip-end"):
+        [part] = (work / f"topics/{topic}").names()
+        assert len((work / f"topics/{topic}/{part}").names()) > 1
+        times = [sent["time"] for sent in topic_values(work, topic)]
+        assert len(times) == 40 and times == sorted(times)
+
+
 def test_quiet_hours_go_out_together_from_one_sender_and_a_busy_one_from_many(spark, work):
     sends = []
 
@@ -127,7 +143,8 @@ def test_quiet_hours_go_out_together_from_one_sender_and_a_busy_one_from_many(sp
         sends.append((messages.count(), strict_order))
 
     records = [trip(at(hours=hour), seconds=1) for hour in range(15)] + [trip(at(hours=5), seconds=1)] * 30
-    producer = TripProducer(trip_frame(spark, records), lambda name: SimpleNamespace(publish=publish), work)
+    topic = SimpleNamespace(publish=publish, atomic=False)
+    producer = TripProducer(trip_frame(spark, records), lambda name: topic, work)
     producer.publish_in_steps(events_per_send=20)
     assert sends[::2] == sends[1::2] == [(5, True), (31, False), (9, True)]
 
