@@ -223,9 +223,12 @@ def _estimate(trigrams: DataFrame, for_itself: bool) -> DataFrame:
     return entries.withColumn("value", F.col("value").cast("float"))
 
 
-def estimated_discounts() -> Column:
-    """The three discounts of one order, from the numbers of its n-grams that have a count of 1, 2, 3 and 4."""
-    having = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
+def estimated_discounts(grams: Column | int = 1) -> Column:
+    """The three discounts of one order, from the numbers of its n-grams that have a count of 1, 2, 3 and 4.
+
+    Each row stands for so many ``grams``.
+    """
+    having = {count: F.sum(F.when(F.col("n") == count, grams).otherwise(0)) for count in (1, 2, 3, 4)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = F.array(*(n - (n + 1) * ratio * F.try_divide(having[n + 1], having[n]) for n in (1, 2, 3)))
     usable = F.forall(estimates, lambda discount: F.coalesce(discount > 0, F.lit(False)))

@@ -21,7 +21,8 @@ from cabpulse.llm.ngrams import language
 from cabpulse.llm.selection import match_rows
 from cabpulse.llm.tables import id_and_text, whole_text
 from cabpulse.llm.tasks import Columns, map_slices
-from cabpulse.llm.word_model import WORD_SCORES, WordModel, fit_word_model
+from cabpulse.llm.word_model import WordModel, fit_word_model
+from cabpulse.llm.word_scores import text_digest
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_table
@@ -111,19 +112,20 @@ def _by_heart(score: str) -> Column:
 
 
 def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
-    of_words, of_shapes, carried = model.words.resident, model.shapes.resident, texts.drop("text").schema
+    of_shapes, carried = model.shapes.resident, texts.drop("text").schema
 
     def measure(batch: pa.RecordBatch) -> Columns:
         words, langs = Words.of(batch["text"]), batch["lang"]
         return [
             *batch.select(carried.names).columns,
             *text_counts(batch["text"], words),
-            *of_words.value.scores(words, langs, batch["fetched"]),
+            batch["digest"],
             *of_shapes.value.partial_scores(words, langs),
         ]
 
-    schema = f"{carried.toDDL()}, {_COUNTS}, {WORD_SCORES}, {PARTIAL_SCORES}"
-    measured = model.shapes.finish(map_slices(model.words.fetch(texts), measure, schema))
+    schema = f"{carried.toDDL()}, {_COUNTS}, digest binary, {PARTIAL_SCORES}"
+    measured = model.shapes.finish(map_slices(texts.select("*", text_digest()), measure, schema))
+    measured = model.words.add_scores(measured, texts)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     rounded = measured.withColumns({name: F.round(name, 6) for name, kind in measured.dtypes if kind == "double"})
     return scratch_table(rounded.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))

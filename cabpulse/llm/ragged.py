@@ -30,6 +30,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the values, and the bounds of the runs of equal ones in it."""
+    order = np.argsort(values)
+    ascending, is_bound = values[order], np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = ascending[1:] != ascending[:-1]
+    return order, np.flatnonzero(is_bound)
+
+
+def ranks(order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """From ``equal_runs``, the position of each value among the sorted distinct ones."""
+    found = np.empty_like(order)
+    found[order] = owners(runs)
+    return found
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most. An item that is larger stands alone."""
     bounds, start = bounds_of(sizes), 0

@@ -1,96 +1,46 @@
 """A modified Kneser-Ney trigram model over the real words of each language. Its vocabulary grows with the corpus.
 
-Words and n-grams are known by 64-bit hashes. An entry holds an n-gram's count ``n`` and, for its use as a context, the
-``total`` of the counts that follow it and the part ``freed`` by their discounts. Being counts, they let a text take its
-own part out again. The most frequent entries are broadcast, and a join brings the others to the rows that need them.
+A model for other texts keeps an entry with the counts of every n-gram. The most frequent entries are broadcast, and a
+join brings the others to the rows that need them. A model for its own texts hands the counts straight back to them, and
+keeps only their scores.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.llm import ragged
 from cabpulse.llm.kneser_ney import BROADCAST_ENTRIES, SortedHashArray, estimated_discounts
+from cabpulse.llm.leave_one_out import leave_one_out_scores
 from cabpulse.llm.ngrams import ORDER, language
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import Columns, map_slices, replace_column
+from cabpulse.llm.tasks import Columns, map_slices
+from cabpulse.llm.word_scores import SCORE_NAMES, TURN, WORD_SCORES, OrderCounts, Trigrams, text_digest, word_scores
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
 
-# The perplexity under the model, under its single words alone, and under the text's own word frequencies; and the
-# standard error of the first one's logarithm, which is a mean over the text's words.
-WORD_SCORES = "perplexity double, unigram_perplexity double, own_perplexity double, log_error double"
-
 _COUNTS = ("n", "total", "freed")
 _WORDS = [f"word_{place}" for place in range(ORDER)]
-_BEGIN, _END = np.uint64(1), np.uint64(2)
-# A key is rotated by this many bits before the next word joins it.
-_TURN = 21
-
-
-def _hashes(strings: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
-
-
-def _in_language(words: np.ndarray, langs: np.ndarray) -> np.ndarray:
-    """Each language's own hash of a word. A word spelt like the language's name must not cancel out to zero."""
-    mixed = (words ^ langs * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed ^ mixed >> 32) * np.uint64(0x94D049BB133111EB)
 
 
 def _key_column(words: list[str]) -> Column:
-    """``_Trigrams.keys`` for the columns of a table."""
+    """``Trigrams.keys`` for the columns of a table."""
 
     def extend(key: Column, word: Column) -> Column:
-        return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(word)
+        return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(word)
 
     return reduce(extend, map(F.col, words or ["lang"]))
 
 
-def _firsts(groups: np.ndarray) -> np.ndarray:
-    """Marks the first member of each group, for groups that are numbered as they first appear."""
-    return np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
-
-
-@dataclass(frozen=True)
-class _Trigrams:
-    """For every word of a slice of texts and for each text's end: the text, the language and the last three words."""
-
-    owners: np.ndarray
-    langs: np.ndarray
-    words: list[np.ndarray]
-
-    @classmethod
-    def of(cls, words: Words, langs: pa.Array) -> _Trigrams:
-        bounds = words.bounds + np.arange(len(words.bounds))
-        owners, lang = ragged.owners(bounds), _hashes(langs)
-        places = [_in_language(np.insert(_hashes(words.distinct)[words.codes], words.bounds[1:], _END), lang[owners])]
-        while len(places) < ORDER:
-            places.insert(0, np.roll(places[0], 1))
-            places[0][bounds[:-1]] = _in_language(_BEGIN, lang)
-        return cls(owners, lang[owners], places)
-
-    def keys(self, start: int, stop: int = ORDER) -> np.ndarray:
-        """The key of the n-gram between two places of each trigram. That of no words is the language's."""
-        words = self.words[start:stop] or [self.langs]
-        return reduce(lambda key, word: (key << _TURN | key >> 64 - _TURN) ^ word, words).view(np.int64)
-
-    def groups(self, keys: np.ndarray) -> np.ndarray:
-        """A number for each different key of each text."""
-        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-        return pa.array(self.owners << 32 | codes).dictionary_encode().indices.to_numpy()
-
-
 @dataclass(frozen=True)
 class _Entries:
     """``counts`` has a column for each key, at its ``position``, after one of NaN for all absent keys."""
@@ -116,69 +66,76 @@ class ResidentWords:
 
     frequent: _Entries
     orders: list[_Entries]
-    for_itself: bool
 
     def wanted(self, words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a text and a key that it needs and this part lacks."""
-        grams, owners, wanted = _Trigrams.of(words, langs), [], []
-        opening = _firsts(grams.owners)
+        grams, texts = Trigrams.of(words, langs), np.arange(len(langs))
+        owners, keys = [texts], [grams.langs.view(np.int64)]
         for start in range(ORDER):
-            own = grams.keys(start)
-            # Every context but a text's first is also one of its n-grams.
-            for keys, needed in ((own, _firsts(grams.groups(own))), (grams.keys(start, ORDER - 1), opening)):
-                lacking = np.flatnonzero(needed)[np.isnan(self.frequent.position.get(keys[needed]))]
-                owners.append(grams.owners[lacking])
-                wanted.append(keys[lacking])
-        return np.concatenate(owners), np.concatenate(wanted)
+            first = grams.first_places(start)
+            needed = np.flatnonzero(first == np.arange(len(first)))
+            owners.append(np.append(grams.owners, texts)[needed])
+            keys.append(grams.keys(start)[needed])
+        owners, keys = np.concatenate(owners), np.concatenate(keys)
+        lacking = np.isnan(self.frequent.position.get(keys))
+        return owners[lacking], keys[lacking]
 
     def scores(self, words: Words, langs: pa.Array, fetched: pa.ListArray) -> Columns:
         """``WORD_SCORES``, given the rare entries that were ``fetched`` for the texts."""
-        grams, rare = _Trigrams.of(words, langs), _Entries.of(*fetched.flatten().flatten())
+        grams, rare = Trigrams.of(words, langs), _Entries.of(*fetched.flatten().flatten())
 
         def counts(keys: np.ndarray) -> np.ndarray:
             return np.fmax(np.fmax(self.frequent.get(keys), rare.get(keys)), 0)
 
-        # The places that add one to a count of the present order, which the text has to take out again.
-        own, terms = np.full(len(grams.owners), self.for_itself), []
-        for start, order in enumerate(self.orders):
-            kinds, *discounts = np.nan_to_num(order.get(_hashes(langs)))[:, grams.owners]
-            keys, contexts = grams.keys(start), grams.keys(start, ORDER - 1)
-            gram, context = grams.groups(keys), grams.groups(contexts)
-            first, taken, (_, total, freed) = _firsts(gram), np.bincount(gram, own)[gram], counts(contexts)
-            n = np.maximum(counts(keys)[0], taken)
-            left = n - taken
-            before, after = (np.choose(np.minimum(count, 3).astype(np.int8), [0, *discounts]) for count in (n, left))
-            total = total - np.bincount(context, own)[context]
-            freed = freed - np.bincount(context, first * (before - after))[context]
-            # An unseen context leaves everything to the order below.
-            terms.append(np.where(total > 0, np.array([left - after, freed]) / np.maximum(total, 1), [[0], [1]]))
-            own = first & (left == 0) & self.for_itself
-        # Below the unigrams, all words of the language and one unknown word are equally likely.
-        probability, surprises = 1 / (kinds + 1), []
-        for share, back_off in reversed(terms):
-            probability = share + back_off * probability
-            surprises.append(-np.log(probability))
-        owners, sizes = grams.owners, np.bincount(grams.owners)
-        in_itself = np.log(sizes[owners] / np.bincount(gram)[gram])
-        means = [np.bincount(owners, surprise) / sizes for surprise in (surprises[-1], surprises[0], in_itself)]
-        return [*np.exp(means), np.sqrt(np.bincount(owners, (surprises[-1] - means[0][owners]) ** 2)) / sizes]
+        found, orders = [counts(grams.keys(start)) for start in range(ORDER)], []
+        contexts = [*(shorter[1:, grams.contexts] for shorter in found[1:]), counts(grams.langs)[1:, grams.owners]]
+        for order, own, context in zip(self.orders, found, contexts):
+            figures = np.nan_to_num(order.get(grams.langs))
+            orders.append(OrderCounts(figures[0], figures[1:], own[0, : len(grams.owners)], *context))
+        return word_scores(grams, orders, leave_out=False)
+
+
+class WordModel(ABC):
+    @abstractmethod
+    def scores(self, texts: DataFrame) -> DataFrame:
+        """One row of ``digest``, ``lang`` and ``WORD_SCORES`` for each different text, these at least."""
+
+    def add_scores(self, rows: DataFrame, texts: DataFrame) -> DataFrame:
+        """Exchange the ``digest`` in rows that were made from these texts for the columns of ``WORD_SCORES``."""
+        uncounted = F.raise_error(F.lit("a model for_itself scores only the texts that it was counted from"))
+        scored = rows.join(self.scores(texts), ["digest", "lang"], "left")
+        at = rows.columns.index("digest")
+        scores = (F.coalesce(name, uncounted).alias(name) for name in SCORE_NAMES)
+        return scored.select(*rows.columns[:at], *scores, *rows.columns[at + 1 :])
+
+    def perplexities(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``lang`` and the columns of ``WORD_SCORES`` for every row."""
+        texts = id_and_text(docs, language().alias("lang"))
+        return self.add_scores(texts.select("doc_id", "lang", text_digest()), texts)
 
 
 @dataclass(frozen=True)
-class WordModel:
+class _ModelForItself(WordModel):
+    scored: DataFrame
+
+    def scores(self, texts: DataFrame) -> DataFrame:
+        return self.scored
+
+
+@dataclass(frozen=True)
+class _ModelForOthers(WordModel):
     resident: Broadcast[ResidentWords]
     rare_entries: DataFrame
 
-    def perplexities(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``lang`` and the columns of ``WORD_SCORES`` for every row."""
+    def scores(self, texts: DataFrame) -> DataFrame:
         resident = self.resident
 
         def score(batch: pa.RecordBatch) -> Columns:
             scores = resident.value.scores(Words.of(batch["text"]), batch["lang"], batch["fetched"])
-            return [batch["doc_id"], batch["lang"], *scores]
+            return [batch["digest"], batch["lang"], *scores]
 
-        texts = self.fetch(id_and_text(docs, language().alias("lang")))
-        return map_slices(texts, score, f"doc_id bigint, lang string, {WORD_SCORES}")
+        rows = self.fetch(texts).select("*", text_digest())
+        return map_slices(rows, score, f"digest binary, lang string, {WORD_SCORES}").dropDuplicates(["digest", "lang"])
 
     def fetch(self, texts: DataFrame) -> DataFrame:
         """Add ``fetched``, the rare entries that each row of ``doc_id``, ``text`` and ``lang`` needs."""
@@ -206,16 +163,18 @@ def fit_word_model(docs: DataFrame, for_itself: bool = False, broadcast_entries:
     A model ``for_itself`` is only for the texts it was counted from, and scores each by the counts of all the others.
     The discounts and the size of the vocabulary stay those of the whole corpus.
     """
-    orders = []
+    texts, orders = id_and_text(docs, language().alias("lang")), []
+    if for_itself:
+        return _ModelForItself(leave_one_out_scores(texts))
 
     def count(batch: pa.RecordBatch) -> Columns:
-        grams = _Trigrams.of(Words.of(batch["text"]), batch["lang"])
+        grams = Trigrams.of(Words.of(batch["text"]), batch["lang"])
         _, first, n = np.unique(grams.keys(0), return_index=True, return_counts=True)
-        return [*(column[first].view(np.int64) for column in (grams.langs, *grams.words)), n]
+        return [*(column[first].view(np.int64) for column in (grams.langs[grams.owners], *grams.words)), n]
 
     def estimate() -> DataFrame:
         schema = ", ".join(f"{name} bigint" for name in ("lang", *_WORDS, "n"))
-        partial = map_slices(id_and_text(docs, language().alias("lang")).drop("doc_id"), count, schema)
+        partial = map_slices(texts.drop("doc_id"), count, schema)
         level = scratch_table(partial.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")))
         levels = [level.withColumns({"seen": F.col("n"), "total": F.lit(0), "freed": F.lit(0.0)})]
         for start in range(ORDER):
@@ -226,14 +185,13 @@ def fit_word_model(docs: DataFrame, for_itself: bool = False, broadcast_entries:
             orders.append(_Entries.of(*summary.toArrow().columns))
             levels.append(scratch_table(_shorter(grams.join(by_lang, "lang"), _WORDS[start:])))
         keyed = (rows.select(_key_column(_WORDS[at:]).alias("key"), "seen", *_COUNTS) for at, rows in enumerate(levels))
-        # What is seen once is taken out again by the only text that could ask for it.
-        return reduce(lambda a, b: a.union(b), keyed).where(F.col("seen") > int(for_itself))
+        return reduce(lambda a, b: a.union(b), keyed)
 
     entries = scratch_result(docs.sparkSession, estimate)
     frequent = is_frequent(entries, "seen", broadcast_entries)
     head = _Entries.of(*entries.where(frequent).select("key", *_COUNTS).toArrow().columns)
-    resident = docs.sparkSession.sparkContext.broadcast(ResidentWords(head, orders, for_itself))
-    return WordModel(resident, entries.where(~frequent).drop("seen"))
+    resident = docs.sparkSession.sparkContext.broadcast(ResidentWords(head, orders))
+    return _ModelForOthers(resident, entries.where(~frequent).drop("seen"))
 
 
 def _shorter(grams: DataFrame, words: list[str]) -> DataFrame:

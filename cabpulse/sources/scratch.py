@@ -5,13 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabpulse.sources.folders import Folder, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch tables")
 
 
@@ -71,6 +73,40 @@ def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
         return folder.store(compute())
 
 
+class ReplaceableTable(AbstractContextManager):
+    """Tightly compressed scratch ``rows`` for the length of a ``with`` block, of which only the newest are kept."""
+
+    def __init__(self, rows: DataFrame):
+        self._store(rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store other rows, which may be computed from the present ones, and read them back."""
+        outdated = self._folder
+        self._store(rows)
+        outdated.remove()
+        return self.rows
+
+    def _store(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_root(spark))
+        folder.create_once(rows.write.option("compression", "zstd").parquet)
+        self._folder, self.rows = folder, spark.read.schema(rows.schema).parquet(folder.path)
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops a query's shuffle files as it ends instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. The lineage stays, so lost ones are computed again."""

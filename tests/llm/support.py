@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from cabpulse.sources.scratch import shared_root
+
 _SYLLABLES = "ba be do fa gi ka lo mi na pu re sa ti vo zu".split()
 WORDS = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", "n", "st")]
 _ZIPF = [1 / rank for rank in range(1, len(WORDS) + 1)]
@@ -84,6 +89,28 @@ def library_ids(path: str, text: str | None) -> tuple[int, ...]:
     return tuple(library(path).encode(text or "", add_special_tokens=False).ids)
 
 
+def peak_disk(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most bytes that new shuffle, spill and scratch files take at any one time during ``work``."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    roots = [shared_root(spark).removeprefix("file:"), *local]
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for path in (f"{folder}/{name}" for root in roots for folder, _, names in os.walk(root) for name in names):
+            with suppress(FileNotFoundError):
+                found[path] = 0 if path in earlier else os.path.getsize(path)
+        return found
+
+    earlier, peak = set(), 0
+    earlier.update(sizes())
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while wait([running], 0.05).not_done:
+            peak = max(peak, sum(sizes().values()))
+        running.result()
+    return peak
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

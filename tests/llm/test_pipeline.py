@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from cabpulse.llm.tables import DOCUMENTS
-from tests.llm.support import bag, prose
+from tests.llm.support import bag, documents, peak_disk, prose
 from tests.llm.test_packing import expected_pieces, sequence_fills
 
 
@@ -38,5 +38,13 @@ def test_each_stage_removes_its_own_kind_and_a_second_run_resumes(spark, word_to
     assert sorted((tmp_path / "work").rglob("*")) == files
 
 
+def test_the_quality_stage_needs_little_more_disk_than_its_texts(spark):
+    rows = [(n, prose(n, 1000)) for n in range(1000)]
+    docs, kept = documents(spark, rows), []
+    peak = peak_disk(spark, lambda: kept.extend(corpus_pipeline.remove_low_quality(spark, docs, "").collect()))
+    assert bag(row[:2] for row in kept) == bag(rows)
+    assert 0 < peak < 3 * sum(len(text) for _, text in rows)
+
+
 def test_no_documents(spark, word_tokenizer, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
