@@ -14,7 +14,7 @@ from cabpulse.llm.kneser_ney import SortedHashArray, fit_kneser_ney
 from cabpulse.llm.ngrams import SYMBOLS, count_vocabulary
 from cabpulse.llm.word_model import fit_word_model
 from cabpulse.llm.words import Words
-from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, WORDS, bag, documents, prose, words_of
+from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, WORDS, bag, documents, peak_disk, prose, words_of
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -203,6 +203,15 @@ def test_odd_rows_are_judged_and_filtered_row_by_row(spark):
     assert bag(quality.drop_low_quality(docs, model)) == bag((*row, None, *CLASHING) for row in good)
 
 
+def test_judging_texts_whose_trigrams_are_all_rare_needs_little_disk(spark):
+    # The random words are made up for the test.
+    rows = [(n, " ".join(f"word{k}" for k in random.Random(n).sample(range(50_000), 500))) for n in range(1000)]
+    docs, judged = documents(spark, rows), []
+    peak = peak_disk(spark, lambda: judged.extend(quality.judge_quality(docs).collect()))
+    assert bag((row.doc_id, row.n_words) for row in judged) == bag((n, 500) for n in range(1000))
+    assert 0 < peak < 3 * sum(len(text) for _, text in rows)
+
+
 def test_no_rows(no_docs):
     model = quality.fit_quality_model(no_docs)
     assert quality.judge_quality(no_docs, model).collect() == quality.drop_low_quality(no_docs, model).collect() == []
