@@ -12,9 +12,11 @@ from cabpulse.llm import ragged
 from cabpulse.llm.words import Words
 
 PACKED_COUNTS = "usual binary, small binary, large array<bigint>"
+PACKED_KEYS = "low binary, high binary"
 
 _UNUSUAL, _TOO_LARGE = 255, -128
 _COMMON_WORDS = 128
+_STEP = np.dtype([("low", "V6"), ("high", "<u2")])
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class CountPacking:
         return {
             "usual": ragged.to_binary(codes, bounds),
             "small": ragged.to_binary(small, rest_bounds),
-            "large": ragged.to_lists(rest[large], np.searchsorted(large, rest_bounds)),
+            "large": ragged.to_lists(rest[large].astype(np.int64), np.searchsorted(large, rest_bounds)),
         }
 
     def unpack(self, rows: pa.Table) -> np.ndarray:
@@ -53,6 +55,26 @@ class CountPacking:
         return counts
 
 
+def pack_keys(keys: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of ``PACKED_KEYS``, with a row for the one or more ascending keys between each two ``bounds``.
+
+    They hold the steps from key to key. The highest two bytes, nearly always zero, stand apart so that they compress.
+    """
+    steps = np.diff(keys, prepend=0)
+    steps[bounds[:-1]] = keys[bounds[:-1]]
+    return {name: ragged.to_binary(steps.view(_STEP)[name].copy(), bounds) for name in _STEP.names}
+
+
+def unpack_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows, and the bounds of each row's."""
+    (low, _), (high, bounds) = (ragged.from_strings(rows[name].combine_chunks()) for name in _STEP.names)
+    bounds //= _STEP["high"].itemsize
+    steps = np.empty(bounds[-1], _STEP)
+    steps["low"], steps["high"] = low.view(_STEP["low"]), high.view(_STEP["high"])
+    running = ragged.bounds_of(steps.view(np.int64))
+    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
+
+
 def from_numbers(numbers: np.ndarray) -> bytes:
     """Natural numbers, compressed: all their lowest bytes first, since bytes of equal weight are alike."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
@@ -74,7 +96,7 @@ def to_numbers(value: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
 def from_words(words: Words) -> pa.BinaryArray:
     """Frequent words get the low codes, and words that occur once follow in the order of the texts and need none."""
     occurrences = np.bincount(words.codes)
-    repeated, single = np.flatnonzero(occurrences > 1), words.codes[occurrences[words.codes] == 1]
+    repeated, single = np.flatnonzero(occurrences > 1), words.codes[(occurrences == 1).take(words.codes)]
     repeated = repeated[np.argsort(-occurrences[repeated])]
     codes = np.zeros(len(occurrences), np.int64)
     codes[repeated] = 1 + np.arange(len(repeated))

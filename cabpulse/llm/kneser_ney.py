@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from cabpulse.llm.ngrams import (
 )
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import Columns, map_slices, replace_column
+from cabpulse.llm.tasks import Columns, map_tasks, release_memory, replace_column, sliced
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
@@ -42,9 +43,15 @@ PARTIAL_SCORES = (
 
 # The discounts for counts of 1, 2 and more, where an order has too few rare n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The words whose trigrams a task counts together, and the words of the corpus for each bucket that adds them up.
+_COUNTED_AT_ONCE = 2_000_000
 _SYMBOL_MASK = (1 << LANGUAGE_SHIFT) - 1
 
 
+def _hash(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
 @dataclass(frozen=True)
 class SortedHashArray:
     """Values in the order of their keys' hashes, found by binary search. The hash is one-to-one."""
@@ -54,20 +61,33 @@ class SortedHashArray:
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> SortedHashArray:
-        hashes, first = np.unique(cls._hash(keys), return_index=True)
+        hashes, first = np.unique(_hash(keys), return_index=True)
         return cls(hashes, values[first])
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or NaN."""
         if not len(self.hashes):
             return np.full(len(keys), np.nan)
-        hashes, back = np.unique(self._hash(keys), return_inverse=True)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], np.nan)[back]
-
-    @staticmethod
-    def _hash(keys: np.ndarray) -> np.ndarray:
-        return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes, (shift, starts) = _hash(keys), self._cells
+        cell = (hashes >> shift).view(np.int64)
+        at = starts.take(cell).astype(np.int64)
+        sizes = starts[1:].take(cell) - at
+        going = np.flatnonzero(sizes > 1)
+        sizes = sizes.take(going)
+        while len(going):
+            half = sizes >> 1
+            at[going] += half * (self.hashes.take(at.take(going) + half) <= hashes.take(going))
+            sizes -= half
+            left = np.flatnonzero(sizes > 1)
+            going, sizes = going.take(left), sizes.take(left)
+        return np.where(self.hashes.take(at, mode="clip") == hashes, self.values.take(at, mode="clip"), np.nan)
+
+    @cached_property
+    def _cells(self) -> tuple[int, np.ndarray]:
+        """A shift, and the bounds of the hashes that agree after it. A search starts between these, about one apart."""
+        bits = len(self.hashes).bit_length()
+        sizes = np.bincount((self.hashes >> 64 - bits).view(np.int64), minlength=1 << bits)
+        return 64 - bits, ragged.bounds_of(sizes).astype(np.min_scalar_type(len(self.hashes)))
 
 
 def _term_keys(trigrams: np.ndarray) -> Iterator[np.ndarray]:
@@ -129,7 +149,7 @@ class ResidentModel:
 
 
 def _own_perplexities(owner: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    pairs, counts = np.unique(owner << SYMBOL_BITS | symbols, return_counts=True)
+    pairs, counts = ragged.occurrences(owner << SYMBOL_BITS | symbols)
     shares = counts / sizes[pairs >> SYMBOL_BITS]
     return np.exp(-np.bincount(pairs >> SYMBOL_BITS, shares * np.log(shares), len(sizes)))
 
@@ -183,17 +203,45 @@ def fit_kneser_ney(
     context = docs.sparkSession.sparkContext
     texts = id_and_text(docs, language().alias("lang")).drop("doc_id")
     vocabulary = context.broadcast(count_vocabulary(texts, min_share))
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        return np.unique(vocabulary.value.trigrams(Words.of(batch["text"]), batch["lang"])[0], return_counts=True)
-
-    trigrams = map_slices(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("seen"))
+    trigrams = _count_trigrams(texts, vocabulary)
     entries = scratch_result(docs.sparkSession, lambda: _estimate(scratch_table(trigrams), for_itself))
     frequent = is_frequent(entries, "seen", broadcast_entries)
     head = entries.where(frequent).select("key", "value").toArrow()
     resident = ResidentModel(vocabulary.value, SortedHashArray.of(head["key"].to_numpy(), head["value"].to_numpy()))
     vocabulary.destroy()
-    return KneserNeyModel(context.broadcast(resident), entries.where(~frequent).select("key", "value"))
+    # A share that is discounted in full scores like one that is absent.
+    rare = entries.where(~frequent & ((F.col("key") < 0) | (F.col("value") != 0)))
+    return KneserNeyModel(context.broadcast(resident), rare.select("key", "value"))
+
+
+def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
+    """``key`` and how often it is ``seen``. Keys are shuffled in lists, one for each bucket, instead of row by row."""
+    buckets = 1 + vocabulary.value.corpus_words // _COUNTED_AT_ONCE
+
+    def by_bucket(trigrams: list[np.ndarray]) -> Columns:
+        keys, n = ragged.occurrences(np.concatenate(trigrams))
+        bucket = ((_hash(keys) >> 32) % buckets).astype(np.min_scalar_type(buckets))
+        order, (filled, sizes) = np.argsort(bucket, kind="stable"), ragged.occurrences(bucket)
+        return [filled, *(ragged.to_binary(column.take(order), ragged.bounds_of(sizes)) for column in (keys, n))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting = []
+        for batch in sliced(batches):
+            waiting.append(vocabulary.value.trigrams(Words.uncoded(batch["text"]), batch["lang"])[0])
+            if sum(map(len, waiting)) >= _COUNTED_AT_ONCE:
+                yield by_bucket(waiting)
+                waiting = []
+        if waiting:
+            yield by_bucket(waiting)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        release_memory()
+        keys, n = (ragged.from_strings(bucket[name].combine_chunks())[0].view(np.int64) for name in ("keys", "n"))
+        order, runs = ragged.equal_runs(_hash(keys))
+        return pa.table({"key": keys.take(order.take(runs[:-1])), "seen": ragged.sums(n.take(order), runs)})
+
+    sent = map_tasks(texts, count, "bucket bigint, keys binary, n binary")
+    return sent.groupBy("bucket").applyInArrow(add_up, "key bigint, seen bigint")
 
 
 def _estimate(trigrams: DataFrame, for_itself: bool) -> DataFrame:

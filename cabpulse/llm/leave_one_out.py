@@ -7,6 +7,9 @@ the texts are stored as blocks of coded words, and for each order, from the trig
 2. Each bucket adds up the counts and returns the sums in the order in which they came, so no key is ever stored.
 3. One block is chosen to speak for each n-gram. It alone counts that n-gram towards the order below.
 
+The sums of the n-grams that very many blocks have are long, and would be stored once for each of those blocks. A
+bounded number of them is therefore stored only once and broadcast, and the blocks get zeros in their place.
+
 A large corpus goes through every shuffle in parts, and the files of one part are gone before the next begins.
 """
 
@@ -15,10 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +31,36 @@ from cabpulse.llm import compact, ragged
 from cabpulse.llm.kneser_ney import estimated_discounts
 from cabpulse.llm.ngrams import ORDER
 from cabpulse.llm.tasks import Columns, map_slices, map_tasks, release_memory
-from cabpulse.llm.word_scores import SCORE_NAMES, WORD_SCORES, OrderCounts, Trigrams, text_digest, word_scores
+from cabpulse.llm.word_scores import (
+    SCORE_NAMES,
+    WORD_SCORES,
+    OrderCounts,
+    Trigrams,
+    language_hashes,
+    text_digest,
+    word_scores,
+)
 from cabpulse.llm.words import Words
 from cabpulse.sources.scratch import ReplaceableTable, scratch_table, short_lived_shuffles
 
 # Bytes of text for each part and for each bucket. A bucket gets under a million keys, whatever the corpus's size.
 PART_BYTES = 96 << 20
 BUCKET_BYTES = 6 << 20
+# The n-grams of each order whose sums are broadcast.
+COMMON_GRAMS = 500_000
 # With so many parts a shuffle is small beside the blocks. More would only cost more passes over them.
 _MAX_PARTS = 8
+# Passes for each part. The trigrams have room since no sums are stored yet, and the unigrams are few.
+_PASSES = (3 / 8, 5 / 8, 4 / 8)
 # Bytes of text whose blocks one task writes, and whose blocks one task goes through for a share of their keys.
 _WRITE_BYTES, _SEND_BYTES = 32 << 20, 128 << 20
 
 _TEXTS = "digests array<binary>, langs array<string>, words array<binary>"
-_BLOCK = f"block bigint, {_TEXTS}, spoken binary, tally array<struct<lang: bigint, n: bigint, grams: bigint>>"
+_TALLY = "tally array<struct<lang: bigint, n: bigint, grams: bigint>>"
+_BLOCK = f"block bigint, {_TEXTS}, spoken binary, {_TALLY}"
 _COUNTS = f"part int, block bigint, bucket bigint, {compact.PACKED_COUNTS}"
+# Under this part, each bucket adds a row of its own: its common n-grams and, of the unigrams, its tally.
+_NO_PART = -1
 _SCORES = f"digest binary, lang string, {WORD_SCORES}"
 
 # The counts of a key, by their usual values. A trigram has its n. A shorter n-gram has: by how many the different words
@@ -51,38 +71,77 @@ _SENT = [compact.CountPacking(usual) for usual in _USUAL]
 _RETURNED = [compact.CountPacking((*usual, range(2))) for usual in _USUAL]
 
 
-def leave_one_out_scores(texts: DataFrame, part_bytes: int = PART_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class _Pass:
+    """One ``share`` of the ``buckets`` of the n-grams that lack a trigram's first ``start`` words.
+
+    Each bucket keeps back the sums of so many ``common`` ones. ``langs`` are the sorted hashes of all languages.
+    """
+
+    start: int
+    share: range
+    buckets: int
+    common: int
+    langs: np.ndarray
+
+
+@dataclass(frozen=True)
+class _CommonSums:
+    """The sums that the buckets of one order kept back. They stay packed until a task needs them."""
+
+    start: int
+    rows: pa.Table
+
+    @cached_property
+    def _unpacked(self) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.rows.sort_by("bucket")
+        return ragged.from_strings(rows["keys"].combine_chunks())[0].view(np.int64), _SENT[self.start].unpack(rows)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        listed, sums = self._unpacked
+        return sums.take(np.searchsorted(listed, keys), axis=1)
+
+
+def leave_one_out_scores(
+    texts: DataFrame, part_bytes: int = PART_BYTES, bucket_bytes: int = BUCKET_BYTES, common_grams: int = COMMON_GRAMS
+) -> DataFrame:
     """``digest``, ``lang`` and ``WORD_SCORES`` of each different text among rows of ``doc_id``, ``text`` and ``lang``.
 
-    Every row counts, and the scores depend on neither of the two sizes.
+    Every row counts, and the scores depend on none of the three sizes.
     """
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    spark, sizes = texts.sparkSession, dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
+    size, langs = sum(sizes.values()) or 1, np.sort(language_hashes(pa.array(list(sizes), pa.string())))
     parts = min(_MAX_PARTS, math.ceil(size / part_bytes))
-    with short_lived_shuffles(texts.sparkSession), ExitStack() as tables:
+    with short_lived_shuffles(spark), ExitStack() as held:
 
-        def stored(rows: DataFrame) -> ReplaceableTable:
-            return tables.enter_context(ReplaceableTable(rows))
+        def stored(rows: DataFrame, *partition_by: str) -> ReplaceableTable:
+            return held.enter_context(ReplaceableTable.of(rows, *partition_by))
 
-        part_of = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts))
-        portions = (_in_tasks(texts.where(part_of == part), size / parts / _WRITE_BYTES) for part in range(parts))
-        blocks, sums, orders = [stored(_blocks(portion)) for portion in portions], [], []
+        coded = stored(_blocks(_in_tasks(texts, size / _WRITE_BYTES), parts), "part")
+        blocks = [held.enter_context(coded.split_off("part", part)) for part in range(parts)]
+        sums, orders, common = [], [], []
         for start in range(ORDER):
             whole = _union([table.rows.withColumn("part", F.lit(part)) for part, table in enumerate(blocks)])
             whole = _in_tasks(whole, size / _SEND_BYTES)
-            # Half the passes do for the trigrams, when no sums are stored yet, and for the unigrams, which are few.
-            passes = parts if 0 < start < ORDER - 1 else math.ceil(parts / 2)
+            passes = math.ceil(parts * _PASSES[start])
             at_once = math.ceil(size / passes / bucket_bytes)
-            shares = (range(done * at_once, (done + 1) * at_once) for done in range(passes))
-            found = [stored(_corpus_sums(whole, start, share, passes * at_once)).rows for share in shares]
-            sums.append(_union(found).withColumn("start", F.lit(start)))
-            tallies = []
-            for part, table in enumerate(blocks):
-                chosen = _meet(table.rows, sums[-1], part, partial(_choose_speakers, start), _BLOCK)
-                tallies.append(table.replace(chosen) if start < ORDER - 1 else stored(chosen.select("tally")).rows)
+            buckets, found = passes * at_once, []
+            for done in range(0, buckets, at_once):
+                turn = _Pass(start, range(done, done + at_once), buckets, common_grams // buckets, langs)
+                found.append(stored(_in_tasks(_corpus_sums(whole, turn), size / passes / _SEND_BYTES), "part").rows)
+            by_bucket = _union(found).where(F.col("part") == _NO_PART)
+            sums.append(_union(found).drop("keys", "tally").withColumn("start", F.lit(start)))
+            kept_back = _CommonSums(start, by_bucket.drop("part", "block", "tally").toArrow())
+            common.append(spark.sparkContext.broadcast(kept_back))
+            held.callback(common[-1].destroy)
+            tallies = [by_bucket]
+            if start < ORDER - 1:
+                choose = partial(_choose_speakers, start)
+                tallies = [_meet(table, sums[-1], part, choose, _BLOCK) for part, table in enumerate(blocks)]
             orders.append(_by_language(_union(tallies)))
-        for part, table in enumerate(blocks):
-            table.replace(_meet(table.rows, _union(sums), part, partial(_score, orders), _SCORES))
-        return scratch_table(_union([table.rows for table in blocks]).dropDuplicates(["digest", "lang"]))
+        score, returned = partial(_score, orders, common), _union(sums)
+        scores = [_meet(table, returned, part, score, _SCORES) for part, table in enumerate(blocks)]
+        return scratch_table(_union(scores).dropDuplicates(["digest", "lang"]))
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -95,82 +154,115 @@ def _in_tasks(rows: DataFrame, tasks: float) -> DataFrame:
     return rows.coalesce(cores * math.ceil(tasks / cores))
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """A row for each slice of texts."""
+def _blocks(texts: DataFrame, parts: int) -> DataFrame:
+    """A row for each slice of texts. Each task deals its slices out to the parts in turn."""
 
     def code(batch: pa.RecordBatch) -> Columns:
         columns = (batch["digest"], batch["lang"], compact.from_words(Words.of(batch["text"])))
         return [ragged.to_lists(column, [0, len(column)]) for column in columns]
 
     coded = map_slices(texts.select(text_digest(), "text", "lang"), code, _TEXTS)
-    return coded.withColumn("block", F.monotonically_increasing_id())
+    numbered = coded.withColumn("block", F.monotonically_increasing_id())
+    turn = F.spark_partition_id() + F.col("block").bitwiseAND(0xFFFFFFFF)
+    return numbered.withColumn("part", (turn % parts).cast("int"))
 
 
 def _trigrams(block: pa.RecordBatch | pa.Table) -> Trigrams:
     return Trigrams.of(compact.to_words(block["words"][0].values), block["langs"][0].values)
 
 
-def _own_counts(block: pa.RecordBatch, start: int, share: range, buckets: int) -> Columns:
-    """A row of keys and counts for each bucket of ``share`` in which the block has any."""
-    grams = _trigrams(block)
+def _own_counts(block: pa.RecordBatch, turn: _Pass) -> Columns:
+    """A row of keys and counts for each bucket of the pass in which the block has any. Unigrams name their language."""
+    grams, start, share = _trigrams(block), turn.start, turn.share
     keys = grams.keys(start)
-    edges = [(bucket << 64) // buckets - (1 << 63) for bucket in (*share, share.stop)]
+    edges = [(bucket << 64) // turn.buckets - (1 << 63) for bucket in (*share, share.stop)]
     places = np.flatnonzero((keys >= edges[0]) & (keys <= edges[-1] - 1))
-    order, runs = ragged.equal_runs(keys[places])
-    places = places[order]
+    order, runs = ragged.equal_runs(keys.take(places))
+    places = places.take(order)
     if start:
         spoken = compact.to_numbers(block["spoken"][0])
         before, after = np.zeros(len(keys), np.int8), np.zeros(len(keys), np.int64)
         before[: len(spoken)], after[grams.contexts] = spoken > 0, spoken
-        before, after = before[places], after[places]
+        before, after = before.take(places), after.take(places)
         columns = (before - (after > 0), after == 1, after == 2, after > 2, np.maximum(after - 3, 0))
         counts = np.array([ragged.sums(column, runs) for column in columns])
     else:
         counts = np.diff(runs)[None]
-    keys = keys[places[runs[:-1]]]
+    places = places.take(runs[:-1])
+    keys = keys.take(places)
     sizes = np.diff(np.searchsorted(keys, edges[:-1]), append=len(keys))
     filled = np.flatnonzero(sizes)
     bounds, sender = ragged.bounds_of(sizes[filled]), block.select(["part", "block"]).take(np.zeros_like(filled))
-    packed = _SENT[start].pack(counts, bounds).values()
-    return [*sender.columns, share.start + filled, *packed, ragged.to_binary(keys, bounds)]
+    langs = pa.nulls(len(filled), pa.binary())
+    if start == ORDER - 1:
+        lang = np.searchsorted(turn.langs, grams.langs).astype(np.min_scalar_type(len(turn.langs)))
+        langs = ragged.to_binary(np.append(np.repeat(lang, np.diff(grams.bounds)), lang).take(places), bounds)
+    packed = _SENT[start].pack(counts, bounds) | compact.pack_keys(keys, bounds)
+    return [*sender.columns, share.start + filled, *packed.values(), langs]
 
 
-def _corpus_sums(blocks: DataFrame, start: int, share: range, buckets: int) -> DataFrame:
-    """For each key that a block has in these buckets: the corpus's counts, then 1 if the block speaks for it."""
+def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
+    """For each key that a block has in these buckets: the corpus's counts, then 1 if the block speaks for it.
+
+    For a common key, only that block gets more than zeros.
+    """
+    start = turn.start
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from (_own_counts(batch.slice(row, 1), start, share, buckets) for row in range(len(batch)))
+            yield from (_own_counts(batch.slice(row, 1), turn) for row in range(len(batch)))
             release_memory()
 
     def add_up(bucket: pa.Table) -> pa.Table:
         release_memory()
         bucket = bucket.sort_by([("block", "ascending"), ("part", "ascending")])
-        keys, bounds = ragged.from_strings(bucket["keys"].combine_chunks())
-        order, runs = ragged.equal_runs(keys.view(np.int64))
-        counts = _SENT[start].unpack(bucket)
-        sums = np.array([*(ragged.sums(values[order], runs) for values in counts), np.zeros(len(runs) - 1, np.int64)])
-        del counts
-        sums = sums.take(ragged.ranks(order, runs), axis=1)
-        sums[-1, np.minimum.reduceat(order, runs[:-1])] = 1
+        keys, bounds = compact.unpack_keys(bucket)
+        order, runs = ragged.equal_runs(keys)
+        totals = np.array([ragged.sums(values.take(order), runs) for values in _SENT[start].unpack(bucket)])
+        speakers, ranks = order.take(runs[:-1]), ragged.ranks(order, runs)
+        common = _most_shared(np.diff(runs), turn.common)
+        kept_back, all_common = totals[:, common], np.array([0, len(common)])
+        own = {"part": pa.array([_NO_PART], pa.int32()), "bucket": bucket["bucket"][:1]}
+        own |= _SENT[start].pack(kept_back, all_common) | {"keys": ragged.to_binary(keys[speakers[common]], all_common)}
+        lang = n = np.zeros(0, np.int64)
+        if start == ORDER - 1:
+            lang = ragged.from_strings(bucket["langs"].combine_chunks())[0].view(np.min_scalar_type(len(turn.langs)))
+            lang, n = lang.take(speakers), _n(totals)
+        own["tally"] = _tally(turn.langs, lang[n > 0], n[n > 0])
+        del keys, order, runs
+        if np.abs(totals).max() <= np.iinfo(np.int32).max:
+            totals = totals.astype(np.int32)
+        totals[:, common] = 0
+        sums = np.zeros((len(totals) + 1, len(ranks)), totals.dtype)
+        totals.take(ranks, axis=1, out=sums[:-1], mode="clip")
+        if start < ORDER - 1:
+            sums[:-1, speakers[common]], sums[-1, speakers] = kept_back, 1
         senders = {name: bucket[name] for name in ("part", "block", "bucket")}
-        return pa.table(senders | _RETURNED[start].pack(sums, bounds // 8))
+        returned = pa.table(senders | _RETURNED[start].pack(sums, bounds))
+        return pa.concat_tables([returned, pa.table(own)], promote_options="default")
+
+    sent = map_tasks(blocks.drop("digests", "tally"), send, f"{_COUNTS}, {compact.PACKED_KEYS}, langs binary")
+    return sent.groupBy("bucket").applyInArrow(add_up, f"{_COUNTS}, keys binary, {_TALLY}")
 
-    sent = map_tasks(blocks.drop("digests", "tally"), send, f"{_COUNTS}, keys binary")
-    return sent.groupBy("bucket").applyInArrow(add_up, _COUNTS)
+
+def _most_shared(senders: np.ndarray, limit: int) -> np.ndarray:
+    """The ascending positions of at most ``limit`` keys, those that the most blocks have and at least three."""
+    shared = np.flatnonzero(senders > 2)
+    return np.sort(shared[np.argpartition(-senders[shared], limit)[:limit]]) if len(shared) > limit else shared
 
 
 def _meet(
-    blocks: DataFrame, sums: DataFrame, part: int, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: ReplaceableTable, sums: DataFrame, part: int, function: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each block of one part and the sums that came back for it."""
+    """Replace each block of one part by ``function`` of it and of the sums that came back for it."""
 
     def run(block: pa.Table, returned: pa.Table) -> pa.Table:
         release_memory()
         return function(block, returned)
 
     returned = sums.where(F.col("part") == part).drop("part").groupBy("block")
-    return blocks.drop("spoken", "tally").groupBy("block").cogroup(returned).applyInArrow(run, schema)
+    met = blocks.rows.drop("spoken", "tally").groupBy("block").cogroup(returned)
+    return blocks.replace(met.applyInArrow(run, schema))
 
 
 def _in_key_order(returned: pa.Table, start: int) -> np.ndarray:
@@ -178,25 +270,31 @@ def _in_key_order(returned: pa.Table, start: int) -> np.ndarray:
     return _RETURNED[start].unpack(rows)
 
 
-def _n(sums: np.ndarray) -> np.ndarray:
+def _n(counts: np.ndarray) -> np.ndarray:
     """Below the highest order, an n-gram counts once for each different word that it follows."""
-    return sum(sums[:-1][:4])
+    return counts[:4].sum(axis=0)
+
+
+def _tally(langs: np.ndarray, lang: np.ndarray, n: np.ndarray) -> pa.ListArray:
+    """One list of how many n-grams have each count ``n`` in each language, which is given by its place in ``langs``."""
+    pairs, having = np.unique(n * len(langs) + lang, return_counts=True)
+    n, lang = np.divmod(pairs, len(langs))
+    tally = pa.StructArray.from_arrays([langs[lang].view(np.int64), n, having], ["lang", "n", "grams"])
+    return ragged.to_lists(tally, [0, len(tally)])
 
 
 def _choose_speakers(start: int, block: pa.Table, returned: pa.Table) -> pa.Table:
     """Add ``spoken``: the ``n`` of each n-gram that the block speaks for, at one of its places; and their ``tally``."""
     grams, sums = _trigrams(block), _in_key_order(returned, start)
     order, runs = ragged.equal_runs(grams.keys(start))
-    n = _n(sums) * sums[-1]
-    places, n = np.minimum.reduceat(order, runs[:-1])[n > 0], n[n > 0]
-    spoken = np.zeros(len(grams.owners), np.int64)
+    n = _n(sums[:-1]) * sums[-1]
+    chosen = np.flatnonzero(n > 0)
+    places, n = order.take(runs.take(chosen)), n.take(chosen)
+    spoken = np.zeros(grams.bounds[-1], np.min_scalar_type(n.max(initial=0)))
     spoken[places] = n
     langs, lang = np.unique(grams.langs, return_inverse=True)
-    pairs, having = np.unique(n * len(langs) + lang[grams.owners[places]], return_counts=True)
-    n, lang = np.divmod(pairs, len(langs))
-    tally = pa.StructArray.from_arrays([langs[lang].view(np.int64), n, having], ["lang", "n", "grams"])
     block = block.append_column("spoken", pa.array([compact.from_numbers(spoken)]))
-    return block.append_column("tally", ragged.to_lists(tally, [0, len(tally)]))
+    return block.append_column("tally", _tally(langs, np.repeat(lang, np.diff(grams.bounds)).take(places), n))
 
 
 def _by_language(blocks: DataFrame) -> dict[int, list[float]]:
@@ -209,25 +307,37 @@ def _by_language(blocks: DataFrame) -> dict[int, list[float]]:
     return {lang: figures for lang, *figures in summary.collect()}
 
 
-def _score(orders: list[dict[int, list[float]]], block: pa.Table, returned: pa.Table) -> pa.Table:
+def _score(
+    orders: list[dict[int, list[float]]], common: list[Broadcast[_CommonSums]], block: pa.Table, returned: pa.Table
+) -> pa.Table:
     grams = _trigrams(block)
 
-    def looked_up(start: int) -> tuple[np.ndarray, np.ndarray]:
-        return _in_key_order(returned, start), ragged.ranks(*ragged.equal_runs(grams.keys(start)))
+    def sorted_once(start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = grams.keys(start)
+        order, runs = ragged.equal_runs(keys)
+        return keys.take(order.take(runs[:-1])), ragged.ranks(order, runs), grams.first_in_text(order, runs)
+
+    distinct, ranks, groups = zip(*map(sorted_once, range(ORDER)))
+
+    def looked_up(start: int) -> np.ndarray:
+        sums = _in_key_order(returned, start)[:-1]
+        kept_back = np.flatnonzero(~sums.any(axis=0))
+        sums[:, kept_back] = common[start].value.get(distinct[start].take(kept_back))
+        return sums
 
     def counts() -> Iterator[OrderCounts]:
-        sums, ranks = looked_up(0)
+        sums, sizes = looked_up(0), np.diff(grams.bounds)
         for start, by_language in enumerate(orders):
             figures = np.array([by_language[lang] for lang in grams.langs.view(np.int64).tolist()]).T
-            discounts, kinds, n = figures[:3], figures[3], _n(sums)[ranks[: len(grams.owners)]]
+            discounts, kinds, n = figures[:3], figures[3], _n(sums).take(ranks[start][: len(grams.owners)])
             if start + 1 < ORDER:
-                sums, ranks = looked_up(start + 1)
-                once, twice, more, beyond = sums[1:-1].take(ranks[grams.contexts], axis=1)
+                sums = looked_up(start + 1)
+                once, twice, more, beyond = sums[1:].take(ranks[start + 1].take(grams.contexts), axis=1)
                 total = once + 2 * twice + 3 * more + beyond
-                freed = sum(each[grams.owners] * having for each, having in zip(discounts, (once, twice, more)))
+                freed = sum(np.repeat(each, sizes) * having for each, having in zip(discounts, (once, twice, more)))
             else:
-                total, freed = figures[4:].take(grams.owners, axis=1)
+                total, freed = np.repeat(figures[4:], sizes, axis=1)
             yield OrderCounts(kinds, discounts, n, total, freed)
 
-    scores = word_scores(grams, counts(), leave_out=True)
+    scores = word_scores(grams, list(groups), counts(), leave_out=True)
     return pa.table([block["digests"][0].values, block["langs"][0].values, *scores], ["digest", "lang", *SCORE_NAMES])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
 from cabpulse.llm.tasks import Columns, map_slices
-from cabpulse.llm.words import Words
+from cabpulse.llm.words import SCATTER, Words, rough_hashes, split_words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_scope, scratch_table
 
@@ -31,6 +31,7 @@ MIN_SHARE = 2e-4
 _MIN_COUNT = 5
 _MAX_WORD_BYTES = 64
 _MAX_WORDS = 4_000_000
+_CELL_BITS = 17
 # Kinds of byte: lower case or beyond ASCII, upper case, digit, end of a sentence, pause; all others are signs.
 _KINDS = (bytes([*range(97, 123), *range(128, 256)]), bytes(range(65, 91)), b"0123456789", b".?", b",;:")
 _KIND_OF = np.array([next((n for n, kind in enumerate(_KINDS) if byte in kind), len(_KINDS)) for byte in range(256)])
@@ -55,6 +56,7 @@ class Vocabulary:
     languages: pa.StringArray
     words: pa.StringArray
     entries: np.ndarray
+    corpus_words: int
 
     def trigrams(self, words: Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A key for every word of every text and one for its end, and the bounds of each text's keys."""
@@ -70,8 +72,8 @@ class Vocabulary:
 
     def _symbols(self, words: Words, lang: np.ndarray) -> np.ndarray:
         utf8, bounds = ragged.from_strings(words.distinct)
-        shapes = _FIRST_SHAPE + _KIND_OF[utf8[bounds[:-1]]] * (len(_KINDS) + 1) + _KIND_OF[utf8[bounds[1:] - 1]]
-        symbols = shapes[words.codes]
+        first, last = (_KIND_OF.take(utf8.take(at)) for at in (bounds[:-1], bounds[1:] - 1))
+        symbols = (_FIRST_SHAPE + first * (len(_KINDS) + 1) + last).take(words.codes)
         word = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()[words.codes]
         listed = np.flatnonzero(word >= 0)
         owner = words.owners[listed]
@@ -91,31 +93,44 @@ def count_vocabulary(texts: DataFrame, min_share: float = MIN_SHARE) -> Vocabula
     """
     if min_share * (SYMBOLS - _FIRST_WORD) < 1:
         raise ValueError(f"min_share must be at least 1/{SYMBOLS - _FIRST_WORD}")
-    likely = _words_with_share(texts, min_share / 2, lambda words, shares: shares >= min_share / 2)
+    likely = _words_with_share(texts, min_share / 2, min_share / 2, lambda words: words.dictionary_encode())
     candidates = texts.sparkSession.sparkContext.broadcast(_collected(likely)["word"].unique().cast(pa.string()))
-    certain = _words_with_share(texts, min_share, lambda words, shares: np.asarray(pc.is_in(words, candidates.value)))
+
+    def among_candidates(words: pa.StringArray) -> pa.DictionaryArray:
+        return pa.DictionaryArray.from_arrays(pc.index_in(words, candidates.value), candidates.value)
+
+    certain = _words_with_share(texts, min_share, 0, among_candidates)
     table = _collected(certain.where(F.col("n") >= _MIN_COUNT)).sort_by([("lang", "ascending"), ("word", "ascending")])
     candidates.destroy()
     langs, words = (table[name].combine_chunks().cast(pa.string()).dictionary_encode() for name in ("lang", "word"))
     entries = (langs.indices.to_numpy().astype(np.int64) + 1) << 32 | words.indices.to_numpy()
-    return Vocabulary(langs.dictionary, words.dictionary, np.sort(entries))
+    corpus_words = sum(table.filter(pc.field("word") == "")["n"].to_pylist())
+    return Vocabulary(langs.dictionary, words.dictionary, np.sort(entries), corpus_words)
 
 
 def _words_with_share(
-    texts: DataFrame, min_share: float, reported: Callable[[pa.StringArray, np.ndarray], np.ndarray]
+    texts: DataFrame, min_share: float, in_slice: float, code: Callable[[pa.StringArray], pa.DictionaryArray]
 ) -> DataFrame:
-    """``lang``, ``word`` and ``n``, counting in each slice what ``reported`` picks from its words and their shares."""
+    """``lang``, ``word`` and ``n``. A slice counts the words that get a ``code`` and have the share ``in_slice``."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words, langs = Words.of(batch["text"]), batch["lang"].dictionary_encode()
-        lang = langs.indices.to_numpy().astype(np.int64)[words.owners]
+        (words, bounds), langs = split_words(batch["text"]), batch["lang"].dictionary_encode()
+        lang = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(bounds))
         totals = np.bincount(lang, minlength=len(langs.dictionary))
-        pairs, counts = np.unique(lang << 32 | words.codes, return_counts=True)
-        spelt = words.distinct.take(pairs & 0xFFFFFFFF)
-        chosen = reported(spelt, counts / totals[pairs >> 32]) & (pc.binary_length(spelt).to_numpy() <= _MAX_WORD_BYTES)
+        if in_slice:
+            # A word cannot have the share unless all words with its hash together do, which rules out the long tail.
+            cell = (rough_hashes(words) + lang) * SCATTER >> 64 - _CELL_BITS & (1 << _CELL_BITS) - 1
+            possible = np.flatnonzero(np.bincount(cell).take(cell) / totals.take(lang) >= in_slice)
+            words, lang = words.take(possible), lang.take(possible)
+        words = code(words)
+        codes = words.indices.fill_null(-1).to_numpy().astype(np.int64)
+        pairs, counts = ragged.occurrences((codes * len(totals) + lang).compress(codes >= 0))
+        codes, lang = np.divmod(pairs, len(totals))
+        spelt = words.dictionary.take(codes)
+        chosen = (counts / totals[lang] >= in_slice) & (pc.binary_length(spelt).to_numpy() <= _MAX_WORD_BYTES)
         # The empty word carries the total of each language.
         return [
-            pa.concat_arrays([langs.dictionary.take(pairs[chosen] >> 32), langs.dictionary]),
+            pa.concat_arrays([langs.dictionary.take(lang[chosen]), langs.dictionary]),
             pa.concat_arrays([spelt.filter(chosen), pa.repeat("", len(totals))]),
             np.concatenate([counts[chosen], totals]),
         ]
@@ -129,4 +144,4 @@ def _words_with_share(
 def _collected(words: DataFrame) -> pa.Table:
     if words.count() > _MAX_WORDS:
         raise ValueError(f"over {_MAX_WORDS} frequent words in all; check the lang column or raise min_share")
-    return words.select("lang", "word").toArrow()
+    return words.select("lang", "word", "n").toArrow()

@@ -23,9 +23,9 @@ from cabpulse.llm.tables import id_and_text, whole_text
 from cabpulse.llm.tasks import Columns, map_slices
 from cabpulse.llm.word_model import WordModel, fit_word_model
 from cabpulse.llm.word_scores import text_digest
-from cabpulse.llm.words import Words
+from cabpulse.llm.words import SCATTER, Words, rough_hashes
 from cabpulse.operators.joins import as_lookup
-from cabpulse.sources.scratch import scratch_table
+from cabpulse.sources.scratch import scratch_table, short_lived_shuffles
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -89,7 +89,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel | None = None, bands:
 
 
 def _judge(texts: DataFrame, model: QualityModel | None, bands: Bands) -> DataFrame:
-    scored = _score(texts, model or fit_quality_model(texts, for_itself=True))
+    with short_lived_shuffles(texts.sparkSession):
+        scored = _score(texts, model or fit_quality_model(texts, for_itself=True))
     word_bands = _bands(scored, "perplexity", bands)
     shape_bands = _bands(scored, "shape_perplexity", {}).toDF("lang", "shape_low", "shape_high")
     banded = scored.join(as_lookup(word_bands.join(shape_bands, "lang", "full")), "lang", "left")
@@ -115,7 +116,7 @@ def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
     of_shapes, carried = model.shapes.resident, texts.drop("text").schema
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        words, langs = Words.of(batch["text"]), batch["lang"]
+        words, langs = Words.uncoded(batch["text"]), batch["lang"]
         return [
             *batch.select(carried.names).columns,
             *text_counts(batch["text"], words),
@@ -149,11 +150,11 @@ def _bands(scored: DataFrame, score: str, given: Bands) -> DataFrame:
 
 def text_counts(texts: pa.Array, words: Words) -> Columns:
     """The five counts of ``judge_quality`` for one slice of texts."""
-    utf8, bounds = ragged.from_strings(words.distinct)
+    utf8, bounds = ragged.from_strings(texts)
     return [
         np.diff(words.bounds),
         words.total(pc.utf8_length(words.distinct)),
-        words.total(pa.array(ragged.sums(_IS_SYMBOL[utf8], bounds))),
+        np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[utf8]), bounds)),
         _repeated_lines(texts),
         _repeated_words(words),
     ]
@@ -168,11 +169,18 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    """Windows grow by a word at a time, and only those that their text still has twice go on."""
+    """Of the windows whose hash occurs twice, each grows by a word at a time while its text still has it twice."""
     starts = ragged.ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - 2, 0))
+    hashed, of_word = words.owners[:-2], rough_hashes(words.distinct).take(words.codes)
+    for step in range(3):
+        hashed = hashed * SCATTER + of_word[step : len(hashed) + step]
+    order, runs = ragged.equal_runs(hashed.take(starts) * SCATTER)
+    shared = np.flatnonzero(np.diff(runs) > 1)
+    starts = starts.take(order.take(ragged.ranges(runs[shared], runs[shared + 1] - runs[shared])))
     window = words.owners[starts]
     for step in range(3):
-        window = pa.array(window << 32 | words.codes[starts + step]).dictionary_encode().indices.to_numpy()
+        word = words.distinct.take(words.codes[starts + step]).dictionary_encode().indices.to_numpy()
+        window = pa.array(window << 32 | word).dictionary_encode().indices.to_numpy()
         twice = np.bincount(window)[window] > 1
         starts, window = starts[twice], window[twice].astype(np.int64)
     covered = np.zeros(len(words.codes), bool)

@@ -31,9 +31,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the values, and the bounds of the runs of equal ones in it."""
-    order = np.argsort(values)
-    ascending, is_bound = values[order], np.ones(len(values) + 1, bool)
+    """The stable order that sorts 64-bit hashes, and the bounds of the runs of equal ones in it."""
+    # A plain sort with the positions in the lowest bits is far quicker than argsort, and seldom leaves any to mend.
+    bits = len(values).bit_length()
+    order = values >> bits
+    order <<= bits
+    order |= np.arange(len(values), dtype=values.dtype)
+    order.sort()
+    order = order.view(np.int64)
+    order &= (1 << bits) - 1
+    ascending, is_bound = values.take(order), np.ones(len(values) + 1, bool)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order.take(mended), ascending.take(mended)
     is_bound[1:-1] = ascending[1:] != ascending[:-1]
     return order, np.flatnonzero(is_bound)
 
@@ -45,6 +55,13 @@ def ranks(order: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return found
 
 
+def occurrences(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones among natural numbers, and how often each occurs. Narrow numbers sort quicker."""
+    narrow = numbers.max(initial=0) <= np.iinfo(np.uint32).max
+    distinct, counts = np.unique(numbers.astype(np.uint32) if narrow else numbers, return_counts=True)
+    return distinct.astype(np.int64, copy=False), counts
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most. An item that is larger stands alone."""
     bounds, start = bounds_of(sizes), 0

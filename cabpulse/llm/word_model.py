@@ -92,7 +92,7 @@ class ResidentWords:
         for order, own, context in zip(self.orders, found, contexts):
             figures = np.nan_to_num(order.get(grams.langs))
             orders.append(OrderCounts(figures[0], figures[1:], own[0, : len(grams.owners)], *context))
-        return word_scores(grams, orders, leave_out=False)
+        return word_scores(grams, [*map(grams.first_places, range(ORDER))], orders, leave_out=False)
 
 
 class WordModel(ABC):

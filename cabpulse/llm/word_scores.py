@@ -64,6 +64,10 @@ def hashes(strings: pa.Array) -> np.ndarray:
     return found
 
 
+def language_hashes(langs: pa.Array) -> np.ndarray:
+    return _mix(hashes(langs))
+
+
 def _key(words: list[np.ndarray]) -> np.ndarray:
     key = words[0]
     for word in words[1:]:
@@ -83,8 +87,10 @@ class Trigrams:
 
     @classmethod
     def of(cls, words: Words, langs: pa.Array) -> Trigrams:
-        bounds, lang = words.bounds + np.arange(len(words.bounds)), _mix(hashes(langs))
-        places = [np.insert(hashes(words.distinct)[words.codes], words.bounds[1:], _END)]
+        bounds, lang = words.bounds + np.arange(len(words.bounds)), language_hashes(langs)
+        places, is_word = [np.full(bounds[-1], _END)], np.ones(bounds[-1], bool)
+        is_word[bounds[1:] - 1] = False
+        places[0][is_word] = hashes(words.distinct).take(words.codes)
         # Each language has its own hash of a word.
         places[0] += np.repeat(lang, np.diff(bounds))
         while len(places) < ORDER:
@@ -113,10 +119,17 @@ class Trigrams:
 
     def first_places(self, start: int) -> np.ndarray:
         """For each of the ``keys``, the first place at which the same text has it."""
-        keys = self.keys(start)
-        order, runs = ragged.equal_runs(keys[: len(self.owners)] + self.owners * 0x1E3779B97F4A7C15)
-        first = np.arange(len(keys))
-        first[order] = np.repeat(np.minimum.reduceat(order, runs[:-1]), np.diff(runs))
+        return self.first_in_text(*ragged.equal_runs(self.keys(start)))
+
+    def first_in_text(self, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """``first_places`` from the ``equal_runs`` of the keys, in which each text's places lie together."""
+        texts = np.arange(len(self.langs), dtype=np.min_scalar_type(len(self.langs)))
+        owners = np.append(np.repeat(texts, np.diff(self.bounds)), texts).take(order)
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = owners[1:] != owners[:-1]
+        is_first[runs[:-1]] = True
+        first, later = np.arange(len(order)), np.flatnonzero(~is_first)
+        first[order.take(later)] = order.take(np.maximum.accumulate((later - 1) * is_first.take(later - 1)))
         return first
 
 
@@ -131,21 +144,24 @@ class OrderCounts:
     freed: np.ndarray
 
 
-def word_scores(grams: Trigrams, orders: Iterable[OrderCounts], leave_out: bool) -> Columns:
-    """``WORD_SCORES`` from the orders, trigrams first. With ``leave_out``, a text's own counts do not help it."""
+def word_scores(grams: Trigrams, groups: list[np.ndarray], orders: Iterable[OrderCounts], leave_out: bool) -> Columns:
+    """``WORD_SCORES`` from each order's ``first_places`` and counts, trigrams first.
+
+    With ``leave_out``, a text's own counts do not help it.
+    """
     owners, sizes = grams.owners, np.diff(grams.bounds)
-    groups = [*map(grams.first_places, range(ORDER))]
-    contexts = [*(shorter[grams.contexts] for shorter in groups[1:]), owners]
+    contexts = [*(shorter.take(grams.contexts) for shorter in groups[1:]), owners]
+    places, row = np.arange(len(owners)), 4 * owners
     # The places that add one to a count of the present order, which the text has to take out again.
     own, terms = np.full(len(owners), leave_out), []
     for order, group, context in zip(orders, groups, contexts):
         gram, discounts = group[: len(owners)], np.insert(order.discounts, 0, 0, axis=0).T.ravel()
-        first, taken = gram == np.arange(len(gram)), np.bincount(gram[own], minlength=len(gram))[gram]
-        n = np.maximum(order.n.astype(np.int64), taken)
+        first, taken = gram == places, np.bincount(gram[own], minlength=len(gram)).take(gram)
+        n = np.maximum(order.n.astype(np.int64, copy=False), taken)
         left = n - taken
-        before, after = (discounts[4 * owners + np.minimum(count, 3)] for count in (n, left))
-        total = order.total - np.bincount(context, own)[context]
-        freed = order.freed - np.bincount(context, first * (before - after))[context]
+        before, after = (discounts.take(row + np.minimum(count, 3)) for count in (n, left))
+        total = order.total - np.bincount(context, own).take(context)
+        freed = order.freed - np.bincount(context, first * (before - after)).take(context)
         # An unseen context leaves everything to the order below.
         seen, total = total > 0, np.maximum(total, 1)
         terms.append((seen * (left - after) / total, np.where(seen, freed / total, 1)))

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from cabpulse.llm import ragged
 
 MEMO_BYTES = 32 << 20
+# An odd factor that carries every bit of a number into its highest ones.
+SCATTER = 0x1E3779B97F4A7C15
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -22,6 +24,17 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return parts.values.filter(is_word), ragged.bounds_of(is_word)[parts.offsets.to_numpy()]
 
 
+def rough_hashes(words: pa.StringArray) -> np.ndarray:
+    """Hashes of each word's length and last eight bytes: a quick way to rule out that words are equal."""
+    utf8, bounds = ragged.from_strings(words)
+    lengths = np.diff(bounds)
+    found = np.ndarray(len(utf8) + 1, "<i8", np.append(np.zeros(8, np.uint8), utf8), strides=(1,))[bounds[1:]]
+    found >>= 64 - 8 * np.minimum(lengths, 8)
+    found *= SCATTER
+    found ^= (found >> 32) + lengths
+    return found
+
+
 def positions_in(words: pa.Array, table: pa.Array) -> np.ndarray:
     """The position of each distinct word in a longer table of distinct words, or -1. Only ``words`` are hashed."""
     hits = pc.index_in(table, words).fill_null(-1).to_numpy()
@@ -48,6 +61,12 @@ class Words:
     def of(cls, texts: pa.Array) -> Words:
         return cls.coded(*split_words(texts))
 
+    @classmethod
+    def uncoded(cls, texts: pa.Array) -> Words:
+        """Every occurrence counts as distinct, for work that is quicker than finding the equal ones."""
+        words, bounds = split_words(texts)
+        return cls(words, np.arange(len(words)), bounds)
+
     @cached_property
     def owners(self) -> np.ndarray:
         return ragged.owners(self.bounds)

@@ -9,10 +9,13 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cabpulse.sources.folders import Folder, TemporaryFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Long binary values never repeat, and by default a hundred of them would share a page, whatever their size.
+_PACKED_VALUES = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 _in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch tables")
 
@@ -76,21 +79,31 @@ def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
 class ReplaceableTable(AbstractContextManager):
     """Tightly compressed scratch ``rows`` for the length of a ``with`` block, of which only the newest are kept."""
 
-    def __init__(self, rows: DataFrame):
-        self._store(rows)
+    def __init__(self, folder: TemporaryFolder, schema: StructType):
+        self._folder, self.rows = folder, folder.spark.read.schema(schema).parquet(folder.path)
+
+    @classmethod
+    def of(cls, rows: DataFrame, *partition_by: str) -> ReplaceableTable:
+        folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
+        folder.create_once(rows.write.options(**_PACKED_VALUES).partitionBy(*partition_by).parquet)
+        return cls(folder, rows.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store other rows, which may be computed from the present ones, and read them back."""
-        outdated = self._folder
-        self._store(rows)
-        outdated.remove()
+        newer = self.of(rows)
+        self._folder.remove()
+        self._folder, self.rows = newer._folder, newer.rows
         return self.rows
 
-    def _store(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
+    def split_off(self, column: str, value: int) -> ReplaceableTable:
+        """Move one partition, which may be empty, to a table of its own without that column. No row is copied."""
+        spark, partition = self._folder.spark, self._folder / f"{column}={value}"
         folder = TemporaryFolder(spark, shared_root(spark))
-        folder.create_once(rows.write.option("compression", "zstd").parquet)
-        self._folder, self.rows = folder, spark.read.schema(rows.schema).parquet(folder.path)
+        if partition.exists():
+            partition.move_to(folder)
+        else:
+            folder.ensure()
+        return ReplaceableTable(folder, self.rows.drop(column).schema)
 
     def __exit__(self, *failure: object) -> None:
         self._folder.remove()

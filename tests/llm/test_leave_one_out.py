@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cabpulse.llm import compact
+from cabpulse.llm import compact, ragged
 from cabpulse.llm.leave_one_out import leave_one_out_scores
 from cabpulse.llm.word_model import fit_word_model
 from cabpulse.llm.word_scores import hashes, text_digest
@@ -22,6 +22,21 @@ def test_packed_counts_come_back_row_by_row():
     np.testing.assert_equal(packing.unpack(rows[1:]), counts[:, 1:])
 
 
+def test_packed_keys_come_back_row_by_row():
+    keys = np.array([-(2**63), -1, 2**63 - 1, -5, 0, 1, 2**48, 2**49 + 7])
+    rows = pa.table(compact.pack_keys(keys, np.array([0, 3, 4, 8])))
+    np.testing.assert_equal(compact.unpack_keys(rows), (keys, [0, 3, 4, 8]))
+    np.testing.assert_equal(compact.unpack_keys(rows[1:]), (keys[3:], [0, 1, 5]))
+
+
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_apart(dtype):
+    values = np.random.default_rng(0).choice([-(2**63), -2, -1, 0, 1, 2, 2**40, 2**63 - 1], 500).view(dtype)
+    order, runs = ragged.equal_runs(values)
+    np.testing.assert_equal(order, np.argsort(values, kind="stable"))
+    np.testing.assert_equal(np.diff(runs), np.unique(values, return_counts=True)[1])
+
+
 @pytest.mark.parametrize("texts", [[""], ODD_TEXTS[1:], [" ".join(f"w{n}" for n in range(70_000))] * 2])
 def test_packed_words_come_back(texts):
     words = compact.to_words(compact.from_words(Words.of(pa.array(texts))))
@@ -53,6 +68,19 @@ def test_scores_are_those_of_the_textbook_in_several_parts_and_many_buckets(spar
     assert len(found) == len(rows) and dict(found) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("common_grams", [0, 30])
+def test_scores_are_those_of_the_textbook_however_few_sums_are_broadcast(spark, common_grams):
+    texts, expected = [grammatical(n, 200) for n in range(16)], []
+    whole = textbook_of_all_words(texts)
+    for at, text in enumerate(texts):
+        rest = textbook_of_all_words(texts[:at] + texts[at + 1 :])
+        rest.discounts, rest.symbols = whole.discounts, whole.symbols
+        expected.append(rest.perplexity(text))
+    docs = documents(spark, [(n, text, "aa") for n, text in enumerate(texts)])
+    found = leave_one_out_scores(docs, bucket_bytes=5000, common_grams=common_grams).collect()
+    assert sorted(row.perplexity for row in found) == pytest.approx(sorted(expected))
+
+
 @pytest.mark.parametrize("broadcast_entries", [0, 300, 10**6])
 def test_a_model_for_other_texts_scores_alike_wherever_its_entries_lie(spark, broadcast_entries):
     rows = [(n, prose(n), "aa") for n in range(20)] + [(n, grammatical(n), None) for n in range(20, 40)]

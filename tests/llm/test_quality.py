@@ -78,6 +78,12 @@ def test_counts_agree_with_plain_python(texts):
     assert list(zip(*found)) == list(map(plain_counts, texts))
 
 
+def test_words_that_differ_only_far_from_their_ends_are_no_repeats():
+    texts = [" ".join(f"{first}-the-same-ending" for first in letters) for letters in ("abcdefg", "abcdabc")]
+    found = quality.text_counts(pa.array(texts), Words.uncoded(pa.array(texts)))
+    assert list(zip(*found)) == list(map(plain_counts, texts))
+
+
 def test_the_vocabulary_is_exact_for_a_word_that_is_rare_in_most_partitions(spark):
     texts = ["spread " * 17 + "short " * 16, *["spread short " + "common " * 187] * 3]
     docs = spark.createDataFrame([(text, "aa") for text in texts], "text string, lang string")
@@ -212,6 +218,15 @@ def test_judging_texts_whose_trigrams_are_all_rare_needs_little_disk(spark):
     assert 0 < peak < 3 * sum(len(text) for _, text in rows)
 
 
+def test_judging_texts_whose_words_are_all_frequent_needs_little_disk(spark):
+    # The random words are made up for the test.
+    rows = [(n, " ".join(f"word{k}" for k in random.Random(n).choices(range(60), k=500))) for n in range(2000)]
+    docs, judged = documents(spark, rows), []
+    peak = peak_disk(spark, lambda: judged.extend(quality.judge_quality(docs).collect()))
+    assert bag((row.doc_id, row.n_words, row.kept) for row in judged) == bag((n, 500, True) for n in range(2000))
+    assert 0 < peak < 1.5 * sum(len(text) for _, text in rows)
+
+
 def test_no_rows(no_docs):
     model = quality.fit_quality_model(no_docs)
     assert quality.judge_quality(no_docs, model).collect() == quality.drop_low_quality(no_docs, model).collect() == []
