@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cabpulse.llm import ragged
+from cabpulse.llm.plain_words import PlainWordEncoder
 from cabpulse.llm.tasks import kept_while_used
 from cabpulse.llm.words import Memo, Words
 
@@ -57,6 +58,7 @@ class WordwiseTokenizer:
         self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         added = self._library.get_added_tokens_decoder().values()
         self._added = {token.content for token in added}
+        self._plain = PlainWordEncoder(self._library) if PlainWordEncoder.suits(self._library) else None
         self._ids = Memo(_IDS)
         self._pre_tokens = Memo(pa.list_(pa.string()))
         contextual = any(
@@ -69,7 +71,7 @@ class WordwiseTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = _spaced_words(texts)
-        ids, bounds = ragged.from_lists(self._ids.apply(self._encode_each, words.distinct).take(words.codes))
+        ids, bounds = ragged.from_lists(self._ids.apply(self._encode_new, words.distinct).take(words.codes))
         return ragged.to_lists(ids, bounds[words.bounds])
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -98,6 +100,13 @@ class WordwiseTokenizer:
     def _tokens(self) -> pa.StringArray:
         return pa.array(map(self._library.id_to_token, range(self._library.get_vocab_size())), pa.string())
 
+    def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
+        if self._plain is None:
+            return self._encode_each(words)
+        plain = self._plain.takes(words)
+        ids = pa.concat_arrays([self._plain.encode(words.filter(plain)), self._encode_each(words.filter(~plain))])
+        return ids.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
     def _encode_each(self, words: pa.StringArray) -> pa.ListArray:
         calls = [pa.array([], _IDS)]
         for start in range(0, len(words), _WORDS_PER_CALL):

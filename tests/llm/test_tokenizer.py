@@ -1,4 +1,5 @@
 import json
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,6 +29,29 @@ def test_word_by_word_equals_the_library_on_whole_texts(any_tokenizer, texts):
     assert units.total(pa.array(tokenizer.count_pieces(units.distinct))).tolist() == list(map(len, expected))
 
 
+def test_only_words_beyond_plain_ascii_take_the_library_s_whole_way(word_tokenizer, monkeypatch):
+    tokenizer, asked = WordwiseTokenizer(word_tokenizer), []
+    whole_way = tokenizer._encode_each
+    monkeypatch.setattr(tokenizer, "_encode_each", lambda words: asked.extend(words.to_pylist()) or whole_way(words))
+    text = "Plain, WORDS\n\tof 2024?! isn't a</w> café a<|endoftext|> x\x1cy end. "
+    assert tokenizer.encode(pa.array([text])).to_pylist() == [list(library_ids(word_tokenizer, text))]
+    assert asked == [" isn't", " café", " a<|endoftext|>", " x\x1cy"]
+
+
+def test_every_pair_of_ascii_characters_gets_the_library_s_ids(any_tokenizer):
+    texts = [form.format(*pair) for pair in product(map(chr, range(128)), repeat=2) for form in ("{}{}", "th{}{}e")]
+    found = load_tokenizer(any_tokenizer).encode(pa.array(texts))
+    assert found.to_pylist() == [list(library_ids(any_tokenizer, text)) for text in texts]
+
+
+def test_a_tokenizer_that_keeps_upper_case_gets_it(word_tokenizer, tmp_path):
+    definition, path = json.loads(Path(word_tokenizer).read_text()), str(tmp_path / "cased.json")
+    definition["normalizer"]["normalizers"].remove({"type": "Lowercase"})
+    Path(path).write_text(json.dumps(definition))
+    [found] = WordwiseTokenizer(path).encode(pa.array(["Upper CASE"])).to_pylist()
+    assert tuple(found) == library_ids(path, "Upper CASE") != library_ids(word_tokenizer, "Upper CASE")
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(word_tokenizer, tmp_path):
     definition = json.loads(Path(word_tokenizer).read_text())
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": " "}, "content": ""}
