@@ -19,6 +19,12 @@ _COMMON_WORDS = 128
 _STEP = np.dtype([("low", "V6"), ("high", "<u2")])
 
 
+def count_type(*counts: np.ndarray) -> type:
+    """A narrow integer type that holds these counts, and the sum of any eight of them."""
+    most = max(max(int(each.max(initial=0)), -int(each.min(initial=0))) for each in counts)
+    return next((kind for kind in (np.int16, np.int32) if 8 * most <= np.iinfo(kind).max), np.int64)
+
+
 @dataclass(frozen=True)
 class CountPacking:
     """Packs the counts of many keys, a matrix with a row for each of the ``usual`` ranges and a column for each key.
@@ -37,7 +43,7 @@ class CountPacking:
             fits &= (values >= usual.start) & (values < usual.stop)
         others = np.flatnonzero(~fits)
         codes[others] = _UNUSUAL
-        rest, rest_bounds = counts.T[others].ravel(), np.searchsorted(others, bounds) * len(counts)
+        rest, rest_bounds = counts.take(others, axis=1).T.ravel(), np.searchsorted(others, bounds) * len(counts)
         small, large = rest.astype(np.int8), np.flatnonzero(np.abs(rest) >= -_TOO_LARGE)
         small[large] = _TOO_LARGE
         return {
@@ -48,10 +54,13 @@ class CountPacking:
 
     def unpack(self, rows: pa.Table) -> np.ndarray:
         codes, small = (ragged.from_strings(rows[name].combine_chunks())[0] for name in ("usual", "small"))
-        rest = small.view(np.int8).astype(np.int64)
-        rest[rest == _TOO_LARGE] = rows["large"].combine_chunks().flatten().to_numpy()
-        counts = np.array([*product(*self.usual)]).T.take(codes, axis=1, mode="clip")
-        counts[:, np.flatnonzero(codes == _UNUSUAL)] = rest.reshape(-1, len(self.usual)).T
+        large = rows["large"].combine_chunks().flatten().to_numpy()
+        rest = small.view(np.int8).astype(count_type(large))
+        rest[rest == _TOO_LARGE] = large
+        counts = np.array([*product(*self.usual)], rest.dtype).T.take(codes, axis=1, mode="clip")
+        others = np.flatnonzero(codes == _UNUSUAL)
+        for at, values in enumerate(counts):
+            values[others] = rest[at :: len(counts)]
         return counts
 
 
@@ -82,11 +91,12 @@ def from_numbers(numbers: np.ndarray) -> bytes:
     return b"".join([np.array([len(numbers), width], "<i8").tobytes(), *planes])
 
 
-def to_numbers(value: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
+def to_numbers(value: pa.BinaryScalar, dtype: type | None = np.int64) -> np.ndarray:
+    """Without a ``dtype``, they get the narrowest unsigned one."""
     packed = value.as_buffer()
     length, width = np.frombuffer(packed, "<i8", 2).tolist()
     planes = np.frombuffer(pa.decompress(packed[16:], length * width, "zstd"), np.uint8).reshape(width, length)
-    numbers = planes[-1].astype(dtype)
+    numbers = planes[-1].astype(dtype or np.min_scalar_type((1 << 8 * width) - 1))
     for plane in planes[-2::-1]:
         numbers <<= 8
         numbers |= plane
@@ -110,10 +120,10 @@ def from_words(words: Words) -> pa.BinaryArray:
 def to_words(packed: pa.BinaryArray) -> Words:
     utf8, lengths, leading, trailing, sizes = packed
     distinct = ragged.to_strings(to_numbers(utf8, np.uint8), ragged.bounds_of(to_numbers(lengths)))
-    codes = to_numbers(leading)
-    others = np.flatnonzero(codes >= _COMMON_WORDS)
-    codes[others] = (codes[others] - _COMMON_WORDS) << 8 | to_numbers(trailing, np.uint8)
-    codes -= 1
-    single = np.flatnonzero(codes < 0)
+    leading = to_numbers(leading, None)
+    others, single = np.flatnonzero(leading >= _COMMON_WORDS), np.flatnonzero(leading == 0)
+    codes = np.subtract(leading, 1, dtype=np.int64)
+    runs = np.subtract(leading.take(others), _COMMON_WORDS, dtype=np.int64)
+    codes[others] = (runs << 8 | to_numbers(trailing, np.uint8)) - 1
     codes[single] = np.arange(len(distinct) - len(single), len(distinct))
     return Words(distinct, codes, ragged.bounds_of(to_numbers(sizes)))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
+from cabpulse.llm.blocks import CodedTexts, word_slices
 from cabpulse.llm.ngrams import (
     LANGUAGE_SHIFT,
     MIN_SHARE,
@@ -31,7 +32,7 @@ from cabpulse.llm.ngrams import (
 )
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import Columns, map_tasks, release_memory, replace_column, sliced
+from cabpulse.llm.tasks import Columns, map_tasks, release_memory, replace_column
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
@@ -193,18 +194,24 @@ class KneserNeyModel:
 
 
 def fit_kneser_ney(
-    docs: DataFrame, for_itself: bool = False, min_share: float = MIN_SHARE, broadcast_entries: int = BROADCAST_ENTRIES
+    docs: DataFrame | CodedTexts,
+    for_itself: bool = False,
+    min_share: float = MIN_SHARE,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> KneserNeyModel:
     """Count every trigram of every text under its ``lang``. Scores do not depend on ``broadcast_entries``.
 
     A model ``for_itself`` is to judge the texts it was counted from. It discounts a trigram that occurs once in full,
     so that no text can vouch for its own oddities.
     """
-    context = docs.sparkSession.sparkContext
-    texts = id_and_text(docs, language().alias("lang")).drop("doc_id")
+    if isinstance(docs, CodedTexts):
+        texts = docs.blocks().select("words", "langs")
+    else:
+        texts = id_and_text(docs, language().alias("lang")).drop("doc_id")
+    context = texts.sparkSession.sparkContext
     vocabulary = context.broadcast(count_vocabulary(texts, min_share))
     trigrams = _count_trigrams(texts, vocabulary)
-    entries = scratch_result(docs.sparkSession, lambda: _estimate(scratch_table(trigrams), for_itself))
+    entries = scratch_result(texts.sparkSession, lambda: _estimate(scratch_table(trigrams), for_itself))
     frequent = is_frequent(entries, "seen", broadcast_entries)
     head = entries.where(frequent).select("key", "value").toArrow()
     resident = ResidentModel(vocabulary.value, SortedHashArray.of(head["key"].to_numpy(), head["value"].to_numpy()))
@@ -226,8 +233,8 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = []
-        for batch in sliced(batches):
-            waiting.append(vocabulary.value.trigrams(Words.uncoded(batch["text"]), batch["lang"])[0])
+        for words, langs in word_slices(batches):
+            waiting.append(vocabulary.value.trigrams(words, langs)[0])
             if sum(map(len, waiting)) >= _COUNTED_AT_ONCE:
                 yield by_bucket(waiting)
                 waiting = []

@@ -19,7 +19,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm import compact, ragged
+from cabpulse.llm.blocks import PART_BYTES, READ_BYTES, CodedTexts, block_words, coded_texts, in_tasks, union
 from cabpulse.llm.kneser_ney import estimated_discounts
 from cabpulse.llm.ngrams import ORDER
-from cabpulse.llm.tasks import Columns, map_slices, map_tasks, release_memory
+from cabpulse.llm.tasks import Columns, map_tasks, one_by_one, release_now_and_then
 from cabpulse.llm.word_scores import (
     SCORE_NAMES,
     WORD_SCORES,
@@ -40,24 +41,16 @@ from cabpulse.llm.word_scores import (
     text_digest,
     word_scores,
 )
-from cabpulse.llm.words import Words
 from cabpulse.sources.scratch import ReplaceableTable, scratch_table, short_lived_shuffles
 
-# Bytes of text for each part and for each bucket. A bucket gets under a million keys, whatever the corpus's size.
-PART_BYTES = 96 << 20
+# Bytes of text for each bucket. A bucket gets under a million keys, whatever the corpus's size.
 BUCKET_BYTES = 6 << 20
 # The n-grams of each order whose sums are broadcast.
 COMMON_GRAMS = 500_000
-# With so many parts a shuffle is small beside the blocks. More would only cost more passes over them.
-_MAX_PARTS = 8
 # Passes for each part. The trigrams have room since no sums are stored yet, and the unigrams are few.
-_PASSES = (3 / 8, 5 / 8, 4 / 8)
-# Bytes of text whose blocks one task writes, and whose blocks one task goes through for a share of their keys.
-_WRITE_BYTES, _SEND_BYTES = 32 << 20, 128 << 20
+_PASSES = (3 / 8, 5 / 8, 3 / 8)
 
-_TEXTS = "digests array<binary>, langs array<string>, words array<binary>"
 _TALLY = "tally array<struct<lang: bigint, n: bigint, grams: bigint>>"
-_BLOCK = f"block bigint, {_TEXTS}, spoken binary, {_TALLY}"
 _COUNTS = f"part int, block bigint, bucket bigint, {compact.PACKED_COUNTS}"
 # Under this part, each bucket adds a row of its own: its common n-grams and, of the unigrams, its tally.
 _NO_PART = -1
@@ -109,66 +102,48 @@ def leave_one_out_scores(
 
     Every row counts, and the scores depend on none of the three sizes.
     """
-    spark, sizes = texts.sparkSession, dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
-    size, langs = sum(sizes.values()) or 1, np.sort(language_hashes(pa.array(list(sizes), pa.string())))
-    parts = min(_MAX_PARTS, math.ceil(size / part_bytes))
+    digested = texts.select(text_digest(), "text", "lang")
+    with coded_texts(digested, lambda rows, _: [rows["digest"]], "digest binary", part_bytes) as coded:
+        return score_coded_texts(coded, bucket_bytes, common_grams)
+
+
+def score_coded_texts(
+    coded: CodedTexts, bucket_bytes: int = BUCKET_BYTES, common_grams: int = COMMON_GRAMS
+) -> DataFrame:
+    """``leave_one_out_scores`` for coded texts whose facts include the ``digest``. Their blocks lose nothing."""
+    spark, size, blocks = coded.parts[0].rows.sparkSession, coded.size, coded.parts
+    langs = np.sort(language_hashes(pa.array(coded.langs, pa.string())))
+    chosen = f"{blocks[0].rows.drop('spoken', 'tally').schema.toDDL()}, spoken binary, {_TALLY}"
     with short_lived_shuffles(spark), ExitStack() as held:
 
-        def stored(rows: DataFrame, *partition_by: str) -> ReplaceableTable:
-            return held.enter_context(ReplaceableTable.of(rows, *partition_by))
+        def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+            return held.enter_context(ReplaceableTable.of(rows, *partition_by)).rows
 
-        coded = stored(_blocks(_in_tasks(texts, size / _WRITE_BYTES), parts), "part")
-        blocks = [held.enter_context(coded.split_off("part", part)) for part in range(parts)]
         sums, orders, common = [], [], []
         for start in range(ORDER):
-            whole = _union([table.rows.withColumn("part", F.lit(part)) for part, table in enumerate(blocks)])
-            whole = _in_tasks(whole, size / _SEND_BYTES)
-            passes = math.ceil(parts * _PASSES[start])
+            whole, passes = coded.blocks(), math.ceil(len(blocks) * _PASSES[start])
             at_once = math.ceil(size / passes / bucket_bytes)
             buckets, found = passes * at_once, []
             for done in range(0, buckets, at_once):
                 turn = _Pass(start, range(done, done + at_once), buckets, common_grams // buckets, langs)
-                found.append(stored(_in_tasks(_corpus_sums(whole, turn), size / passes / _SEND_BYTES), "part").rows)
-            by_bucket = _union(found).where(F.col("part") == _NO_PART)
-            sums.append(_union(found).drop("keys", "tally").withColumn("start", F.lit(start)))
+                found.append(stored(in_tasks(_corpus_sums(whole, turn), size / passes / READ_BYTES), "part"))
+            by_bucket = union(found).where(F.col("part") == _NO_PART)
+            sums.append(union(found).drop("keys", "tally").withColumn("start", F.lit(start)))
             kept_back = _CommonSums(start, by_bucket.drop("part", "block", "tally").toArrow())
             common.append(spark.sparkContext.broadcast(kept_back))
             held.callback(common[-1].destroy)
             tallies = [by_bucket]
             if start < ORDER - 1:
                 choose = partial(_choose_speakers, start)
-                tallies = [_meet(table, sums[-1], part, choose, _BLOCK) for part, table in enumerate(blocks)]
-            orders.append(_by_language(_union(tallies)))
-        score, returned = partial(_score, orders, common), _union(sums)
-        scores = [_meet(table, returned, part, score, _SCORES) for part, table in enumerate(blocks)]
-        return scratch_table(_union(scores).dropDuplicates(["digest", "lang"]))
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), tables)
-
-
-def _in_tasks(rows: DataFrame, tasks: float) -> DataFrame:
-    """Gather small partitions into about so many, the same number for every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(cores * math.ceil(tasks / cores))
-
-
-def _blocks(texts: DataFrame, parts: int) -> DataFrame:
-    """A row for each slice of texts. Each task deals its slices out to the parts in turn."""
-
-    def code(batch: pa.RecordBatch) -> Columns:
-        columns = (batch["digest"], batch["lang"], compact.from_words(Words.of(batch["text"])))
-        return [ragged.to_lists(column, [0, len(column)]) for column in columns]
-
-    coded = map_slices(texts.select(text_digest(), "text", "lang"), code, _TEXTS)
-    numbered = coded.withColumn("block", F.monotonically_increasing_id())
-    turn = F.spark_partition_id() + F.col("block").bitwiseAND(0xFFFFFFFF)
-    return numbered.withColumn("part", (turn % parts).cast("int"))
+                tallies = [rows.replace(_meet(rows, sums[-1], at, choose, chosen)) for at, rows in enumerate(blocks)]
+            orders.append(_by_language(union(tallies)))
+        score, returned = partial(_score, orders, common), union(sums)
+        scores = [stored(_meet(table, returned, part, score, _SCORES)) for part, table in enumerate(blocks)]
+        return scratch_table(union(scores).dropDuplicates(["digest", "lang"]))
 
 
 def _trigrams(block: pa.RecordBatch | pa.Table) -> Trigrams:
-    return Trigrams.of(compact.to_words(block["words"][0].values), block["langs"][0].values)
+    return Trigrams.of(*block_words(block))
 
 
 def _own_counts(block: pa.RecordBatch, turn: _Pass) -> Columns:
@@ -180,12 +155,7 @@ def _own_counts(block: pa.RecordBatch, turn: _Pass) -> Columns:
     order, runs = ragged.equal_runs(keys.take(places))
     places = places.take(order)
     if start:
-        spoken = compact.to_numbers(block["spoken"][0])
-        before, after = np.zeros(len(keys), np.int8), np.zeros(len(keys), np.int64)
-        before[: len(spoken)], after[grams.contexts] = spoken > 0, spoken
-        before, after = before.take(places), after.take(places)
-        columns = (before - (after > 0), after == 1, after == 2, after > 2, np.maximum(after - 3, 0))
-        counts = np.array([ragged.sums(column, runs) for column in columns])
+        counts = _spoken_counts(grams, compact.to_numbers(block["spoken"][0], None), places, runs)
     else:
         counts = np.diff(runs)[None]
     places = places.take(runs[:-1])
@@ -201,6 +171,17 @@ def _own_counts(block: pa.RecordBatch, turn: _Pass) -> Columns:
     return [*sender.columns, share.start + filled, *packed.values(), langs]
 
 
+def _spoken_counts(grams: Trigrams, spoken: np.ndarray, places: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The counts of the shorter n-gram at each run of ``places``, from the longer ones that the block speaks for."""
+    before = np.append(spoken > 0, np.zeros(len(grams.langs), bool)).take(places)
+    after = grams.following(spoken).take(places)
+    key, keys, more = ragged.owners(runs), len(runs) - 1, np.flatnonzero(after > 3)
+    counts = np.bincount(np.minimum(after, 3).astype(np.int64) * keys + key, minlength=5 * keys).reshape(5, keys)
+    counts[0] = ragged.sums(before.view(np.int8) - (after > 0), runs)
+    np.add.at(counts[4], key.take(more), after.take(more).astype(np.int64) - 3)
+    return counts
+
+
 def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
     """For each key that a block has in these buckets: the corpus's counts, then 1 if the block speaks for it.
 
@@ -209,12 +190,10 @@ def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
     start = turn.start
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield from (_own_counts(batch.slice(row, 1), turn) for row in range(len(batch)))
-            release_memory()
+        return (_own_counts(block, turn) for block in one_by_one(batches))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        release_memory()
+        release_now_and_then()
         bucket = bucket.sort_by([("block", "ascending"), ("part", "ascending")])
         keys, bounds = compact.unpack_keys(bucket)
         order, runs = ragged.equal_runs(keys)
@@ -230,9 +209,8 @@ def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
             lang, n = lang.take(speakers), _n(totals)
         own["tally"] = _tally(turn.langs, lang[n > 0], n[n > 0])
         del keys, order, runs
-        if np.abs(totals).max() <= np.iinfo(np.int32).max:
-            totals = totals.astype(np.int32)
         totals[:, common] = 0
+        totals = totals.astype(compact.count_type(totals, kept_back))
         sums = np.zeros((len(totals) + 1, len(ranks)), totals.dtype)
         totals.take(ranks, axis=1, out=sums[:-1], mode="clip")
         if start < ORDER - 1:
@@ -241,7 +219,7 @@ def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
         returned = pa.table(senders | _RETURNED[start].pack(sums, bounds))
         return pa.concat_tables([returned, pa.table(own)], promote_options="default")
 
-    sent = map_tasks(blocks.drop("digests", "tally"), send, f"{_COUNTS}, {compact.PACKED_KEYS}, langs binary")
+    sent = map_tasks(blocks.drop("facts", "tally"), send, f"{_COUNTS}, {compact.PACKED_KEYS}, langs binary")
     return sent.groupBy("bucket").applyInArrow(add_up, f"{_COUNTS}, keys binary, {_TALLY}")
 
 
@@ -254,15 +232,15 @@ def _most_shared(senders: np.ndarray, limit: int) -> np.ndarray:
 def _meet(
     blocks: ReplaceableTable, sums: DataFrame, part: int, function: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Replace each block of one part by ``function`` of it and of the sums that came back for it."""
+    """``function`` of each block of one part and of the sums that came back for it."""
 
     def run(block: pa.Table, returned: pa.Table) -> pa.Table:
-        release_memory()
+        release_now_and_then()
         return function(block, returned)
 
     returned = sums.where(F.col("part") == part).drop("part").groupBy("block")
     met = blocks.rows.drop("spoken", "tally").groupBy("block").cogroup(returned)
-    return blocks.replace(met.applyInArrow(run, schema))
+    return met.applyInArrow(run, schema)
 
 
 def _in_key_order(returned: pa.Table, start: int) -> np.ndarray:
@@ -329,7 +307,7 @@ def _score(
         sums, sizes = looked_up(0), np.diff(grams.bounds)
         for start, by_language in enumerate(orders):
             figures = np.array([by_language[lang] for lang in grams.langs.view(np.int64).tolist()]).T
-            discounts, kinds, n = figures[:3], figures[3], _n(sums).take(ranks[start][: len(grams.owners)])
+            discounts, kinds, n = figures[:3], figures[3], _n(sums).take(ranks[start][: grams.bounds[-1]])
             if start + 1 < ORDER:
                 sums = looked_up(start + 1)
                 once, twice, more, beyond = sums[1:].take(ranks[start + 1].take(grams.contexts), axis=1)
@@ -340,4 +318,5 @@ def _score(
             yield OrderCounts(kinds, discounts, n, total, freed)
 
     scores = word_scores(grams, list(groups), counts(), leave_out=True)
-    return pa.table([block["digests"][0].values, block["langs"][0].values, *scores], ["digest", "lang", *SCORE_NAMES])
+    digests = block["facts"][0].values.field("digest")
+    return pa.table([digests, block["langs"][0].values, *scores], ["digest", "lang", *SCORE_NAMES])

@@ -7,18 +7,21 @@ character. Menus, tables and strings of signs thereby become a few symbols over
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
-from cabpulse.llm.tasks import Columns, map_slices
-from cabpulse.llm.words import SCATTER, Words, rough_hashes, split_words
+from cabpulse.llm.blocks import word_slices
+from cabpulse.llm.tasks import Columns, map_tasks
+from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_scope, scratch_table
 
@@ -31,7 +34,6 @@ MIN_SHARE = 2e-4
 _MIN_COUNT = 5
 _MAX_WORD_BYTES = 64
 _MAX_WORDS = 4_000_000
-_CELL_BITS = 17
 # Kinds of byte: lower case or beyond ASCII, upper case, digit, end of a sentence, pause; all others are signs.
 _KINDS = (bytes([*range(97, 123), *range(128, 256)]), bytes(range(65, 91)), b"0123456789", b".?", b",;:")
 _KIND_OF = np.array([next((n for n, kind in enumerate(_KINDS) if byte in kind), len(_KINDS)) for byte in range(256)])
@@ -89,17 +91,13 @@ def count_vocabulary(texts: DataFrame, min_share: float = MIN_SHARE) -> Vocabula
 
     Two passes keep the long tail of rare words out of the shuffle. In the first, a slice reports only the words that
     have half that share in it, so a total falls short by less than the other half. The second counts exactly the
-    words that can therefore still reach the share.
+    words that can therefore still reach the share. The rows are those that ``word_slices`` takes.
     """
     if min_share * (SYMBOLS - _FIRST_WORD) < 1:
         raise ValueError(f"min_share must be at least 1/{SYMBOLS - _FIRST_WORD}")
-    likely = _words_with_share(texts, min_share / 2, min_share / 2, lambda words: words.dictionary_encode())
+    likely = _words_with_share(texts, min_share / 2, min_share / 2)
     candidates = texts.sparkSession.sparkContext.broadcast(_collected(likely)["word"].unique().cast(pa.string()))
-
-    def among_candidates(words: pa.StringArray) -> pa.DictionaryArray:
-        return pa.DictionaryArray.from_arrays(pc.index_in(words, candidates.value), candidates.value)
-
-    certain = _words_with_share(texts, min_share, 0, among_candidates)
+    certain = _words_with_share(texts, min_share, 0, candidates)
     table = _collected(certain.where(F.col("n") >= _MIN_COUNT)).sort_by([("lang", "ascending"), ("word", "ascending")])
     candidates.destroy()
     langs, words = (table[name].combine_chunks().cast(pa.string()).dictionary_encode() for name in ("lang", "word"))
@@ -109,33 +107,31 @@ def count_vocabulary(texts: DataFrame, min_share: float = MIN_SHARE) -> Vocabula
 
 
 def _words_with_share(
-    texts: DataFrame, min_share: float, in_slice: float, code: Callable[[pa.StringArray], pa.DictionaryArray]
+    texts: DataFrame, min_share: float, in_slice: float, among: Broadcast[pa.StringArray] | None = None
 ) -> DataFrame:
-    """``lang``, ``word`` and ``n``. A slice counts the words that get a ``code`` and have the share ``in_slice``."""
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        (words, bounds), langs = split_words(batch["text"]), batch["lang"].dictionary_encode()
-        lang = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(bounds))
-        totals = np.bincount(lang, minlength=len(langs.dictionary))
-        if in_slice:
-            # A word cannot have the share unless all words with its hash together do, which rules out the long tail.
-            cell = (rough_hashes(words) + lang) * SCATTER >> 64 - _CELL_BITS & (1 << _CELL_BITS) - 1
-            possible = np.flatnonzero(np.bincount(cell).take(cell) / totals.take(lang) >= in_slice)
-            words, lang = words.take(possible), lang.take(possible)
-        words = code(words)
-        codes = words.indices.fill_null(-1).to_numpy().astype(np.int64)
-        pairs, counts = ragged.occurrences((codes * len(totals) + lang).compress(codes >= 0))
+    """``lang``, ``word`` and ``n``. A slice counts the words, ``among`` some or all, with the share ``in_slice``."""
+
+    def count(words: Words, langs: pa.Array) -> Columns:
+        langs, sizes = langs.dictionary_encode(), np.diff(words.bounds)
+        lang = langs.indices.to_numpy()
+        totals = np.bincount(lang, sizes).astype(np.int64)
+        pairs, counts = ragged.occurrences(words.codes * len(totals) + np.repeat(lang, sizes))
         codes, lang = np.divmod(pairs, len(totals))
-        spelt = words.dictionary.take(codes)
-        chosen = (counts / totals[lang] >= in_slice) & (pc.binary_length(spelt).to_numpy() <= _MAX_WORD_BYTES)
+        wanted = pc.binary_length(words.distinct).to_numpy() <= _MAX_WORD_BYTES
+        if among is not None:
+            wanted &= pc.is_in(words.distinct, among.value).to_numpy(zero_copy_only=False)
+        chosen = np.flatnonzero((counts / totals.take(lang) >= in_slice) & wanted.take(codes))
         # The empty word carries the total of each language.
         return [
             pa.concat_arrays([langs.dictionary.take(lang[chosen]), langs.dictionary]),
-            pa.concat_arrays([spelt.filter(chosen), pa.repeat("", len(totals))]),
+            pa.concat_arrays([words.distinct.take(codes[chosen]), pa.repeat("", len(totals))]),
             np.concatenate([counts[chosen], totals]),
         ]
 
-    partial = map_slices(texts, count, "lang string, word string, n bigint")
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return starmap(count, word_slices(batches))
+
+    partial = map_tasks(texts, count_all, "lang string, word string, n bigint")
     counts = scratch_table(partial.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = as_lookup(counts.where("word = ''").select("lang", F.col("n").alias("total")))
     return counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total"))

@@ -6,7 +6,8 @@ model, of word shapes, catches menus and strings of signs, whose words differ wh
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
+from cabpulse.llm.blocks import CodedTexts, block_words, coded_texts
 from cabpulse.llm.kneser_ney import PARTIAL_SCORES, KneserNeyModel, fit_kneser_ney
 from cabpulse.llm.ngrams import language
 from cabpulse.llm.selection import match_rows
 from cabpulse.llm.tables import id_and_text, whole_text
-from cabpulse.llm.tasks import Columns, map_slices
-from cabpulse.llm.word_model import WordModel, fit_word_model
+from cabpulse.llm.tasks import Columns, map_tasks, one_by_one
+from cabpulse.llm.word_model import WordModel, fit_to_coded_texts, fit_word_model
 from cabpulse.llm.word_scores import text_digest
 from cabpulse.llm.words import SCATTER, Words, rough_hashes
 from cabpulse.operators.joins import as_lookup
@@ -40,7 +42,7 @@ STANDARD_ERRORS = 2
 Bands = Mapping[str, tuple[float, float]]
 
 _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>")).tobytes()
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -52,7 +54,14 @@ class QualityModel:
 
 def fit_quality_model(docs: DataFrame, for_itself: bool = False) -> QualityModel:
     """Count both models over all texts. One ``for_itself`` is to judge these same texts and no others."""
-    return QualityModel(fit_word_model(docs, for_itself), fit_kneser_ney(docs, for_itself))
+    if not for_itself:
+        return QualityModel(fit_word_model(docs), fit_kneser_ney(docs))
+    with _coded(id_and_text(docs, language().alias("lang"))) as coded:
+        return _fit_for_itself(coded)
+
+
+def _fit_for_itself(coded: CodedTexts) -> QualityModel:
+    return QualityModel(fit_to_coded_texts(coded), fit_kneser_ney(coded, for_itself=True))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel | None = None, bands: Bands | None = None) -> DataFrame:
@@ -90,7 +99,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel | None = None, bands:
 
 def _judge(texts: DataFrame, model: QualityModel | None, bands: Bands) -> DataFrame:
     with short_lived_shuffles(texts.sparkSession):
-        scored = _score(texts, model or fit_quality_model(texts, for_itself=True))
+        scored = _score(texts, model)
     word_bands = _bands(scored, "perplexity", bands)
     shape_bands = _bands(scored, "shape_perplexity", {}).toDF("lang", "shape_low", "shape_high")
     banded = scored.join(as_lookup(word_bands.join(shape_bands, "lang", "full")), "lang", "left")
@@ -112,20 +121,32 @@ def _by_heart(score: str) -> Column:
     return BY_HEART * F.col(score) <= F.col(f"own_{score}")
 
 
-def _score(texts: DataFrame, model: QualityModel) -> DataFrame:
-    of_shapes, carried = model.shapes.resident, texts.drop("text").schema
+def _coded(texts: DataFrame) -> AbstractContextManager[CodedTexts]:
+    """Split the texts once. Their facts are the other columns, the plain counts and the digest."""
+    carried = texts.drop("text").schema
+
+    def facts(batch: pa.RecordBatch, words: Words) -> Columns:
+        return [*batch.select(carried.names).columns, *text_counts(batch["text"], words), batch["digest"]]
+
+    return coded_texts(texts.select("*", text_digest()), facts, f"{carried.toDDL()}, {_COUNTS}, digest binary")
+
+
+def _with_shape_scores(coded: CodedTexts, shapes: KneserNeyModel) -> DataFrame:
+    """The facts of every text and its two shape scores, in rows that outlive the blocks."""
+    resident, blocks = shapes.resident, coded.blocks().select("facts", "langs", "words")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in one_by_one(batches):
+            yield [*block["facts"][0].values.flatten(), *resident.value.partial_scores(*block_words(block))]
+
+    schema = f"{blocks.select(F.inline('facts')).schema.toDDL()}, {PARTIAL_SCORES}"
+    return shapes.finish(map_tasks(blocks, measure, schema))
 
-    def measure(batch: pa.RecordBatch) -> Columns:
-        words, langs = Words.uncoded(batch["text"]), batch["lang"]
-        return [
-            *batch.select(carried.names).columns,
-            *text_counts(batch["text"], words),
-            batch["digest"],
-            *of_shapes.value.partial_scores(words, langs),
-        ]
 
-    schema = f"{carried.toDDL()}, {_COUNTS}, digest binary, {PARTIAL_SCORES}"
-    measured = model.shapes.finish(map_slices(texts.select("*", text_digest()), measure, schema))
+def _score(texts: DataFrame, model: QualityModel | None) -> DataFrame:
+    with _coded(texts) as coded:
+        model = model or _fit_for_itself(coded)
+        measured = _with_shape_scores(coded, model.shapes)
     measured = model.words.add_scores(measured, texts)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     rounded = measured.withColumns({name: F.round(name, 6) for name, kind in measured.dtypes if kind == "double"})
@@ -151,10 +172,11 @@ def _bands(scored: DataFrame, score: str, given: Bands) -> DataFrame:
 def text_counts(texts: pa.Array, words: Words) -> Columns:
     """The five counts of ``judge_quality`` for one slice of texts."""
     utf8, bounds = ragged.from_strings(texts)
+    is_symbol = np.frombuffer(utf8.tobytes().translate(_IS_SYMBOL), bool)
     return [
         np.diff(words.bounds),
         words.total(pc.utf8_length(words.distinct)),
-        np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[utf8]), bounds)),
+        np.diff(np.searchsorted(np.flatnonzero(is_symbol), bounds)),
         _repeated_lines(texts),
         _repeated_words(words),
     ]

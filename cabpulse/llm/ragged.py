@@ -16,12 +16,17 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The number of the list that each element belongs to."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    elements = bounds[-1] - bounds[0]
+    if elements > 8 * len(bounds):
+        return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    # Where lists are short, counting the bounds up to each element is quicker.
+    found = np.bincount(bounds[1:] - bounds[0], minlength=elements + 1)[:-1]
+    return np.cumsum(found, out=found)
 
 
 def sums(counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The total of each list of integers or booleans."""
-    return np.diff(bounds_of(counts)[bounds])
+    return np.diff(bounds_of(counts).take(bounds))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import cycle
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -24,6 +25,7 @@ from cabpulse.sources.scratch import work_folder
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+_REUSED_BYTES = 24 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray]
@@ -32,6 +34,7 @@ _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 _loaded: dict[tuple, Any] = {}
 _used_by_task: set[tuple] = set()
+_calls_since_release = cycle(range(16))
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -86,6 +89,22 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def release_now_and_then() -> None:
+    """For a run of like steps. Each needs the pages that the last one freed, and getting them anew is slow."""
+    if not next(_calls_since_release):
+        release_memory()
+        # Once it has seen so large a block freed, the C allocator keeps the pages of smaller ones. None is touched.
+        np.empty(_REUSED_BYTES, np.uint8)
+
+
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Single rows, where each holds as much as a slice of texts."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch.slice(row, 1)
+            release_now_and_then()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch[column]):

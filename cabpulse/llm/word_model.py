@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.llm.blocks import CodedTexts
 from cabpulse.llm.kneser_ney import BROADCAST_ENTRIES, SortedHashArray, estimated_discounts
-from cabpulse.llm.leave_one_out import leave_one_out_scores
+from cabpulse.llm.leave_one_out import leave_one_out_scores, score_coded_texts
 from cabpulse.llm.ngrams import ORDER, language
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
@@ -157,6 +158,11 @@ class _ModelForOthers(WordModel):
         return rows.join(fetched.hint("merge"), "row", "left").drop("row")
 
 
+def fit_to_coded_texts(coded: CodedTexts) -> WordModel:
+    """The model ``for_itself`` of coded texts whose facts include their ``text_digest``."""
+    return _ModelForItself(score_coded_texts(coded))
+
+
 def fit_word_model(docs: DataFrame, for_itself: bool = False, broadcast_entries: int = BROADCAST_ENTRIES) -> WordModel:
     """Count every trigram of every text under its ``lang``. Scores do not depend on ``broadcast_entries``.
 

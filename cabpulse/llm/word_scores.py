@@ -33,6 +33,8 @@ _BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # Words of up to this many bytes are hashed all at once, eight bytes at a time, and longer ones one by one.
 _SHORT_BYTES = 32
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The places that are scored together, whose arrays then fit the processor's cache.
+_PLACES_AT_ONCE = 1 << 14
 
 
 def text_digest() -> Column:
@@ -54,11 +56,13 @@ def hashes(strings: pa.Array) -> np.ndarray:
     starts, lengths = bounds[:-1], np.diff(bounds)
     eight_bytes = np.ndarray(len(utf8) + 1, "<u8", np.append(utf8, np.zeros(8, np.uint8)), strides=(1,))
     found = (lengths + 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for done in range(0, _SHORT_BYTES, 8):
-        going = np.flatnonzero(lengths > done) if done else slice(None)
-        piece = eight_bytes[starts[going] + done] & _FIRST_BYTES.take(lengths[going] - done, mode="clip")
-        found[going] = _mix(found[going] ^ piece)
-    long = np.flatnonzero(lengths > _SHORT_BYTES)
+    found ^= eight_bytes[starts] & _FIRST_BYTES.take(np.minimum(lengths, 8))
+    found, long = _mix(found), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = lengths.take(long) - done
+        piece = eight_bytes[starts.take(long) + done] & _FIRST_BYTES.take(np.minimum(left, 8))
+        found[long] = _mix(found.take(long) ^ piece)
+        long = long.compress(left > 8)
     spelt = strings.take(long).cast(pa.binary()).to_pylist()
     found[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(long))
     return found
@@ -68,35 +72,35 @@ def language_hashes(langs: pa.Array) -> np.ndarray:
     return _mix(hashes(langs))
 
 
-def _key(words: list[np.ndarray]) -> np.ndarray:
-    key = words[0]
-    for word in words[1:]:
-        key, carried = key << TURN, key >> 64 - TURN
-        key |= carried
-        key ^= word
-    return key.view(np.int64)
-
-
 @dataclass(frozen=True)
 class Trigrams:
-    """A place for every word of a slice of texts and for each text's end, with the last three words up to it."""
+    """A place for every word of a slice of texts and for each text's end, with the last three words up to it.
+
+    ``unigrams`` has the hash of the word at each place, and then that of each text's beginning.
+    """
 
     bounds: np.ndarray
     langs: np.ndarray
-    words: list[np.ndarray]
+    unigrams: np.ndarray
 
     @classmethod
     def of(cls, words: Words, langs: pa.Array) -> Trigrams:
         bounds, lang = words.bounds + np.arange(len(words.bounds)), language_hashes(langs)
-        places, is_word = [np.full(bounds[-1], _END)], np.ones(bounds[-1], bool)
-        is_word[bounds[1:] - 1] = False
-        places[0][is_word] = hashes(words.distinct).take(words.codes)
+        unigrams, is_word = np.empty(bounds[-1] + len(lang), np.uint64), np.ones(bounds[-1], bool)
+        places, ends = unigrams[: bounds[-1]], bounds[1:] - 1
+        places[ends], is_word[ends] = _END, False
+        places[is_word] = hashes(words.distinct).take(words.codes)
         # Each language has its own hash of a word.
-        places[0] += np.repeat(lang, np.diff(bounds))
-        while len(places) < ORDER:
-            places.insert(0, np.roll(places[0], 1))
-            places[0][bounds[:-1]] = _BEGIN + lang
-        return cls(bounds, lang, places)
+        places += np.repeat(lang, np.diff(bounds))
+        unigrams[bounds[-1] :] = _BEGIN + lang
+        return cls(bounds, lang, unigrams)
+
+    @cached_property
+    def words(self) -> list[np.ndarray]:
+        words, beginnings = [self.unigrams[: self.bounds[-1]]], self.unigrams[self.bounds[-1] :]
+        while len(words) < ORDER:
+            words.insert(0, np.append(words[0], beginnings).take(self.contexts))
+        return words
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -107,8 +111,22 @@ class Trigrams:
 
         Every context but a text's first is also one of its shorter n-grams. Those first ones follow at the end.
         """
-        keys = _key(self.words[start:])
-        return np.append(keys, _key([_BEGIN + self.langs] * (ORDER - start))) if start else keys
+        keys, places = self.unigrams, self.bounds[-1]
+        for _ in range(start + 1, ORDER):
+            context = np.empty_like(keys)
+            context[1:] = keys[:-1]
+            context[self.bounds[:-1]] = context[places:] = keys[places:]
+            keys = context << TURN
+            context >>= 64 - TURN
+            keys |= context
+            keys ^= self.unigrams
+        return (keys if start else keys[:places]).view(np.int64)
+
+    def following(self, values: np.ndarray) -> np.ndarray:
+        """For each of the ``keys`` of a lower order, the value of the place whose context it is, or 0."""
+        found = np.append(np.roll(values, -1), values.take(self.bounds[:-1]))
+        found[self.bounds[1:] - 1] = 0
+        return found
 
     @cached_property
     def contexts(self) -> np.ndarray:
@@ -143,20 +161,37 @@ class OrderCounts:
     total: np.ndarray
     freed: np.ndarray
 
+    def of(self, texts: slice, places: slice) -> OrderCounts:
+        by_place = (counts[places] for counts in (self.n, self.total, self.freed))
+        return OrderCounts(self.kinds[texts], self.discounts[:, texts], *by_place)
+
 
 def word_scores(grams: Trigrams, groups: list[np.ndarray], orders: Iterable[OrderCounts], leave_out: bool) -> Columns:
     """``WORD_SCORES`` from each order's ``first_places`` and counts, trigrams first.
 
     With ``leave_out``, a text's own counts do not help it.
     """
-    owners, sizes = grams.owners, np.diff(grams.bounds)
-    contexts = [*(shorter.take(grams.contexts) for shorter in groups[1:]), owners]
+    orders, scores = list(orders), np.empty((len(SCORE_NAMES), len(grams.langs)))
+    for texts in ragged.portions(np.diff(grams.bounds), _PLACES_AT_ONCE):
+        bounds = grams.bounds[texts.start : texts.stop + 1]
+        places = slice(bounds[0], bounds[-1])
+        firsts, counts = [group[places] - bounds[0] for group in groups], [order.of(texts, places) for order in orders]
+        scores[:, texts] = _scores(bounds - bounds[0], firsts, counts, leave_out)
+    return list(scores)
+
+
+def _scores(bounds: np.ndarray, groups: list[np.ndarray], orders: list[OrderCounts], leave_out: bool) -> Columns:
+    owners, sizes = ragged.owners(bounds), np.diff(bounds)
+    contexts = [*(np.roll(shorter, 1) for shorter in groups[1:]), owners]
+    for context in contexts[:-1]:
+        # A text's end is no context, so its place can stand for the text's beginning.
+        context[bounds[:-1]] = bounds[1:] - 1
     places, row = np.arange(len(owners)), 4 * owners
     # The places that add one to a count of the present order, which the text has to take out again.
     own, terms = np.full(len(owners), leave_out), []
-    for order, group, context in zip(orders, groups, contexts):
-        gram, discounts = group[: len(owners)], np.insert(order.discounts, 0, 0, axis=0).T.ravel()
-        first, taken = gram == places, np.bincount(gram[own], minlength=len(gram)).take(gram)
+    for order, gram, context in zip(orders, groups, contexts):
+        discounts = np.vstack([np.zeros(len(sizes)), order.discounts]).T.ravel()
+        first, taken = gram == places, np.bincount(gram.compress(own), minlength=len(gram)).take(gram)
         n = np.maximum(order.n.astype(np.int64, copy=False), taken)
         left = n - taken
         before, after = (discounts.take(row + np.minimum(count, 3)) for count in (n, left))
@@ -167,10 +202,10 @@ def word_scores(grams: Trigrams, groups: list[np.ndarray], orders: Iterable[Orde
         terms.append((seen * (left - after) / total, np.where(seen, freed / total, 1)))
         own = first & (left == 0) & leave_out
     # Below the unigrams, all words of the language and one unknown word are equally likely.
-    probability, surprises = (1 / (order.kinds + 1))[owners], []
+    probabilities = [np.repeat(1 / (order.kinds + 1), sizes)]
     for share, back_off in reversed(terms):
-        probability = share + back_off * probability
-        surprises.append(-np.log(probability))
-    in_itself = np.log(sizes[owners] / np.bincount(gram)[gram])
-    means = [np.bincount(owners, surprise) / sizes for surprise in (surprises[-1], surprises[0], in_itself)]
-    return [*np.exp(means), np.sqrt(np.bincount(owners, (surprises[-1] - means[0][owners]) ** 2)) / sizes]
+        probabilities.append(share + back_off * probabilities[-1])
+    surprise, one_by_one = -np.log(probabilities[-1]), -np.log(probabilities[1])
+    in_itself = np.log(np.repeat(sizes, sizes) / np.bincount(gram).take(gram))
+    means = [np.bincount(owners, each) / sizes for each in (surprise, one_by_one, in_itself)]
+    return [*np.exp(means), np.sqrt(np.bincount(owners, (surprise - np.repeat(means[0], sizes)) ** 2)) / sizes]

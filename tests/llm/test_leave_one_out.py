@@ -22,6 +22,19 @@ def test_packed_counts_come_back_row_by_row():
     np.testing.assert_equal(packing.unpack(rows[1:]), counts[:, 1:])
 
 
+@pytest.mark.parametrize("count", [127, 4095, 4096, -4096, 2**15, 2**28 - 1, 2**28, 2**31])
+def test_unpacked_counts_leave_room_to_add_eight_of_them(count):
+    packing = compact.CountPacking((range(3),))
+    counts = packing.unpack(pa.table(packing.pack(np.array([[1, count]]), np.array([0, 2]))))
+    assert (8 * counts).tolist() == [[8, 8 * count]]
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [0, 2, 0, 0, 1, 0], [0, 500, 1]])
+def test_owners_of_short_and_long_lists(sizes):
+    expected = [owner for owner, size in enumerate(sizes) for _ in range(size)]
+    assert ragged.owners(5 + ragged.bounds_of(np.array(sizes, np.int64))).tolist() == expected
+
+
 def test_packed_keys_come_back_row_by_row():
     keys = np.array([-(2**63), -1, 2**63 - 1, -5, 0, 1, 2**48, 2**49 + 7])
     rows = pa.table(compact.pack_keys(keys, np.array([0, 3, 4, 8])))

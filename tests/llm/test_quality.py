@@ -227,6 +227,22 @@ def test_judging_texts_whose_words_are_all_frequent_needs_little_disk(spark):
     assert 0 < peak < 1.5 * sum(len(text) for _, text in rows)
 
 
+def test_judging_reads_the_texts_once_for_their_size_and_once_for_their_words(spark):
+    rows, read = [(n, prose(n), "aa") for n in range(30)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    judged = quality.judge_quality(docs.mapInArrow(counting, docs.schema))
+    found = dict(judged.select("doc_id", "shape_perplexity").collect())
+    assert read.value == 2 * len(rows)
+    from_texts = fit_kneser_ney(docs, for_itself=True).perplexities(docs)
+    assert found == pytest.approx(dict(from_texts.select("doc_id", "perplexity").collect()))
+
+
 def test_no_rows(no_docs):
     model = quality.fit_quality_model(no_docs)
     assert quality.judge_quality(no_docs, model).collect() == quality.drop_low_quality(no_docs, model).collect() == []
