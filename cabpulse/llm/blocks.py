@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabpulse.llm import compact, ragged
-from cabpulse.llm.tasks import Columns, map_slices, one_by_one, sliced
+from cabpulse.llm.tasks import Columns, map_tasks, one_by_one, release_now_and_then, sliced
 from cabpulse.llm.words import Words
 from cabpulse.sources.scratch import ReplaceableTable
 
@@ -96,7 +96,10 @@ def _blocks(texts: DataFrame, facts: Facts, schema: str, parts: int) -> DataFram
         columns = (known, batch["lang"], compact.from_words(words))
         return [ragged.to_lists(column, [0, len(column)]) for column in columns]
 
-    coded = map_slices(texts, code, f"facts array<{fields.simpleString()}>, langs array<string>, words array<binary>")
-    numbered = coded.withColumn("block", F.monotonically_increasing_id())
+    def code_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(code, sliced(batches, release=release_now_and_then))
+
+    block = f"facts array<{fields.simpleString()}>, langs array<string>, words array<binary>"
+    numbered = map_tasks(texts, code_all, block).withColumn("block", F.monotonically_increasing_id())
     turn = F.spark_partition_id() + F.col("block").bitwiseAND(0xFFFFFFFF)
     return numbered.withColumn("part", (turn % parts).cast("int"))

@@ -95,7 +95,8 @@ def to_numbers(value: pa.BinaryScalar, dtype: type | None = np.int64) -> np.ndar
     """Without a ``dtype``, they get the narrowest unsigned one."""
     packed = value.as_buffer()
     length, width = np.frombuffer(packed, "<i8", 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[16:], length * width, "zstd"), np.uint8).reshape(width, length)
+    planes = pa.decompress(packed[16:], length * width, "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(width, length)
     numbers = planes[-1].astype(dtype or np.min_scalar_type((1 << 8 * width) - 1))
     for plane in planes[-2::-1]:
         numbers <<= 8
@@ -117,13 +118,15 @@ def from_words(words: Words) -> pa.BinaryArray:
     return pa.array([*map(from_numbers, (utf8, np.diff(bounds), leading, trailing, np.diff(words.bounds)))])
 
 
+def to_distinct_words(packed: pa.BinaryArray) -> pa.StringArray:
+    return ragged.to_strings(to_numbers(packed[0], np.uint8), ragged.bounds_of(to_numbers(packed[1], None)))
+
+
 def to_words(packed: pa.BinaryArray) -> Words:
-    utf8, lengths, leading, trailing, sizes = packed
-    distinct = ragged.to_strings(to_numbers(utf8, np.uint8), ragged.bounds_of(to_numbers(lengths)))
-    leading = to_numbers(leading, None)
+    distinct, (leading, trailing, sizes) = to_distinct_words(packed), (to_numbers(each, None) for each in packed[2:])
     others, single = np.flatnonzero(leading >= _COMMON_WORDS), np.flatnonzero(leading == 0)
-    codes = np.subtract(leading, 1, dtype=np.int64)
-    runs = np.subtract(leading.take(others), _COMMON_WORDS, dtype=np.int64)
-    codes[others] = (runs << 8 | to_numbers(trailing, np.uint8)) - 1
-    codes[single] = np.arange(len(distinct) - len(single), len(distinct))
-    return Words(distinct, codes, ragged.bounds_of(to_numbers(sizes)))
+    codes = np.subtract(leading, 1, dtype=np.int32)
+    runs = np.subtract(leading.take(others), _COMMON_WORDS, dtype=np.int32)
+    codes[others] = (runs << 8 | trailing) - 1
+    codes[single] = np.arange(len(distinct) - len(single), len(distinct), dtype=np.int32)
+    return Words(distinct, codes.astype(np.int64), ragged.bounds_of(sizes))

@@ -32,7 +32,7 @@ from cabpulse.llm.ngrams import (
 )
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import Columns, map_tasks, release_memory, replace_column
+from cabpulse.llm.tasks import Columns, map_tasks, release_now_and_then, replace_column, sliced
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
@@ -69,6 +69,13 @@ class SortedHashArray:
         """The value of each key, or NaN."""
         if not len(self.hashes):
             return np.full(len(keys), np.nan)
+        at, found = self.search(keys)
+        return np.where(found, self.values.take(at), np.nan)
+
+    def search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each key, which means something only if it was found; and whether it was."""
+        if not len(self.hashes):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
         hashes, (shift, starts) = _hash(keys), self._cells
         cell = (hashes >> shift).view(np.int64)
         at = starts.take(cell).astype(np.int64)
@@ -81,7 +88,8 @@ class SortedHashArray:
             sizes -= half
             left = np.flatnonzero(sizes > 1)
             going, sizes = going.take(left), sizes.take(left)
-        return np.where(self.hashes.take(at, mode="clip") == hashes, self.values.take(at, mode="clip"), np.nan)
+        np.minimum(at, len(self.hashes) - 1, out=at)
+        return at, self.hashes.take(at) == hashes
 
     @cached_property
     def _cells(self) -> tuple[int, np.ndarray]:
@@ -121,32 +129,46 @@ class ResidentModel:
     def partial_scores(self, words: Words, langs: pa.Array) -> Columns:
         """``PARTIAL_SCORES``: what this part can score, the trigrams that it lacks, and the other keys they need."""
         keys, bounds = self.vocabulary.trigrams(words, langs)
-        owner, sizes, coded = ragged.owners(bounds), np.diff(bounds), pa.array(keys).dictionary_encode()
-        distinct, code = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        terms = _terms(self.frequent, distinct)
-        lacking = np.isnan(terms)
-        pending = lacking.any(axis=0)[code]
+        owner, sizes, (order, runs) = ragged.owners(bounds), np.diff(bounds), ragged.equal_runs(_hash(keys))
+        logs = self._log_probabilities(keys.take(order.take(runs[:-1]))).take(ragged.ranks(order, runs))
+        pending = np.flatnonzero(np.isnan(logs))
+        logs[pending] = 0
+        symbols, keys = keys & SYMBOLS - 1, keys.take(pending)
         # Whatever a trigram rests on is seen at least as often, so a pending one always lacks its own share.
-        lacking[-2] = False
-        log_sum = np.bincount(owner, np.where(pending, 0, _interpolate(terms)[code]), len(sizes))
-        needs = lacking.T[code[pending]]
-        wanted = np.array(list(_term_keys(keys[pending]))).T[needs]
-        pending_bounds = ragged.bounds_of(pending)[bounds]
+        others = np.delete(np.array(list(_term_keys(keys))), -2, axis=0).T.ravel()
+        needs, pending_bounds = np.flatnonzero(~self.frequent.search(others)[1]), np.searchsorted(pending, bounds)
         return [
-            _own_perplexities(owner, keys % SYMBOLS, sizes),
+            _own_perplexities(owner, symbols, sizes),
             sizes,
-            log_sum,
-            ragged.to_lists(keys[pending], pending_bounds),
-            ragged.to_lists(wanted, ragged.bounds_of(needs.sum(axis=1))[pending_bounds]),
+            np.bincount(owner, logs, len(sizes)),
+            ragged.to_lists(keys, pending_bounds),
+            ragged.to_lists(others.take(needs), np.searchsorted(needs, (2 * ORDER - 1) * pending_bounds)),
         ]
 
-    def pending_log_sums(self, fetched: pa.ListArray) -> np.ndarray:
-        """Score each text's pending trigrams, from the ``key`` and ``value`` of every one and of all that they want."""
-        keys, values = (column.to_numpy(zero_copy_only=False) for column in fetched.flatten().flatten())
-        is_trigram = (keys > 0) & (keys & ~suffix_mask(ORDER - 1) != 0)
-        frequent, rare = (_terms(part, keys[is_trigram]) for part in (self.frequent, SortedHashArray.of(keys, values)))
-        owner = np.repeat(np.arange(len(fetched)), fetched.value_lengths().to_numpy())[is_trigram]
-        return np.bincount(owner, _interpolate(np.fmax(frequent, rare)), len(fetched))
+    @cached_property
+    def _worked_out(self) -> np.ndarray:
+        """The log probability of each trigram that this worker has met, at its position in ``frequent``."""
+        return np.full(max(len(self.frequent.hashes), 1), np.nan)
+
+    def _log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
+        """NaN where this part lacks a term. The orders of a trigram are interpolated only when it is first met."""
+        at, found = self.frequent.search(trigrams)
+        logs = self._worked_out.take(at)
+        new = np.flatnonzero(found & np.isnan(logs))
+        terms = _terms(self.frequent, trigrams.take(new))
+        logs[new] = self._worked_out[at.take(new)] = np.where(np.isnan(terms).any(axis=0), np.nan, _interpolate(terms))
+        logs[np.flatnonzero(~found)] = np.nan
+        return logs
+
+    def pending_log_sums(self, pending: pa.ListArray, fetched: pa.ListArray) -> np.ndarray:
+        """Score each text's pending trigrams, given the ``key`` and ``value`` of the rare entries that they need."""
+        trigrams, bounds = ragged.from_lists(pending)
+        rare = SortedHashArray.of(*(column.to_numpy(zero_copy_only=False) for column in fetched.flatten().flatten()))
+        terms = _terms(self.frequent, trigrams)
+        for values, keys in zip(terms, _term_keys(trigrams)):
+            lacking = np.flatnonzero(np.isnan(values))
+            values[lacking] = rare.get(keys.take(lacking))
+        return np.bincount(ragged.owners(bounds), _interpolate(terms), len(pending))
 
 
 def _own_perplexities(owner: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -179,15 +201,18 @@ class KneserNeyModel:
         rows = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
         fetched = (
             rows.select("row", F.explode(F.concat("pending", F.array_distinct("wanted"))).alias("key"))
-            .join(self.rare_entries, "key", "left")
+            .join(self.rare_entries, "key")
+            .repartition("row")
             .groupBy("row")
             .agg(F.collect_list(F.struct("key", "value")).alias("fetched"))
         )
 
-        def score(batch: pa.RecordBatch) -> Columns:
-            return [resident.value.pending_log_sums(batch["fetched"])]
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in sliced(batches, "pending", release_now_and_then):
+                yield [batch["row"], resident.value.pending_log_sums(batch["pending"], batch["fetched"])]
 
-        rest = replace_column(fetched, "fetched", score, "rest double")
+        waiting = rows.select("row", "pending").where(F.size("pending") > 0).join(fetched.hint("merge"), "row", "left")
+        rest = map_tasks(waiting, score, "row bigint, rest double")
         perplexity = F.exp(-(F.col("log_sum") + F.coalesce("rest", F.lit(0.0))) / F.col("n_grams"))
         scored = rows.join(rest, "row", "left").withColumn("shape_perplexity", perplexity)
         return scored.drop("row", "n_grams", "log_sum", "pending", "wanted", "rest")
@@ -242,7 +267,7 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Data
             yield by_bucket(waiting)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        release_memory()
+        release_now_and_then()
         keys, n = (ragged.from_strings(bucket[name].combine_chunks())[0].view(np.int64) for name in ("keys", "n"))
         order, runs = ragged.equal_runs(_hash(keys))
         return pa.table({"key": keys.take(order.take(runs[:-1])), "seen": ragged.sums(n.take(order), runs)})

@@ -37,10 +37,13 @@ from cabpulse.llm.word_scores import (
     WORD_SCORES,
     OrderCounts,
     Trigrams,
+    hashes,
     language_hashes,
     text_digest,
+    unigram_keys,
     word_scores,
 )
+from cabpulse.llm.words import Words
 from cabpulse.sources.scratch import ReplaceableTable, scratch_table, short_lived_shuffles
 
 # Bytes of text for each bucket. A bucket gets under a million keys, whatever the corpus's size.
@@ -113,12 +116,16 @@ def score_coded_texts(
     """``leave_one_out_scores`` for coded texts whose facts include the ``digest``. Their blocks lose nothing."""
     spark, size, blocks = coded.parts[0].rows.sparkSession, coded.size, coded.parts
     langs = np.sort(language_hashes(pa.array(coded.langs, pa.string())))
-    chosen = f"{blocks[0].rows.drop('spoken', 'tally').schema.toDDL()}, spoken binary, {_TALLY}"
+    chosen = f"{blocks[0].rows.drop('spoken', 'tally').schema.toDDL()}, spoken array<binary>, {_TALLY}"
     with short_lived_shuffles(spark), ExitStack() as held:
 
         def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
             return held.enter_context(ReplaceableTable.of(rows, *partition_by)).rows
 
+        def gathered(rows: DataFrame) -> DataFrame:
+            """One part's sums lie in many small files, and every task would write a shuffle file for each partition."""
+            return in_tasks(rows, size / len(blocks) / READ_BYTES)
+
         sums, orders, common = [], [], []
         for start in range(ORDER):
             whole, passes = coded.blocks(), math.ceil(len(blocks) * _PASSES[start])
@@ -134,10 +141,10 @@ def score_coded_texts(
             held.callback(common[-1].destroy)
             tallies = [by_bucket]
             if start < ORDER - 1:
-                choose = partial(_choose_speakers, start)
-                tallies = [rows.replace(_meet(rows, sums[-1], at, choose, chosen)) for at, rows in enumerate(blocks)]
-            orders.append(_by_language(union(tallies)))
-        score, returned = partial(_score, orders, common), union(sums)
+                choose, returned = partial(_choose_speakers, start), gathered(sums[-1])
+                tallies = [rows.replace(_meet(rows, returned, at, choose, chosen)) for at, rows in enumerate(blocks)]
+            orders.append(_by_language(gathered(union(tallies))))
+        score, returned = partial(_score, orders, common), gathered(union(sums))
         scores = [stored(_meet(table, returned, part, score, _SCORES)) for part, table in enumerate(blocks)]
         return scratch_table(union(scores).dropDuplicates(["digest", "lang"]))
 
@@ -148,38 +155,70 @@ def _trigrams(block: pa.RecordBatch | pa.Table) -> Trigrams:
 
 def _own_counts(block: pa.RecordBatch, turn: _Pass) -> Columns:
     """A row of keys and counts for each bucket of the pass in which the block has any. Unigrams name their language."""
-    grams, start, share = _trigrams(block), turn.start, turn.share
-    keys = grams.keys(start)
+    start, share = turn.start, turn.share
     edges = [(bucket << 64) // turn.buckets - (1 << 63) for bucket in (*share, share.stop)]
-    places = np.flatnonzero((keys >= edges[0]) & (keys <= edges[-1] - 1))
-    order, runs = ragged.equal_runs(keys.take(places))
-    places = places.take(order)
-    if start:
-        counts = _spoken_counts(grams, compact.to_numbers(block["spoken"][0], None), places, runs)
+    if start == ORDER - 1:
+        keys, counts, lang = _unigram_counts(block, edges[0], edges[-1] - 1, turn.langs)
     else:
-        counts = np.diff(runs)[None]
-    places = places.take(runs[:-1])
-    keys = keys.take(places)
+        grams = _trigrams(block)
+        keys, places, runs = _between(grams.keys(start), edges[0], edges[-1] - 1)
+        counts = _bigram_counts(block, grams, places, runs) if start else np.diff(runs)[None]
     sizes = np.diff(np.searchsorted(keys, edges[:-1]), append=len(keys))
     filled = np.flatnonzero(sizes)
     bounds, sender = ragged.bounds_of(sizes[filled]), block.select(["part", "block"]).take(np.zeros_like(filled))
-    langs = pa.nulls(len(filled), pa.binary())
-    if start == ORDER - 1:
-        lang = np.searchsorted(turn.langs, grams.langs).astype(np.min_scalar_type(len(turn.langs)))
-        langs = ragged.to_binary(np.append(np.repeat(lang, np.diff(grams.bounds)), lang).take(places), bounds)
+    langs = ragged.to_binary(lang, bounds) if start == ORDER - 1 else pa.nulls(len(filled), pa.binary())
     packed = _SENT[start].pack(counts, bounds) | compact.pack_keys(keys, bounds)
     return [*sender.columns, share.start + filled, *packed.values(), langs]
 
 
-def _spoken_counts(grams: Trigrams, spoken: np.ndarray, places: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """The counts of the shorter n-gram at each run of ``places``, from the longer ones that the block speaks for."""
+def _between(keys: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys in this range, the places that have them, and the bounds of each one's places."""
+    places = np.flatnonzero((keys >= least) & (keys <= most))
+    keys = keys.take(places)
+    order, runs = ragged.equal_runs(keys)
+    return keys.take(order.take(runs[:-1])), places.take(order), runs
+
+
+def _bigram_counts(block: pa.RecordBatch, grams: Trigrams, places: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    spoken = compact.to_numbers(block["spoken"][0][0], None)
     before = np.append(spoken > 0, np.zeros(len(grams.langs), bool)).take(places)
-    after = grams.following(spoken).take(places)
-    key, keys, more = ragged.owners(runs), len(runs) - 1, np.flatnonzero(after > 3)
-    counts = np.bincount(np.minimum(after, 3).astype(np.int64) * keys + key, minlength=5 * keys).reshape(5, keys)
-    counts[0] = ragged.sums(before.view(np.int8) - (after > 0), runs)
-    np.add.at(counts[4], key.take(more), after.take(more).astype(np.int64) - 3)
-    return counts
+    return _spoken_counts(before, grams.following(spoken).take(places), ragged.owners(runs), len(runs) - 1)
+
+
+def _spoken_counts(before: np.ndarray, after: np.ndarray, key: np.ndarray, keys: int) -> np.ndarray:
+    """The counts of so many shorter n-grams, from the longer ones that a block speaks for.
+
+    Each place has its ``key``, whether such a longer one ends there (``before``), and the n of the one ``after`` it.
+    """
+    outnumber, beyond = before.view(np.int8) - (after > 0), np.maximum(after, 3) - 3
+    counts = ragged.totals([outnumber, after == 1, after == 2, after > 2, beyond], key, keys)
+    return counts.astype(compact.count_type(counts))
+
+
+def _spoken_unigrams(words: Words, grams: Trigrams, lang: np.ndarray, spoken: np.ndarray) -> list[np.ndarray]:
+    """The counts of a block's ``unigram_keys`` as natural numbers, so that their passes need not go through its texts.
+
+    They come after the language of each word, and the positions of the words that stand again for a further language.
+    """
+    (codes, word, word_lang), langs = words.apart(lang), lang.max() + 1
+    key = np.append(np.insert(codes, words.bounds[1:], len(word) + lang), len(word) + langs + lang)
+    before = np.append(spoken > 0, np.zeros(len(lang), bool))
+    counts = _spoken_counts(before, grams.following(spoken), key, len(word) + 2 * langs)
+    return [word_lang, word[len(words.distinct) :], _n(counts), *counts[1:]]
+
+
+def _unigram_counts(
+    block: pa.RecordBatch, least: int, most: int, all_langs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From ``_spoken_unigrams``: the sorted keys in this range, their counts, and their places in ``all_langs``."""
+    lang, again, *counts = (compact.to_numbers(each, None) for each in block["spoken"][0])
+    words = hashes(compact.to_distinct_words(block["words"][0].values))
+    langs = np.unique(language_hashes(block["langs"][0].values))
+    keys, places, runs = _between(unigram_keys(np.append(words, words.take(again)), lang, langs), least, most)
+    counts = ragged.totals([values.take(places) for values in counts], ragged.owners(runs), len(keys))
+    counts[0] -= counts[1:4].sum(axis=0)
+    langs = np.searchsorted(all_langs, langs).astype(np.min_scalar_type(len(all_langs)))
+    return keys, counts, np.concatenate([langs.take(lang), langs, langs]).take(places.take(runs[:-1]))
 
 
 def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
@@ -197,8 +236,8 @@ def _corpus_sums(blocks: DataFrame, turn: _Pass) -> DataFrame:
         bucket = bucket.sort_by([("block", "ascending"), ("part", "ascending")])
         keys, bounds = compact.unpack_keys(bucket)
         order, runs = ragged.equal_runs(keys)
-        totals = np.array([ragged.sums(values.take(order), runs) for values in _SENT[start].unpack(bucket)])
         speakers, ranks = order.take(runs[:-1]), ragged.ranks(order, runs)
+        totals = ragged.totals(_SENT[start].unpack(bucket), ranks, len(speakers))
         common = _most_shared(np.diff(runs), turn.common)
         kept_back, all_common = totals[:, common], np.array([0, len(common)])
         own = {"part": pa.array([_NO_PART], pa.int32()), "bucket": bucket["bucket"][:1]}
@@ -250,20 +289,24 @@ def _in_key_order(returned: pa.Table, start: int) -> np.ndarray:
 
 def _n(counts: np.ndarray) -> np.ndarray:
     """Below the highest order, an n-gram counts once for each different word that it follows."""
-    return counts[:4].sum(axis=0)
+    return counts[:4].sum(axis=0, dtype=counts.dtype)
 
 
 def _tally(langs: np.ndarray, lang: np.ndarray, n: np.ndarray) -> pa.ListArray:
     """One list of how many n-grams have each count ``n`` in each language, which is given by its place in ``langs``."""
-    pairs, having = np.unique(n * len(langs) + lang, return_counts=True)
+    pairs, having = ragged.occurrences(n.astype(np.int64) * len(langs) + lang)
     n, lang = np.divmod(pairs, len(langs))
     tally = pa.StructArray.from_arrays([langs[lang].view(np.int64), n, having], ["lang", "n", "grams"])
     return ragged.to_lists(tally, [0, len(tally)])
 
 
 def _choose_speakers(start: int, block: pa.Table, returned: pa.Table) -> pa.Table:
-    """Add ``spoken``: the ``n`` of each n-gram that the block speaks for, at one of its places; and their ``tally``."""
-    grams, sums = _trigrams(block), _in_key_order(returned, start)
+    """Add ``spoken``: the ``n`` of each n-gram that the block speaks for, at one of its places; and their ``tally``.
+
+    Those of the bigrams are at once added up by word.
+    """
+    words, text_langs = block_words(block)
+    grams, sums = Trigrams.of(words, text_langs), _in_key_order(returned, start)
     order, runs = ragged.equal_runs(grams.keys(start))
     n = _n(sums[:-1]) * sums[-1]
     chosen = np.flatnonzero(n > 0)
@@ -271,7 +314,8 @@ def _choose_speakers(start: int, block: pa.Table, returned: pa.Table) -> pa.Tabl
     spoken = np.zeros(grams.bounds[-1], np.min_scalar_type(n.max(initial=0)))
     spoken[places] = n
     langs, lang = np.unique(grams.langs, return_inverse=True)
-    block = block.append_column("spoken", pa.array([compact.from_numbers(spoken)]))
+    kept = _spoken_unigrams(words, grams, lang, spoken) if start == ORDER - 2 else [spoken]
+    block = block.append_column("spoken", pa.array([[*map(compact.from_numbers, kept)]]))
     return block.append_column("tally", _tally(langs, np.repeat(lang, np.diff(grams.bounds)).take(places), n))
 
 
@@ -300,7 +344,10 @@ def _score(
     def looked_up(start: int) -> np.ndarray:
         sums = _in_key_order(returned, start)[:-1]
         kept_back = np.flatnonzero(~sums.any(axis=0))
-        sums[:, kept_back] = common[start].value.get(distinct[start].take(kept_back))
+        shared = common[start].value.get(distinct[start].take(kept_back))
+        # The sums that were kept back are the largest, and may not fit the type of the others.
+        sums = sums.astype(np.promote_types(sums.dtype, shared.dtype), copy=False)
+        sums[:, kept_back] = shared
         return sums
 
     def counts() -> Iterator[OrderCounts]:

@@ -65,24 +65,26 @@ class Vocabulary:
         lang = pc.index_in(langs, self.languages).fill_null(-1).to_numpy().astype(np.int64) + 1
         symbols = np.insert(self._symbols(words, lang), words.bounds[1:], _END)
         bounds = words.bounds + np.arange(len(words.bounds))
-        keys, earlier = np.repeat(lang, np.diff(bounds)) << LANGUAGE_SHIFT | symbols, symbols
+        keys, earlier = np.repeat(lang << LANGUAGE_SHIFT, np.diff(bounds)), symbols
+        keys |= symbols
         for back in range(1, ORDER):
             earlier = np.roll(earlier, 1)
             earlier[bounds[:-1]] = _BEGIN
-            keys |= earlier << back * SYMBOL_BITS
+            keys |= np.left_shift(earlier, back * SYMBOL_BITS, dtype=np.int64)
         return keys, bounds
 
     def _symbols(self, words: Words, lang: np.ndarray) -> np.ndarray:
         utf8, bounds = ragged.from_strings(words.distinct)
         first, last = (_KIND_OF.take(utf8.take(at)) for at in (bounds[:-1], bounds[1:] - 1))
-        symbols = (_FIRST_SHAPE + first * (len(_KINDS) + 1) + last).take(words.codes)
-        word = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()[words.codes]
+        codes, spelling, lang = words.apart(lang)
+        symbols = (_FIRST_SHAPE + first * (len(_KINDS) + 1) + last).astype(np.int16).take(spelling)
+        word = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy().take(spelling)
         listed = np.flatnonzero(word >= 0)
-        owner = words.owners[listed]
-        entry = pc.index_in(lang[owner] << 32 | word[listed], pa.array(self.entries)).fill_null(-1).to_numpy()
-        own = entry >= 0
-        symbols[listed[own]] = _FIRST_WORD + entry[own] - np.searchsorted(self.entries, lang << 32)[owner[own]]
-        return symbols
+        pairs = lang[listed] << 32 | word[listed]
+        entry = np.searchsorted(self.entries, pairs)
+        own = self.entries.take(entry, mode="clip") == pairs
+        symbols[listed[own]] = _FIRST_WORD + entry[own] - np.searchsorted(self.entries, lang[listed[own]] << 32)
+        return symbols.take(codes)
 
 
 @scratch_scope()
@@ -115,8 +117,8 @@ def _words_with_share(
         langs, sizes = langs.dictionary_encode(), np.diff(words.bounds)
         lang = langs.indices.to_numpy()
         totals = np.bincount(lang, sizes).astype(np.int64)
-        pairs, counts = ragged.occurrences(words.codes * len(totals) + np.repeat(lang, sizes))
-        codes, lang = np.divmod(pairs, len(totals))
+        pairs, codes, lang = words.apart(lang)
+        counts = np.bincount(pairs, minlength=len(codes))
         wanted = pc.binary_length(words.distinct).to_numpy() <= _MAX_WORD_BYTES
         if among is not None:
             wanted &= pc.is_in(words.distinct, among.value).to_numpy(zero_copy_only=False)

@@ -191,20 +191,33 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    """Of the windows whose hash occurs twice, each grows by a word at a time while its text still has it twice."""
-    starts = ragged.ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - 2, 0))
-    hashed, of_word = words.owners[:-2], rough_hashes(words.distinct).take(words.codes)
+    """Windows with the same hash are sorted together. They are repeats if all of them have the same text and codes."""
+    hashed, of_word = words.owners[:-2] * SCATTER, rough_hashes(words.distinct).take(words.codes)
     for step in range(3):
-        hashed = hashed * SCATTER + of_word[step : len(hashed) + step]
-    order, runs = ragged.equal_runs(hashed.take(starts) * SCATTER)
-    shared = np.flatnonzero(np.diff(runs) > 1)
-    starts = starts.take(order.take(ragged.ranges(runs[shared], runs[shared + 1] - runs[shared])))
+        hashed += of_word[step : len(hashed) + step]
+        hashed *= SCATTER
+    marked, low = ragged.sorted_with_positions(hashed)
+    hashed = np.bitwise_or(marked, low, out=hashed)
+    pairs = np.flatnonzero(hashed[1:] == hashed[:-1])
+    one, other, hashed = marked.take(pairs) & low, marked.take(pairs + 1) & low, hashed.take(pairs)
+    equal = words.owners.take(one) == words.owners.take(other + 2)
+    for step in range(3):
+        equal &= words.codes.take(one + step) == words.codes.take(other + step)
+    unsure = np.isin(hashed, hashed[~equal])
+    confirmed = _found_twice(words, np.union1d(one[unsure], other[unsure]))
+    repeats, covered = np.concatenate([one[~unsure], other[~unsure], confirmed]), np.zeros(len(words.codes), bool)
+    for step in range(3):
+        covered[repeats + step] = True
+    return np.diff(np.searchsorted(np.flatnonzero(covered), words.bounds))
+
+
+def _found_twice(words: Words, starts: np.ndarray) -> np.ndarray:
+    """Of the windows at these ``starts``, each grows by a word at a time while its text still has it twice."""
+    starts = starts[words.owners[starts] == words.owners[starts + 2]]
     window = words.owners[starts]
     for step in range(3):
         word = words.distinct.take(words.codes[starts + step]).dictionary_encode().indices.to_numpy()
         window = pa.array(window << 32 | word).dictionary_encode().indices.to_numpy()
         twice = np.bincount(window)[window] > 1
         starts, window = starts[twice], window[twice].astype(np.int64)
-    covered = np.zeros(len(words.codes), bool)
-    covered[starts[:, None] + np.arange(3)] = True
-    return ragged.sums(covered, words.bounds)
+    return starts

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,34 +29,53 @@ def sums(counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(counts).take(bounds))
 
 
+def totals(counts: Sequence[np.ndarray], groups: np.ndarray, size: int) -> np.ndarray:
+    """For each row of integers or booleans, its sums in ``size`` groups, in a type with room to add eight of them."""
+    most = max(np.abs(values).sum(dtype=np.float64) for values in counts)
+    found = np.zeros((len(counts), size), np.int32 if 8 * most <= np.iinfo(np.int32).max else np.int64)
+    for total, values in zip(found, counts):
+        filled = np.flatnonzero(values != 0) if 4 * np.count_nonzero(values) < len(values) else slice(None)
+        np.add.at(total, groups[filled], values[filled].astype(found.dtype))
+    return found
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of consecutive integers with these starts and lengths, one after the other."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def sorted_with_positions(values: np.ndarray) -> tuple[np.ndarray, np.integer]:
+    """64-bit hashes, sorted after their lowest bits gave way to their positions; and the mask of those bits."""
+    low = values.dtype.type((1 << len(values).bit_length()) - 1)
+    marked = values & ~low
+    marked |= np.arange(len(values), dtype=values.dtype)
+    marked.sort()
+    return marked, low
+
+
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order that sorts 64-bit hashes, and the bounds of the runs of equal ones in it."""
-    # A plain sort with the positions in the lowest bits is far quicker than argsort, and seldom leaves any to mend.
-    bits = len(values).bit_length()
-    order = values >> bits
-    order <<= bits
-    order |= np.arange(len(values), dtype=values.dtype)
-    order.sort()
+    # A plain sort with the positions in the lowest bits is far quicker than argsort, and leaves few to mend.
+    order, low = sorted_with_positions(values)
+    order &= low
     order = order.view(np.int64)
-    order &= (1 << bits) - 1
     ascending, is_bound = values.take(order), np.ones(len(values) + 1, bool)
-    if (ascending[1:] < ascending[:-1]).any():
-        mended = np.argsort(ascending, kind="stable")
-        order, ascending = order.take(mended), ascending.take(mended)
-    is_bound[1:-1] = ascending[1:] != ascending[:-1]
+    alike = np.unique(ascending[1:][ascending[1:] < ascending[:-1]] & ~low)
+    if len(alike):
+        starts = np.searchsorted(ascending, alike)
+        spots = ranges(starts, np.searchsorted(ascending, alike | low, "right") - starts)
+        mended = spots.take(np.argsort(ascending.take(spots), kind="stable"))
+        order[spots], ascending[spots] = order.take(mended), ascending.take(mended)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_bound[1:-1])
     return order, np.flatnonzero(is_bound)
 
 
 def ranks(order: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """From ``equal_runs``, the position of each value among the sorted distinct ones."""
-    found = np.empty_like(order)
-    found[order] = owners(runs)
+    found, steps = np.empty_like(order), np.zeros_like(order)
+    steps[runs[1:-1]] = 1
+    found[order] = np.cumsum(steps, out=steps)
     return found
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import cycle
 from pathlib import Path
 from threading import Lock
@@ -14,7 +16,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,8 +91,17 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Spare it the walk through all that its modules have defined."""
+    gc.collect()
+    gc.freeze()
+
+
 def release_now_and_then() -> None:
     """For a run of like steps. Each needs the pages that the last one freed, and getting them anew is slow."""
+    if TaskContext.get() is not None:
+        _freeze_imports()
     if not next(_calls_since_release):
         release_memory()
         # Once it has seen so large a block freed, the C allocator keeps the pages of smaller ones. None is touched.
@@ -105,11 +116,13 @@ def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             release_now_and_then()
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", release: Callable[[], None] = release_memory
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch[column]):
             yield batch[portion]
-            release_memory()
+            release()
 
 
 def map_tasks(

@@ -51,6 +51,12 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _turned(words: np.ndarray, turns: int) -> np.ndarray:
+    turned = words << turns * TURN
+    turned |= words >> 64 - turns * TURN
+    return turned
+
+
 def hashes(strings: pa.Array) -> np.ndarray:
     utf8, bounds = ragged.from_strings(strings)
     starts, lengths = bounds[:-1], np.diff(bounds)
@@ -72,6 +78,11 @@ def language_hashes(langs: pa.Array) -> np.ndarray:
     return _mix(hashes(langs))
 
 
+def unigram_keys(words: np.ndarray, lang: np.ndarray, langs: np.ndarray) -> np.ndarray:
+    """The keys of hashed words, each in the ``lang``-th of the hashed ``langs``; then of their ends and beginnings."""
+    return np.concatenate([words + langs.take(lang), _END + langs, _BEGIN + langs]).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Trigrams:
     """A place for every word of a slice of texts and for each text's end, with the last three words up to it.
@@ -111,15 +122,21 @@ class Trigrams:
 
         Every context but a text's first is also one of its shorter n-grams. Those first ones follow at the end.
         """
-        keys, places = self.unigrams, self.bounds[-1]
-        for _ in range(start + 1, ORDER):
-            context = np.empty_like(keys)
-            context[1:] = keys[:-1]
-            context[self.bounds[:-1]] = context[places:] = keys[places:]
-            keys = context << TURN
-            context >>= 64 - TURN
-            keys |= context
-            keys ^= self.unigrams
+        words, places, earlier = self.unigrams, self.bounds[-1], range(1, ORDER - start)
+        if not earlier:
+            return words.view(np.int64)
+        keys = words.copy()
+        for at in range(len(earlier), places, _PLACES_AT_ONCE):
+            piece = keys[at : min(at + _PLACES_AT_ONCE, places)]
+            for back in earlier:
+                piece ^= _turned(words[at - back : at - back + len(piece)], back)
+        # The first places of a text follow its beginning instead of the text before.
+        first, beginnings = self.bounds[:-1], words[places:]
+        early = np.minimum(first + np.arange(len(earlier))[:, None], self.bounds[1:] - 1)
+        keys[early] = words[early]
+        for back in earlier:
+            keys[early] ^= _turned(np.where(early - back < first, beginnings, words[early - back]), back)
+            keys[places:] ^= _turned(beginnings, back)
         return (keys if start else keys[:places]).view(np.int64)
 
     def following(self, values: np.ndarray) -> np.ndarray:
@@ -199,7 +216,7 @@ def _scores(bounds: np.ndarray, groups: list[np.ndarray], orders: list[OrderCoun
         freed = order.freed - np.bincount(context, first * (before - after)).take(context)
         # An unseen context leaves everything to the order below.
         seen, total = total > 0, np.maximum(total, 1)
-        terms.append((seen * (left - after) / total, np.where(seen, freed / total, 1)))
+        terms.append((seen * (left - after) / total, (seen * freed + ~seen) / total))
         own = first & (left == 0) & leave_out
     # Below the unigrams, all words of the language and one unknown word are equally likely.
     probabilities = [np.repeat(1 / (order.kinds + 1), sizes)]

@@ -75,6 +75,21 @@ class Words:
         """Each text's sum of a count that is given once for each distinct word."""
         return ragged.sums(counts.to_numpy()[self.codes], self.bounds)
 
+    def apart(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Codes that tell apart the ``groups`` that the texts are in, and the word and the group of each such code.
+
+        A word keeps its code in one of its groups, and gets a new one in every other.
+        """
+        spread = int(groups.max(initial=0)) + 1
+        by_place = np.repeat(groups.astype(np.min_scalar_type(spread)), np.diff(self.bounds))
+        kept_in = np.zeros(len(self.distinct), by_place.dtype)
+        kept_in[self.codes] = by_place
+        others = np.flatnonzero(kept_in.take(self.codes) != by_place)
+        pairs = pa.array(self.codes.take(others) * spread + by_place.take(others)).dictionary_encode()
+        codes, (word, group) = self.codes.copy(), np.divmod(pairs.dictionary.to_numpy(), spread)
+        codes[others] = len(kept_in) + pairs.indices.to_numpy()
+        return codes, np.append(np.arange(len(kept_in)), word), np.append(kept_in, group)
+
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, code and number of occurrences of each word of each text, ordered by text."""
         pairs, counts = np.unique(self.owners << 32 | self.codes, return_counts=True)

@@ -35,6 +35,21 @@ def test_owners_of_short_and_long_lists(sizes):
     assert ragged.owners(5 + ragged.bounds_of(np.array(sizes, np.int64))).tolist() == expected
 
 
+@pytest.mark.parametrize("count", [1, -5, 2**27, 2**31])
+def test_totals_of_full_and_sparse_rows_leave_room_to_add_eight_of_them(count):
+    found = ragged.totals(np.array([[count] * 6, [0] * 5 + [count]]), np.array([2, 0, 2, 0, 0, 2]), 3)
+    assert (8 * found).tolist() == [[24 * count, 0, 24 * count], [0, 0, 8 * count]]
+
+
+def test_a_word_has_one_code_in_each_group_of_texts():
+    texts, groups = ["a b a", "", "b c", "c a b", "b b"], [0, 1, 300, 0, 2]
+    words = Words.of(pa.array(texts))
+    codes, word, group = words.apart(np.array(groups))
+    pairs = list(zip(words.distinct.take(word).to_pylist(), group))
+    expected = [(each, group) for text, group in zip(texts, groups) for each in text.split()]
+    assert [pairs[code] for code in codes] == expected and len(pairs) == len(set(expected))
+
+
 def test_packed_keys_come_back_row_by_row():
     keys = np.array([-(2**63), -1, 2**63 - 1, -5, 0, 1, 2**48, 2**49 + 7])
     rows = pa.table(compact.pack_keys(keys, np.array([0, 3, 4, 8])))
@@ -94,6 +109,15 @@ def test_scores_are_those_of_the_textbook_however_few_sums_are_broadcast(spark,
     assert sorted(row.perplexity for row in found) == pytest.approx(sorted(expected))
 
 
+def test_scores_are_those_of_the_textbook_when_a_word_has_40_000_different_neighbours(spark):
+    texts, short = [" ".join(f"the w{n}x{k}" for k in range(5000)) for n in range(8)], "the w0x1 the end"
+    whole, rest = textbook_of_all_words([*texts, short]), textbook_of_all_words(texts)
+    rest.discounts, rest.symbols = whole.discounts, whole.symbols
+    docs = documents(spark, [(n, text, "aa") for n, text in enumerate([short, *texts])])
+    scored = docs.select("*", text_digest()).join(leave_one_out_scores(docs), ["digest", "lang"])
+    assert scored.where("doc_id = 0").first().perplexity == pytest.approx(rest.perplexity(short))
+
+
 @pytest.mark.parametrize("broadcast_entries", [0, 300, 10**6])
 def test_a_model_for_other_texts_scores_alike_wherever_its_entries_lie(spark, broadcast_entries):
     rows = [(n, prose(n), "aa") for n in range(20)] + [(n, grammatical(n), None) for n in range(20, 40)]

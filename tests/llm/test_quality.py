@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cabpulse.llm import jobs, quality
+from cabpulse.llm import jobs, kneser_ney, quality
 from cabpulse.llm.kneser_ney import SortedHashArray, fit_kneser_ney
 from cabpulse.llm.ngrams import SYMBOLS, count_vocabulary
 from cabpulse.llm.word_model import fit_word_model
@@ -107,6 +107,22 @@ def test_perplexities_are_those_of_the_textbook_wherever_the_entries_lie(spark,
     assert found == pytest.approx({doc_id: plain[lang].perplexity(text) for doc_id, text, lang in rows + unseen})
 
 
+def test_a_shape_trigram_is_interpolated_once_however_many_slices_have_it(spark, monkeypatch):
+    texts, interpolate, interpolated = [grammatical(n) for n in range(30)], kneser_ney._interpolate, []
+    resident = fit_kneser_ney(documents(spark, [(n, text, "aa") for n, text in enumerate(texts)])).resident.value
+
+    def counting(terms):
+        interpolated.append(terms.shape[1])
+        return interpolate(terms)
+
+    monkeypatch.setattr(kneser_ney, "_interpolate", counting)
+    plain = TextbookModel(texts)
+    for text in 2 * texts:
+        _, [size], [log_sum], _, _ = resident.partial_scores(Words.of(pa.array([text])), pa.array(["aa"]))
+        assert math.exp(-log_sum / size) == pytest.approx(plain.perplexity(text))
+    assert sum(interpolated) == len(plain.counts[3])
+
+
 def textbook_of_all_words(texts: list[str]) -> TextbookModel:
     return TextbookModel(texts, min_count=1, symbols=len({word for text in texts for word in text.split()}) + 2)
 

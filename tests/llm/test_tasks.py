@@ -1,3 +1,5 @@
+import gc
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,6 +15,16 @@ def test_slices_are_bounded_and_a_longer_text_stays_whole():
     assert all(len(part) == 1 or (sum(map(len, part)) <= tasks.SLICE_BYTES and len(part) < 10_000) for part in slices)
 
 
+def test_a_worker_s_garbage_collection_leaves_out_its_modules(spark):
+    def walked(batches):
+        for _ in tasks.one_by_one(batches):
+            pass
+        yield [[any(each is vars(np) for each in gc.get_objects())]]
+
+    assert tasks.map_tasks(spark.range(1, numPartitions=1), walked, "walked boolean").first().walked is False
+    assert list(walked([pa.record_batch({"id": [0]})])) == [[[True]]]
+
+
 def test_the_batch_size_is_lowered_only_if_the_caller_has_not_set_it(spark):
     untouched, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(BATCH_BYTES, "123456")
