@@ -2,7 +2,7 @@
 
 The model is a table of keys and values: the discounted share of every n-gram, and the back-off weight of every
 context under the complement of its key. It may be of any size. Tasks look values up in sorted hash arrays: a broadcast
-one with the most frequent entries, and one with the rarer entries that a join brings to the rows that need them.
+one with the most frequent entries, and one with the rarer entries that a batch of texts has asked for.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cabpulse.llm import ragged
@@ -32,7 +33,7 @@ from cabpulse.llm.ngrams import (
 )
 from cabpulse.llm.selection import is_frequent
 from cabpulse.llm.tables import id_and_text
-from cabpulse.llm.tasks import Columns, map_tasks, release_now_and_then, replace_column, sliced
+from cabpulse.llm.tasks import Columns, map_tasks, release_now_and_then, replace_column, text_portions
 from cabpulse.llm.words import Words
 from cabpulse.operators.joins import as_lookup
 from cabpulse.sources.scratch import scratch_result, scratch_table
@@ -46,6 +47,8 @@ PARTIAL_SCORES = (
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The words whose trigrams a task counts together, and the words of the corpus for each bucket that adds them up.
 _COUNTED_AT_ONCE = 2_000_000
+# The keys that a batch of texts asks for, and the keys and the entries that a bucket matches.
+_LOOKED_UP_AT_ONCE = 250_000
 _SYMBOL_MASK = (1 << LANGUAGE_SHIFT) - 1
 
 
@@ -160,10 +163,9 @@ class ResidentModel:
         logs[np.flatnonzero(~found)] = np.nan
         return logs
 
-    def pending_log_sums(self, pending: pa.ListArray, fetched: pa.ListArray) -> np.ndarray:
-        """Score each text's pending trigrams, given the ``key`` and ``value`` of the rare entries that they need."""
+    def pending_log_sums(self, pending: pa.ListArray, rare: SortedHashArray) -> np.ndarray:
+        """Score each text's pending trigrams, given the ``rare`` entries that they need."""
         trigrams, bounds = ragged.from_lists(pending)
-        rare = SortedHashArray.of(*(column.to_numpy(zero_copy_only=False) for column in fetched.flatten().flatten()))
         terms = _terms(self.frequent, trigrams)
         for values, keys in zip(terms, _term_keys(trigrams)):
             lacking = np.flatnonzero(np.isnan(values))
@@ -196,27 +198,65 @@ class KneserNeyModel:
         return scored.withColumnsRenamed({"shape_perplexity": "perplexity", "own_shape_perplexity": "own_perplexity"})
 
     def finish(self, partial: DataFrame) -> DataFrame:
-        """Exchange the columns of ``PARTIAL_SCORES`` for ``own_shape_perplexity`` and ``shape_perplexity``."""
+        """Exchange the columns of ``PARTIAL_SCORES`` for ``own_shape_perplexity`` and ``shape_perplexity``.
+
+        The larger the corpus, the more of its trigrams have rare entries. A join would sort and shuffle a row for each
+        use of one, there and back, so the texts ask for them in batches, with one list for each bucket of entries.
+        """
         resident = self.resident
         rows = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
-        fetched = (
-            rows.select("row", F.explode(F.concat("pending", F.array_distinct("wanted"))).alias("key"))
-            .join(self.rare_entries, "key")
-            .repartition("row")
-            .groupBy("row")
-            .agg(F.collect_list(F.struct("key", "value")).alias("fetched"))
-        )
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in sliced(batches, "pending", release_now_and_then):
-                yield [batch["row"], resident.value.pending_log_sums(batch["pending"], batch["fetched"])]
-
-        waiting = rows.select("row", "pending").where(F.size("pending") > 0).join(fetched.hint("merge"), "row", "left")
-        rest = map_tasks(waiting, score, "row bigint, rest double")
+        waiting = rows.select("row", "pending", "wanted").where(F.size("pending") > 0)
+        needed = waiting.agg(F.sum(F.size("pending") + F.size("wanted"))).first()[0] or 0
+        batches = 1 + needed // _LOOKED_UP_AT_ONCE
+        buckets = max(batches, 1 + self.rare_entries.count() // _LOOKED_UP_AT_ONCE)
+        by_batch = waiting.withColumn("batch", F.pmod(F.xxhash64("row"), batches)).groupBy("batch")
+
+        def score(texts: pa.Table, fetched: pa.Table) -> pa.Table:
+            release_now_and_then()
+            values = pc.list_flatten(fetched.sort_by("bucket")["values"]).to_numpy()
+            rare, pending = SortedHashArray.of(_needed_keys(texts, buckets), values), texts["pending"].combine_chunks()
+            sums = [resident.value.pending_log_sums(pending[portion], rare) for portion in text_portions(pending)]
+            return pa.table({"row": texts["row"], "rest": np.concatenate(sums)})
+
+        fetched = self._fetch(by_batch, buckets).groupBy("batch")
+        rest = by_batch.cogroup(fetched).applyInArrow(score, "row bigint, rest double")
         perplexity = F.exp(-(F.col("log_sum") + F.coalesce("rest", F.lit(0.0))) / F.col("n_grams"))
         scored = rows.join(rest, "row", "left").withColumn("shape_perplexity", perplexity)
         return scored.drop("row", "n_grams", "log_sum", "pending", "wanted", "rest")
 
+    def _fetch(self, by_batch: GroupedData, buckets: int) -> DataFrame:
+        """For each ``batch`` and ``bucket``, the ``values`` of its ``_needed_keys`` in their order, null if absent."""
+
+        def ask(texts: pa.Table) -> pa.Table:
+            release_now_and_then()
+            keys = _needed_keys(texts, buckets)
+            filled, sizes = ragged.occurrences(_bucket(keys, buckets))
+            lists = ragged.to_lists(keys, ragged.bounds_of(sizes))
+            return pa.table({"batch": pa.repeat(texts["batch"][0], len(filled)), "bucket": filled, "keys": lists})
+
+        def look_up(asked: pa.Table, entries: pa.Table) -> pa.Table:
+            release_now_and_then()
+            keys, bounds = ragged.from_lists(asked["keys"].combine_chunks())
+            values = entries["value"].combine_chunks().take(pc.index_in(keys, entries["key"]))
+            return asked.drop_columns("keys").append_column("values", ragged.to_lists(values, bounds))
+
+        asked = by_batch.applyInArrow(ask, "batch bigint, bucket bigint, keys array<bigint>").groupBy("bucket")
+        entries = self.rare_entries.withColumn("bucket", _bucket(F.col("key"), buckets)).groupBy("bucket")
+        return asked.cogroup(entries).applyInArrow(look_up, "batch bigint, bucket bigint, values array<float>")
+
+
+def _bucket(keys: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    """A multiplicative hash that never overflows, and is the same in NumPy and in Spark, also for negative keys."""
+    prime, factor = 2**31 - 1, 742_938_285
+    return (keys % prime + prime) * factor % prime % buckets
+
+
+def _needed_keys(texts: pa.Table, buckets: int) -> np.ndarray:
+    """The ``pending`` and ``wanted`` keys of a batch, each once however many texts have it, by bucket and key."""
+    keys = np.sort(np.concatenate([pc.list_flatten(texts[name]).to_numpy() for name in ("pending", "wanted")]))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    return keys.take(np.argsort(_bucket(keys, buckets).astype(np.min_scalar_type(buckets)), kind="stable"))
+
 
 def fit_kneser_ney(
     docs: DataFrame | CodedTexts,

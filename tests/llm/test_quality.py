@@ -15,6 +15,7 @@ from cabpulse.llm.ngrams import SYMBOLS, count_vocabulary
 from cabpulse.llm.word_model import fit_word_model
 from cabpulse.llm.words import Words
 from tests.llm.support import CLASHING, ODD_ROWS, ODD_TEXTS, WORDS, bag, documents, peak_disk, prose, words_of
+from tests.support import shuffled_rows
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -107,6 +108,32 @@ def test_perplexities_are_those_of_the_textbook_wherever_the_entries_lie(spark,
     assert found == pytest.approx({doc_id: plain[lang].perplexity(text) for doc_id, text, lang in rows + unseen})
 
 
+@pytest.mark.parametrize("for_itself", [False, True])
+def test_odd_rows_score_alike_however_their_rare_entries_are_batched(spark, monkeypatch, for_itself):
+    rows = [*(row for row in ODD_ROWS if row[1] != ODD_TEXTS[-1]), (200, "few words", "bb")]
+    rows += [(n, grammatical(n % 10), "aa") for n in range(300, 330)]
+    docs, asked = documents(spark, rows), documents(spark, [*rows, (400, prose(400), "aa"), (401, prose(1), "unseen")])
+    expected = bag(fit_kneser_ney(docs, for_itself).perplexities(asked))
+    monkeypatch.setattr(kneser_ney, "_LOOKED_UP_AT_ONCE", 200)
+    model = fit_kneser_ney(docs, for_itself, broadcast_entries=0)
+    assert bag(model.perplexities(asked)) == expected and expected.total() == len(rows) + 2
+    # One null text leaves most buckets without a question.
+    assert bag(model.perplexities(documents(spark, rows[:1]))) == bag(row for row in expected if row[0] == 0)
+
+
+def test_rare_shape_entries_are_fetched_without_a_shuffled_row_for_each_use(spark):
+    texts = [grammatical(n, 500) for n in range(200)]
+    docs = documents(spark, [(n, text, "aa") for n, text in enumerate(texts)])
+    scored = fit_kneser_ney(docs, broadcast_entries=0).perplexities(docs)
+    assert 0 < shuffled_rows(scored) < sum(len(text.split()) for text in texts) / 10
+
+
+def test_trigrams_of_few_symbols_spread_evenly_over_many_buckets():
+    first, second, third = np.indices((60, 60, 60)).reshape(3, -1)
+    keys = (first * SYMBOLS + second) * SYMBOLS + third
+    assert np.bincount(kneser_ney._bucket(keys, 4096)).max() < 2 * len(keys) / 4096
+
+
 def test_a_shape_trigram_is_interpolated_once_however_many_slices_have_it(spark, monkeypatch):
     texts, interpolate, interpolated = [grammatical(n) for n in range(30)], kneser_ney._interpolate, []
     resident = fit_kneser_ney(documents(spark, [(n, text, "aa") for n, text in enumerate(texts)])).resident.value

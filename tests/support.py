@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -136,6 +137,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, result.select(*columns or "*").collect()))
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Compute a result, and add up the rows that the shuffles of its final plan held."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)))
+
+
 def in_order(rows: Iterable[Sequence]) -> list:
     def key(row: Sequence) -> list:
         return [(value is None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
