next_pickup_wait: shuffle the events once

Symptom: The job wrote and read 136 MB of shuffle for 52 MB of trips.
Evidence: Counting per zone and second shuffled 5.3 million rows (59 MB) for 2.7 million trips, so it saved almost none, and the window by zone and day shuffled them all again (77 MB).
Fix: Partition the events by zone and day first, so that the counts and the window share one shuffle, with a task count that follows the input's partitions. Nothing is broadcast. One task now reads all events of a zone's day, but keeps only a row for each second.
Effect: at 1 GB of input CPU 447 -> 342 s, shuffle 1.45 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 1645 -> 1234 s, shuffle 7.98 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 738 -> 504 MB; with hot keys, at 1 GB of input CPU 480 -> 329 s, shuffle 1.41 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions import clock
-from cabpulse.operators.trips import PICKUP
+from cabpulse.operators.trips import DROPOFF, PICKUP
+
+# Tasks that match waits for each partition of events. One holds its seconds three times, in two tables of counts and in
+# a sort, and busy zones may double its share.
+_WAIT_TASKS = 6
 
 
 def hourly_load(timed_trips: DataFrame, longest: int = clock.DAY) -> DataFrame:
@@ -36,12 +40,12 @@ def hourly_load(timed_trips: DataFrame, longest: int = clock.DAY) -> DataFrame:
     )
 
 
-def _zone_traffic(events: DataFrame, length: int) -> DataFrame:
-    """``pickups`` and ``dropoffs`` per zone and period of ``length`` seconds, which starts at ``time``."""
+def _zone_traffic(events: DataFrame, length: int, *keys: str) -> DataFrame:
+    """``pickups`` and ``dropoffs`` per zone, ``keys`` and period of ``length`` seconds, which starts at ``time``."""
     is_pickup = F.col("event_type") == PICKUP.name
     return (
         events.dropna(subset=["event_time", "location_id"])
-        .groupBy("location_id", clock.floor_to("event_time", length).alias("time"))
+        .groupBy("location_id", *keys, clock.floor_to("event_time", length).alias("time"))
         .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
     )
 
@@ -63,20 +67,26 @@ def net_flow(events: DataFrame) -> DataFrame:
 def waits_for_next_pickup(events: DataFrame, longest_wait: int = clock.HOUR) -> DataFrame:
     """Per zone and hour of day: the drop-offs, those with a pickup within ``longest_wait``, and the mean wait.
 
-    An as-of match without a join. Events are counted per zone and second, and each zone's day is walked
-    backwards on its own. Pickups early in a day are lent to the day before, so no wait is cut at midnight.
+    An as-of match without a join. One shuffle brings each zone's day together; there its events are counted per
+    second and walked backwards. Pickups early in a day are lent to the day before, so no wait is cut at midnight.
     """
     time, span_length = F.col("time"), max(clock.DAY, longest_wait)
-    span = clock.floor_to(time, span_length)
-    lent = (F.col("pickups") > 0) & (time - span < longest_wait)
+    span, is_pickup = clock.floor_to("event_time", span_length), F.col("is_pickup")
+    lent = is_pickup & (F.col("event_time") - span < longest_wait)
     spans = F.when(lent, F.array(span, span - span_length)).otherwise(F.array(span))
+    # An event's type goes through the shuffle as a flag, which is shorter than its name.
+    by_span = (
+        events.withColumn("is_pickup", F.col("event_type") == PICKUP.name)
+        .select("event_time", "location_id", F.explode(spans).alias("span"), is_pickup)
+        .repartition(_WAIT_TASKS * max(events.rdd.getNumPartitions(), 1), "location_id", "span")
+        .withColumn("event_type", F.when(is_pickup, PICKUP.name).when(~is_pickup, DROPOFF.name))
+    )
     later = Window.partitionBy("location_id", "span").orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, -1)
     matched = F.when(F.col("wait") <= longest_wait, F.col("dropoffs")).otherwise(0)
     return (
-        _zone_traffic(events, 1)
-        .withColumn("span", F.explode(spans))
+        _zone_traffic(by_span, 1, "span")
         .withColumn("wait", F.min(F.when(F.col("pickups") > 0, time)).over(later) - time)
-        .where((F.col("span") == span) & (F.col("dropoffs") > 0))
+        .where(F.col("dropoffs") > 0)
         .groupBy("location_id", (F.pmod(time, F.lit(clock.DAY)) / clock.HOUR).cast("int").alias("hour_of_day"))
         .agg(
             F.sum("dropoffs").alias("dropoffs"),

@@ -2,19 +2,25 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import accumulate
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from cabpulse.functions.clock import DAY, HOUR
 from cabpulse.operators.correlation import demand_correlation
+from cabpulse.operators.fleet import waits_for_next_pickup
 from cabpulse.operators.joins import as_lookup
 from cabpulse.operators.messages import trip_starts
 from cabpulse.operators.ordering import with_earlier_max, with_earlier_sum, with_position
 from cabpulse.operators.trips import zone_pickups
 from cabpulse.plans import all_jobs
 from cabpulse.sources.tables import TRIP_START_MESSAGES
-from tests.support import assert_same_rows, at, frame, rows_of, trip, trip_frame
+from tests.support import assert_same_rows, at, frame, rows_of, shuffled_rows, trip, trip_frame
+
+EVENTS = "event_time bigint, event_type string, location_id int"
 
 
 @pytest.fixture
@@ -37,7 +43,7 @@ def plan_of(capsys):
         ("zone_net_flow", 4, 2),
         ("route_durations", 4, 2),
         ("trips_in_progress", 2, 2),
-        ("next_pickup_wait", 4, 3),
+        ("next_pickup_wait", 4, 2),
     ],
 )
 def test_trips_are_scanned_once_narrowly_and_inside_the_jvm(spark, sample_dir, plan_of, name, columns, shuffles):
@@ -47,6 +53,30 @@ def test_trips_are_scanned_once_narrowly_and_inside_the_jvm(spark, sample_dir, p
     assert not re.search("Python|Arrow|Join|Cartesian|SinglePartition", plan)
 
 
+def test_waits_shuffle_an_event_once_and_one_without_a_zone_or_a_time_never(spark):
+    usable = [(8 * n, "pickup" if n % 2 else "dropoff", n % 3) for n in range(10_000)]
+    unusable = [(None, "dropoff", 1), (5, "pickup", None)] * 2000
+    waits = waits_for_next_pickup(frame(spark, EVENTS, usable + unusable))
+    assert len(usable) <= shuffled_rows(waits) < 1.1 * len(usable)
+
+
+@pytest.mark.parametrize("longest_wait", [0, HOUR, 2 * DAY])
+def test_waits_of_repeated_and_incomplete_events_around_midnight(spark, longest_wait):
+    dice = random.Random(10)
+    times = [day * DAY + second for day in range(-2, 3) for second in (-HOUR, -1, 0, 1, HOUR - 1, HOUR, 9 * HOUR)]
+    choices = ([None, *times], [None, "pickup", "dropoff", "dropoff"], [None, *range(8)])
+    rows = [tuple(map(dice.choice, choices)) for _ in range(700)]
+    rows += rows[:100]
+    waits = defaultdict(list)
+    for time, _, zone in (row for row in rows if row[1] == "dropoff" and None not in row):
+        later = (row[0] - time for row in rows if row[1:] == ("pickup", zone) and row[0] is not None and row[0] > time)
+        waits[zone, time % DAY // HOUR].append(min(later, default=longest_wait + 1))
+    matched = {key: [wait for wait in found if wait <= longest_wait] for key, found in waits.items()}
+    expected = [(*key, len(waits[key]), len(found), fmean(found) if found else None) for key, found in matched.items()]
+    assert_same_rows(rows_of(waits_for_next_pickup(frame(spark, EVENTS, rows), longest_wait)), expected)
+    assert rows_of(waits_for_next_pickup(frame(spark, EVENTS, []), longest_wait)) == []
+
+
 def test_a_message_is_parsed_once_however_many_fields_are_filtered(spark, sample_dir, plan_of):
     starts = trip_starts(TRIP_START_MESSAGES.read(spark, sample_dir)).where("trip_id > 0 AND location_id > 0")
     assert plan_of(starts).count("from_json") == 1
